@@ -1,0 +1,44 @@
+"""Scratch copies on which the jobs that write can be run without touching the given tables."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.setup import copy_tables
+from tallyhouse.scratch import new_folder
+from tallyhouse.session import concurrently
+from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import Warehouse
+
+# The dictionaries that a load consults.
+_LOAD_DICTIONARIES = ("entities", "accounts", "addresses", "client_register")
+
+
+def waiting_batches(tables: Tables) -> DataFrame:
+    """The uploads whose records are still only in their files."""
+    return tables["batches"].where(~F.col("staged"))
+
+
+def trial_inbox(spark: SparkSession, tables: Tables) -> Inbox:
+    """A new inbox that holds the waiting batches."""
+    inbox = Inbox(spark, new_folder(spark, "inbox"))
+    inbox.deliver(waiting_batches(tables))
+    return inbox
+
+
+def trial_warehouse(spark: SparkSession, tables: Tables, with_staging: bool = False) -> Warehouse:
+    """A new warehouse that holds the stored tables."""
+    path = new_folder(spark, "warehouse")
+    return copy_tables(spark, tables, path, with_staging, _LOAD_DICTIONARIES)
+
+
+def trial_site(spark: SparkSession, tables: Tables) -> tuple[Inbox, Warehouse]:
+    """Both of them."""
+    inbox, warehouse = concurrently(
+        spark, partial(trial_inbox, spark, tables), partial(trial_warehouse, spark, tables)
+    )
+    return inbox, warehouse
