@@ -12,10 +12,10 @@ from tallyhouse.functions.amounts import net_amount, or_zero, total
 from tallyhouse.functions.dates import period_of
 from tallyhouse.functions.text import bare_tax_id, fold, folded
 from tallyhouse.operators import checks, statements, validation
-from tallyhouse.operators.dictionaries import insert_missing_keys, respell
+from tallyhouse.operators.dictionaries import insert_missing_keys
 from tallyhouse.operators.ledger import with_statements
 from tallyhouse.operators.skew import join_summary
-from tallyhouse.operators.validation import Fault, Staging
+from tallyhouse.operators.validation import Fault
 from tallyhouse.schemas import MONTH_KEY, RAW_HEADERS, RAW_LINES, STATEMENT_KEY
 from tallyhouse.scratch import materialize, materialize_counting
 from tallyhouse.sources.tables import Tables
@@ -27,7 +27,7 @@ _ACCOUNT_FAULTS = [Fault.UNKNOWN_SENDER.value, Fault.UNKNOWN_RECEIVER.value]
 
 def reload_differences(tables: Tables) -> DataFrame:
     """Preview the reloads: each line whose number of copies a staged correction would change."""
-    winners = validation.winning_batches(validation.judge_staged(tables))
+    winners = validation.winning_batches(validation.staged_verdicts(tables))
     stored_statements = statements.with_folded_key(tables["posted_statements"].drop("batch_id"))
     replaced = materialize(
         join_summary(stored_statements, winners, MONTH_KEY).select("statement_id", *STATEMENT_KEY)
@@ -51,21 +51,18 @@ def reload_differences(tables: Tables) -> DataFrame:
 
 def filings_to_resubmit(targets: DataFrame, tables: Tables) -> DataFrame:
     """The filings that staged batches would reload, or whose opening balance they would move."""
-    winners = validation.winning_batches(validation.judge_staged(tables))
-    winners = materialize(respell(winners, "entity_id", tables["entities"], "entity_id"))
-    new = (
-        statements.line_totals(tables["raw_lines"])
-        .join(statements.statement_keys(tables["raw_headers"]), STATEMENT_KEY, "left_semi")
-        .groupBy("batch_id")
-        .agg(total("total_amount").alias("new_total"))
-    )
+    winners = validation.winning_batches(validation.staged_verdicts(tables))
     month = F.struct(*folded(*MONTH_KEY)).alias("month")
     stored = tables.month_totals().groupBy(month).agg(total(net_amount()).alias("stored_total"))
     shifts = (
         winners.select("*", month)
-        .join(new, "batch_id")
         .join(stored, "month", "left")
-        .withColumn("shift", or_zero("stored_total") - F.col("new_total"))
+        .select(
+            F.col("entity_spelling").alias("entity_id"),
+            "period",
+            "batch_id",
+            (or_zero("stored_total") - net_amount()).alias("shift"),
+        )
     )
     shifted = or_zero(F.sum("shift").over(Window.partitionBy("entity_id").orderBy("period")))
     return (
@@ -92,7 +89,7 @@ def resent_batches(headers: DataFrame, lines: DataFrame) -> DataFrame:
         suspects = materialize(_equal_by_hash(rows, seed))
         differing = _differing_from_first(rows, suspects).withColumn("differs", F.lit(True))
         judged, collisions = materialize_counting(
-            suspects.join(differing, "batch_id", "left"), "differs"
+            suspects.join(differing, "batch_id", "left"), F.count("differs")
         )
         confirmed.append(judged.where(F.isnull("differs")).drop("differs"))
         if not collisions:
@@ -129,7 +126,7 @@ def retry_rejected_batches(
             for name in ("batches", "raw_headers", "raw_lines")
         },
     )
-    retried = validation.judge_staged(repaired)
+    retried = validation.staged_verdicts(repaired)
     winners = validation.winning_batches(verdicts.unionByName(retried))
     return (
         validation.with_status(retried, winners, "loadable")
@@ -140,15 +137,13 @@ def retry_rejected_batches(
 
 def rejection_rates(tables: Tables) -> DataFrame:
     """Per sender and month of receipt: how many staged batches fail, and most often why."""
-    staging = Staging.of(tables)
-    faults = validation.first_faults(validation.find_violations(staging, tables))
     sender_month = ["user_name", "received_month"]
+    all_lines = F.col("line_count") + F.col("dropped_lines")
     per_fault = (
-        checks.with_line_count(staging.batches, staging.lines)
-        .join(faults, "batch_id", "left")
+        validation.staged_verdicts(tables)
         .withColumn("received_month", period_of("received_at"))
         .groupBy(*sender_month, "fault")
-        .agg(F.count("*").alias("batches"), F.sum("line_count").alias("lines"))
+        .agg(F.count("*").alias("batches"), F.sum(all_lines).alias("lines"))
     )
     rejected = F.col("fault").isNotNull()
     commonest_first = F.when(rejected, F.struct(-F.col("batches"), "fault"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_number, month_period
 from tallyhouse.operators.skew import join_summary, running_total
 from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.scratch import materialize
 
 _PAYEE = ["entity_id", "receiver_code", "currency"]
 
@@ -58,7 +59,7 @@ def unusual_amounts(ledger: DataFrame, factor: int = 10, min_group: int = 8) ->
     The median is read off a running count of the distinct amounts, so no task holds a group.
     """
     debits = debits_of(ledger)
-    amounts = debits.groupBy(*_PAYEE, F.col("amount").alias("median_amount")).count()
+    amounts = materialize(debits.groupBy(*_PAYEE, F.col("amount").alias("median_amount")).count())
     counted = running_total(amounts, "up_to", "count", _PAYEE, ["median_amount"])
     groups = (
         counted.groupBy(*_PAYEE)
@@ -89,7 +90,7 @@ def audit_sample(ledger: DataFrame, interval: int = 100_000, start: int = 50_000
         raise ValueError("The first selection point must lie within the first interval")
     shown = ["line_id", "entity_id", "currency", "amount"]
     lines = running_total(
-        ledger.select(*shown, "operation_date"),
+        materialize(ledger.select(*shown, "operation_date")),
         "running_total",
         F.abs("amount"),
         ["entity_id", "currency"],

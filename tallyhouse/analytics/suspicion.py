@@ -69,7 +69,8 @@ def learn_suspicious_payments(ledger: DataFrame) -> DataFrame:
         reduce(add, parts.values()).alias("score"),
         F.greatest(*reasons)["reason"].alias("main_reason"),
     )
-    return number_rows(scored, "entity_rank", ["entity_id"], [F.desc("score"), "line_id"])
+    highest_first = [-F.col("score"), "line_id"]
+    return number_rows(materialize(scored), "entity_rank", ["entity_id"], highest_first).drop("slice")
 
 
 def _habit_counts(payments: DataFrame, habit: list[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import format_amount, or_zero
-from tallyhouse.operators.balances import closing_balances, roll_forward
+from tallyhouse.functions.amounts import balance_after, format_amount, or_zero
+from tallyhouse.operators.balances import roll_forward
 from tallyhouse.operators.ledger import entity_totals
 from tallyhouse.operators.totals import month_accounts, overall_account
 from tallyhouse.schemas import MONTH_KEY
@@ -44,19 +44,19 @@ def filing_figures(targets: DataFrame, tables: Tables, scope: Scope) -> Figures:
     """The figures of the filings in `targets`, whose columns both tables keep."""
     if scope is Scope.MONTHLY:
         return _monthly_figures(targets, tables)
-    months = materialize(tables.month_totals())
-    return Figures(
-        cumulative_sums(targets, months).withColumn("account_no", overall_account(tables)),
-        targets.join(closing_balances(tables["balances"], months), "entity_id"),
-    )
+    sums = cumulative_sums(targets, tables.month_totals())
+    totals = materialize(sums.withColumn("account_no", overall_account(tables)))
+    balances = totals.join(tables["balances"], "entity_id")
+    return Figures(totals, balances.withColumn("closing", balance_after("opening", "all_period_total")))
 
 
 def cumulative_sums(targets: DataFrame, months: DataFrame) -> DataFrame:
-    """Add `debit_total`, the entity's net over all months, and `credit_total`, always `0`."""
-    return targets.join(entity_totals(months), "entity_id", "left").select(
-        *targets.columns,
-        format_amount(or_zero("all_period_total")).alias("debit_total"),
-        F.lit("0").alias("credit_total"),
+    """Add the entity's `all_period_total`, the same as text in `debit_total`, and `credit_total`.
+
+    Credits are netted against debits in this scope, so `credit_total` is always `0`.
+    """
+    return targets.join(entity_totals(months), "entity_id", "left").withColumns(
+        {"debit_total": format_amount(or_zero("all_period_total")), "credit_total": F.lit("0")}
     )
 
 

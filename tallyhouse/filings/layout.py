@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import MONTH_KEY
+
 # The form's namespaces by prefix, and the schema that a filing says it follows.
 NAMESPACES = {
     "tns": "http://jpk.mf.gov.pl/wzor/2019/09/27/09271/",
@@ -47,12 +49,13 @@ ADDRESS_LEAVES = {
 }
 ACCOUNT_LEAVES = {"tns:NumerRachunku": "account_no"}
 BALANCE_LEAVES = {"tns:SaldoPoczatkowe": "opening", "tns:SaldoKoncowe": "closing"}
+LINE_AMOUNT = "tns:KwotaOperacji"
 LINE_LEAVES = {
     "tns:NumerWiersza": "row_label",
     "tns:DataOperacji": "operation_date",
     "tns:NazwaPodmiotu": "client_name",
     "tns:OpisOperacji": "description",
-    "tns:KwotaOperacji": "amount_text",
+    LINE_AMOUNT: "amount_text",
     "tns:RachunekBankowyKlienta": "account_no",
 }
 CONTROL_LEAVES = {
@@ -61,6 +64,10 @@ CONTROL_LEAVES = {
     "tns:SumaUznan": "credit_total",
 }
 
+# What identifies a filing. A month's first filing has the correction number 0.
+FILING_KEY = [*MONTH_KEY, "correction_no"]
+
+FILE_PATTERN = "[0-9]" * 6 + "{,-[0-9]*}_*.xml"
 _FILE_NAME = r"^(\d{6})(?:-(\d+))?_(.*)\.xml\z"
 
 
@@ -70,25 +77,18 @@ def file_name() -> Column:
     Characters of the entity that are unsafe in a path are written as `~` and their hex code.
     """
     encoded = F.replace(F.url_encode("entity_id"), F.lit("*"), F.lit("%2A"))
-    correction = F.when(F.col("correction_no") > 0, F.format_string("-%d", "correction_no"))
-    return F.format_string(
-        "%1$s/%1$s%2$s_%3$s.xml",
-        "period",
-        correction.otherwise(""),
-        F.replace(encoded, F.lit("%"), F.lit("~")),
-    )
+    entity = F.replace(encoded, F.lit("%"), F.lit("~"))
+    filing = F.concat_ws("-", "period", F.nullifzero("correction_no"))
+    return F.concat("period", F.lit("/"), filing, F.lit("_"), entity, F.lit(".xml"))
 
 
-def filing_of_file(name: str) -> list[Column]:
-    """`entity_id`, `period` and `correction_no` from the column with a file's base name."""
+def filing_of_file(path: str) -> list[Column]:
+    """The `FILING_KEY` from the column with a file's path."""
+    name = F.substring_index(path, "/", -1)
     entity = F.replace(F.regexp_extract(name, _FILE_NAME, 3), F.lit("~"), F.lit("%"))
     correction_no = F.regexp_extract(name, _FILE_NAME, 2).try_cast("int")
     return [
         F.url_decode(entity).alias("entity_id"),
-        F.regexp_extract(name, _FILE_NAME, 1).alias("period"),
-        F.coalesce(correction_no, F.lit(0)).alias("correction_no"),
+        F.substring(name, 1, 6).alias("period"),
+        F.zeroifnull(correction_no).alias("correction_no"),
     ]
-
-
-def is_filing_file(name: str) -> Column:
-    return F.col(name).rlike(_FILE_NAME)

@@ -49,9 +49,9 @@ def xml_account_balances(spark: SparkSession, data_path: str) -> DataFrame:
 
 def xml_lines(spark: SparkSession, data_path: str) -> DataFrame:
     """The element of every line that a filing would list, and its place there."""
-    lines = sections.number_lines(listed_lines(open_tables(spark, data_path)))
-    xml = sections.line_xml(Scope.CUMULATIVE).alias("xml")
-    return lines.select("line_id", *MONTH_KEY, "line_position", "amount_text", xml)
+    return sections.xml_lines(open_tables(spark, data_path)).select(
+        "line_id", *MONTH_KEY, "line_position", "amount_text", F.col("line_xml").alias("xml")
+    )
 
 
 def xml_control(spark: SparkSession, data_path: str) -> DataFrame:
@@ -59,14 +59,14 @@ def xml_control(spark: SparkSession, data_path: str) -> DataFrame:
     tables = open_tables(spark, data_path)
     counted = figures.control_count(_targets(tables), listed_lines(tables))
     totals = figures.cumulative_sums(counted, tables.month_totals())
-    return totals.withColumn("xml", sections.control_xml())
+    return totals.drop("all_period_total").withColumn("xml", sections.control_xml())
 
 
 def assemble_filings(spark: SparkSession, data_path: str) -> DataFrame:
     """The requested documents as ordered fragments, for a consumer that wants rows, not files."""
     tables = open_tables(spark, data_path)
     _, fragments = writer.assemble_filings(_targets(tables), tables, CREATED_AT, Scope.CUMULATIVE)
-    return fragments
+    return fragments.select(*MONTH_KEY, *writer.FRAGMENT_ORDER, "xml")
 
 
 def generate_filings(spark: SparkSession, data_path: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filings import layout
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.xml import end_tag
 from tallyhouse.schemas import FILED_MONEY, MONEY_TOTAL
-from tallyhouse.sources.text_files import number_records, scan_records
+from tallyhouse.sources.text_files import read_records
 
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "mode": "FAILFAST"}
 _LINE_START = f"<{layout.LINE}"
@@ -25,27 +26,32 @@ class DamagedFilingError(ValueError):
 
 
 def scan_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The filings below `folder` as pieces, each with one line element at most, at its end."""
-    pieces = scan_records(spark, folder, end_tag(layout.LINE))
-    has_line = F.col("value").contains(_LINE_START)
-    restored = F.when(has_line, F.concat("value", F.lit(end_tag(layout.LINE))))
-    return pieces.where(layout.is_filing_file("file_name")).withColumns(
-        {"has_line": has_line, "value": restored.otherwise(F.col("value"))}
+    """The filings below `folder` as pieces, each with one line element at most, at its end.
+
+    Gives `file_path`, `record_no`, the piece's `text`, whether it `has_line`, and whether it
+    `is_line` and nothing else, as all are but a file's first and last.
+    """
+    records = read_records(spark, [folder], layout.FILE_PATTERN, end_tag(layout.LINE))
+    text = F.col("content").cast("string")
+    restored = F.when(F.col("has_line"), F.concat(text, F.lit(end_tag(layout.LINE))))
+    return (
+        records.withColumn("is_line", text.rlike(rf"^\s*{_LINE_START}"))
+        .withColumn("has_line", F.col("is_line") | text.contains(_LINE_START))
+        .withColumn("text", restored.otherwise(text))
     )
 
 
 def line_of_piece() -> Column:
     """A piece's line element; null if it has none."""
-    start = F.instr("value", _LINE_START)
-    return F.when(F.col("has_line"), F.substr("value", start))
+    from_its_start = F.substr("text", F.instr("text", _LINE_START))
+    return F.when(F.col("is_line"), F.col("text")).when(F.col("has_line"), from_its_start)
 
 
 def sections_of_piece(tag: str) -> Column:
-    """The elements with this tag in a piece, as an array. Most pieces have none, and get null."""
+    """The elements with this tag in a piece, as an array; null for a piece that is only a line."""
     nested_end = rf"(?:\s*{end_tag(tag)})?"
     pattern = rf"(?s)<{tag}(?:\s[^>]*?)?(?:/>|>.*?{end_tag(tag)}{nested_end})"
-    found = F.regexp_extract_all("value", F.lit(pattern), 0)
-    return F.when(F.col("value").contains(f"<{tag}"), found)
+    return F.when(~F.col("is_line"), F.regexp_extract_all("text", F.lit(pattern), 0))
 
 
 def plain_path(uri: str) -> Column:
@@ -59,25 +65,7 @@ def summarize_filings(spark: SparkSession, folder: str) -> DataFrame:
 
     Of several balance sections, the greatest opening and closing are given.
     """
-    amount = _parse(line_of_piece(), layout.LINE_LEAVES)["amount_text"].cast(FILED_MONEY)
-    return (
-        scan_pieces(spark, folder)
-        .groupBy("file_path", "file_name")
-        .agg(
-            _stated(layout.ACCOUNT, layout.ACCOUNT_LEAVES, "account_no"),
-            _stated(layout.BALANCES, layout.BALANCE_LEAVES, "opening", MONEY_TOTAL),
-            _stated(layout.BALANCES, layout.BALANCE_LEAVES, "closing", MONEY_TOTAL),
-            _stated(layout.CONTROL, layout.CONTROL_LEAVES, "row_count", "bigint"),
-            _stated(layout.CONTROL, layout.CONTROL_LEAVES, "debit_total"),
-            _stated(layout.CONTROL, layout.CONTROL_LEAVES, "credit_total"),
-            F.count_if("has_line").alias("line_elements"),
-            F.coalesce(F.sum(amount), F.lit(0)).cast(FILED_MONEY).alias("lines_total"),
-        )
-        .select(*layout.filing_of_file("file_name"), "*")
-        .withColumn("file_path", plain_path("file_path"))
-        .withColumnRenamed("row_count", "control_count")
-        .drop("file_name")
-    )
+    return _summarize(scan_pieces(spark, folder))
 
 
 def read_filed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +73,15 @@ def read_filed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Raises `DamagedFilingError` unless every file has as many lines as its control section says.
     """
-    pieces = number_records(scan_pieces(spark, folder))
-    _check_control_counts(pieces)
+    pieces = scan_pieces(spark, folder)
+    damaged = _summarize(pieces).where("NOT control_count <=> line_elements")
+    if file := damaged.select("file_path", "control_count", "line_elements").first():
+        raise DamagedFilingError("{} states {} lines but has {}".format(*file))
     return (
         pieces.where("has_line")
         .withColumn("line", _parse(line_of_piece(), layout.LINE_LEAVES))
         .select(
-            *layout.filing_of_file("file_name"),
+            *layout.filing_of_file("file_path"),
             (F.col("record_no") + 1).alias("line_position"),
             F.col("line.row_label").alias("statement_no"),
             F.col("line.operation_date").cast("date").alias("operation_date"),
@@ -103,20 +93,32 @@ def read_filed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _check_control_counts(pieces: DataFrame) -> None:
-    damaged = (
-        pieces.groupBy("file_path")
+def _summarize(pieces: DataFrame) -> DataFrame:
+    stated = {
+        "account_no": _stated(layout.ACCOUNT, layout.ACCOUNT_LEAVES, "account_no"),
+        "opening": _stated(layout.BALANCES, layout.BALANCE_LEAVES, "opening", MONEY_TOTAL),
+        "closing": _stated(layout.BALANCES, layout.BALANCE_LEAVES, "closing", MONEY_TOTAL),
+        "control_count": _stated(layout.CONTROL, layout.CONTROL_LEAVES, "row_count", "bigint"),
+        "debit_total": _stated(layout.CONTROL, layout.CONTROL_LEAVES, "debit_total"),
+        "credit_total": _stated(layout.CONTROL, layout.CONTROL_LEAVES, "credit_total"),
+    }
+    # An amount has nothing to unescape, so it is picked out without starting an XML parser.
+    amount = F.regexp_extract("text", f"<{layout.LINE_AMOUNT}[^>]*>([^<]*)", 1)
+    values = F.struct(
+        F.when(F.col("has_line"), amount.cast(FILED_MONEY)).alias("amount"),
+        *(value.alias(name) for name, value in stated.items()),
+    )
+    return (
+        pieces.select("file_path", "has_line", computed_once(values).alias("found"))
+        .groupBy("file_path")
         .agg(
-            _stated(layout.CONTROL, layout.CONTROL_LEAVES, "row_count", "bigint"),
-            F.count_if("has_line").alias("found"),
+            *(F.max(f"found.{name}").alias(name) for name in stated),
+            F.count_if("has_line").alias("line_elements"),
+            F.zeroifnull(F.sum("found.amount")).cast(FILED_MONEY).alias("lines_total"),
         )
-        .where(~F.col("row_count").eqNullSafe(F.col("found")))
-        .first()
+        .select(*layout.filing_of_file("file_path"), "*")
+        .withColumn("file_path", plain_path("file_path"))
     )
-    if damaged:
-        raise DamagedFilingError(
-            f"{damaged.file_path} states {damaged.row_count} lines but has {damaged.found}"
-        )
 
 
 def _parse(xml: Column, leaves: Mapping[str, str]) -> Column:
@@ -127,6 +129,6 @@ def _parse(xml: Column, leaves: Mapping[str, str]) -> Column:
 
 
 def _stated(tag: str, leaves: Mapping[str, str], name: str, as_type: str = "string") -> Column:
-    """Aggregate: the greatest value of one leaf over a file's sections with this tag."""
+    """The greatest value of one leaf over a piece's sections with this tag."""
     values = F.transform(sections_of_piece(tag), lambda xml: _parse(xml, leaves)[name].cast(as_type))
-    return F.max(F.array_max(values)).alias(name)
+    return F.array_max(values)

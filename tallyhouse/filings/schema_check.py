@@ -16,7 +16,6 @@ from tallyhouse.filings import layout
 from tallyhouse.filings.reader import line_of_piece, plain_path, scan_pieces, sections_of_piece
 from tallyhouse.functions.xml import start_tag
 from tallyhouse.scratch import runs_locally
-from tallyhouse.sources.text_files import number_records
 
 # The schema first, and then the files that it imports.
 BUNDLED_SCHEMA = tuple(
@@ -43,7 +42,7 @@ def validate_filings(
     """
     schema = _distribute(spark, schema_files)
     # Past the first piece, anything beside the line element is left in and makes it invalid.
-    line = F.when(F.col("is_first"), line_of_piece()).otherwise(F.col("value"))
+    line = F.when(F.col("is_first"), line_of_piece()).otherwise(F.col("text"))
     is_bad_line = F.when(F.col("has_line"), _is_invalid(_standalone(line), schema)).otherwise(False)
     bad_sections = [
         F.bool_or(
@@ -53,15 +52,16 @@ def validate_filings(
     ]
     is_tail = ~F.col("is_first") & ~F.col("has_line")
     files = (
-        number_records(scan_pieces(spark, folder))
+        scan_pieces(spark, folder)
+        .withColumn("is_first", F.col("record_no") == 0)
         .withColumn("bad_line", F.when(is_bad_line, F.col("record_no") + 1))
-        .groupBy("file_path", "file_name")
+        .groupBy("file_path")
         .agg(
             *bad_sections,
             F.count("bad_line").alias("invalid_lines"),
             F.min("bad_line").alias("first_invalid_line"),
-            F.max(F.when(F.col("is_first"), F.col("value"))).alias("head"),
-            F.max(F.when(is_tail, F.col("value"))).alias("tail"),
+            F.max(F.when(F.col("is_first"), F.col("text"))).alias("head"),
+            F.max(F.when(is_tail, F.col("text"))).alias("tail"),
             (F.min(F.when(~F.col("has_line"), F.col("record_no"))) < F.max("record_no")).alias(
                 "has_stray_end_tag"
             ),
@@ -75,7 +75,7 @@ def validate_filings(
     bad_outline = F.col("has_stray_end_tag") | _is_invalid(F.concat_ws("", "head", "tail"), schema)
     problems = F.when(in_sections != "", in_sections).when(bad_outline, "structure")
     return files.withColumn("problems", problems).select(
-        *layout.filing_of_file("file_name"),
+        *layout.filing_of_file("file_path"),
         plain_path("file_path").alias("file_path"),
         F.col("problems").isNull().alias("is_valid"),
         "problems",

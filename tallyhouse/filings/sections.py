@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.filings import layout
-from tallyhouse.filings.figures import Scope
 from tallyhouse.functions.amounts import format_amount
 from tallyhouse.functions.text import bare_tax_id, report_text
-from tallyhouse.functions.xml import element, leaf, record
+from tallyhouse.functions.xml import element, fixed_leaf, leaf, record
 from tallyhouse.operators.normalize import add_period_bounds, format_dates
 from tallyhouse.operators.skew import number_rows
+from tallyhouse.operators.views import FILING_ORDER, listed_lines
 from tallyhouse.schemas import MONTH_KEY
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.tables import Tables
 
 
 def xml_header(targets: DataFrame, entities: DataFrame, created_at: datetime) -> DataFrame:
@@ -23,13 +26,13 @@ def xml_header(targets: DataFrame, entities: DataFrame, created_at: datetime) ->
     purpose = F.when(is_correction, layout.PURPOSE_CORRECTION).otherwise(layout.PURPOSE_FIRST_FILING)
     heading = element(
         layout.HEADING,
-        leaf("tns:KodFormularza", F.lit(layout.FORM_CODE), layout.FORM_ATTRIBUTES),
-        leaf("tns:WariantFormularza", F.lit(layout.FORM_VARIANT)),
-        leaf("tns:CelZlozenia", purpose),
-        leaf("tns:DataWytworzeniaJPK", F.lit(created_at.isoformat(timespec="milliseconds"))),
+        fixed_leaf("tns:KodFormularza", layout.FORM_CODE, layout.FORM_ATTRIBUTES),
+        fixed_leaf("tns:WariantFormularza", layout.FORM_VARIANT),
+        element("tns:CelZlozenia", purpose),
+        fixed_leaf("tns:DataWytworzeniaJPK", created_at.isoformat(timespec="milliseconds")),
         leaf("tns:DataOd", "date_from"),
         leaf("tns:DataDo", "date_to"),
-        leaf("tns:DomyslnyKodWaluty", F.lit(layout.DEFAULT_CURRENCY)),
+        fixed_leaf("tns:DomyslnyKodWaluty", layout.DEFAULT_CURRENCY),
         leaf("tns:KodUrzedu", "office_code"),
     )
     months = format_dates(add_period_bounds(with_correction_no(targets)), ["date_from", "date_to"])
@@ -86,26 +89,22 @@ def xml_account_balances(entities: DataFrame, closings: DataFrame, account: Colu
     )
 
 
-def number_lines(listed_lines: DataFrame) -> DataFrame:
-    """What a filing shows of its lines, with `line_position`: by statement number, then load."""
-    shown = listed_lines.select(
-        "line_id",
-        *MONTH_KEY,
-        "statement_no",
-        "operation_date",
-        "client_name",
-        "description",
-        format_amount("amount").alias("amount_text"),
-        "account_no",
-    )
-    return number_rows(shown, "line_position", MONTH_KEY, ["statement_no", "line_id"])
+def shown_lines(tables: Tables, filing_key: Sequence[str] = MONTH_KEY) -> DataFrame:
+    """What filings show of their lines, computed once, since it is counted and cut up as well."""
+    shown = ["operation_date", "client_name", "description", "amount", "account_no"]
+    return materialize(listed_lines(tables).select(*filing_key, *FILING_ORDER, *shown))
+
+
+def with_line_xml(lines: DataFrame, row_label: str) -> DataFrame:
+    """Add `amount_text` and the element `line_xml`. The column `row_label` is its row number."""
+    values = {"row_label": F.col(row_label), "amount_text": format_amount("amount")}
+    return lines.withColumns(values).withColumn("line_xml", record(layout.LINE, layout.LINE_LEAVES))
 
 
-def line_xml(scope: Scope) -> Column:
-    """The element of a row made by `number_lines`."""
-    label = "line_position" if scope is Scope.MONTHLY else "statement_no"
-    leaves = {tag: label if name == "row_label" else name for tag, name in layout.LINE_LEAVES.items()}
-    return record(layout.LINE, leaves)
+def xml_lines(tables: Tables) -> DataFrame:
+    """Every listed line's element in cumulative scope, and its `line_position` in its filing."""
+    numbered = number_rows(shown_lines(tables), "line_position", MONTH_KEY, FILING_ORDER)
+    return with_line_xml(numbered, "statement_no")
 
 
 def control_xml() -> Column:

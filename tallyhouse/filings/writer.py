@@ -3,45 +3,57 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.filings import layout, sections
 from tallyhouse.filings.figures import Scope, control_count, filing_figures
+from tallyhouse.filings.layout import FILING_KEY
 from tallyhouse.functions.xml import end_tag, start_tag
-from tallyhouse.operators.views import listed_lines
+from tallyhouse.operators.skew import ROWS_PER_SLICE, number_rows, slice_groups
+from tallyhouse.operators.views import FILING_ORDER
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources import paths
-from tallyhouse.sources.documents import FRAGMENTS_PER_PART, write_documents
+from tallyhouse.sources.documents import write_documents
 from tallyhouse.sources.tables import Tables
 
-_OPENING_POSITION = 0
-_BALANCE_POSITION = 1
+FRAGMENT_ORDER = ["section_no", *FILING_ORDER]
+
+_OPENING, _BALANCES, _LINES, _CLOSING = range(4)
+_FIRST_PART, _LAST_PART = 0, 2**31 - 1
 
 
 def assemble_filings(
-    targets: DataFrame, tables: Tables, created_at: datetime, scope: Scope
+    targets: DataFrame,
+    tables: Tables,
+    created_at: datetime,
+    scope: Scope,
+    lines_per_task: int = ROWS_PER_SLICE,
 ) -> tuple[DataFrame, DataFrame]:
     """Build one document per target, even for a month without lines.
 
     `targets` are distinct months of known entities, optionally with a `correction_no`. Returns a
-    row per filing, and the fragments (`position`, `xml`) that make up the documents in order.
-    Balance sections share a position.
+    row per filing, and the `xml` fragments that make up the documents in `FRAGMENT_ORDER`. Those of
+    a filing with more than `lines_per_task` lines say which `part` of it they belong to.
     """
-    targets = materialize(sections.with_correction_no(targets).select(*MONTH_KEY, "correction_no"))
+    spark = targets.sparkSession
+    targets = materialize(sections.with_correction_no(targets).select(*FILING_KEY))
     lines, figures = concurrently(
-        targets.sparkSession,
-        lambda: sections.number_lines(listed_lines(tables.of_months(targets))),
-        lambda: filing_figures(targets, tables, scope),
+        spark,
+        partial(sections.shown_lines, tables.of_months(targets), FILING_KEY),
+        partial(filing_figures, targets, tables, scope),
     )
-    filings = materialize(
-        control_count(figures.totals, lines).withColumn(
-            "last_position", F.col("row_count") + _BALANCE_POSITION + 1
-        )
+    filings, elements = concurrently(
+        spark,
+        partial(materialize, control_count(figures.totals, lines)),
+        partial(_line_elements, lines, scope, lines_per_task),
     )
+
+    headed = sections.xml_entity(sections.xml_header(filings, tables["entities"], created_at))
     opening = F.concat_ws(
         "\n",
         F.lit(layout.DECLARATION),
@@ -50,16 +62,17 @@ def assemble_filings(
         "entity_xml",
         sections.account_xml(),
     )
+    balances = figures.balances.join(filings.select(*MONTH_KEY, "row_count"), MONTH_KEY)
     closing = F.concat_ws("\n", sections.control_xml(), F.lit(end_tag(layout.ROOT)))
-    headed = sections.xml_entity(sections.xml_header(filings, tables["entities"], created_at))
-    line_position = F.col("line_position") + _BALANCE_POSITION
-    fragments = (
-        _fragments(headed, F.lit(_OPENING_POSITION), opening)
-        .unionByName(_fragments(figures.balances, F.lit(_BALANCE_POSITION), sections.balance_xml()))
-        .unionByName(_fragments(lines, line_position, sections.line_xml(scope)))
-        .unionByName(_fragments(filings, F.col("last_position"), closing))
+    is_large = F.col("row_count") > lines_per_task
+    first_part, last_part = F.when(is_large, _FIRST_PART), F.when(is_large, _LAST_PART)
+    frames = (
+        _fragments(headed, _OPENING, first_part, opening)
+        .union(_fragments(balances, _BALANCES, first_part, sections.balance_xml()))
+        .union(_fragments(filings, _CLOSING, last_part, closing))
     )
-    return filings, fragments
+    bodies = _fragments(elements, _LINES, F.col("slice"), F.col("line_xml"), *FILING_ORDER)
+    return filings, bodies.unionByName(frames, allowMissingColumns=True)
 
 
 def write_filings(
@@ -68,20 +81,32 @@ def write_filings(
     created_at: datetime,
     folder: str,
     scope: Scope = Scope.CUMULATIVE,
-    lines_per_task: int = FRAGMENTS_PER_PART,
+    lines_per_task: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Write each target's file below `folder`, replacing an earlier one.
 
     Returns a row per file: its month, `correction_no`, `row_count` and `file_path`.
     """
-    filings, fragments = assemble_filings(targets, tables, created_at, scope)
-    files = filings.withColumn("name", layout.file_name())
-    named = fragments.join(files.select(*MONTH_KEY, "name", "last_position"), MONTH_KEY)
-    write_documents(named.withColumnRenamed("xml", "text"), folder, lines_per_task)
+    filings, fragments = assemble_filings(targets, tables, created_at, scope, lines_per_task)
+    named = fragments.select(
+        layout.file_name().alias("name"), "part", *FRAGMENT_ORDER, F.col("xml").alias("text")
+    )
+    # The text itself settles the order of an entity's several balance sections.
+    write_documents(named, folder, [*FRAGMENT_ORDER, "text"])
     location = paths.absolute(targets.sparkSession, folder)
-    file_path = F.concat(F.lit(f"{location}/"), "name").alias("file_path")
-    return files.select(*MONTH_KEY, "correction_no", "row_count", file_path)
+    file_path = F.concat(F.lit(f"{location}/"), layout.file_name())
+    return filings.select(*FILING_KEY, "row_count", file_path.alias("file_path"))
+
+
+def _line_elements(lines: DataFrame, scope: Scope, lines_per_task: int) -> DataFrame:
+    """Only the monthly scope numbers its lines, which takes a shuffle of its own."""
+    if scope is Scope.MONTHLY:
+        numbered = number_rows(lines, "line_position", MONTH_KEY, FILING_ORDER, lines_per_task)
+        return sections.with_line_xml(numbered, "line_position")
+    sliced = slice_groups(lines, MONTH_KEY, FILING_ORDER, lines_per_task)
+    return sections.with_line_xml(sliced, "statement_no")
 
 
-def _fragments(rows: DataFrame, position: Column, xml: Column) -> DataFrame:
-    return rows.select(*MONTH_KEY, position.cast("bigint").alias("position"), xml.alias("xml"))
+def _fragments(rows: DataFrame, section_no: int, part: Column, xml: Column, *keep: str) -> DataFrame:
+    values = {"section_no": F.lit(section_no), "part": part, "xml": xml}
+    return rows.withColumns(values).select(*FILING_KEY, *values, *keep)

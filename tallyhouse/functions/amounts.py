@@ -13,8 +13,8 @@ from tallyhouse.schemas import MONEY, MONEY_TOTAL
 
 HOME_CURRENCY = "PLN"
 
-# A cast alone would also take exponents and surrounding control characters.
-_PLAIN_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z"
+# A cast alone would also take exponents, other scripts' digits and surrounding control characters.
+_FOREIGN_TO_A_NUMBER = "[^0-9 +,.-]"
 
 
 def parse_amount(text: ColumnOrName) -> Column:
@@ -22,13 +22,14 @@ def parse_amount(text: ColumnOrName) -> Column:
 
     Commas group digits when a dot follows them. Otherwise a comma is the decimal mark.
     """
-    text = column(text)
-    plain = (
-        F.when(~text.contains(","), F.replace(text, F.lit(" ")))
-        .when(text.like("%,%.%"), F.regexp_replace(text, "[, ]", ""))
-        .otherwise(F.replace(F.regexp_replace(text, "[. ]", ""), F.lit(","), F.lit(".")))
+    text, comma, dot = column(text), F.lit(","), F.lit(".")
+    with_decimal_dot = (
+        F.when(text.rlike(_FOREIGN_TO_A_NUMBER), None)
+        .when(~text.contains(comma), text)
+        .when(F.position(dot, text, F.position(comma, text)) > 0, F.replace(text, comma))
+        .otherwise(F.replace(F.replace(text, dot), comma, dot))
     )
-    return F.regexp_extract(plain, _PLAIN_NUMBER, 0).try_cast(MONEY)
+    return F.replace(with_decimal_dot, F.lit(" ")).try_cast(MONEY)
 
 
 def format_amount(amount: ColumnOrName) -> Column:
@@ -37,13 +38,13 @@ def format_amount(amount: ColumnOrName) -> Column:
 
 
 def debit(amount: ColumnOrName) -> Column:
-    """What a line paid out; zero for a credit."""
-    return F.greatest(column(amount), F.lit(0))
+    """What a line paid out; null for a credit."""
+    return F.when(column(amount) > 0, column(amount))
 
 
 def credit(amount: ColumnOrName) -> Column:
-    """What a line brought in, as a positive number; zero for a debit."""
-    return F.greatest(-column(amount), F.lit(0))
+    """What a line brought in, as a positive number; null for a debit."""
+    return F.when(column(amount) < 0, -column(amount))
 
 
 def or_zero(amount: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Lets every expression builder take a column or its name."""
+"""Helpers for expression builders."""
 
 from __future__ import annotations
 
@@ -9,4 +9,14 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """Lets a function take a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column of a `select` or `withColumn` that is computed right there, and once.
+
+    The optimizer copies a plain expression into every later filter or aggregate that uses it. It
+    leaves a generator where it is.
+    """
+    return F.explode(F.array(value))

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from xml.sax.saxutils import quoteattr
+from xml.sax import saxutils
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, column
-
 # Characters that XML 1.0 cannot hold at all.
 _FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 # Line breaks are escaped because a parser would otherwise normalise them.
@@ -17,35 +15,39 @@ _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"
 _NEEDS_CARE = r"[\x00-\x1F&<>\x{FFFE}\x{FFFF}]"
 
 
-def escape(text: ColumnOrName) -> Column:
-    """Text that parses back to itself, apart from forbidden characters, which become `?`."""
-    text = column(text)
-    escaped = F.regexp_replace(text, _FORBIDDEN, "?")
+def escape(name: str) -> Column:
+    """The named column as text that parses back to itself. Forbidden characters become `?`."""
+    text = f"CAST({name} AS string)"
+    escaped = f"regexp_replace({text}, r'{_FORBIDDEN}', '?')"
     for character, entity in _ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(_NEEDS_CARE), escaped).otherwise(text)
+        escaped = f"replace({escaped}, chr({ord(character)}), '{entity}')"
+    return F.expr(f"if({text} RLIKE r'{_NEEDS_CARE}', {escaped}, {text})")
 
 
 def start_tag(tag: str, attributes: Mapping[str, str] | None = None) -> str:
-    listed = "".join(f" {name}={quoteattr(value)}" for name, value in (attributes or {}).items())
-    return f"<{tag}{listed}>"
+    listed = (f" {name}={saxutils.quoteattr(value)}" for name, value in (attributes or {}).items())
+    return f"<{tag}{''.join(listed)}>"
 
 
 def end_tag(tag: str) -> str:
     return f"</{tag}>"
 
 
-def element(tag: str, *children: Column, attributes: Mapping[str, str] | None = None) -> Column:
-    """An element around children that are XML already."""
-    return F.concat(F.lit(start_tag(tag, attributes)), *children, F.lit(end_tag(tag)))
+def element(tag: str, *children: Column) -> Column:
+    """An element around children that are XML already. Null children are left out."""
+    return F.concat_ws("", F.lit(start_tag(tag)), *children, F.lit(end_tag(tag)))
+
+
+def leaf(tag: str, name: str) -> Column:
+    """An element that holds the named column as text. Null gives none; an empty text gives one."""
+    return F.concat(F.lit(start_tag(tag)), escape(name), F.lit(end_tag(tag)))
 
 
-def leaf(tag: str, value: ColumnOrName, attributes: Mapping[str, str] | None = None) -> Column:
-    """An element that holds a value as text. A null value has no element; an empty one has."""
-    text = escape(column(value).cast("string"))
-    return F.coalesce(element(tag, text, attributes=attributes), F.lit(""))
+def fixed_leaf(tag: str, text: str, attributes: Mapping[str, str] | None = None) -> Column:
+    """An element that is the same on every row."""
+    return F.lit(start_tag(tag, attributes) + saxutils.escape(text) + end_tag(tag))
 
 
-def record(tag: str, leaves: Mapping[str, ColumnOrName]) -> Column:
-    """An element whose children are leaves, given in order by tag."""
-    return element(tag, *(leaf(name, value) for name, value in leaves.items()))
+def record(tag: str, leaves: Mapping[str, str]) -> Column:
+    """An element whose children are leaves, given in order as their tag and their column."""
+    return element(tag, *(leaf(leaf_tag, name) for leaf_tag, name in leaves.items()))

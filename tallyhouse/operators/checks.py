@@ -1,6 +1,7 @@
-"""The checks on staged batches. Each looks at all batches at once and returns the offenders.
+"""Single checks on staged batches, for finding out everything that is wrong with a delivery.
 
-Delivered text is compared folded. No check depends on another; `validation` puts them in order.
+The gate in `validation` stops at a batch's first fault. Each check here looks at all batches,
+whatever else they fail, and returns every offender. Delivered text is compared folded.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ from tallyhouse.operators.statements import (
 from tallyhouse.schemas import MONTH_KEY, STATEMENT_KEY
 
 
-def check_not_empty(batches: DataFrame, headers: DataFrame) -> DataFrame:
-    """The batches that have no header."""
-    return batches.join(headers.select("batch_id").distinct(), "batch_id", "left_anti")
-
-
-def with_line_count(batches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each batch's number of staged lines as `line_count`."""
+def check_not_empty(batches: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The batches that have no header, with the number of lines that are stranded in them."""
     counts = lines.groupBy("batch_id").agg(F.count("*").alias("line_count"))
-    return batches.join(counts, "batch_id", "left").fillna(0, "line_count")
+    return (
+        batches.select("batch_id", "received_at")
+        .join(headers.select("batch_id").distinct(), "batch_id", "left_anti")
+        .join(counts, "batch_id", "left")
+        .fillna(0, "line_count")
+    )
 
 
 def check_single_entity_and_period(headers: DataFrame) -> DataFrame:
@@ -48,21 +49,19 @@ def check_single_entity_and_period(headers: DataFrame) -> DataFrame:
 
 
 def check_known_entity(headers: DataFrame, entities: DataFrame) -> DataFrame:
-    """The batches whose entity is not in the dictionary. Of several, the greatest decides."""
-    deciding = headers.groupBy("batch_id").agg(F.max(fold("entity_id")).alias("entity_id"))
-    return deciding.join(known_keys(entities, "entity_id"), "entity_id", "left_anti")
+    """Every entity named by the batches whose own is not in the dictionary, and if it `is_known`.
 
-
-def named_entities(batches: DataFrame, headers: DataFrame, entities: DataFrame) -> DataFrame:
-    """The distinct entities on the headers of `batches`, and whether each `is_known`."""
+    When a batch names several entities, the greatest counts as its own.
+    """
     known = known_keys(entities, "entity_id").withColumn("is_known", F.lit(True))
-    return (
-        headers.join(batches, "batch_id", "left_semi")
-        .select("batch_id", *folded("entity_id"))
+    named = (
+        headers.select("batch_id", *folded("entity_id"))
         .distinct()
         .join(known, "entity_id", "left")
-        .select("batch_id", "entity_id", F.col("is_known").isNotNull().alias("is_known"))
+        .select("batch_id", "entity_id", F.isnotnull("is_known").alias("is_known"))
     )
+    own = named.groupBy("batch_id").agg(F.max_by("is_known", "entity_id").alias("passes"))
+    return join_summary(named, own.where(~F.col("passes")), "batch_id", "left_semi")
 
 
 def check_closed_period(headers: DataFrame, batches: DataFrame) -> DataFrame:
@@ -77,19 +76,13 @@ def check_closed_period(headers: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def repeated_numbers(headers: DataFrame) -> DataFrame:
-    """The statement numbers on several headers of a batch, with their greatest entity and period."""
-    return (
-        with_folded_key(headers)
-        .groupBy("batch_id", "statement_no")
-        .agg(*(F.max(name).alias(name) for name in MONTH_KEY), F.count("*").alias("repeat_count"))
-        .where(F.col("repeat_count") > 1)
-    )
-
-
 def check_unique_numbers(headers: DataFrame) -> DataFrame:
     """The statements whose number occurs more than once in their batch, whatever the month."""
-    repeated = repeated_numbers(headers).drop(*MONTH_KEY)
+    repeated = (
+        headers.groupBy("batch_id", *folded("statement_no"))
+        .agg(F.count("*").alias("repeat_count"))
+        .where(F.col("repeat_count") > 1)
+    )
     return join_summary(statement_keys(headers), repeated, ["batch_id", "statement_no"]).select(
         "batch_id", "entity_id", "statement_no", "period", "repeat_count"
     )

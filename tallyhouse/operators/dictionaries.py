@@ -41,7 +41,6 @@ def known_keys(dictionary: DataFrame, key: str, name: str | None = None) -> Data
     return dictionary.select(fold(key).alias(name or key))
 
 
-def respell(rows: DataFrame, name: str, dictionary: DataFrame, key: str) -> DataFrame:
-    """Swap the folded column `name` for the dictionary's spelling; drop rows that it lacks."""
-    spellings = dictionary.select(fold(key).alias(name), F.col(key).alias("_spelling"))
-    return rows.join(spellings, name).withColumn(name, F.col("_spelling")).select(*rows.columns)
+def spellings(dictionary: DataFrame, key: str) -> DataFrame:
+    """A dictionary's keys: folded as `key`, and as the dictionary writes them in `spelling`."""
+    return dictionary.select(fold(key).alias(key), F.col(key).alias("spelling"))

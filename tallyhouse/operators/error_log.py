@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.validation import Fault, first_faults
+from tallyhouse.operators.validation import Fault, Judgement
 from tallyhouse.sources.warehouse import Warehouse
 
 MESSAGES = {
@@ -23,30 +23,19 @@ MESSAGES = {
 }
 
 
-def log_entries(batches: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events and details for the first fault of each of `batches` that has one.
+def log_errors(warehouse: Warehouse, judgement: Judgement) -> None:
+    """Log each rejected batch's first fault, unless the log has it already.
 
     An event's id is made of its batch and fault, so the same rejection always has the same id.
+    Events are written first, so no detail is ever without one.
     """
-    event_id = F.format_string("%d/%d", "batch_id", "fault").alias("event_id")
-    events = batches.join(first_faults(violations), "batch_id").select(
-        event_id,
-        "batch_id",
-        "fault",
-        F.get(F.lit([MESSAGES[fault] for fault in Fault]), "fault").alias("message"),
-        F.col("received_at").alias("logged_at"),
-        "user_name",
-        "host_name",
+    event_id = F.format_string("%d/%d", "batch_id", "fault")
+    message = F.get(F.lit([MESSAGES[fault] for fault in Fault]), "fault")
+    events = judgement.verdicts.where(F.isnotnull("fault")).withColumns(
+        {"event_id": event_id, "message": message, "logged_at": F.col("received_at")}
     )
-    details = violations.select(event_id, "detail").join(events, "event_id", "left_semi")
-    return events, details
-
-
-def log_errors(warehouse: Warehouse, batches: DataFrame, violations: DataFrame) -> None:
-    """Append what the log does not have yet. Events go first, so no detail is ever without one."""
-    events, details = log_entries(batches, violations)
     warehouse.append_once("error_events", events)
-    warehouse.append_once("error_details", details)
+    warehouse.append_once("error_details", judgement.offenders().withColumn("event_id", event_id))
 
 
 def read_log(warehouse: Warehouse) -> DataFrame:

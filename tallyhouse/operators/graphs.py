@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     quiet_steps = 0
     for step in cycle((_relink_lesser_neighbours, _relink_greater_neighbours)):
         relinked = step(links).groupBy("low", "high").agg(F.max("moved").alias("moved"))
-        links, moved = materialize_counting(relinked, "moved")
+        links, moved = materialize_counting(relinked, F.count_if("moved"))
         quiet_steps = 0 if moved else quiet_steps + 1
         if quiet_steps == 2:
             break
@@ -50,7 +50,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
             .join(reached, "node", "left_anti")
         )
-        reached, added = materialize_counting(reached.unionByName(found), f"hops = {hops}")
+        reached, added = materialize_counting(reached.unionByName(found), F.count_if(F.col("hops") == hops))
         if not added:
             break
     return reached
@@ -145,7 +145,7 @@ def _lowest_on_both_sides(edges: DataFrame) -> DataFrame:
             .groupBy("forward", "rank")
             .agg(F.min("lowest").alias("lowest"), F.min("known").alias("known"))
         )
-        labels, changed = materialize_counting(updated, "lowest < known")
+        labels, changed = materialize_counting(updated, F.count_if(F.col("lowest") < F.col("known")))
         if not changed:
             break
     return materialize(

@@ -25,8 +25,8 @@ from tallyhouse.operators import (
 )
 from tallyhouse.operators.validation import Fault, Staging
 from tallyhouse.schemas import MONTH_KEY
-from tallyhouse.scratch import materialize, new_folder
-from tallyhouse.sources.tables import write_table
+from tallyhouse.scratch import new_folder
+from tallyhouse.sources.tables import Tables, write_table
 from tallyhouse.sources.warehouse import Warehouse, open_tables
 
 _TAX_ID_COLUMNS = {
@@ -117,29 +117,20 @@ def add_entity_address(spark: SparkSession, data_path: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, data_path: str) -> DataFrame:
     """The first of the nine ordered checks that each staged batch fails, if any."""
-    tables = open_tables(spark, data_path)
-    staging = Staging.of(tables)
-    violations = validation.find_violations(staging, tables, Fault.UNKNOWN_RECEIVER)
-    return validation.validate_batches(staging.batches, violations)
+    return _nine_checks(open_tables(spark, data_path)).summary()
 
 
 def log_batch_errors(spark: SparkSession, data_path: str) -> DataFrame:
     """Log the staged batches that fail one of the nine checks, and read the log back."""
-    tables = open_tables(spark, data_path)
-    staging = Staging.of(tables)
-    violations = materialize(validation.find_violations(staging, tables, Fault.UNKNOWN_RECEIVER))
     log = Warehouse(spark, new_folder(spark, "log"))
-    for name in ("error_events", "error_details"):
-        log.create_table(name)
-    error_log.log_errors(log, staging.batches, violations)
+    error_log.log_errors(log, _nine_checks(open_tables(spark, data_path)))
     return error_log.read_log(log)
 
 
 def check_not_empty(spark: SparkSession, data_path: str) -> DataFrame:
     """Staged batches without headers, and how many lines are stranded with them."""
     staging = Staging.of(open_tables(spark, data_path))
-    empty = checks.check_not_empty(staging.batches, staging.headers)
-    return checks.with_line_count(empty.select("batch_id", "received_at"), staging.lines)
+    return checks.check_not_empty(staging.batches, staging.headers, staging.lines)
 
 
 def check_single_entity_and_period(spark: SparkSession, data_path: str) -> DataFrame:
@@ -150,8 +141,7 @@ def check_single_entity_and_period(spark: SparkSession, data_path: str) -> DataF
 def check_known_entity(spark: SparkSession, data_path: str) -> DataFrame:
     """The entities named by batches that are not for a reporting company."""
     tables = open_tables(spark, data_path)
-    headers, entities = tables["raw_headers"], tables["entities"]
-    return checks.named_entities(checks.check_known_entity(headers, entities), headers, entities)
+    return checks.check_known_entity(tables["raw_headers"], tables["entities"])
 
 
 def check_closed_period(spark: SparkSession, data_path: str) -> DataFrame:
@@ -218,8 +208,7 @@ def assign_statement_ids(spark: SparkSession, data_path: str) -> DataFrame:
 def build_statements(spark: SparkSession, data_path: str) -> DataFrame:
     """Staged headers as typed statements."""
     tables = open_tables(spark, data_path)
-    built = statements.build_statements(tables["raw_headers"], tables["client_register"])
-    return built.drop("spelled_no")
+    return statements.build_statements(tables["raw_headers"], tables["client_register"])
 
 
 def build_lines(spark: SparkSession, data_path: str) -> DataFrame:
@@ -293,3 +282,7 @@ def resolve_versions(spark: SparkSession, data_path: str) -> DataFrame:
         "handler_name",
         F.isnull("from_period").alias("rejected"),
     )
+
+
+def _nine_checks(tables: Tables) -> validation.Judgement:
+    return validation.validate_batches(Staging.of(tables), tables, Fault.UNKNOWN_RECEIVER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_period
 from tallyhouse.functions.text import fold, folded
-from tallyhouse.operators.dictionaries import respell
+from tallyhouse.operators.dictionaries import spellings
 
 STATEMENT_REPORT = "BANK"
 
@@ -15,7 +15,8 @@ STATEMENT_REPORT = "BANK"
 def requested_filings(requests: DataFrame, entities: DataFrame) -> DataFrame:
     """The distinct (`entity_id`, `period`) pairs that name a known entity and a calendar month."""
     months = requests.where(is_period("period")).select(*folded("entity_id"), "period").distinct()
-    return respell(months, "entity_id", entities, "entity_id")
+    known = months.join(spellings(entities, "entity_id"), "entity_id")
+    return known.select(F.col("spelling").alias("entity_id"), "period")
 
 
 def resolve_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:

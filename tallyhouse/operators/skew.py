@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_counting
+
+# A group with more rows than this is cut into slices of about this size.
+ROWS_PER_SLICE = 100_000
+# Keys are sampled more densely than they are used as cuts, which evens out the slices.
+_SAMPLES_PER_CUT = 16
+# The sample is sorted in one task, so it stays at about this size however many rows there are.
+_MAX_SAMPLES = 1_000_000
 
 
 def join_summary(
@@ -22,84 +29,127 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def slice_groups(
+    rows: DataFrame,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Add `slice`, which cuts each group of more than `rows_per_slice` rows into ranges.
+
+    The number never falls along a large group's order, and is null in all other groups. The cuts
+    come from a sample, which decides how even the slices are and nothing else.
+
+    `rows` are read several times, so give a stored or materialized table. `within` holds no
+    nulls, and `order_by` is ascending and tells the rows of a group apart.
+    """
+    within = list(within)
+    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
+    large, crowd = materialize_counting(sizes.where(F.col("_size") > rows_per_slice), F.sum("_size"))
+    if not crowd:
+        return rows.withColumn("slice", F.lit(None).cast("int"))
+
+    key = F.struct(*within, *order_by)
+    share = min(1.0, _SAMPLES_PER_CUT / rows_per_slice, _MAX_SAMPLES / crowd)
+    sample = rows.sample(share, seed=0).join(large, within, "left_semi")
+    in_order = F.sort_array(F.collect_list(key))
+    cuts, cut_count = materialize_counting(
+        sample.agg(F.filter(in_order, _is_cut).alias("cuts")), F.max(F.size("cuts"))
+    )
+    cut_number = _count_up_to(key, cuts.scalar(), cut_count)
+    return (
+        rows.join(large, within, "left")
+        .withColumn("slice", F.when(F.isnotnull("_size"), cut_number))
+        .select(*rows.columns, "slice")
+    )
+
+
 def running_total(
     rows: DataFrame,
     name: str,
     value: ColumnOrName,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Add `name`: the sum of `value` up to and including each row of its group.
+    """Add `name`, the sum of `value` up to and including each row of its group, and `slice`.
 
-    A plain window would sort a whole group in one task. Here the order is cut into slices of even
-    size, each slice is summed on its own, and a group that spans slices carries its total over.
+    A plain window would sort a whole group in one task. Here each slice of a large group is summed
+    on its own and starts from the total of the slices before it. See `slice_groups` for the input.
     """
-    sliced = materialize(_sliced(rows, [*within, *order_by]))
+    sliced, slice_key = slice_groups(rows, within, order_by, rows_per_slice), [*within, "slice"]
     earlier_slices = (
-        Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.groupBy("_slice", *within)
+        sliced.where(F.isnotnull("slice"))
+        .groupBy(*slice_key)
         .agg(F.sum(value).alias("_subtotal"))
-        .select(
-            "_slice",
-            F.struct(*within).alias("_group"),
-            F.sum("_subtotal").over(earlier_slices).alias("_carried"),
-        )
-        .where(F.col("_carried").isNotNull())
+        .select(*slice_key, F.sum("_subtotal").over(earlier_slices).alias("_carried"))
     )
     in_slice = (
-        Window.partitionBy("_slice", *within)
+        Window.partitionBy(*slice_key)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    brought = F.when(F.struct(*within) == F.col("_group"), F.col("_carried")).otherwise(0)
-    # Only a slice's first group can have begun earlier, so `carried` has a row per slice at most.
     return (
-        sliced.withColumn(name, F.coalesce(F.sum(value).over(in_slice), F.lit(0)))
-        .join(F.broadcast(carried), "_slice", "left")
-        .withColumn(name, F.col(name) + brought)
-        .drop("_slice", "_group", "_carried")
+        sliced.withColumn(name, F.sum(value).over(in_slice))
+        .join(carried, slice_key, "left")
+        .select(*sliced.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
     )
 
 
 def number_rows(
-    rows: DataFrame, name: str, within: Sequence[str], order_by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Add `name`: each row's place in its group, from 1."""
-    return running_total(rows, name, F.lit(1), within, order_by)
+    """`running_total` of the number of rows: each row's place in its group, from 1."""
+    return running_total(rows, name, F.lit(1), within, order_by, rows_per_slice)
 
 
 def assign_keys(
     rows: DataFrame, name: str, after: int | Column, order_by: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add `name`: consecutive ids that follow `after`, in the given order, with one shuffle."""
-    ordered = _sliced(rows, order_by).sortWithinPartitions(*order_by)
-    # These ids count up without gaps inside a slice, and are fixed once they are written.
-    sliced = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    rows_so_far = F.sum("_size").over(Window.orderBy("_slice"))
+    # The partition that a row came from breaks ties, so even a mass of equal rows is spread out.
+    # Unlike a random salt, it is the same when a lost task is run again.
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order_by, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order_by)
+    )
+    # These ids count up without gaps inside a range, and are fixed once they are written.
+    ranged = materialize(
+        ordered.withColumns({name: F.monotonically_increasing_id(), "_range": F.spark_partition_id()})
+    )
+    rows_so_far = F.sum("_size").over(Window.orderBy("_range"))
     shifts = (
-        sliced.groupBy("_slice")
+        ranged.groupBy("_range")
         .agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
-        .select("_slice", (rows_so_far - F.col("_last")).alias("_shift"))
+        .select("_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    # `shifts` has one row per slice.
+    # `shifts` has one row per shuffle partition, however many rows there are.
     return (
-        sliced.join(F.broadcast(shifts), "_slice")
+        ranged.join(F.broadcast(shifts), "_range")
         .withColumn(name, F.col(name) + F.col("_shift") + after)
-        .drop("_slice", "_shift")
+        .drop("_range", "_shift")
     )
 
 
-def _sliced(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_slice`, which never falls along the order.
+def _is_cut(key: Column, place: Column) -> Column:
+    return place % _SAMPLES_PER_CUT == 0
 
-    The partition that a row came from breaks ties, so even a mass of equal rows is spread out.
-    Unlike a random salt, it is the same when a lost task is run again.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
-        .drop("_origin")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+
+def _count_up_to(value: Column, sorted_values: Column, length: int) -> Column:
+    """How many of the sorted values are not above `value`, found by halving."""
+    steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
+
+    def advance(found: Column, step: Column) -> Column:
+        is_reached = F.get(sorted_values, found + step - 1) <= value
+        return F.when(is_reached, found + step).otherwise(found)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

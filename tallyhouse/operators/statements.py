@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import parse_amount, total
+from tallyhouse.functions.amounts import credit, debit, net_amount, total
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.clients import resolve_clients
 from tallyhouse.operators.normalize import normalize_amounts, normalize_dates
 from tallyhouse.operators.skew import assign_keys, join_summary, number_rows
 from tallyhouse.schemas import STATEMENT_KEY
+from tallyhouse.scratch import materialize
 
 HEADER_DATES = ["date_from", "date_to", "issued_on"]
 LINE_VALUES = [
@@ -21,6 +22,8 @@ LINE_VALUES = [
     "sender_code",
     "receiver_code",
 ]
+_NOT_STORED = ["client_name", "tax_id", "match_count", "form_code", "office_code", "schema_version"]
+_AFTER_ALL_NUMBERS = 10**10
 
 
 def with_folded_key(staged: DataFrame) -> DataFrame:
@@ -47,24 +50,45 @@ def type_lines(lines: DataFrame) -> DataFrame:
 def file_order() -> list[Column]:
     """The order of typed lines in a statement: by their number if they have one, then by value."""
     number = F.when(F.col("line_no").rlike(r"^\d{1,10}\z"), F.col("line_no").try_cast("bigint"))
-    return [number.asc_nulls_last(), *map(F.col, LINE_VALUES)]
+    return [F.coalesce(number, F.lit(_AFTER_ALL_NUMBERS)), *map(F.col, LINE_VALUES)]
 
 
-def build_statements(headers: DataFrame, clients: DataFrame) -> DataFrame:
-    """Type staged headers and give each its client. `is_complete` says that nothing is missing.
+def statement_profiles(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """What is staged under each statement key, from one pass over the headers and the lines.
 
-    `spelled_no` keeps the statement number as it was delivered.
+    Gives `header_count`, `line_count`, the numbers of `unreadable_dates` and `unreadable_amounts`,
+    and the `debits` and `credits` of the readable amounts. The two inputs are counted together
+    and not joined, so even a huge statement sends only one row per task to the shuffle.
     """
-    keyed = with_folded_key(headers.withColumn("spelled_no", F.col("statement_no")))
-    typed = normalize_dates(resolve_clients(keyed, clients), HEADER_DATES)
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*HEADER_DATES, "client_id"))
-    return typed.select(
+    bad_header_dates = sum(F.isnull(name).cast("int") for name in HEADER_DATES)
+    header_rows = normalize_dates(with_folded_key(headers), HEADER_DATES).select(
+        *STATEMENT_KEY, F.lit(False).alias("is_line"), bad_header_dates.alias("bad_dates")
+    )
+    line_rows = type_lines(with_folded_key(lines)).select(
         *STATEMENT_KEY,
-        "spelled_no",
-        *HEADER_DATES,
-        "client_id",
-        F.expr(is_complete).alias("is_complete"),
+        F.lit(True).alias("is_line"),
+        F.isnull("operation_date").cast("int").alias("bad_dates"),
+        "amount",
     )
+    return (
+        line_rows.unionByName(header_rows, allowMissingColumns=True)
+        .groupBy(*STATEMENT_KEY)
+        .agg(
+            F.count_if(~F.col("is_line")).alias("header_count"),
+            F.count_if("is_line").alias("line_count"),
+            F.sum("bad_dates").alias("unreadable_dates"),
+            F.count_if(F.col("is_line") & F.isnull("amount")).alias("unreadable_amounts"),
+            total(debit("amount")).alias("debits"),
+            total(credit("amount")).alias("credits"),
+        )
+    )
+
+
+def build_statements(headers: DataFrame, clients: DataFrame) -> DataFrame:
+    """Type staged headers and give each its client. `is_complete` says that nothing is missing."""
+    typed = normalize_dates(resolve_clients(with_folded_key(headers), clients), HEADER_DATES)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*HEADER_DATES, "client_id"))
+    return typed.drop(*_NOT_STORED).withColumn("is_complete", F.expr(is_complete))
 
 
 def build_lines(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,30 +97,33 @@ def build_lines(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFr
     Returns those lines, and apart from them, still as text, the ones that cannot be read.
     """
     matching = matching_lines(lines, headers)
-    typed = type_lines(matching.withColumn("as_staged", F.struct(*matching.columns)))
-    is_readable = F.col("amount").isNotNull() & F.col("operation_date").isNotNull()
-    readable = typed.where(is_readable).select(*STATEMENT_KEY, "line_no", *LINE_VALUES)
-    numbered = number_rows(readable, "line_seq", STATEMENT_KEY, file_order())
+    is_unreadable = F.isnull("amount") | F.isnull("operation_date")
+    typed = materialize(
+        type_lines(matching.withColumn("as_staged", F.struct(*lines.columns))).select(
+            *STATEMENT_KEY,
+            "line_no",
+            *LINE_VALUES,
+            F.when(is_unreadable, F.col("as_staged")).alias("unreadable"),
+            # Tells copies of a line apart, so that a mass of them can be shared among tasks.
+            F.monotonically_increasing_id().alias("copy"),
+        )
+    )
+    readable = typed.dropna(subset=["amount", "operation_date"])
+    numbered = number_rows(readable, "line_seq", STATEMENT_KEY, [*file_order(), "copy"])
     built = numbered.select(*STATEMENT_KEY, F.col("line_seq").cast("int"), *LINE_VALUES)
-    return built, typed.where(~is_readable).select("as_staged.*")
+    return built, typed.where(is_unreadable).select("unreadable.*")
 
 
 def dropped_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per statement that has lines but no header: how many lines and how much money are lost."""
-    per_statement = line_totals(lines)
-    return per_statement.join(statement_keys(headers), STATEMENT_KEY, "left_anti")
-
-
-def line_totals(lines: DataFrame) -> DataFrame:
-    """Per statement key of staged lines: `line_count`, `unreadable_count` and `total_amount`."""
     return (
-        with_folded_key(lines)
-        .withColumn("amount", parse_amount("amount"))
-        .groupBy(*STATEMENT_KEY)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("amount").isNull()).alias("unreadable_count"),
-            total("amount").alias("total_amount"),
+        statement_profiles(headers, lines)
+        .where(F.col("header_count") == 0)
+        .select(
+            *STATEMENT_KEY,
+            "line_count",
+            F.col("unreadable_amounts").alias("unreadable_count"),
+            net_amount().alias("total_amount"),
         )
     )
 

@@ -1,20 +1,31 @@
-"""The gate before a load: ranks the checks, finds each batch's first fault and picks the winners."""
+"""The gate before a load: finds each batch's first fault, its offenders, and each month's winner.
+
+Staging is boiled down once to evidence: a row for each statement, unknown account code, client
+without an address and unreadable record. Verdicts and log details are both read from that, so the
+staged lines are not scanned again for each rule.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import total
+from tallyhouse.functions.dates import period_of
 from tallyhouse.functions.text import fold
-from tallyhouse.operators import checks
+from tallyhouse.operators.checks import check_account_codes, statement_label
+from tallyhouse.operators.dictionaries import known_keys, spellings
+from tallyhouse.operators.statements import statement_profiles
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Tables
 
+_NO_HEADERS_DETAIL = "0 rows in raw_headers"
+
 
 class Fault(IntEnum):
     """Why a batch is rejected. Only the lowest of its faults is reported."""
@@ -34,11 +45,12 @@ class Fault(IntEnum):
 
 @dataclass(frozen=True)
 class Staging:
-    """Batches to be judged, with the staged headers and lines of at least those batches."""
+    """Batches to be judged, with their staged rows and any quarantined records of their files."""
 
     batches: DataFrame
     headers: DataFrame
     lines: DataFrame
+    rejects: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Tables) -> Staging:
@@ -46,78 +58,66 @@ class Staging:
         return cls(tables["batches"].where("staged"), tables["raw_headers"], tables["raw_lines"])
 
 
-def find_violations(
-    staging: Staging, tables: Tables, last_fault: Fault = Fault.UNSTORABLE_VALUE
-) -> DataFrame:
-    """Every offender against the checks up to `last_fault`: `batch_id`, `fault` and `detail`.
+@dataclass(frozen=True)
+class Judgement:
+    """The outcome of the gate.
 
-    `tables` supplies the dictionaries. Lines are not read for the checks on headers alone.
+    `verdicts` has a row for each batch: who sent it and when, its first `fault` (null if it is
+    sound), and what it holds as `statement_count`, `line_count`, `dropped_lines`, `debits` and
+    `credits`. A sound batch also has its folded month and the dictionary's `entity_spelling`.
     """
-    found = _header_violations(staging, tables)
-    if last_fault >= Fault.HEADER_WITHOUT_LINES:
-        found += _line_violations(staging, tables)
-    if last_fault >= Fault.UNSTORABLE_VALUE:
-        refused = checks.check_load_constraints(staging.headers, staging.lines, tables["addresses"])
-        detail = F.concat_ws(": ", "column_name", "bad_value")
-        found.append(_violations(refused, Fault.UNSTORABLE_VALUE, detail))
-    return reduce(DataFrame.unionByName, found).where(F.col("fault") <= last_fault.value)
-
-
-def file_violations(rejects: DataFrame) -> DataFrame:
-    """Quarantined records and missing files as violations."""
-    place = F.format_string("%s file, record %d: %s", "file_kind", "record_no", "reason")
-    return _violations(rejects, Fault.UNREADABLE_FILE, F.concat_ws(" ", place, "column_name"))
-
-
-def first_faults(violations: DataFrame) -> DataFrame:
-    """Per failing batch: its lowest `fault`, and that fault's `offender_count`."""
-    return (
-        violations.groupBy("batch_id", "fault")
-        .count()
-        .groupBy("batch_id")
-        .agg(F.min("fault").alias("fault"), F.min_by("count", "fault").alias("offender_count"))
-    )
-
 
-def validate_batches(batches: DataFrame, violations: DataFrame) -> DataFrame:
-    """Per batch: whether it `passed`, and otherwise its first fault and how many offend."""
-    return batches.join(first_faults(violations), "batch_id", "left").select(
-        "batch_id",
-        F.col("fault").isNull().alias("passed"),
-        "fault",
-        F.coalesce("offender_count", F.lit(0)).alias("offender_count"),
-    )
-
-
-def judge_batches(staging: Staging, violations: DataFrame) -> DataFrame:
-    """The verdicts, computed once: each batch's `fault`, or the folded month of a sound batch."""
-    months = staging.headers.groupBy("batch_id").agg(
-        *(F.max(fold(name)).alias(name) for name in MONTH_KEY)
-    )
-    month_if_sound = [F.when(F.col("passed"), F.col(name)).alias(name) for name in MONTH_KEY]
-    return materialize(
-        validate_batches(staging.batches, violations)
-        .join(months, "batch_id", "left")
-        .select("batch_id", "fault", *month_if_sound)
-    )
-
-
-def judge_staged(tables: Tables) -> DataFrame:
-    """The verdicts on all staged batches, by all checks."""
+    verdicts: DataFrame
+    evidence: DataFrame
+
+    def offenders(self) -> DataFrame:
+        """`batch_id`, `fault` and `detail` of each offender against a rejected batch's first fault."""
+        rejected = self.verdicts.where(F.isnotnull("fault")).select("batch_id", "fault")
+        detail = (
+            F.when(_is_fault(Fault.SEVERAL_ENTITIES, Fault.UNKNOWN_ENTITY), F.col("entity_id"))
+            .when(_is_fault(Fault.SEVERAL_PERIODS, Fault.OPEN_PERIOD), F.col("period"))
+            .when(F.col("fault") == F.col("own_fault"), F.col("detail"))
+        )
+        listed = self.evidence.join(rejected, "batch_id").select(
+            "batch_id", "fault", detail.alias("detail")
+        )
+        empty = rejected.where(_is_fault(Fault.NO_HEADERS))
+        return listed.dropna().distinct().union(empty.select("*", F.lit(_NO_HEADERS_DETAIL)))
+
+    def summary(self) -> DataFrame:
+        """Per batch: whether it `passed`, and otherwise its first fault and how many offend."""
+        counts = self.offenders().groupBy("batch_id").agg(F.count("*").alias("offender_count"))
+        return (
+            self.verdicts.select("batch_id", F.isnull("fault").alias("passed"), "fault")
+            .join(counts, "batch_id", "left")
+            .fillna(0, "offender_count")
+        )
+
+
+def validate_batches(
+    staging: Staging, dictionaries: Tables, last_fault: Fault = Fault.UNSTORABLE_VALUE
+) -> Judgement:
+    """Judge every batch by the checks up to `last_fault`. One batch never affects another."""
+    evidence = materialize(_evidence(staging, dictionaries))
+    return Judgement(_verdicts(staging.batches, evidence, dictionaries, last_fault), evidence)
+
+
+def staged_verdicts(tables: Tables) -> DataFrame:
+    """`Judgement.verdicts` on all staged batches, for reports that need no offenders."""
     staging = Staging.of(tables)
-    return judge_batches(staging, find_violations(staging, tables))
+    return _verdicts(staging.batches, _evidence(staging, tables), tables, Fault.UNSTORABLE_VALUE)
 
 
 def winning_batches(verdicts: DataFrame) -> DataFrame:
-    """Per month, the `batch_id` of the last sound delivery."""
-    sound = verdicts.where(F.col("fault").isNull())
-    return sound.groupBy(*MONTH_KEY).agg(F.max("batch_id").alias("batch_id"))
+    """The verdict on each month's last sound delivery."""
+    latest = F.max_by(F.struct(*verdicts.columns), "batch_id").alias("latest")
+    return verdicts.where(F.isnull("fault")).groupBy(*MONTH_KEY).agg(latest).select("latest.*")
 
 
 def with_status(verdicts: DataFrame, winners: DataFrame, winner_status: str) -> DataFrame:
     """Add `status`: `rejected`, `winner_status` for the winners, or else `superseded`."""
     status = (
-        F.when(F.col("fault").isNotNull(), "rejected")
+        F.when(F.isnotnull("fault"), "rejected")
         .when(F.col("wins"), winner_status)
         .otherwise("superseded")
     )
@@ -125,57 +125,112 @@ def with_status(verdicts: DataFrame, winners: DataFrame, winner_status: str) ->
     return verdicts.join(flags, "batch_id", "left").withColumn("status", status).drop("wins")
 
 
-def _header_violations(staging: Staging, tables: Tables) -> list[DataFrame]:
-    batches, headers = staging.batches, staging.headers
-    mixes_entities = F.col("column_name") == "entity_id"
-    return [
-        _violations(
-            checks.check_not_empty(batches, headers),
-            Fault.NO_HEADERS,
-            F.lit("0 rows in raw_headers"),
-        ),
-        _violations(
-            checks.check_single_entity_and_period(headers),
-            _either(mixes_entities, Fault.SEVERAL_ENTITIES, Fault.SEVERAL_PERIODS),
-            F.col("found_value"),
-        ),
-        _violations(
-            checks.check_known_entity(headers, tables["entities"]),
-            Fault.UNKNOWN_ENTITY,
-            F.col("entity_id"),
-        ),
-        _violations(
-            checks.check_closed_period(headers, batches),
-            Fault.OPEN_PERIOD,
-            F.col("period"),
-        ),
-        _violations(
-            checks.repeated_numbers(headers),
-            Fault.REPEATED_NUMBER,
-            F.format_string("%s  / Ile razy:%d", checks.statement_label(), "repeat_count"),
-        ),
+def _evidence(staging: Staging, dictionaries: Tables) -> DataFrame:
+    """A row that breaks a rule by itself has that `own_fault`, and its `detail` for the log."""
+    found = [
+        _statements(staging.headers, staging.lines),
+        _unknown_codes(staging.lines, dictionaries["accounts"]),
+        _clients_without_address(staging.headers, dictionaries["addresses"]),
     ]
+    if staging.rejects is not None:
+        found.append(_unreadable_records(staging.rejects))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+
+def _statements(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines without a header are never stored, so they are counted as dropped and nothing else."""
+    has_header = F.col("header_count") > 0
+    is_repeated = F.col("header_count") > 1
+    is_unreadable = has_header & (F.col("unreadable_dates") + F.col("unreadable_amounts") > 0)
+    fault = _first_fault(
+        {
+            Fault.REPEATED_NUMBER: is_repeated,
+            Fault.HEADER_WITHOUT_LINES: F.col("line_count") == 0,
+            Fault.UNSTORABLE_VALUE: is_unreadable,
+        }
+    )
+    unreadable = F.format_string(
+        " / unreadable dates:%d amounts:%d", "unreadable_dates", "unreadable_amounts"
+    )
+    remark = F.when(is_repeated, F.format_string("  / Ile razy:%d", "header_count")).when(
+        fault == Fault.UNSTORABLE_VALUE.value, unreadable
+    )
+    stored = [*MONTH_KEY, "line_count", "debits", "credits"]
+    return statement_profiles(headers, lines).select(
+        "batch_id",
+        "header_count",
+        *(F.when(has_header, F.col(name)).alias(name) for name in stored),
+        F.when(~has_header, F.col("line_count")).alias("dropped_lines"),
+        fault.alias("own_fault"),
+        F.when(fault.isNotNull(), F.concat_ws("", statement_label(), remark)).alias("detail"),
+    )
 
 
-def _line_violations(staging: Staging, tables: Tables) -> list[DataFrame]:
-    return [
-        _violations(
-            checks.check_headers_have_lines(staging.headers, staging.lines),
-            Fault.HEADER_WITHOUT_LINES,
-            F.col("detail"),
-        ),
-        _violations(
-            checks.check_account_codes(staging.lines, tables["accounts"]),
-            _either(F.col("side") == "sender", Fault.UNKNOWN_SENDER, Fault.UNKNOWN_RECEIVER),
-            F.col("code"),
-        ),
-    ]
+def _unknown_codes(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    is_sender = F.col("side") == "sender"
+    fault = _first_fault({Fault.UNKNOWN_SENDER: is_sender, Fault.UNKNOWN_RECEIVER: ~is_sender})
+    return _findings(check_account_codes(lines, accounts), fault, F.col("code"))
+
+
+def _clients_without_address(headers: DataFrame, addresses: DataFrame) -> DataFrame:
+    clients = headers.select("batch_id", fold("tax_id").alias("tax_id"))
+    unknown = clients.join(known_keys(addresses, "tax_id"), "tax_id", "left_anti")
+    detail = F.concat(F.lit("no address for "), "tax_id")
+    return _findings(unknown, F.lit(Fault.UNSTORABLE_VALUE.value), detail)
+
+
+def _unreadable_records(rejects: DataFrame) -> DataFrame:
+    place = F.format_string("%s file, record %d: %s", "file_kind", "record_no", "reason")
+    detail = F.concat_ws(" ", place, "column_name")
+    return _findings(rejects, F.lit(Fault.UNREADABLE_FILE.value), detail)
+
+
+def _verdicts(
+    batches: DataFrame, evidence: DataFrame, dictionaries: Tables, last_fault: Fault
+) -> DataFrame:
+    counts = ["statement_count", "line_count", "dropped_lines"]
+    contents = (
+        evidence.withColumnRenamed("header_count", "statement_count")
+        .groupBy("batch_id")
+        .agg(
+            F.min("own_fault").alias("own_fault"),
+            *(F.min(name).alias(f"least_{name}") for name in MONTH_KEY),
+            *(F.max(name).alias(name) for name in MONTH_KEY),
+            *(F.sum(name).alias(name) for name in counts),
+            *(total(name).alias(name) for name in ("debits", "credits")),
+        )
+    )
+    fault_of_whole = _first_fault(
+        {
+            Fault.NO_HEADERS: F.col("statement_count") == 0,
+            Fault.SEVERAL_ENTITIES: F.col("least_entity_id") < F.col("entity_id"),
+            Fault.SEVERAL_PERIODS: F.col("least_period") < F.col("period"),
+            Fault.UNKNOWN_ENTITY: F.isnull("entity_spelling"),
+            Fault.OPEN_PERIOD: F.col("period") >= period_of("received_at"),
+        }
+    )
+    lowest = F.least("own_fault", fault_of_whole)
+    entities = spellings(dictionaries["entities"], "entity_id").toDF("entity_id", "entity_spelling")
+    delivery = ["batch_id", "received_at", "user_name", "host_name"]
+    month = [*MONTH_KEY, "entity_spelling"]
+    month_if_sound = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in month]
+    return materialize(
+        batches.select(*delivery)
+        .join(contents, "batch_id", "left")
+        .join(entities, "entity_id", "left")
+        .fillna(0, counts)
+        .withColumn("fault", F.when(lowest <= last_fault.value, lowest))
+        .select(*delivery, "fault", *month_if_sound, *counts, "debits", "credits")
+    )
+
+
+def _first_fault(conditions: dict[Fault, Column]) -> Column:
+    return F.coalesce(*(F.when(holds, fault.value) for fault, holds in conditions.items()))
 
 
-def _either(condition: Column, fault: Fault, otherwise: Fault) -> Column:
-    return F.when(condition, fault.value).otherwise(otherwise.value)
+def _is_fault(*faults: Fault) -> Column:
+    return F.col("fault").isin([fault.value for fault in faults])
 
 
-def _violations(offenders: DataFrame, fault: Fault | Column, detail: Column) -> DataFrame:
-    number = F.lit(fault.value) if isinstance(fault, Fault) else fault
-    return offenders.select("batch_id", number.alias("fault"), detail.alias("detail"))
+def _findings(offenders: DataFrame, fault: Column, detail: Column) -> DataFrame:
+    return offenders.select("batch_id", fault.alias("own_fault"), detail.alias("detail"))

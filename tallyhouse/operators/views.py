@@ -16,6 +16,9 @@ from tallyhouse.operators.ledger import with_statements
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.sources.tables import Tables
 
+# The order of a filing's lines: by statement number as text, and then as they were loaded.
+FILING_ORDER = ["statement_no", "line_id"]
+
 _HEADER_COLUMNS = [
     "period",
     "src",
@@ -35,15 +38,26 @@ _HEADER_CONSTANTS = {
     "corr_no": "",
     "corr_period": "",
 }
+_LOT_SIZE = 16
 
 
 def header_view(tables: Tables) -> DataFrame:
-    """Statement, client, company and sending account, once for each line, in filing order."""
+    """Statement, client, company and sending account, once for each line, in filing order.
+
+    A statement's lines from one account all give the same row. So they are counted, joined and
+    sorted as one, in lots that a task can take, and repeated only at the end.
+    """
+    lots = (
+        tables["posted_lines"]
+        .groupBy("statement_id", "sender_code")
+        .agg(F.explode(F.sequence(F.count("*"), F.lit(1), F.lit(-_LOT_SIZE))).alias("remaining"))
+        .withColumn("copies", F.least("remaining", F.lit(_LOT_SIZE)).cast("int"))
+    )
     constants = [F.lit(value).alias(name) for name, value in _HEADER_CONSTANTS.items()]
     return (
-        _headers(tables["posted_lines"], tables)
-        .select(*_HEADER_COLUMNS, "line_id")
-        .orderBy("src", "period", "bank_no", "line_id")
+        _headers(lots, tables)
+        .orderBy("src", "period", "bank_no", "remaining")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
         .select(*_HEADER_COLUMNS, *constants)
     )
 
@@ -57,25 +71,28 @@ def header_view_distinct(tables: Tables) -> DataFrame:
 def listed_lines(tables: Tables) -> DataFrame:
     """The lines that filings list, with their client's name and the receiving `account_no`."""
     receivers = tables["accounts"].withColumnRenamed("code", "receiver_code")
-    lines = tables["posted_lines"].join(receivers, "receiver_code")
-    return with_statements(lines, _reportable_statements(tables))
+    lines = with_statements(tables["posted_lines"], _reportable_statements(tables))
+    return lines.join(receivers, "receiver_code")
 
 
 def detail_view(tables: Tables) -> DataFrame:
     """The listed lines with dates and amounts as text, in filing order."""
-    details = listed_lines(tables).select(
-        "line_id",
-        *MONTH_KEY,
-        F.col("statement_id").alias("wb_id"),
-        F.col("statement_no").alias("wb_no"),
-        F.col("account_no").alias("klient_iban"),
-        F.col("description").alias("item_desc"),
-        "currency",
-        format_date("operation_date").alias("date_operation"),
-        format_amount("amount").alias("value"),
-        F.col("client_name").alias("kli_name"),
+    return (
+        listed_lines(tables)
+        .orderBy(*MONTH_KEY, *FILING_ORDER)
+        .select(
+            "line_id",
+            *MONTH_KEY,
+            F.col("statement_id").alias("wb_id"),
+            F.col("statement_no").alias("wb_no"),
+            F.col("account_no").alias("klient_iban"),
+            F.col("description").alias("item_desc"),
+            "currency",
+            format_date("operation_date").alias("date_operation"),
+            format_amount("amount").alias("value"),
+            F.col("client_name").alias("kli_name"),
+        )
     )
-    return details.orderBy(*MONTH_KEY, "wb_no", "line_id")
 
 
 def _reportable_statements(tables: Tables) -> DataFrame:

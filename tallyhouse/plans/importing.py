@@ -8,16 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import validation
 from tallyhouse.operators.error_log import log_errors
-from tallyhouse.operators.validation import Fault, Staging
+from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.validation import Fault, Staging, validate_batches
 from tallyhouse.plans.posting import Posting
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, FileKind
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, FileKind, good_rows
+from tallyhouse.sources.warehouse import Warehouse, as_replaced
 
 
 def stage_batches(
@@ -25,37 +25,40 @@ def stage_batches(
     inbox: Inbox,
     deliveries: DataFrame,
     kinds: Sequence[FileKind] = BOTH_FILES,
-    batch_ids: Sequence[int] | None = None,
-) -> tuple[Staging, DataFrame]:
+    drops: Sequence[str] | None = None,
+) -> Staging:
     """Replace the staged rows of `deliveries` with what their files hold; other batches stay.
 
-    Bad records go to the quarantine, and a batch that has any stages nothing. Returns what was
-    staged and what was quarantined.
+    Every file is opened and decoded once. Bad records go to the quarantine, and a batch that has
+    any stages nothing. Returns what was staged.
     """
-    deliveries = materialize(deliveries.hint("rebalance"))
-    contents = inbox.read(deliveries, kinds, batch_ids)
-    rejects = materialize(contents.rejects)
+    load = warehouse.begin()
+    deliveries = materialize(deliveries)
+
+    def read_once(kind: FileKind) -> tuple[FileKind, DataFrame]:
+        return kind, materialize(inbox.read(deliveries, kind, drops).hint("rebalance"))
+
+    records = dict(concurrently(warehouse.spark, *(partial(read_once, kind) for kind in kinds)))
+    rejects = materialize(inbox.rejects(deliveries, records))
     unreadable = rejects.select("batch_id", F.lit(False).alias("is_readable")).distinct()
     files = (
         deliveries.join(unreadable, "batch_id", "left")
         .fillna(True, "is_readable")
         .withColumn("file_kind", F.explode(F.lit([kind.name for kind in kinds])))
     )
-    load = warehouse.last_load().following()
+    rows = {
+        kind.table.name: join_summary(good_rows(conformed, kind), unreadable, "batch_id", "left_anti")
+        for kind, conformed in records.items()
+    }
+    earlier = warehouse.in_force("staged_files").join(files, ["batch_id", "file_kind"], "left_semi")
     concurrently(
         warehouse.spark,
         partial(warehouse.append_once, "quarantine", rejects),
-        *(
-            partial(
-                warehouse.write, kind.table.name, rows.join(unreadable, "batch_id", "anti"), load
-            )
-            for kind, rows in contents.rows.items()
-        ),
+        partial(warehouse.write, load, staged_files=files, replaced_files=as_replaced(earlier), **rows),
     )
-    # Rows count as staged from the moment that their file is listed, so the list is written last.
-    warehouse.write("staged_files", files, load)
-    headers, lines = (warehouse.rows_of(kind.table.name, load) for kind in BOTH_FILES)
-    return Staging(deliveries, headers, lines), rejects
+    warehouse.finish(load)
+    headers, lines = (warehouse.written_by(load, kind.table.name) for kind in BOTH_FILES)
+    return Staging(deliveries, headers, lines, rejects)
 
 
 def load_headers(spark: SparkSession, inbox_path: str, warehouse_path: str) -> DataFrame:
@@ -64,34 +67,22 @@ def load_headers(spark: SparkSession, inbox_path: str, warehouse_path: str) -> D
     Returns each batch's `fault`, its `staged_rows` and, if it has no fault, its month.
     """
     warehouse, inbox = Warehouse(spark, warehouse_path), Inbox(spark, inbox_path)
-    staging, rejects = stage_batches(warehouse, inbox, inbox.deliveries(), [HEADER_FILE])
-    violations = materialize(
-        validation.find_violations(staging, warehouse, Fault.REPEATED_NUMBER).unionByName(
-            validation.file_violations(rejects)
-        )
-    )
-    verdicts, _ = concurrently(
-        spark,
-        partial(validation.judge_batches, staging, violations),
-        partial(log_errors, warehouse, staging.batches, violations),
-    )
+    staging = stage_batches(warehouse, inbox, inbox.deliveries(), [HEADER_FILE])
+    judgement = validate_batches(staging, warehouse, last_fault=Fault.REPEATED_NUMBER)
+    log_errors(warehouse, judgement)
     staged = warehouse["raw_headers"].groupBy("batch_id").agg(F.count("*").alias("staged_rows"))
     return (
-        verdicts.join(staged, "batch_id", "left")
+        judgement.verdicts.join(staged, "batch_id", "left")
         .fillna(0, "staged_rows")
         .select("batch_id", "fault", "staged_rows", *MONTH_KEY)
     )
 
 
 def import_deliveries(
-    warehouse: Warehouse,
-    inbox: Inbox,
-    deliveries: DataFrame,
-    batch_ids: Sequence[int] | None = None,
+    warehouse: Warehouse, inbox: Inbox, deliveries: DataFrame, drops: Sequence[str] | None = None
 ) -> DataFrame:
     """Stage and post some deliveries. Returns `Posting.statuses`."""
-    staging, rejects = stage_batches(warehouse, inbox, deliveries, BOTH_FILES, batch_ids)
-    return Posting(warehouse, staging, rejects).run()
+    return Posting(warehouse, stage_batches(warehouse, inbox, deliveries, drops=drops)).run()
 
 
 def import_inbox(spark: SparkSession, inbox_path: str, warehouse_path: str) -> DataFrame:

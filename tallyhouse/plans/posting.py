@@ -12,18 +12,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import total
-from tallyhouse.functions.text import fold
-from tallyhouse.operators import error_log, ledger, statements, validation
+from tallyhouse.functions.amounts import net_amount
+from tallyhouse.functions.text import fold, folded
+from tallyhouse.operators import error_log, statements, validation
 from tallyhouse.operators.balances import closing_balances
 from tallyhouse.operators.clients import add_new_clients
-from tallyhouse.operators.dictionaries import respell
+from tallyhouse.operators.dictionaries import spellings
 from tallyhouse.operators.skew import assign_keys
 from tallyhouse.operators.validation import Staging
 from tallyhouse.schemas import MONTH_KEY, STATEMENT_KEY
-from tallyhouse.scratch import materialize, materialize_counting
+from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.warehouse import Load, Warehouse
+from tallyhouse.sources.warehouse import Warehouse, as_replaced
+from tallyhouse.sources.warehouse_tables import Load
 
 
 def post_staged(spark: SparkSession, warehouse_path: str) -> DataFrame:
@@ -35,146 +36,120 @@ def post_staged(spark: SparkSession, warehouse_path: str) -> DataFrame:
 class Posting:
     """One attempt to post some batches. Creating it judges them and changes nothing."""
 
-    def __init__(
-        self, warehouse: Warehouse, staging: Staging, rejects: DataFrame | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, staging: Staging) -> None:
         self.warehouse = warehouse
         self.staging = staging
-        violations = validation.find_violations(staging, warehouse)
-        if rejects is not None:
-            violations = violations.unionByName(validation.file_violations(rejects))
-        self.violations = materialize(violations)
-        self.verdicts = validation.judge_batches(staging, self.violations)
+        self.judgement = validation.validate_batches(staging, warehouse)
         self.winners = materialize(self._winners())
 
     def run(self) -> DataFrame:
         """All the steps. The log is written whether or not the others succeed."""
-        concurrently(self.warehouse.spark, self.log_errors, self._store)
+        concurrently(self.warehouse.spark, self.log_errors, partial(self.store, self.winners))
         return self.statuses()
 
     def log_errors(self) -> None:
-        error_log.log_errors(self.warehouse, self.staging.batches, self.violations)
+        error_log.log_errors(self.warehouse, self.judgement)
 
-    def add_clients(self) -> None:
-        """Register the new clients of all sound batches, superseded ones included."""
-        warehouse = self.warehouse
-        sound = self.verdicts.where(F.col("fault").isNull())
-        new_clients = add_new_clients(
-            self.staging.headers.join(sound, "batch_id", "left_semi"),
-            warehouse["addresses"],
-            warehouse["client_register"],
-            warehouse.last_load().last_client_id,
+    def store(self, winners: DataFrame) -> None:
+        """Register the new clients, then replace the months of `winners` in a single load."""
+        warehouse, load = self.warehouse, self.warehouse.begin()
+        pending = winners.where(~F.col("is_stored"))
+        headers, (statement_count, line_count), odd_codes, _ = concurrently(
+            warehouse.spark,
+            partial(self._numbered_headers, pending, load),
+            pending.agg(F.sum("statement_count"), F.sum("line_count")).first,
+            self._codes_not_spelled_folded,
+            self._add_clients,
         )
-        warehouse.append("client_register", new_clients)
-
-    def write_months(self, winners: DataFrame) -> Load | None:
-        """Write a load that replaces the months of `winners`, and updates the balances.
-
-        Returns the load, which takes effect once it is finished, or None if nothing is new.
-        """
-        warehouse = self.warehouse
-        pending, pending_count = materialize_counting(winners.where(~F.col("is_stored")))
-        if not pending_count:
-            return None
-        load = warehouse.last_load().following()
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            warehouse.write(name, rows, load)
-            return warehouse.rows_of(name, load)
-
-        new_statements = write("posted_statements", self._statements(pending, load))
-        new_lines = write("posted_lines", self._lines(new_statements, load))
-        new_months = write("posted_months", _month_rows(new_lines, new_statements))
-        stored = _with_folded_month(warehouse.months_with_loads())
-        reloaded = _with_folded_month(pending)
-        replaced = stored.join(reloaded, "folded_month", "left_semi")
-        replaced = replaced.withColumnRenamed("load_id", "replaced_load_id")
-        months = stored.join(reloaded, "folded_month", "left_anti").unionByName(new_months, True)
-        added, *_ = concurrently(
+        if not statement_count:
+            return
+        concurrently(
             warehouse.spark,
-            new_months.agg(F.sum("statement_count"), F.sum("line_count")).first,
-            partial(write, "replaced_months", replaced),
-            partial(write, "balances", closing_balances(warehouse["balances"], months)),
+            partial(self._write_lines, headers, odd_codes, load),
+            partial(self._write_statements, headers, load),
+            partial(self._write_totals, pending, load),
         )
-        return replace(
-            load,
-            last_statement_id=load.last_statement_id + added[0],
-            last_line_id=load.last_line_id + added[1],
+        warehouse.finish(
+            replace(
+                load,
+                balances_written_by=load.load_id,
+                last_statement_id=load.last_statement_id + statement_count,
+                last_line_id=load.last_line_id + line_count,
+            )
         )
 
     def statuses(self) -> DataFrame:
         """Per batch: `loaded`, `superseded` or `rejected`, with its fault or with what it holds."""
-        has_header = F.col("has_header").isNotNull()
-        headers = statements.statement_keys(self.staging.headers)
-        contents = (
-            statements.line_totals(self.staging.lines)
-            .join(headers.withColumn("has_header", F.lit(True)), STATEMENT_KEY, "left")
-            .groupBy("batch_id")
-            .agg(
-                F.count_if(has_header).alias("statement_count"),
-                F.sum(F.when(has_header, F.col("line_count"))).alias("line_count"),
-                F.sum(F.when(has_header, 0).otherwise(F.col("line_count"))).alias("dropped_lines"),
-                total(F.when(has_header, F.col("total_amount"))).alias("total_amount"),
-            )
-            .join(self.verdicts.where(F.col("fault").isNull()), "batch_id", "left_semi")
-        )
+        contents = ["statement_count", "line_count", "dropped_lines", "total_amount"]
+        if_sound = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in contents]
         return (
-            validation.with_status(self.verdicts, self.winners, "loaded")
-            .select("batch_id", "status", "fault", *MONTH_KEY)
-            .join(contents, "batch_id", "left")
+            validation.with_status(self.judgement.verdicts, self.winners, "loaded")
+            .withColumn("total_amount", net_amount())
+            .select("batch_id", "status", "fault", *MONTH_KEY, *if_sound)
         )
 
-    def _store(self) -> None:
-        self.add_clients()
-        if load := self.write_months(self.winners):
-            self.warehouse.finish(load)
-
     def _winners(self) -> DataFrame:
         """Each month's last sound batch, unless a later delivery has been posted before."""
-        posted = self.warehouse.month_totals().where(F.col("batch_id").isNotNull())
-        posted = posted.select(
-            fold("entity_id").alias("entity_id"), "period", F.col("batch_id").alias("posted_id")
-        )
+        posted = self.warehouse.month_totals().where(F.isnotnull("batch_id"))
+        posted = posted.select(*folded(*MONTH_KEY), F.col("batch_id").alias("posted_id"))
         return (
-            validation.winning_batches(self.verdicts)
+            validation.winning_batches(self.judgement.verdicts)
             .join(posted, MONTH_KEY, "left")
-            .where(F.col("posted_id").isNull() | (F.col("posted_id") <= F.col("batch_id")))
+            .where(F.isnull("posted_id") | (F.col("posted_id") <= F.col("batch_id")))
             .withColumn("is_stored", F.col("posted_id").eqNullSafe(F.col("batch_id")))
-            .drop("posted_id")
         )
 
-    def _statements(self, pending: DataFrame, load: Load) -> DataFrame:
-        headers = self.staging.headers.join(pending, "batch_id", "left_semi")
-        built = statements.build_statements(headers, self.warehouse["client_register"])
-        built = respell(built, "entity_id", self.warehouse["entities"], "entity_id")
-        numbered = assign_keys(
-            built, "statement_id", load.last_statement_id, ["batch_id", "statement_no"]
+    def _add_clients(self) -> None:
+        """Register the new clients of all sound batches, superseded ones included."""
+        warehouse = self.warehouse
+        sound = self.judgement.verdicts.where(F.isnull("fault"))
+        new_clients = add_new_clients(
+            self.staging.headers.join(sound, "batch_id", "left_semi"),
+            warehouse["addresses"],
+            warehouse["client_register"],
+            warehouse.last_load.last_client_id,
         )
-        return numbered.withColumn("statement_no", F.col("spelled_no"))
+        warehouse.append("client_register", new_clients)
 
-    def _lines(self, new_statements: DataFrame, load: Load) -> DataFrame:
-        owners = statements.with_folded_key(
-            new_statements.withColumn("stored_entity", F.col("entity_id"))
-        ).select(*STATEMENT_KEY, "statement_id", "stored_entity")
+    def _numbered_headers(self, pending: DataFrame, load: Load) -> DataFrame:
+        headers = self.staging.headers.join(pending.select("batch_id", "entity_spelling"), "batch_id")
+        order = [fold("period"), "entity_spelling", "statement_no"]
+        return assign_keys(headers, "statement_id", load.last_statement_id, order)
+
+    def _codes_not_spelled_folded(self) -> DataFrame:
+        """Usually a handful, so lines need not be shuffled to take the dictionary's spelling."""
+        codes = spellings(self.warehouse["accounts"], "code")
+        return materialize(codes.where(F.col("spelling") != F.col("code")))
+
+    def _write_statements(self, headers: DataFrame, load: Load) -> None:
+        spelled = headers.withColumn("number_spelling", F.col("statement_no"))
+        built = statements.build_statements(spelled, self.warehouse["client_register"])
+        as_stored = {"entity_id": F.col("entity_spelling"), "statement_no": F.col("number_spelling")}
+        self.warehouse.write(load, posted_statements=built.withColumns(as_stored))
+
+    def _write_lines(self, headers: DataFrame, odd_codes: DataFrame, load: Load) -> None:
+        """Ids follow the files' order. Ranging by it also brings each month's lines together."""
+        owners = statements.with_folded_key(headers)
         lines = statements.with_folded_key(self.staging.lines).join(owners, STATEMENT_KEY)
-        lines = statements.type_lines(lines).select(
-            "statement_id",
-            F.col("stored_entity").alias("entity_id"),
-            "period",
-            "line_no",
-            *statements.LINE_VALUES,
-        )
+        lines = statements.type_lines(lines).withColumn("entity_id", F.col("entity_spelling"))
         for side in ("sender_code", "receiver_code"):
-            lines = respell(lines, side, self.warehouse["accounts"], "code")
+            lines = lines.join(odd_codes.withColumnRenamed("code", side), side, "left")
+            lines = lines.withColumn(side, F.coalesce("spelling", side)).drop("spelling")
+        lines = lines.select("statement_id", *MONTH_KEY, "line_no", *statements.LINE_VALUES)
         order = ["statement_id", *statements.file_order()]
         numbered = assign_keys(lines, "line_id", load.last_line_id, order)
-        return numbered.withColumn("booked_category", F.lit(None))
-
-
-def _month_rows(new_lines: DataFrame, new_statements: DataFrame) -> DataFrame:
-    batches = new_statements.select(*MONTH_KEY, "batch_id").distinct()
-    return ledger.month_totals(new_lines, new_statements).join(batches, MONTH_KEY)
-
-
-def _with_folded_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("folded_month", F.struct(*(fold(name) for name in MONTH_KEY)))
+        self.warehouse.write(load, posted_lines=numbered.withColumn("booked_category", F.lit(None)))
+
+    def _write_totals(self, pending: DataFrame, load: Load) -> None:
+        """Balances are added up from the months' totals, so no stored line is read again."""
+        month = F.struct(*folded(*MONTH_KEY)).alias("folded_month")
+        stored = self.warehouse.in_force("posted_months").select("*", month)
+        new = pending.select("*", month).withColumn("entity_id", F.col("entity_spelling"))
+        kept = stored.join(new, "folded_month", "left_anti")
+        afterwards = kept.unionByName(new, allowMissingColumns=True)
+        self.warehouse.write(
+            load,
+            posted_months=new,
+            replaced_months=as_replaced(stored.join(new, "folded_month", "left_semi")),
+            balances=closing_balances(self.warehouse["balances"], afterwards),
+        )

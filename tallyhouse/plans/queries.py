@@ -6,7 +6,7 @@ the outcome.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filings.queries import CREATED_AT
 from tallyhouse.filings.reader import summarize_filings
+from tallyhouse.operators.ledger import with_statements
 from tallyhouse.operators.validation import Staging
 from tallyhouse.plans import filing, importing, posting, reporting, setup
-from tallyhouse.plans.trial import trial_inbox, trial_site, trial_warehouse
 from tallyhouse.schemas import MONEY_TOTAL, MONTH_KEY
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.session import concurrently
-from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.inbox import Inbox, scratch_inbox
+from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, FileKind
 from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def set_up_warehouse(spark: SparkSession, data_path: str) -> DataFrame:
 
 def stage_batch(spark: SparkSession, data_path: str) -> DataFrame:
     """Stage both files of each waiting batch, and count what staging and quarantine then hold."""
-    inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path)
+    inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path, BOTH_FILES)
     importing.stage_batches(warehouse, inbox, inbox.deliveries())
     batches = warehouse["batches"].select("batch_id", "staged")
     held = {"raw_headers": "header_rows", "raw_lines": "line_rows", "quarantine": "bad_records"}
@@ -73,21 +74,22 @@ def stage_batch(spark: SparkSession, data_path: str) -> DataFrame:
 
 def load_header_files(spark: SparkSession, data_path: str) -> DataFrame:
     """Stage and check the waiting header files, and give each batch's verdict."""
-    inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path)
+    inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path, [HEADER_FILE])
     return importing.load_headers(spark, inbox.path, warehouse.path)
 
 
 def import_batches(spark: SparkSession, data_path: str) -> DataFrame:
     """Import the waiting batches, and give each one's status."""
-    inbox, warehouse = trial_site(spark, TableFolder(spark, data_path))
+    inbox, warehouse = _inbox_and_warehouse(spark, data_path)
     return importing.import_inbox(spark, inbox.path, warehouse.path)
 
 
 def post_staged_batches(spark: SparkSession, data_path: str) -> DataFrame:
     """Post the staged batches, and return the whole ledger afterwards."""
-    warehouse = trial_warehouse(spark, TableFolder(spark, data_path), with_staging=True)
+    warehouse = setup.scratch_copy(spark, TableFolder(spark, data_path), with_staging=True)
     posting.post_staged(spark, warehouse.path)
-    return warehouse.ledger().select(
+    posted = Warehouse(spark, warehouse.path)
+    return with_statements(posted["posted_lines"], posted["posted_statements"]).select(
         *MONTH_KEY,
         "statement_no",
         "operation_date",
@@ -103,25 +105,22 @@ def post_staged_batches(spark: SparkSession, data_path: str) -> DataFrame:
 def resume_stopped_import(spark: SparkSession, data_path: str) -> DataFrame:
     """A recovery drill: abandon a posting halfway, post again, and total the warehouse.
 
-    The first attempt writes the log, the clients and the months of the earlier deliveries. It
-    stops after writing the rows of the other months and before finishing their load.
+    The first attempt writes the log, the new clients and the months of the earlier half of the
+    deliveries, and stops. The second is an ordinary run that knows nothing of the first.
     """
-    warehouse = trial_warehouse(spark, TableFolder(spark, data_path), with_staging=True)
+    warehouse = setup.scratch_copy(spark, TableFolder(spark, data_path), with_staging=True)
     attempt = posting.Posting(warehouse, Staging.of(warehouse))
-    concurrently(spark, attempt.log_errors, attempt.add_clients)
     middle = attempt.winners.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    is_earlier = F.col("batch_id") <= F.lit(middle)
-    if load := attempt.write_months(attempt.winners.where(is_earlier)):
-        warehouse.finish(load)
-    attempt.write_months(attempt.winners.where(~is_earlier))
+    earlier = attempt.winners.where(F.col("batch_id") <= F.lit(middle))
+    concurrently(spark, attempt.log_errors, partial(attempt.store, earlier))
 
     posting.post_staged(spark, warehouse.path)
-    return _table_sizes(warehouse, _POSTED_TOTALS)
+    return _table_sizes(Warehouse(spark, warehouse.path), _POSTED_TOTALS)
 
 
 def files_to_filings(spark: SparkSession, data_path: str) -> DataFrame:
     """Import the waiting batches, file the months that they load, and report what the files say."""
-    inbox, warehouse = trial_site(spark, TableFolder(spark, data_path))
+    inbox, warehouse = _inbox_and_warehouse(spark, data_path)
     output = new_folder(spark, "filings")
     files = filing.run_month_end(spark, inbox.path, warehouse.path, output, CREATED_AT)
     return _as_written(spark, files, output).drop("correction_no")
@@ -130,7 +129,7 @@ def files_to_filings(spark: SparkSession, data_path: str) -> DataFrame:
 def generate_correction_filings(spark: SparkSession, data_path: str) -> DataFrame:
     """File the requested months, post the staged batches, and correct the months they reloaded."""
     tables, output = TableFolder(spark, data_path), new_folder(spark, "filings")
-    warehouse = trial_warehouse(spark, tables, with_staging=True)
+    warehouse = setup.scratch_copy(spark, tables, with_staging=True)
     first = filing.file_months(
         spark, warehouse.path, tables["report_requests"], CREATED_AT, f"{output}/first"
     )
@@ -149,13 +148,24 @@ def run_report_requests(spark: SparkSession, data_path: str) -> DataFrame:
     )
 
 
-def _inbox_and_bare_warehouse(spark: SparkSession, data_path: str) -> tuple[Inbox, Warehouse]:
+def _inbox_and_warehouse(spark: SparkSession, data_path: str) -> tuple[Inbox, Warehouse]:
+    """The waiting batches, and a copy of the stored tables."""
+    tables = TableFolder(spark, data_path)
+    inbox, warehouse = concurrently(
+        spark, partial(scratch_inbox, tables["batches"]), partial(setup.scratch_copy, spark, tables)
+    )
+    return inbox, warehouse
+
+
+def _inbox_and_bare_warehouse(
+    spark: SparkSession, data_path: str, kinds: Sequence[FileKind]
+) -> tuple[Inbox, Warehouse]:
     """The waiting batches, and a warehouse that knows only the entities."""
     tables = TableFolder(spark, data_path)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark, new_folder(spark, "warehouse"))
     warehouse.create_table("entities", tables["entities"])
-    inbox, _ = concurrently(spark, partial(trial_inbox, spark, tables), warehouse.create_tables)
-    return inbox, warehouse
+    warehouse.finish(warehouse.begin())
+    return scratch_inbox(tables["batches"], kinds), warehouse
 
 
 def _as_written(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dictionaries import insert_missing_keys, seed_if_empty
 from tallyhouse.schemas import ENTITY_DEFAULTS, MONTH_KEY
+from tallyhouse.scratch import new_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import Tables
-from tallyhouse.sources.warehouse import Load, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
-DICTIONARIES = ("entities", "accounts", "addresses", "report_versions", "client_register")
+_DICTIONARIES = ("entities", "accounts", "addresses", "report_versions", "client_register")
+_RECORDS = ("report_requests", "quarantine", "error_events", "error_details", "filed_months")
 
 
 def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse:
@@ -27,7 +28,7 @@ def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse
     """
     warehouse = Warehouse(spark, warehouse_path)
     warehouse.create_tables()
-    load = warehouse.last_load().following()
+    load = warehouse.begin()
     additions = {
         "entities": seed_if_empty(warehouse["entities"], seeds["entities"], ENTITY_DEFAULTS),
         "report_versions": seed_if_empty(warehouse["report_versions"], seeds["report_versions"]),
@@ -38,51 +39,52 @@ def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse
     balances = stored.unionByName(insert_missing_keys(stored, seeds["balances"], "entity_id"))
     concurrently(
         spark,
-        partial(warehouse.write, "balances", balances, load),
+        partial(warehouse.write, load, balances=balances),
         *(partial(warehouse.append, name, rows) for name, rows in additions.items()),
     )
-    warehouse.finish(replace(load, staging_emptied_by=load.load_id))
+    warehouse.finish(replace(load, balances_written_by=load.load_id, staging_emptied_by=load.load_id))
     return warehouse
 
 
 def copy_tables(
-    spark: SparkSession,
-    source: Tables,
-    warehouse_path: str,
-    with_staging: bool = False,
-    plain_tables: Sequence[str] = DICTIONARIES,
+    spark: SparkSession, source: Tables, warehouse_path: str, with_staging: bool = False
 ) -> Warehouse:
     """Start a new warehouse from existing dictionaries, balances, statements and lines.
 
-    Rows are taken as they are, faults included. Copying a warehouse also compacts it, because only
-    the months in force are read.
+    Rows are taken as they are, faults included. Copying a warehouse also compacts it: its log and
+    its record of filings come along, while replaced months and abandoned loads stay behind.
     """
-    warehouse = Warehouse(spark, warehouse_path)
-    if warehouse.exists():
-        raise FileExistsError(f"There is a warehouse at {warehouse_path} already")
-    load = Load().following()
+    warehouse = Warehouse.new(spark, warehouse_path)
+    load = warehouse.begin()
     statements = _with_batch_id(source["posted_statements"])
     month_of_statement = statements.select("statement_id", *MONTH_KEY)
+    lines = source["posted_lines"].join(month_of_statement, "statement_id", "left")
+    # Rebalancing gives few files of even size, and shares a large period among tasks.
     loaded = {
-        "posted_lines": source["posted_lines"].join(month_of_statement, "statement_id", "left"),
-        "posted_statements": statements,
+        "posted_lines": lines.hint("rebalance", "period"),
+        "posted_statements": statements.hint("rebalance", "period"),
         "posted_months": _with_batch_id(source.month_totals()),
         "balances": source["balances"],
     }
     if with_staging:
         loaded |= {kind.table.name: source[kind.table.name] for kind in BOTH_FILES}
         loaded["staged_files"] = _staged_files(source["batches"])
-    last_ids, *_ = concurrently(
+    plain_tables = _DICTIONARIES + (_RECORDS if isinstance(source, Warehouse) else ())
+    _, last_ids, *_ = concurrently(
         spark,
+        partial(warehouse.write, load, **loaded),
         partial(_last_ids, source),
-        *(partial(warehouse.write, name, rows, load) for name, rows in loaded.items()),
         *(partial(warehouse.create_table, name, source[name]) for name in plain_tables),
     )
-    warehouse.create_tables()
-    warehouse.finish(replace(load, **last_ids))
+    warehouse.finish(replace(load, balances_written_by=load.load_id, **last_ids))
     return warehouse
 
 
+def scratch_copy(spark: SparkSession, source: Tables, with_staging: bool = False) -> Warehouse:
+    """`copy_tables` into the shared scratch folder, to try a job without touching `source`."""
+    return copy_tables(spark, source, new_folder(spark, "warehouse"), with_staging)
+
+
 def _with_batch_id(rows: DataFrame) -> DataFrame:
     return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(None))
 
@@ -98,7 +100,7 @@ def _last_ids(source: Tables) -> dict[str, int]:
     return (
         source["posted_statements"]
         .select("client_id", "statement_id")
-        .unionByName(source["posted_lines"].select("statement_id", "line_id"), True)
+        .unionByName(source["posted_lines"].select("statement_id", "line_id"), allowMissingColumns=True)
         .agg(*(F.greatest(F.max(name), F.lit(0)).alias(f"last_{name}") for name in ids))
         .first()
         .asDict()

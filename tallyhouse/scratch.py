@@ -1,19 +1,29 @@
-"""Working space in the folder that the cluster shares through `spark.checkpoint.dir`."""
+"""Working space in the folder that the cluster shares through `spark.checkpoint.dir`.
+
+A result that several steps read is written there as a table. Unlike a cache, a table survives
+lost executors, has no lineage behind it and tells the planner its true size.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import paths
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,19 +46,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and read it from there.
 
-    The result survives lost executors, has no lineage behind it and gives the planner its true
-    size. The table is removed when the application ends. Give `spark` to carry a micro-batch over
-    from its stream's private session.
+    The table is removed when the application ends, or with the enclosing `temporary_steps`. Give
+    `spark` to carry a micro-batch over from its stream's private session.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "step")
+    enclosing = _steps_folder.get()
+    folder = f"{enclosing}/{uuid.uuid4().hex}" if enclosing else new_folder(spark, "step")
     rows.write.parquet(folder)
-    paths.filesystem(spark, folder).deleteOnExit(paths.hadoop_path(spark, folder))
+    if not enclosing:
+        paths.filesystem(spark, folder).deleteOnExit(paths.hadoop_path(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, and in the same pass count the rows that meet a SQL condition."""
+def materialize_counting(rows: DataFrame, count: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and in the same pass count the rows, or compute the aggregate `count`."""
     seen = Observation()
-    table = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
-    return table, seen.get["rows"]
+    count = F.count("*") if count is None else count
+    table = materialize(rows.observe(seen, count.alias("count")))
+    return table, seen.get["count"] or 0
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder below `parent`, and remove it again when the block ends."""
+    folder = f"{parent.rstrip('/')}/_temporary-{uuid.uuid4().hex}"
+    paths.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        paths.filesystem(spark, folder).delete(paths.hadoop_path(spark, folder), True)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes once it ends, so that a long-lived job does not pile up."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Results do not depend on any of these; they only change speed and memory use.
 SETTINGS = {
@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An import compiles more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -37,11 +39,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread needs its own copy of the job properties and of the context variables.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
 
 
-def run_in_tasks(rows: DataFrame, task: Callable[..., Any], *arguments: str) -> int:
-    """Call `task(*arguments, arrow_batches)` on each partition, and add up its `done` counts."""
-    counts = rows.mapInArrow(partial(task, *arguments), "done bigint")
-    return counts.agg(F.sum("done")).first()[0] or 0
+def run_in_tasks(rows: DataFrame, task: Callable[..., Any], *arguments: str) -> None:
+    """Call `task(*arguments, arrow_batches)` on each partition, for its effect on files."""
+    done = rows.mapInArrow(partial(task, *arguments), "name string")
+    done.write.format("noop").mode("append").save()

@@ -2,56 +2,41 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize_counting
+from tallyhouse.scratch import materialize_counting, temporary_folder
 from tallyhouse.session import run_in_tasks
 from tallyhouse.sources import paths, task_files
 
-FRAGMENTS_PER_PART = 100_000
 
+def write_documents(fragments: DataFrame, folder: str, order_by: Sequence[str]) -> None:
+    """Write each fragment's `text` as a UTF-8 line of the file `folder/name`, in the given order.
 
-def write_documents(
-    fragments: DataFrame, folder: str, fragments_per_part: int = FRAGMENTS_PER_PART
-) -> None:
-    """Write `text` as UTF-8 lines to the file `folder/name`, in order of `position`, then text.
+    A file of the same name is replaced in one step, and other files in the folder stay.
 
-    `last_position` is the greatest position in the fragment's document. A file of the same name
-    is replaced in one step, and other files in the folder stay.
-
-    No task sorts or encodes more than one part of a large document. Its parts are written in
-    parallel, and only the final byte-for-byte copy into the single file is sequential.
+    `part` is null throughout a document that one task can write. In a larger one it is a number
+    from 0 that never falls along the order. The parts are sorted and encoded in parallel, and only
+    the final byte-for-byte copy into the single file is sequential.
     """
     spark = fragments.sparkSession
     folder = paths.absolute(spark, folder)
-    drafts = f"_drafts-{uuid.uuid4().hex}"
-    paths.make_folder(spark, f"{folder}/{drafts}")
     in_parts = (
-        fragments.withColumn("part", F.floor(F.col("position") / fragments_per_part))
+        fragments.fillna(task_files.WHOLE, "part")
         .repartition("name", "part")
-        .sortWithinPartitions("name", "position", "text")
-        .select(
-            "name",
-            "part",
-            (F.col("last_position") < fragments_per_part).alias("is_whole"),
-            F.concat("text", F.lit("\n")).cast("binary").alias("content"),
-        )
+        .sortWithinPartitions("name", "part", *order_by)
+        .select("name", "part", F.concat("text", F.lit("\n")).cast("binary").alias("content"))
     )
-    try:
+    with temporary_folder(spark, folder) as drafts:
+        write_parts = partial(task_files.write_parts, folder, drafts)
         parts, part_count = materialize_counting(
-            in_parts.mapInArrow(
-                partial(task_files.write_parts, folder, drafts),
-                "name string, part bigint, draft string",
-            )
+            in_parts.mapInArrow(write_parts, "name string, part bigint, draft string")
         )
         if part_count:
             # A fixed number of tasks, since the few bytes of a row say nothing about its work.
             by_document = parts.repartition(spark.sparkContext.defaultParallelism, "name")
-            in_order = by_document.sortWithinPartitions("name", "part").select("name", "draft")
+            in_order = by_document.sortWithinPartitions("name", "part")
             run_in_tasks(in_order, task_files.join_parts, folder, drafts)
-    finally:
-        paths.filesystem(spark, folder).delete(paths.hadoop_path(spark, f"{folder}/{drafts}"), True)

@@ -1,40 +1,37 @@
-"""The inbox: a folder into which senders drop their batches.
+"""The inbox: a folder into which senders drop their batches, one or many at a time.
 
-    header/<batch_id>.txt    statement headers
-    line/<batch_id>.txt      statement lines
-    ready/<batch_id>.json    the delivery note, written last
-    archive/                 the same layout, for loaded batches that were put aside
+    files/<drop>/<batch_id>.header.txt    a batch's statement headers
+    files/<drop>/<batch_id>.line.txt      its statement lines
+    ready/<drop>.json                     the delivery note, written last
+    archive/<drop>/                       files of loaded batches that were put aside
 
-A batch counts as delivered once its note is there. The note is a JSON object with `received_at`,
-`user_name` and `host_name`; without `received_at`, the time of the note's file is taken.
+A drop's name is made of letters, digits and hyphens. Its batches count as delivered once its note
+is there, so a half-copied file is never read. The note has one line of JSON for each batch, with
+`batch_id`, `received_at`, `user_name` and `host_name`; without `received_at`, the time of the note
+is taken. A batch that comes again in a later drop is read from that one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import new_folder
 from tallyhouse.session import run_in_tasks
 from tallyhouse.sources import paths, task_files
-from tallyhouse.sources.statement_files import BOTH_FILES, RECORD_END, FileKind, conform_text
-from tallyhouse.sources.text_files import number_records, scan_records
+from tallyhouse.sources.statement_files import (
+    BOTH_FILES,
+    RECORD_END,
+    FileKind,
+    bad_records,
+    conform_text,
+)
+from tallyhouse.sources.text_files import read_records
 
-_NOTES = "ready"
-_ARCHIVE = "archive"
-_NOTE_SCHEMA = "received_at string, user_name string, host_name string"
-_SUFFIXES = {**{kind.name: "txt" for kind in BOTH_FILES}, _NOTES: "json"}
-
-
-@dataclass(frozen=True)
-class FileContents:
-    """What some batches' files hold: good rows per kind of file, and everything unreadable."""
-
-    rows: dict[FileKind, DataFrame]
-    rejects: DataFrame
+_NOTE_SCHEMA = "batch_id bigint, received_at string, user_name string, host_name string"
 
 
 class Inbox:
@@ -43,110 +40,114 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = paths.absolute(spark, path)
+        self._files = f"{self.path}/files"
+        self._notes = f"{self.path}/ready"
 
     def create_folders(self) -> None:
-        for subfolder in _SUFFIXES:
-            paths.make_folder(self.spark, f"{self.path}/{subfolder}")
+        for folder in (self._files, self._notes):
+            paths.make_folder(self.spark, folder)
 
-    def deliver(self, batches: DataFrame) -> None:
-        """Unpack uploads that are kept as `batches` rows into files, each note after its files."""
+    def deliver(self, batches: DataFrame, kinds: Sequence[FileKind] = BOTH_FILES) -> None:
+        """Unpack uploads that are kept as `batches` rows into new drops."""
         self.create_folders()
-        note = F.struct(
-            F.col("received_at").cast("string").alias("received_at"), "user_name", "host_name"
-        )
-        contents = {kind.name: F.col(f"{kind.name}_file") for kind in BOTH_FILES}
-        contents[_NOTES] = F.to_json(note).cast("binary")
+        received_at = F.col("received_at").cast("string").alias("received_at")
+        note = F.to_json(F.struct("batch_id", received_at, "user_name", "host_name"))
         files = [
-            F.struct(_file_of_batch(subfolder).alias("name"), content.alias("content"))
-            for subfolder, content in contents.items()
+            F.struct(_file_name(kind).alias("name"), F.col(f"{kind.name}_file").alias("content"))
+            for kind in kinds
         ]
-        uploads = batches.select(F.array(*files).alias("files"))
-        run_in_tasks(uploads, task_files.write_in_order, self.path)
-
-    def archive(self, batches: DataFrame) -> None:
-        """Move the header and line files of `batches` to the archive. No file is ever deleted.
-
-        Their notes stay, because a stream that is restarted may have to read them again.
-        """
-        names = F.array(*(_file_of_batch(kind.name) for kind in BOTH_FILES))
-        files = batches.select(F.explode(names).alias("name"))
-        run_in_tasks(files, task_files.move_aside, self.path, _ARCHIVE)
+        uploads = batches.select(note.alias("note"), F.array(*files).alias("files"))
+        run_in_tasks(uploads, task_files.write_drops, self._files, self._notes)
 
     def deliveries(self) -> DataFrame:
-        """One row per complete delivery: `batch_id`, `received_at`, `user_name`, `host_name`."""
-        notes = self.spark.read.json(f"{self.path}/{_NOTES}", _NOTE_SCHEMA, multiLine=True)
-        return _deliveries(notes)
+        """One row per delivered batch: what its note says, and the `drop` that has its files."""
+        notes = self.spark.read.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST")
+        return latest_deliveries(_noted_batches(notes))
 
-    def delivery_stream(self, batches_per_trigger: int) -> DataFrame:
-        """`deliveries` as a stream whose micro-batches have at most that many rows."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", batches_per_trigger)
+    def delivery_stream(self, drops_per_trigger: int) -> DataFrame:
+        """The lines of the notes as they arrive. Pass each micro-batch to `latest_deliveries`."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", drops_per_trigger)
         # A note that was copied in with an old file time must not be passed over.
         reader = reader.option("maxFileAge", "36500d")
-        return _deliveries(reader.json(f"{self.path}/{_NOTES}", _NOTE_SCHEMA, multiLine=True))
+        return _noted_batches(reader.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST"))
 
     def read(
-        self,
-        deliveries: DataFrame,
-        kinds: Sequence[FileKind] = BOTH_FILES,
-        batch_ids: Sequence[int] | None = None,
-    ) -> FileContents:
-        """Read the files of `deliveries`. Given their `batch_ids`, no other file is opened."""
-        scanned = reduce(DataFrame.unionByName, (self._scan(kind, batch_ids) for kind in kinds))
+        self, deliveries: DataFrame, kind: FileKind, drops: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The records in one kind of file of `deliveries`, as `conform_text` returns them.
+
+        Given the `drops` that hold them, no other folder is listed or opened.
+        """
+        folders = [self._files] if drops is None else [f"{self._files}/{drop}" for drop in drops]
+        present = [folder for folder in folders if paths.exists(self.spark, folder)]
         records = (
-            number_records(scanned)
-            .where(~F.col("is_first"))
-            .join(deliveries, "batch_id", "left_semi")
+            read_records(self.spark, present, f"*.{kind.name}.txt", RECORD_END)
+            .where(F.col("record_no") > 0)
+            .withColumn("name", F.substring_index("file_path", "/", -2))
+            .join(_expected_files(deliveries, [kind]), "name")
         )
-        rows, rejects = {}, self._missing_files(deliveries, kinds)
-        for kind in kinds:
-            rows[kind], bad_records = conform_text(records, kind)
-            rejects = bad_records.unionByName(rejects, allowMissingColumns=True)
-        return FileContents(rows, rejects)
-
-    def _scan(self, kind: FileKind, batch_ids: Sequence[int] | None) -> DataFrame:
-        names = None if batch_ids is None else [f"{batch_id}.txt" for batch_id in batch_ids]
-        scanned = scan_records(self.spark, f"{self.path}/{kind.name}", RECORD_END, names)
-        return scanned.withColumns(
-            {
-                "batch_id": _batch_of_file(F.col("file_name"), kind.name),
-                "file_kind": F.lit(kind.name),
-                "content": F.col("value").cast("binary"),
-            }
-        ).drop("file_name", "value")
-
-    def _missing_files(self, deliveries: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
-        """Spark's scans skip empty files, so only the file system can tell empty from absent."""
-        expected = [
-            F.struct(F.lit(kind.name).alias("file_kind"), _file_of_batch(kind.name).alias("name"))
-            for kind in kinds
-        ]
-        files = deliveries.select("batch_id", F.inline(F.array(*expected)))
-        return files.mapInArrow(partial(task_files.keep_missing, self.path), files.schema).select(
-            "batch_id",
-            "file_kind",
-            F.lit(0).cast("bigint").alias("record_no"),
-            F.lit(0).cast("bigint").alias("byte_count"),
-            F.lit("missing_file").alias("reason"),
+        return conform_text(records, kind)
+
+    def rejects(self, deliveries: DataFrame, records: dict[FileKind, DataFrame]) -> DataFrame:
+        """Rows for the quarantine: the bad records that `read` found, and the missing files."""
+        # Spark's scans skip empty files, so only the file system can tell empty from absent.
+        expected = _expected_files(deliveries, list(records))
+        missing = expected.mapInArrow(
+            partial(task_files.keep_missing, self._files), expected.schema
+        ).selectExpr(
+            "batch_id", "file_kind", "0L AS record_no", "0L AS byte_count", "'missing_file' AS reason"
         )
+        bad = reduce(DataFrame.unionByName, map(bad_records, records.values()))
+        return bad.unionByName(missing, allowMissingColumns=True)
+
+    def archive(self, deliveries: DataFrame) -> None:
+        """Move the files of `deliveries` out of the way, to the archive. No file is ever deleted.
+
+        Their notes stay, because a stream that is restarted may have to read them again.
+        """
+        files = _expected_files(deliveries, BOTH_FILES).select("name")
+        run_in_tasks(files, task_files.move_files, self._files, f"{self.path}/archive")
+
 
+def scratch_inbox(batches: DataFrame, kinds: Sequence[FileKind] = BOTH_FILES) -> Inbox:
+    """A new inbox in the shared scratch folder, with those of `batches` that are not staged yet."""
+    inbox = Inbox(batches.sparkSession, new_folder(batches.sparkSession, "inbox"))
+    inbox.deliver(batches.where(~F.col("staged")), kinds)
+    return inbox
 
-def _deliveries(notes: DataFrame) -> DataFrame:
-    file_time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+
+def latest_deliveries(noted: DataFrame) -> DataFrame:
+    """Each batch once, as its latest note describes it."""
+    latest = F.max(F.struct("noted_at", "drop", "received_at", "user_name", "host_name"))
+    described = noted.groupBy("batch_id").agg(latest.alias("latest"))
+    return described.select("batch_id", "latest.*").drop("noted_at")
+
+
+def _noted_batches(notes: DataFrame) -> DataFrame:
+    note_name = F.col("_metadata.file_name")
+    noted_at = F.col("_metadata.file_modification_time")
+    no_id = F.raise_error(F.concat(F.lit("A batch has no batch_id in the note "), note_name))
+    received_at = F.coalesce(*(t.try_cast("timestamp_ntz") for t in (F.col("received_at"), noted_at)))
     return notes.select(
-        _batch_of_file(F.col("_metadata.file_name"), _NOTES).alias("batch_id"),
-        F.coalesce(F.col("received_at").try_cast("timestamp_ntz"), file_time).alias("received_at"),
+        F.coalesce("batch_id", no_id).alias("batch_id"),
+        F.substring_index(note_name, ".", 1).alias("drop"),
+        noted_at.alias("noted_at"),
+        received_at.alias("received_at"),
         F.coalesce("user_name", F.lit("")).alias("user_name"),
         "host_name",
-    ).where(F.col("batch_id").isNotNull())
+    )
 
 
-def _file_of_batch(subfolder: str) -> Column:
-    return F.concat(
-        F.lit(f"{subfolder}/"), F.col("batch_id").cast("string"), F.lit(f".{_SUFFIXES[subfolder]}")
-    )
+def _file_name(kind: FileKind) -> Column:
+    return F.concat(F.col("batch_id").cast("string"), F.lit(f".{kind.name}.txt"))
 
 
-def _batch_of_file(file_name: Column, subfolder: str) -> Column:
-    """Null for a stray file, which is then ignored."""
-    pattern = rf"^(0|-?[1-9]\d*)\.{_SUFFIXES[subfolder]}\z"
-    return F.regexp_extract(file_name, pattern, 1).try_cast("bigint")
+def _expected_files(deliveries: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
+    files = [
+        F.struct(
+            F.lit(kind.name).alias("file_kind"),
+            F.concat_ws("/", "drop", _file_name(kind)).alias("name"),
+        )
+        for kind in kinds
+    ]
+    return deliveries.select("batch_id", F.inline(F.array(*files)))

@@ -22,6 +22,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem(spark, path).mkdirs(hadoop_path(spark, path))
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder`."""
+    listed = filesystem(spark, folder).listStatus(hadoop_path(spark, folder))
+    return [status.getPath().getName() for status in listed]
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` in a form that means the same in every task: a full URI, or a mounted path."""
     qualified = filesystem(spark, path).makeQualified(hadoop_path(spark, path))

@@ -5,33 +5,38 @@ The uploads in its `batches` table are unpacked into a scratch inbox and read fr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.trial import trial_inbox
-from tallyhouse.scratch import materialize, new_folder
-from tallyhouse.sources.inbox import FileContents
-from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, LINE_FILE, FileKind
+from tallyhouse.scratch import new_folder
+from tallyhouse.sources.inbox import scratch_inbox
+from tallyhouse.sources.statement_files import (
+    BOTH_FILES,
+    HEADER_FILE,
+    LINE_FILE,
+    FileKind,
+    good_rows,
+)
 from tallyhouse.sources.tables import TableFolder, write_table
 
 
 def read_header_files(spark: SparkSession, data_path: str) -> DataFrame:
-    """Every good record of the waiting header files, as text columns."""
-    return _read_waiting(spark, data_path, [HEADER_FILE]).rows[HEADER_FILE]
+    """Every good record of the waiting header files, decoded into text columns."""
+    return _good_rows(spark, data_path, HEADER_FILE)
 
 
 def read_line_files(spark: SparkSession, data_path: str) -> DataFrame:
-    """Every good record of the waiting line files, as text columns."""
-    return _read_waiting(spark, data_path, [LINE_FILE]).rows[LINE_FILE]
+    """Every good record of the waiting line files, decoded into text columns."""
+    return _good_rows(spark, data_path, LINE_FILE)
 
 
 def quarantine_file_records(spark: SparkSession, data_path: str) -> DataFrame:
     """Set aside each unreadable record with its bytes, and say where it is and what is wrong."""
-    rejects = _read_waiting(spark, data_path, BOTH_FILES).rejects
-    return write_table(rejects, new_folder(spark, "quarantine")).drop("content")
+    inbox = scratch_inbox(TableFolder(spark, data_path)["batches"])
+    deliveries = inbox.deliveries()
+    rejects = inbox.rejects(deliveries, {kind: inbox.read(deliveries, kind) for kind in BOTH_FILES})
+    return write_table(rejects.hint("rebalance"), new_folder(spark, "quarantine")).drop("content")
 
 
-def _read_waiting(spark: SparkSession, data_path: str, kinds: Sequence[FileKind]) -> FileContents:
-    inbox = trial_inbox(spark, TableFolder(spark, data_path))
-    return inbox.read(materialize(inbox.deliveries().hint("rebalance")), kinds)
+def _good_rows(spark: SparkSession, data_path: str, kind: FileKind) -> DataFrame:
+    inbox = scratch_inbox(TableFolder(spark, data_path)["batches"], [kind])
+    return good_rows(inbox.read(inbox.deliveries(), kind), kind)

@@ -11,10 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.schemas import RAW_HEADERS, RAW_LINES, Field, Table
 
 RECORD_END = "\r\n"
-CODE_PAGE = "cp1250"
+CODE_PAGE = "windows-1250"
+
+# The bytes to which the code page gives no character.
+_UNDEFINED_BYTES = ("81", "83", "88", "90", "98")
+_CONTROL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
 
 @dataclass(frozen=True)
@@ -33,58 +38,60 @@ HEADER_FILE = FileKind("header", RAW_HEADERS)
 LINE_FILE = FileKind("line", RAW_LINES)
 BOTH_FILES = (HEADER_FILE, LINE_FILE)
 
-# Spark decodes Latin-1 but not this code page, so bytes are read as Latin-1 and then translated.
-# A byte that the code page leaves undefined maps to an empty string.
-_UPPER_HALF = {chr(byte): bytes([byte]).decode(CODE_PAGE, "ignore") for byte in range(128, 256)}
-_MOVED = {latin: meant for latin, meant in _UPPER_HALF.items() if meant not in ("", latin)}
-_UNDEFINED_BYTE = "[" + "".join(latin for latin, meant in _UPPER_HALF.items() if not meant) + "]"
-_CONTROL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
-
 
-def conform_text(records: DataFrame, kind: FileKind) -> tuple[DataFrame, DataFrame]:
-    """Decode the `content` of one kind of file's records and split it into staging columns.
+def conform_text(records: DataFrame, kind: FileKind) -> DataFrame:
+    """Decode the `content` of records, split it into the staging columns and check their widths.
 
-    Returns the good rows, and the bad records with their bytes, the first `reason` that applies
-    and, for `too_wide`, the first column that overflows.
+    A bad record gets the first `reason` that applies and keeps its bytes. For `too_wide`,
+    `column_name` is the first column that overflows.
     """
-    too_wide = F.coalesce(
-        *(
-            F.when(F.length(F.get("fields", index)) > field.width, field.name)
-            for index, field in enumerate(kind.fields)
-        )
-    )
+    # Spark decodes only a few character sets unless it may use those of the JVM.
+    records.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
+    has_bad_byte = " OR ".join(f"contains(content, X'{byte}')" for byte in _UNDEFINED_BYTES)
     reason = (
-        F.when(F.col("text").rlike(_UNDEFINED_BYTE), "bad_byte")
+        F.when(F.isnull("text"), "bad_byte")
         .when(F.col("text").rlike(_CONTROL_CHARACTER), "control_character")
         .when(F.size("fields") < len(kind.fields), "too_few_fields")
-        .when(too_wide.isNotNull(), "too_wide")
+        .when(F.isnotnull("column_name"), "too_wide")
     )
-    judged = (
-        records.where(F.col("file_kind") == kind.name)
-        .withColumn("text", _decode(F.col("content")))
-        # Unlike a projection, a generator is not copied into the filters below: one split a row.
-        .withColumn("fields", F.explode(F.array(F.split("text", "\t", len(kind.fields)))))
+    return (
+        records.withColumn("text", F.when(~F.expr(has_bad_byte), F.decode("content", CODE_PAGE)))
+        .withColumn("fields", computed_once(F.split("text", "\t", len(kind.fields))))
+        .withColumn("column_name", _first_too_wide(kind))
         .withColumn("reason", reason)
+        .selectExpr(
+            "batch_id",
+            f"'{kind.name}' AS file_kind",
+            "record_no",
+            "reason",
+            "if(reason = 'too_wide', column_name, NULL) AS column_name",
+            "if(reason IS NULL, NULL, content) AS content",
+            *(f"get(fields, {place}) AS {field.name}" for place, field in enumerate(kind.fields)),
+        )
     )
-    good = judged.where(F.col("reason").isNull()).select(
-        "batch_id",
-        *(F.get("fields", index).alias(field.name) for index, field in enumerate(kind.fields)),
-    )
-    bad = judged.where(F.col("reason").isNotNull()).select(
+
+
+def good_rows(conformed: DataFrame, kind: FileKind) -> DataFrame:
+    """The records that `conform_text` accepted, as rows of the staging table."""
+    return conformed.where(F.isnull("reason")).select(*kind.table.columns)
+
+
+def bad_records(conformed: DataFrame) -> DataFrame:
+    """The records that `conform_text` refused, as rows of the quarantine."""
+    return conformed.where(F.isnotnull("reason")).select(
         "batch_id",
         "file_kind",
         "record_no",
         F.length("content").cast("bigint").alias("byte_count"),
         "reason",
-        F.when(F.col("reason") == "too_wide", too_wide).alias("column_name"),
+        "column_name",
         "content",
     )
-    return good, bad
 
 
-def _decode(content: Column) -> Column:
-    latin = F.decode(content, "ISO-8859-1")
-    is_ascii = F.octet_length(latin) == F.length(content)
-    return F.when(is_ascii, latin).otherwise(
-        F.translate(latin, "".join(_MOVED), "".join(_MOVED.values()))
+def _first_too_wide(kind: FileKind) -> Column:
+    cases = " ".join(
+        f"WHEN length(get(fields, {place})) > {field.width} THEN '{field.name}'"
+        for place, field in enumerate(kind.fields)
     )
+    return F.expr(f"CASE {cases} END")

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import ledger
 from tallyhouse.schemas import MONTH_KEY, TABLES, Table
@@ -20,17 +19,20 @@ class Tables(ABC):
         """The table's current rows."""
 
     def ledger(self) -> DataFrame:
-        """Posted lines with their statement's columns."""
-        return ledger.with_statements(self["posted_lines"], self["posted_statements"])
+        """The posted lines that have a statement, with its `entity_id` and `period`."""
+        months = self["posted_statements"].select("statement_id", *MONTH_KEY)
+        return ledger.with_statements(self["posted_lines"], months)
 
     def month_totals(self) -> DataFrame:
         """Statement count, line count, debits and credits of every stored month."""
         return ledger.month_totals(self["posted_lines"], self["posted_statements"])
 
     def of_months(self, months: DataFrame) -> Tables:
-        """The same tables with a ledger that has only the given (`entity_id`, `period`) pairs."""
-        statements = self["posted_statements"].join(months, MONTH_KEY, "left_semi")
-        return self.replacing(posted_statements=statements)
+        """The same tables with only the statements of some distinct (`entity_id`, `period`) pairs.
+
+        Any further columns of `months` are added to those statements.
+        """
+        return self.replacing(posted_statements=self["posted_statements"].join(months, MONTH_KEY))
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped. Nothing is written."""
@@ -60,6 +62,14 @@ class TableFolder(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.path}/{name}.parquet")
 
+    def stream(self, name: str, bytes_per_trigger: int = 256 << 30) -> DataFrame:
+        """The table as a stream of its files, those that are added later included."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
+        # A file that was copied in with an old time must not be passed over.
+        reader = reader.option("maxFileAge", "36500d")
+        # Written as a pattern, the path may name a single file as well as a folder.
+        return reader.schema(TABLES[name].ddl).parquet(f"{self.path}/{name}[.]parquet")
+
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the columns of `table`, in its order and with its types."""
@@ -68,8 +78,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the columns of `table`."""
-    nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

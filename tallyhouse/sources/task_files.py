@@ -1,7 +1,7 @@
 """File access inside tasks, for files whose names matter and that Spark's writers cannot name.
 
-A file appears under its name only when it is complete, so a task can be retried or run twice
-at once. Paths come from `paths.absolute`.
+A file that others wait for appears under its name only when it is complete, so a task can be
+retried or run twice at once. Paths come from `paths.absolute`.
 """
 
 from __future__ import annotations
@@ -9,18 +9,24 @@ from __future__ import annotations
 import posixpath
 import re
 import sys
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterable[pa.RecordBatch]
+
+# The part number of a document that is written in one piece.
+WHOLE = -1
 _BUFFER_BYTES = 1 << 20
 
 
@@ -32,6 +38,7 @@ class Folder:
             self._fs, self._root = fs.LocalFileSystem(), path
         else:
             self._fs, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+        self._made: set[str] = set()
 
     def exists(self, name: str) -> bool:
         return self._fs.get_file_info(f"{self._root}/{name}").is_file
@@ -41,53 +48,53 @@ class Folder:
             while block := stream.read(_BUFFER_BYTES):
                 yield block
 
-    def draft(self, subfolder: str, blocks: Iterable[bytes]) -> str:
-        """Write a hidden file that no other task uses, and return its name."""
-        name = f"{subfolder}/.{uuid.uuid4().hex}"
-        with self._fs.open_output_stream(self._prepared(name), None, _BUFFER_BYTES) as stream:
+    def write(self, name: str, blocks: Iterable[bytes]) -> None:
+        with self._fs.open_output_stream(self._prepared(name), compression=None) as stream:
             for block in blocks:
                 stream.write(block)
+
+    def draft(self, blocks: Iterable[bytes]) -> str:
+        """Write a hidden file that no other task uses, and return its name."""
+        name = f".{uuid.uuid4().hex}"
+        self.write(name, blocks)
         return name
 
-    def publish(self, draft: str, name: str) -> None:
-        self._fs.move(f"{self._root}/{draft}", self._prepared(name))
+    def move(self, name: str, destination: Folder, new_name: str) -> None:
+        self._fs.move(f"{self._root}/{name}", destination._prepared(new_name))
 
     def _prepared(self, name: str) -> str:
         path = f"{self._root}/{name}"
-        self._fs.create_dir(posixpath.dirname(path))
+        parent = posixpath.dirname(path)
+        if parent not in self._made:
+            self._fs.create_dir(parent)
+            self._made.add(parent)
         return path
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(values.to_pylist() for values in batch.columns))
-
-
-def write_in_order(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row is a list of (name, content): write those that have content, one after another."""
-    folder, written = Folder(path), 0
-    for (files,) in _rows(batches):
-        for file in files:
+def write_drops(files_path: str, notes_path: str, batches: Batches) -> Batches:
+    """Make a drop of each batch of (note, files) rows: first its files, and then its note."""
+    files, notes = Folder(files_path), Folder(notes_path)
+    for batch in filter(len, batches):
+        drop = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        for file in batch["files"].flatten().to_pylist():
             if file["content"] is not None:
-                draft = folder.draft(posixpath.dirname(file["name"]), [file["content"]])
-                folder.publish(draft, file["name"])
-                written += 1
-    yield pa.record_batch({"done": [written]})
+                files.write(f"{drop}/{file['name']}", [file["content"]])
+        note = "\n".join(batch["note"].to_pylist()).encode()
+        notes.move(notes.draft([note]), notes, f"{drop}.json")
+        yield pa.record_batch({"name": [drop]})
 
 
-def move_aside(
-    path: str, subfolder: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Move each named file below `subfolder`, unless it is gone or would replace one there."""
-    folder, moved = Folder(path), 0
-    for (name,) in _rows(batches):
-        if folder.exists(name) and not folder.exists(f"{subfolder}/{name}"):
-            folder.publish(name, f"{subfolder}/{name}")
-            moved += 1
-    yield pa.record_batch({"done": [moved]})
+def move_files(source_path: str, destination_path: str, batches: Batches) -> Batches:
+    """Move each named file, unless it is gone or would replace one at the destination."""
+    source, destination = Folder(source_path), Folder(destination_path)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            if source.exists(name) and not destination.exists(name):
+                source.move(name, destination, name)
+        yield batch
 
 
-def keep_missing(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def keep_missing(path: str, batches: Batches) -> Batches:
     """Keep the rows whose `name` is not a file."""
     folder = Folder(path)
     for batch in batches:
@@ -95,29 +102,37 @@ def keep_missing(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.filter(pa.array(missing, pa.bool_()))
 
 
-def write_parts(
-    path: str, drafts: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write sorted (name, part, is_whole, content) rows, one file for each name and part.
+def write_parts(path: str, drafts_path: str, batches: Batches) -> Batches:
+    """Write sorted (name, part, content) rows, one file for each name and part.
 
     A part that is the whole document is published. The others are returned for `join_parts`.
     """
-    folder = Folder(path)
-    for (name, part, is_whole), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-        draft = folder.draft(drafts, map(itemgetter(3), rows))
-        if is_whole:
-            folder.publish(draft, name)
+    folder, drafts = Folder(path), Folder(drafts_path)
+    for (name, part), runs in groupby(_joined_runs(batches), itemgetter(0, 1)):
+        draft = drafts.draft(map(itemgetter(2), runs))
+        if part == WHOLE:
+            drafts.move(draft, folder, name)
         else:
             yield pa.record_batch({"name": [name], "part": [part], "draft": [draft]})
 
 
-def join_parts(
-    path: str, drafts: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def join_parts(path: str, drafts_path: str, batches: Batches) -> Batches:
     """Copy the files of sorted (name, draft) rows end to end, and publish each name."""
-    folder, written = Folder(path), 0
-    for name, parts in groupby(_rows(batches), itemgetter(0)):
-        blocks = (block for _, draft in parts for block in folder.read(draft))
-        folder.publish(folder.draft(drafts, blocks), name)
-        written += 1
-    yield pa.record_batch({"done": [written]})
+    folder, drafts = Folder(path), Folder(drafts_path)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for name, parts in groupby(rows, itemgetter("name")):
+        blocks = (block for part in parts for block in drafts.read(part["draft"]))
+        drafts.move(drafts.draft(blocks), folder, name)
+        yield pa.record_batch({"name": [name]})
+
+
+def _joined_runs(batches: Batches) -> Iterator[tuple[str, int, bytes]]:
+    """Neighbouring rows of one name and part are joined by Arrow, so Python sees no single line."""
+    for batch in filter(len, batches):
+        names, parts, contents = batch.columns
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(parts[1:], parts[:-1]))
+        starts = [0, *pc.add(pc.indices_nonzero(changes), 1).to_pylist()]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], contents)
+        joined = pc.binary_join(runs, pa.scalar(b"", contents.type))
+        columns = (names.take(starts), parts.take(starts), joined)
+        yield from zip(*(values.to_pylist() for values in columns), strict=True)

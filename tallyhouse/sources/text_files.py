@@ -1,4 +1,4 @@
-"""Reads text files as numbered records. Large files are split, so no task holds a whole one."""
+"""Reads folders of files as numbered records, whether the files are many and small or huge."""
 
 from __future__ import annotations
 
@@ -7,45 +7,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
+# Opening a file as splittable text costs several times as much as reading a small one whole.
+WHOLE_FILE_BYTES = 4 << 20
+# Gives each byte a character of its own, so bytes can be split as text and come back unchanged.
+_BYTES_AS_TEXT = "ISO-8859-1"
 
 
-def scan_records(
-    spark: SparkSession, folder: str, separator: str, file_names: Sequence[str] | None = None
+def read_records(
+    spark: SparkSession,
+    folders: Sequence[str],
+    name_pattern: str,
+    separator: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of the files below `folder`, or of the named ones only.
+    """The records of the files below `folders` whose names match a glob pattern.
 
-    `value` holds a record's bytes as they are in the file, without the separator. `block` and
-    `scan_order` are for `number_records`.
+    Returns `file_path`, `record_no`, which counts from 0 in each file, and `content`: the record's
+    bytes without the separator, which may be missing after the last one. A file of more than
+    `whole_file_bytes` is read in blocks by several tasks.
     """
-    records = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
-    if file_names is not None:
-        records = records.where(F.col("_metadata.file_name").isin(*file_names))
-    return records.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("scan_order"),
-        "value",
-    )
+    options = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
+    files = spark.read.load(list(folders), "binaryFile", **options)
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    records = _split_whole_files(files.where(is_small), separator)
+    if files.where(~is_small).isEmpty():
+        return records
+    blocks = spark.read.text(list(folders), lineSep=separator, **options).where(~is_small)
+    return records.unionByName(_number_across_blocks(blocks))
 
 
-def number_records(scanned: DataFrame) -> DataFrame:
-    """Add `record_no`, which counts from 0 in each file, and `is_first`.
+def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
+    pieces = F.split(F.decode("content", _BYTES_AS_TEXT), rf"\Q{separator}\E")
+    is_past_the_end = (F.col("record_no") == F.col("last_no")) & (F.col("piece") == "")
+    return (
+        files.select("_metadata.file_path", pieces.alias("pieces"))
+        .select("*", (F.size("pieces") - 1).alias("last_no"))
+        .select("file_path", "last_no", F.posexplode_outer("pieces").alias("record_no", "piece"))
+        .where(~is_past_the_end)
+        .select(
+            "file_path",
+            F.col("record_no").cast("bigint"),
+            F.encode("piece", _BYTES_AS_TEXT).alias("content"),
+        )
+    )
 
-    Records are numbered within their block, and the sizes of the file's earlier blocks added.
-    """
-    in_block = Window.partitionBy("file_path", "block").orderBy("scan_order")
-    records = materialize(scanned.withColumn("scan_order", F.row_number().over(in_block) - 1))
-    up_to_block = Window.partitionBy("file_path").orderBy("block")
+
+def _number_across_blocks(scanned: DataFrame) -> DataFrame:
+    """Records are numbered within their block, and the sizes of the file's earlier blocks added."""
+    block = ["file_path", "file_block_start"]
+    records = scanned.select(*(f"_metadata.{name}" for name in block), "value")
+    up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
     starts = (
-        records.groupBy("file_path", "block")
+        records.groupBy(*block)
         .count()
-        .withColumn("start", F.sum("count").over(up_to_block) - F.col("count"))
+        .select(*block, (F.sum("count").over(up_to_block) - F.col("count")).alias("start"))
     )
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("scan_order"))
     return (
-        records.join(starts, ["file_path", "block"], "left")
-        .withColumn("record_no", F.col("start") + F.col("scan_order"))
-        .withColumn("is_first", (F.col("block") == 0) & (F.col("scan_order") == 0))
-        .drop("block", "scan_order", "start", "count")
+        records.withColumn("scan_order", F.monotonically_increasing_id())
+        .withColumn("place", place)
+        .join(starts, block, "left")
+        .select(
+            "file_path",
+            (F.col("start") + F.col("place") - 1).alias("record_no"),
+            F.col("value").cast("binary").alias("content"),
+        )
     )

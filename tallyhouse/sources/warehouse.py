@@ -3,8 +3,8 @@
 Parquet has no transactions, so changes are grouped into loads. A load tags the rows that it writes
 with its `load_id` and ends by adding one row to `loads`. Until then readers see none of it, and
 afterwards all of it: statements, lines, month totals and balances change together. A month is
-replaced by naming its earlier load in `replaced_months`, so a load costs as much as its own rows,
-however long the history, and what was once filed stays on record.
+replaced by naming its earlier load in `replaced_months`, and a staged file likewise. So stored
+lines are never rewritten, however long the history, and what was once filed stays on record.
 
 There is one writer at a time. Readers may run at any time.
 """
@@ -12,276 +12,171 @@ There is one writer at a time. Readers may run at any time.
 from __future__ import annotations
 
 import time
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import asdict, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.functions.dates import is_period
-from tallyhouse.schemas import MONEY_TOTAL, MONTH_KEY, Field, Table
+from tallyhouse.schemas import MONTH_KEY, POSTED_LINES
 from tallyhouse.session import concurrently
 from tallyhouse.sources import paths
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import TableFolder, Tables, conform, empty_table
+from tallyhouse.sources.warehouse_tables import LAYOUT, MONTH_FOLDER, Load
 
-_MONTH = (Field("entity_id"), Field("period"))
-_SENDER = (Field("user_name"), Field("host_name", nullable=True))
-_BATCH_ID = Field("batch_id", "bigint", nullable=True)
-_LOAD_ID = Field("load_id", "bigint")
-# The period as a folder name; 0 for rows whose period is missing or not a calendar month.
-_MONTH_FOLDER = Field("month", "int")
-
-
-@dataclass(frozen=True)
-class Load:
-    """A row of `loads`. The `last_` ids are the greatest that any stored row has or points to."""
-
-    load_id: int = 0
-    staging_emptied_by: int = 0
-    last_client_id: int = 0
-    last_statement_id: int = 0
-    last_line_id: int = 0
-
-    def following(self) -> Load:
-        """A load to come next. Its id is from the clock, so a failed attempt's is not reused."""
-        return replace(self, load_id=max(self.load_id + 1, time.time_ns() // 1000))
-
-
-LOADS = Table("loads", tuple(Field(name, "bigint") for name in asdict(Load())))
-
-POSTED_MONTHS = Table(
-    "posted_months",
-    (
-        *_MONTH,
-        _BATCH_ID,
-        Field("statement_count", "bigint"),
-        Field("line_count", "bigint"),
-        Field("debits", MONEY_TOTAL),
-        Field("credits", MONEY_TOTAL),
-    ),
-)
-
-REPLACED_MONTHS = Table("replaced_months", (*_MONTH, Field("replaced_load_id", "bigint")))
-
-# A closing balance is a sum of amounts, so it is stored wider than a single amount.
-BALANCES = Table(
-    "balances", (*schemas.BALANCES.fields[:2], Field("closing", MONEY_TOTAL, nullable=True))
-)
-
-STAGED_FILES = Table(
-    "staged_files",
-    (
-        _BATCH_ID,
-        Field("file_kind"),
-        Field("is_readable", "boolean"),
-        Field("received_at", "timestamp_ntz"),
-        *_SENDER,
-    ),
-)
-
-QUARANTINE = Table(
-    "quarantine",
-    (
-        _BATCH_ID,
-        Field("file_kind"),
-        Field("record_no", "bigint"),
-        Field("byte_count", "bigint"),
-        Field("reason"),
-        Field("column_name", nullable=True),
-        Field("content", "binary", nullable=True),
-    ),
-    key=("batch_id", "file_kind", "record_no"),
-)
-
-ERROR_EVENTS = Table(
-    "error_events",
-    (
-        Field("event_id"),
-        _BATCH_ID,
-        Field("fault", "int"),
-        Field("message", width=100),
-        Field("logged_at", "timestamp_ntz"),
-        *_SENDER,
-    ),
-    key=("event_id",),
-)
-
-ERROR_DETAILS = Table(
-    "error_details",
-    (Field("event_id", parent="error_events"), Field("detail")),
-    key=("event_id", "detail"),
-)
-
-FILED_MONTHS = Table(
-    "filed_months",
-    (
-        *_MONTH,
-        Field("correction_no", "int"),
-        _BATCH_ID,
-        Field("created_at", "timestamp_ntz"),
-        Field("file_path"),
-    ),
-    key=("entity_id", "period", "correction_no"),
-)
-
-# Each stored table with its partition columns.
-_LAYOUT: dict[str, tuple[Table, tuple[Field, ...]]] = {
-    table.name: (table, tuple(partitions))
-    for table, *partitions in (
-        (schemas.ENTITIES,),
-        (schemas.ACCOUNTS,),
-        (schemas.ADDRESSES,),
-        (schemas.REPORT_VERSIONS,),
-        (schemas.REPORT_REQUESTS,),
-        (schemas.CLIENT_REGISTER,),
-        (QUARANTINE,),
-        (ERROR_EVENTS,),
-        (ERROR_DETAILS,),
-        (FILED_MONTHS,),
-        (LOADS,),
-        (schemas.RAW_HEADERS, _LOAD_ID),
-        (schemas.RAW_LINES, _LOAD_ID),
-        (STAGED_FILES, _LOAD_ID),
-        (BALANCES, _LOAD_ID),
-        (POSTED_MONTHS, _LOAD_ID),
-        (REPLACED_MONTHS, _LOAD_ID),
-        (schemas.POSTED_STATEMENTS.plus(_BATCH_ID), _LOAD_ID, _MONTH_FOLDER),
-        (schemas.POSTED_LINES.plus(*_MONTH), _LOAD_ID, _MONTH_FOLDER),
-    )
-}
+_REPLACED_BY_MONTH = ("posted_statements", "posted_lines", "posted_months")
 _FILE_KIND_OF_TABLE = {kind.table.name: kind.name for kind in BOTH_FILES}
 
 
 class Warehouse(Tables):
-    """A warehouse folder. Indexing gives a table as of the last finished load."""
+    """A warehouse folder.
+
+    An instance keeps to the loads that were finished when it first looked, and to those that it
+    finishes itself, so all that it reads fits together. Open another to see newer loads.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
-    def exists(self) -> bool:
-        return paths.exists(self.spark, f"{self.path}/{LOADS.name}")
-
-    def create_tables(self) -> None:
-        """Create the tables that are missing, each as an empty file with its declared schema."""
-        missing = [name for name in _LAYOUT if not paths.exists(self.spark, f"{self.path}/{name}")]
-        concurrently(self.spark, *(partial(self.create_table, name) for name in missing))
-
-    def create_table(self, name: str, rows: DataFrame | None = None) -> None:
-        """Create a table, empty or with its first rows. Fails if the table exists."""
-        table, partitions = _LAYOUT[name]
-        folder = "/".join([self.path, name, *(f"{field.name}=0" for field in partitions)])
-        first_rows = empty_table(self.spark, table) if rows is None else conform(rows, table)
-        first_rows.write.parquet(folder)
+    @classmethod
+    def new(cls, spark: SparkSession, path: str) -> Warehouse:
+        """A warehouse that comes to exist when its first load is finished."""
+        warehouse = cls(spark, path)
+        if warehouse.exists():
+            raise FileExistsError(f"There is a warehouse at {path} already")
+        warehouse._loads = [Load()]
+        return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "batches":
             return self._batches()
-        rows = self.all_rows(name)
-        if name in ("posted_statements", "posted_lines", "posted_months"):
-            return self._in_force(rows).select(*_public_columns(name))
-        if name in _FILE_KIND_OF_TABLE:
-            files = self._staged_files().where(F.col("file_kind") == _FILE_KIND_OF_TABLE[name])
-            return rows.join(files, ["batch_id", "load_id"], "left_semi").drop("load_id")
-        if name == "balances":
-            return self.rows_of(name, self.last_load())
-        return rows
+        return self.in_force(name).select(*_public_columns(name))
+
+    def ledger(self) -> DataFrame:
+        """As for any tables, but without a join."""
+        lines = self.in_force("posted_lines").where(F.isnotnull("entity_id"))
+        return lines.select(*POSTED_LINES.columns, *MONTH_KEY)
 
     def month_totals(self) -> DataFrame:
         """The totals that loads have recorded, with each month's `batch_id`; no line is read."""
         return self["posted_months"]
 
-    def months_with_loads(self) -> DataFrame:
-        """`month_totals` with the `load_id` that wrote each month."""
-        return self._in_force(self.all_rows(POSTED_MONTHS.name))
-
-    def posted_batches(self) -> DataFrame:
-        """The `batch_id` of every batch that has been posted, even if it was replaced later."""
-        months = self.all_rows(POSTED_MONTHS.name).where(F.isnotnull("batch_id"))
-        return months.join(self.all_rows(LOADS.name), "load_id", "left_semi").select("batch_id")
-
     def of_months(self, months: DataFrame) -> Tables:
         """As for any tables, but only those periods' folders are read."""
         # At most one value for each month of the calendar.
         wanted = [row[0] for row in months.select(_month_folder()).distinct().collect()]
         pruned = {
-            name: self._in_force(self.all_rows(name))
-            .where(F.col("month").isin(wanted))
-            .select(*_public_columns(name))
+            name: self.in_force(name).where(F.col("month").isin(wanted)).select(_public_columns(name))
             for name in ("posted_statements", "posted_lines")
         }
         return self.replacing(**pruned).of_months(months)
 
-    def all_rows(self, name: str) -> DataFrame:
-        """Everything ever written to a table, replaced and unfinished loads included."""
-        table, partitions = _LAYOUT[name]
-        return self.spark.read.schema(table.plus(*partitions).ddl).parquet(f"{self.path}/{name}")
+    def in_force(self, name: str) -> DataFrame:
+        """A table's current rows, with its partition columns."""
+        rows = self.history(name)
+        if name in _REPLACED_BY_MONTH:
+            return _without(rows, self.history("replaced_months"), MONTH_KEY)
+        if name == "balances":
+            return rows.where(F.col("load_id") == self.last_load.balances_written_by)
+        if name in _FILE_KIND_OF_TABLE:
+            rows = rows.withColumn("file_kind", F.lit(_FILE_KIND_OF_TABLE[name]))
+        elif name != "staged_files":
+            return rows
+        staged = rows.where(F.col("load_id") >= self.last_load.staging_emptied_by)
+        return _without(staged, self.history("replaced_files"), ["batch_id", "file_kind"])
+
+    def history(self, name: str) -> DataFrame:
+        """All that finished loads have written to a table, rows that were replaced included."""
+        rows = self._read(name)
+        if not LAYOUT[name][1]:
+            return rows
+        return rows.where(f"load_id IN ({', '.join(str(load.load_id) for load in self._loads)})")
+
+    def has_table(self, name: str) -> bool:
+        return paths.exists(self.spark, f"{self.path}/{name}")
 
-    def rows_of(self, name: str, load: Load) -> DataFrame:
-        """What one load wrote to a table, whether or not it has finished."""
-        table, _ = _LAYOUT[name]
-        return self.all_rows(name).where(F.col("load_id") == load.load_id).select(*table.columns)
+    def exists(self) -> bool:
+        return self.has_table("loads")
 
-    def last_load(self) -> Load:
-        last = self.all_rows(LOADS.name).orderBy(F.desc("load_id")).first()
-        return Load(**last.asDict()) if last else Load()
+    def create_tables(self) -> None:
+        """Create the tables that are missing, each as an empty file with its declared schema."""
+        missing = [name for name in LAYOUT if not self.has_table(name)]
+        concurrently(self.spark, *(partial(self.create_table, name) for name in missing))
+
+    def create_table(self, name: str, rows: DataFrame | None = None) -> None:
+        """Create a table, empty or with its first rows. Fails if the table exists."""
+        table, partitions = LAYOUT[name]
+        folder = "/".join([self.path, name, *(f"{field.name}=0" for field in partitions)])
+        first_rows = empty_table(self.spark, table) if rows is None else conform(rows, table)
+        first_rows.write.parquet(folder)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that does not belong to loads."""
-        table, _ = _LAYOUT[name]
-        conform(rows, table).write.mode("append").parquet(f"{self.path}/{name}")
+        """Add rows to a table that does not belong to loads, such as a dictionary or the log."""
+        conform(rows, LAYOUT[name][0]).write.mode("append").parquet(f"{self.path}/{name}")
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """`append` the rows whose key the table lacks, so that a repeated run adds nothing."""
-        table, _ = _LAYOUT[name]
-        self.append(name, rows.join(self.all_rows(name), list(table.key), "left_anti"))
+        self.append(name, rows.join(self._read(name), list(LAYOUT[name][0].key), "left_anti"))
+
+    @property
+    def last_load(self) -> Load:
+        return max(self._loads)
+
+    def begin(self) -> Load:
+        """A load to come next. Its id is from the clock, so a failed attempt's is not reused."""
+        last = self.last_load
+        return replace(last, load_id=max(last.load_id + 1, time.time_ns() // 1000))
+
+    def write(self, load: Load, **tables: DataFrame) -> None:
+        """Write a load's rows for some tables, side by side. Nobody sees them yet."""
+        writes = (partial(self._write_table, load, name, rows) for name, rows in tables.items())
+        concurrently(self.spark, *writes)
 
-    def write(self, name: str, rows: DataFrame, load: Load) -> None:
-        """Write a load's part of a table."""
-        table, partitions = _LAYOUT[name]
+    def finish(self, load: Load) -> None:
+        """Make everything that the load has written visible at once."""
+        values = [f"{value} AS {name}" for name, value in asdict(load).items()]
+        self.append("loads", self.spark.range(1, numPartitions=1).selectExpr(*values))
+        self._loads.append(load)
+
+    def written_by(self, load: Load, name: str) -> DataFrame:
+        """What one load wrote to a table, whether or not it has finished."""
+        rows = self._read(name).where(F.col("load_id") == load.load_id)
+        return rows.select(*LAYOUT[name][0].columns)
+
+    @cached_property
+    def _loads(self) -> list[Load]:
+        """One short row for each run of a job, whatever the amount of data."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no warehouse at {self.path}")
+        return [Load(), *(Load(*row) for row in self._read("loads").collect())]
+
+    def _read(self, name: str) -> DataFrame:
+        table, partitions = LAYOUT[name]
+        stored = table.plus(*partitions)
+        if not self.has_table(name):
+            return empty_table(self.spark, stored)
+        return self.spark.read.schema(stored.ddl).parquet(f"{self.path}/{name}")
+
+    def _write_table(self, load: Load, name: str, rows: DataFrame) -> None:
+        table, partitions = LAYOUT[name]
         rows = conform(rows, table)
         writer = rows.write
-        if _MONTH_FOLDER in partitions:
-            # Rebalancing gives files of even size; a large month is split among tasks.
-            by_month = rows.withColumn("month", _month_folder()).hint("rebalance", "month")
+        if MONTH_FOLDER in partitions:
+            by_month = rows.withColumn("month", _month_folder())
+            # Files that are sorted by entity let a single filing skip most of its month.
             writer = by_month.sortWithinPartitions("month", "entity_id").write.partitionBy("month")
         writer.parquet(f"{self.path}/{name}/load_id={load.load_id}")
 
-    def finish(self, load: Load) -> None:
-        """Make everything that the load has written visible at once."""
-        values = [F.lit(value).alias(name) for name, value in asdict(load).items()]
-        self.append(LOADS.name, self.spark.range(1, numPartitions=1).select(*values))
-
-    def _in_force(self, rows: DataFrame) -> DataFrame:
-        finished = self.all_rows(LOADS.name).select("load_id")
-        replaced = (
-            self.all_rows(REPLACED_MONTHS.name)
-            .join(finished, "load_id", "left_semi")
-            .select(*MONTH_KEY, F.col("replaced_load_id").alias("load_id"))
-        )
-        visible = rows.join(finished, "load_id", "left_semi")
-        return visible.join(replaced, [*MONTH_KEY, "load_id"], "left_anti")
-
-    def _staged_files(self) -> DataFrame:
-        """The latest staging of each file since staging was last emptied."""
-        key = ["batch_id", "file_kind"]
-        facts = ["load_id", *(name for name in STAGED_FILES.columns if name not in key)]
-        return (
-            self.all_rows(STAGED_FILES.name)
-            .where(F.col("load_id") >= self.last_load().staging_emptied_by)
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*facts), "load_id").alias("latest"))
-            .select(*key, "latest.*")
-        )
-
     def _batches(self) -> DataFrame:
         """A batch is staged once both of its files are."""
         facts = ("received_at", "user_name", "host_name")
         delivery = [F.max_by(name, "load_id").alias(name) for name in facts]
         is_staged = F.count_if("is_readable") == len(BOTH_FILES)
-        return self._staged_files().groupBy("batch_id").agg(*delivery, is_staged.alias("staged"))
+        files = self.in_force("staged_files")
+        return files.groupBy("batch_id").agg(*delivery, is_staged.alias("staged"))
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
@@ -290,10 +185,19 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     return warehouse if warehouse.exists() else TableFolder(spark, path)
 
 
+def as_replaced(rows_in_force: DataFrame) -> DataFrame:
+    """Rows of `Warehouse.in_force` as entries for `replaced_months` or `replaced_files`."""
+    return rows_in_force.withColumnRenamed("load_id", "replaced_load_id")
+
+
+def _without(rows: DataFrame, replaced: DataFrame, key: list[str]) -> DataFrame:
+    gone = replaced.select(*key, F.col("replaced_load_id").alias("load_id"))
+    return rows.join(gone, [*key, "load_id"], "left_anti")
+
+
 def _month_folder() -> Column:
     return F.when(is_period("period"), F.col("period").try_cast("int")).otherwise(0)
 
 
 def _public_columns(name: str) -> list[str]:
-    """Lines are stored with their month only so that they can be replaced and pruned."""
-    return schemas.POSTED_LINES.columns if name == "posted_lines" else _LAYOUT[name][0].columns
+    return POSTED_LINES.columns if name == "posted_lines" else LAYOUT[name][0].columns

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.importing import import_deliveries
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.inbox import Inbox
+from tallyhouse.scratch import materialize, temporary_steps
+from tallyhouse.sources.inbox import Inbox, latest_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -16,31 +16,38 @@ def watch_inbox(
     inbox_path: str,
     warehouse_path: str,
     checkpoint_path: str,
-    batches_per_trigger: int = 20_000,
+    drops_per_trigger: int = 1_000,
     archive_loaded: bool = False,
 ) -> DataStreamWriter:
-    """A writer that imports each delivery once its note has arrived.
+    """A writer that imports each drop of batches once its note has arrived.
 
     The checkpoint records which notes have been handled. A micro-batch that was cut short is run
     again, and an import skips what it has done before, so no batch is lost or logged twice. A month
     ends up with its greatest sound batch, in whatever order the batches arrive.
 
-    With `archive_loaded`, the files of loaded batches are moved to the inbox's archive.
+    With `archive_loaded`, the files of loaded batches are taken out of their drops and moved to
+    the inbox's archive.
     """
-    inbox, warehouse = Inbox(spark, inbox_path), Warehouse(spark, warehouse_path)
+    inbox = Inbox(spark, inbox_path)
     inbox.create_folders()
 
-    def import_arrivals(arrived: DataFrame, epoch: int) -> None:
-        arrived = materialize(arrived.hint("rebalance"), spark)
+    @temporary_steps(spark)
+    def import_arrivals(noted: DataFrame, epoch: int) -> None:
+        warehouse = Warehouse(spark, warehouse_path)
+        arrived = materialize(latest_deliveries(noted), spark)
         # A batch that is posted already may have been archived, and must not be read again.
-        posted = warehouse.posted_batches()
-        waiting = materialize(arrived.join(posted, "batch_id", "left_anti"))
-        # At most `batches_per_trigger` ids, which keep all other files from being opened.
-        batch_ids = [row.batch_id for row in waiting.select("batch_id").collect()]
-        if batch_ids:
-            import_deliveries(warehouse, inbox, waiting, batch_ids)
+        waiting = arrived.join(_posted_batches(warehouse), "batch_id", "left_anti")
+        # At most `drops_per_trigger` names, which keep the rest of the inbox from being listed.
+        drops = [row["drop"] for row in waiting.select("drop").distinct().collect()]
+        if drops:
+            import_deliveries(warehouse, inbox, waiting, drops)
         if archive_loaded:
-            inbox.archive(arrived.join(warehouse.posted_batches(), "batch_id", "left_semi"))
+            inbox.archive(arrived.join(_posted_batches(warehouse), "batch_id", "left_semi"))
 
-    writer = inbox.delivery_stream(batches_per_trigger).writeStream.foreachBatch(import_arrivals)
+    writer = inbox.delivery_stream(drops_per_trigger).writeStream.foreachBatch(import_arrivals)
     return writer.option("checkpointLocation", checkpoint_path)
+
+
+def _posted_batches(warehouse: Warehouse) -> DataFrame:
+    """Every batch that has been posted, even if its month was replaced later."""
+    return warehouse.history("posted_months").select("batch_id").dropna()

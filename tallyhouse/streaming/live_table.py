@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.schemas import Table
+from tallyhouse.schemas import Field, Table
+from tallyhouse.scratch import materialize, temporary_steps
 from tallyhouse.sources import paths
-from tallyhouse.sources.tables import conform
+from tallyhouse.sources.tables import conform, empty_table
 
 
 class LiveTable:
@@ -16,23 +17,38 @@ class LiveTable:
 
     An update costs only as much as the change, and never touches what is stored. A micro-batch that
     is repeated after a failure appends the same rows again, and readers see them once.
+
+    Every `epochs_per_folder` micro-batches a new numbered folder starts with the whole table. Only
+    the last two are read, so reading stays as fast however long the stream runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, table: Table, epochs_per_folder: int = 50
+    ) -> None:
         self.spark = spark
         self.path = path
         self.table = table
+        self.epochs_per_folder = epochs_per_folder
         paths.make_folder(spark, path)
 
     def update(self, rows: DataFrame, epoch: int) -> None:
         """Let `rows` take the place of all earlier rows with their keys."""
-        changes = conform(rows, self.table).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        changes.write.mode("append").parquet(self.path)
+        changes = conform(rows, self.table)
+        if epoch == 0 or epoch % self.epochs_per_folder:
+            self._append(changes, epoch)
+            return
+        with temporary_steps(self.spark):
+            changes = materialize(changes, self.spark)
+            unchanged = self.read(before=epoch).join(changes, list(self.table.key), "left_anti")
+            self._append(changes.unionByName(unchanged), epoch)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before the micro-batch `before`."""
+        changes = self._changes()
+        if before is not None:
+            changes = changes.where(F.col("epoch") < before)
         newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("epoch"))
-        ranked = self._changes().withColumn("age", F.rank().over(newest_first))
+        ranked = changes.withColumn("age", F.rank().over(newest_first))
         return ranked.where(F.col("age") == 1).select(*self.table.columns).distinct()
 
     def changed_in(self, epoch: int) -> DataFrame:
@@ -44,8 +60,17 @@ class LiveTable:
         writer = aggregate.writeStream.outputMode("update").foreachBatch(self.update)
         return writer.option("checkpointLocation", checkpoint_path)
 
+    def _append(self, rows: DataFrame, epoch: int) -> None:
+        stamped = rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        stamped.write.mode("append").parquet(f"{self.path}/{epoch // self.epochs_per_folder}")
+
     def _changes(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.table.ddl}, epoch bigint").parquet(self.path)
+        stored = self.table.plus(Field("epoch", "bigint"))
+        numbers = sorted(filter(str.isdigit, paths.children(self.spark, self.path)), key=int)
+        if not numbers:
+            return empty_table(self.spark, stored)
+        folders = [f"{self.path}/{number}" for number in numbers[-2:]]
+        return self.spark.read.schema(stored.ddl).parquet(*folders)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

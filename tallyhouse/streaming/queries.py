@@ -1,93 +1,90 @@
-"""Replays of exported tables through the streaming jobs, in the shared scratch folder.
+"""The streaming jobs on a folder of exported tables, run until they have caught up with it.
 
-Every row arrives, in one of several instalments and out of time order. The job is stopped after
-each instalment and started again from its checkpoint.
+`state_path` is where a job keeps its table and its checkpoint; by default a new scratch folder.
+Called again with the same one, a job reads only the files that have been added since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.amounts import net_amount
-from tallyhouse.plans.trial import trial_warehouse, waiting_batches
+from tallyhouse.plans.setup import scratch_copy
 from tallyhouse.schemas import MONTH_KEY, Table
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import TableFolder
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import bursts, summaries
 from tallyhouse.streaming.inbox_watch import watch_inbox
 from tallyhouse.streaming.live_table import LiveTable, catch_up
 
-_INSTALMENTS = 2
-# Bounds a micro-batch, and with it the rows that one key can bring to a join.
-_BYTES_PER_TRIGGER = str(32 << 30)
-
 
 def import_inbox_stream(spark: SparkSession, data_path: str) -> DataFrame:
-    """Import the waiting batches as they arrive, and total every month stored afterwards."""
-    tables = TableFolder(spark, data_path)
-    warehouse, folder = trial_warehouse(spark, tables), new_folder(spark, "replay")
-    inbox = Inbox(spark, f"{folder}/inbox")
-    for instalment in range(_INSTALMENTS):
-        inbox.deliver(_instalment(waiting_batches(tables), instalment))
-        catch_up(watch_inbox(spark, inbox.path, warehouse.path, f"{folder}/checkpoint"))
-    return warehouse.month_totals().select(
-        *MONTH_KEY, "batch_id", "statement_count", "line_count", net_amount().alias("total_amount")
-    )
-
-
-def stream_closing_balances(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each entity's closing balance once all posted lines have streamed in."""
+    """Import the waiting batches as they arrive, and total every month that is stored afterwards.
+
+    This is a trial on a copy of the tables. The watch stops once it has the earlier half of the
+    deliveries, the others land meanwhile, and it is started again from its checkpoint.
+    """
+    tables, folder = TableFolder(spark, data_path), new_folder(spark, "watch")
+    inbox, warehouse_path = Inbox(spark, f"{folder}/inbox"), scratch_copy(spark, tables).path
+    waiting = tables["batches"].where(~F.col("staged"))
+    midway = waiting.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    is_earlier = F.col("batch_id") <= F.lit(midway)
+    for arrivals in (waiting.where(is_earlier), waiting.where(~is_earlier)):
+        inbox.deliver(arrivals)
+        catch_up(watch_inbox(spark, inbox.path, warehouse_path, f"{folder}/checkpoint"))
+    totals = ["statement_count", "line_count", net_amount().alias("total_amount")]
+    return Warehouse(spark, warehouse_path).month_totals().select(*MONTH_KEY, "batch_id", *totals)
+
+
+def stream_closing_balances(
+    spark: SparkSession, data_path: str, state_path: str | None = None
+) -> DataFrame:
+    """Each entity's closing balance, kept current from new lines without adding up old ones."""
     tables = TableFolder(spark, data_path)
-
-    def job(lines: DataFrame, *paths: str) -> DataStreamWriter:
-        return summaries.keep_closing_balances(
-            lines, tables["posted_statements"], tables["balances"], *paths
-        )
-
-    lines = tables["posted_lines"].select("statement_id", "amount", "operation_date")
-    return _replay(job, summaries.CLOSING_BALANCES, lines)
-
-
-def stream_weekly_turnover(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each own account's weekly turnover once all posted lines have streamed in."""
-    lines = TableFolder(spark, data_path)["posted_lines"]
-    lines = lines.select("sender_code", "currency", "amount", "operation_date")
-    return _replay(summaries.keep_weekly_turnover, summaries.WEEKLY_TURNOVER, lines)
+    inputs = (tables.stream("posted_lines"), tables["posted_statements"], tables["balances"])
+    job = partial(summaries.keep_closing_balances, *inputs)
+    return _caught_up(spark, job, summaries.CLOSING_BALANCES, state_path)
 
 
-def stream_match_headers_and_lines(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each statement's completeness once all staged headers and lines have streamed in."""
-    tables, status = TableFolder(spark, data_path), summaries.STATEMENT_STATUS
-    headers = tables["raw_headers"].select(*status.key)
-    lines = tables["raw_lines"].select(*status.key, "line_no")
-    return _replay(summaries.keep_statement_status, status, headers, lines)
+def stream_weekly_turnover(
+    spark: SparkSession, data_path: str, state_path: str | None = None
+) -> DataFrame:
+    """Each own account's weekly debits and credits, kept current however late lines are booked."""
+    job = partial(summaries.keep_weekly_turnover, TableFolder(spark, data_path).stream("posted_lines"))
+    return _caught_up(spark, job, summaries.WEEKLY_TURNOVER, state_path)
 
 
-def stream_report_requests(spark: SparkSession, data_path: str) -> DataFrame:
-    """The bursts of requests for each filing once all requests have streamed in."""
-    requests = TableFolder(spark, data_path)["report_requests"]
-    return _replay(bursts.keep_request_bursts, bursts.REQUEST_BURSTS, requests)
-
-
-def _instalment(rows: DataFrame, number: int) -> DataFrame:
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), _INSTALMENTS) == number)
-
-
-def _replay(job: Callable[..., DataStreamWriter], table: Table, *inputs: DataFrame) -> DataFrame:
-    """Run `job(*streams, table_path, checkpoint_path)` until all of `inputs` have arrived."""
-    spark = inputs[0].sparkSession
-    folder = new_folder(spark, "replay")
-    feeds = {f"{folder}/feed-{number}": rows for number, rows in enumerate(inputs)}
-    for instalment in range(_INSTALMENTS):
-        streams = []
-        for path, rows in feeds.items():
-            _instalment(rows, instalment).write.mode("append").parquet(path)
-            reader = spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
-            streams.append(reader.schema(rows.schema).parquet(path))
-        catch_up(job(*streams, f"{folder}/table", f"{folder}/checkpoint"))
+def stream_match_headers_and_lines(
+    spark: SparkSession, data_path: str, state_path: str | None = None
+) -> DataFrame:
+    """Which staged statements are complete, kept current as headers and lines arrive separately."""
+    tables = TableFolder(spark, data_path)
+    inputs = (tables.stream("raw_headers"), tables.stream("raw_lines"))
+    job = partial(summaries.keep_statement_status, *inputs)
+    return _caught_up(spark, job, summaries.STATEMENT_STATUS, state_path)
+
+
+def stream_report_requests(
+    spark: SparkSession, data_path: str, state_path: str | None = None
+) -> DataFrame:
+    """The bursts of requests for each filing, so that a report is run once for each burst."""
+    job = partial(bursts.keep_request_bursts, TableFolder(spark, data_path).stream("report_requests"))
+    return _caught_up(spark, job, bursts.REQUEST_BURSTS, state_path)
+
+
+def _caught_up(
+    spark: SparkSession,
+    job: Callable[[str, str], DataStreamWriter],
+    table: Table,
+    state_path: str | None,
+) -> DataFrame:
+    folder = state_path or new_folder(spark, table.name)
+    catch_up(job(f"{folder}/table", f"{folder}/checkpoint"))
     return LiveTable(spark, f"{folder}/table", table).read()

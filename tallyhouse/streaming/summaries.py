@@ -65,20 +65,38 @@ def keep_closing_balances(
     table_path: str,
     checkpoint_path: str,
 ) -> DataStreamWriter:
-    """Keep a `CLOSING_BALANCES` table current from a stream of posted lines."""
-    totals = (
-        with_statements(lines, statements)
-        .groupBy("entity_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("amount").alias("total_amount"),
-            F.max("operation_date").alias("last_operation_date"),
+    """Keep a `CLOSING_BALANCES` table current from a stream of posted lines.
+
+    The table is its own state: each micro-batch adds to the rows that were current before it, so a
+    repeated one comes to the same result. That makes the work a batch plan, which can add lines up
+    per statement before the join, as a streaming plan cannot.
+    """
+    table = LiveTable(lines.sparkSession, table_path, CLOSING_BALANCES)
+    sums = [
+        F.sum("line_count").alias("line_count"),
+        total("total_amount").alias("total_amount"),
+        F.max("last_operation_date").alias("last_operation_date"),
+    ]
+
+    def add_lines(arrived: DataFrame, epoch: int) -> None:
+        new = with_statements(arrived.groupBy("statement_id").agg(*sums), statements)
+        totals = (
+            table.read(before=epoch)
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy("entity_id")
+            .agg(*sums, F.count("statement_id").alias("new_statements"))
+            .where(F.col("new_statements") > 0)
+            .join(opening_balances(balances), "entity_id", "left")
         )
-        .join(opening_balances(balances), "entity_id", "left")
-        .withColumn("closing", balance_after("opening", "total_amount"))
+        table.update(totals.withColumn("closing", balance_after("opening", "total_amount")), epoch)
+
+    as_sums = lines.selectExpr(
+        "statement_id",
+        "1 AS line_count",
+        "amount AS total_amount",
+        "operation_date AS last_operation_date",
     )
-    table = LiveTable(lines.sparkSession, table_path, CLOSING_BALANCES)
-    return table.fed_by(totals, checkpoint_path)
+    return as_sums.writeStream.foreachBatch(add_lines).option("checkpointLocation", checkpoint_path)
 
 
 def keep_weekly_turnover(
