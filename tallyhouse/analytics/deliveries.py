@@ -199,10 +199,12 @@ def _equal_by_hash(rows: DataFrame, seed: int) -> DataFrame:
 def _differing_from_first(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Suspects have as many rows as their first batch, so comparing in one direction is enough."""
     involved = suspects.select(F.explode(F.array("batch_id", "first_batch_id")).alias("batch_id"))
+    # Grouped by one struct, so that the count does not stay in the join's partition of a hot batch.
     copies = materialize(
         join_summary(rows, involved.distinct(), "batch_id", "left_semi")
-        .groupBy("batch_id", "fields")
+        .groupBy(F.struct("batch_id", "fields").alias("row"))
         .count()
+        .select("row.*", "count")
     )
     originals = copies.withColumnRenamed("batch_id", "first_batch_id")
     unmatched = copies.join(suspects, "batch_id").join(originals, originals.columns, "left_anti")

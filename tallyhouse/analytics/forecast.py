@@ -27,10 +27,10 @@ def forecast_monthly_debits(
         .select(*MONTH_KEY, "debits")
     )
     is_history = F.col("period") < F.col("newest")
-    age = F.row_number().over(Window.partitionBy("entity_id").orderBy(~is_history, F.desc("period")))
+    latest_first = Window.partitionBy("entity_id").orderBy(~is_history, F.desc("period"))
     return (
         months.withColumn("newest", months.agg(F.max("period")).scalar())
-        .withColumn("weight", F.when(is_history, F.pow(decay, age)))
+        .withColumn("weight", F.when(is_history, F.pow(decay, F.row_number().over(latest_first))))
         .groupBy("entity_id", "newest")
         .agg(
             F.count("weight").cast("int").alias("history_months"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import HOME_CURRENCY, total
 from tallyhouse.functions.dates import month_number, month_period
 from tallyhouse.operators.skew import join_summary, running_total
 from tallyhouse.schemas import MONEY_TOTAL
@@ -36,7 +39,8 @@ def duplicate_payments(ledger: DataFrame) -> DataFrame:
 def recurring_payments(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which an entity paid the same amount to the same account."""
     series = [*_PAYEE, "amount"]
-    months = debits_of(ledger).groupBy(*series, month_number("operation_date").alias("month")).count()
+    month = month_number("operation_date").alias("month")
+    months = debits_of(ledger).groupBy(*series, month).count()
     # Within a run of months, the month and its place in the series advance together.
     run = F.col("month") - F.row_number().over(Window.partitionBy(*series).orderBy("month"))
     return (
@@ -53,6 +57,60 @@ def recurring_payments(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def split_payments(ledger: DataFrame, limit: int = 15_000) -> DataFrame:
+    """Days on which an entity paid one account `limit` or more in debits that each stay below it.
+
+    That is how a payment is taken past an approval or reporting limit. Only the home currency
+    counts, because the limit is stated in it.
+    """
+    is_below = (F.col("currency") == HOME_CURRENCY) & (F.col("amount") < limit)
+    return (
+        debits_of(ledger)
+        .where(is_below)
+        .groupBy("entity_id", "receiver_code", "operation_date")
+        .agg(
+            F.count("*").alias("line_count"),
+            total("amount").alias("total_amount"),
+            F.min("line_id").alias("first_line_id"),
+        )
+        .where(F.col("total_amount") >= limit)
+    )
+
+
+def first_digit_test(ledger: DataFrame) -> DataFrame:
+    """How far the first digits of each entity's amounts of 10 or more are from Benford's law.
+
+    Invented amounts tend to miss it. `mean_deviation` is the mean gap between the nine digits'
+    shares and the expected ones; a `chi_square` above 20.1 happens by chance once in a hundred.
+    """
+    size = F.abs("amount")
+    first_digit = F.substring(size.cast("string"), 1, 1).cast("int").alias("digit")
+    counts = (
+        ledger.where(size >= 10)
+        .groupBy("entity_id", first_digit)
+        .count()
+        .groupBy("entity_id")
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.map_from_entries(F.collect_list(F.struct("digit", "count"))).alias("per_digit"),
+        )
+    )
+    expected = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
+    gaps = {
+        digit: F.zeroifnull(F.col("per_digit")[digit]) / F.col("line_count") - share
+        for digit, share in expected.items()
+    }
+    squares = sum(gap * gap / expected[digit] for digit, gap in gaps.items())
+    by_gap = (F.struct(gap, F.lit(digit).alias("digit")) for digit, gap in gaps.items())
+    return counts.select(
+        "entity_id",
+        "line_count",
+        (sum(map(F.abs, gaps.values())) / len(gaps)).alias("mean_deviation"),
+        (squares * F.col("line_count")).alias("chi_square"),
+        F.greatest(*by_gap)["digit"].alias("most_excess_digit"),
+    )
+
+
 def unusual_amounts(ledger: DataFrame, factor: int = 10, min_group: int = 8) -> DataFrame:
     """Debits above `factor` times the exact median of what their entity pays that account.
 
@@ -96,6 +154,6 @@ def audit_sample(ledger: DataFrame, interval: int = 100_000, start: int = 50_000
         ["entity_id", "currency"],
         ["operation_date", "line_id"],
     ).withColumn("running_total", F.col("running_total").cast(MONEY_TOTAL))
-    points_up_to = f"({{}} + {interval - start}) div {interval}".format
-    hits = F.expr(f"{points_up_to('running_total')} - {points_up_to('running_total - abs(amount)')}")
+    reach = f"running_total + {interval - start}"
+    hits = F.expr(f"({reach}) div {interval} - ({reach} - abs(amount)) div {interval}")
     return lines.select(*shown, "running_total", hits.alias("hit_count")).where("hit_count > 0")

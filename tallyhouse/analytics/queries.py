@@ -10,6 +10,7 @@ from tallyhouse.analytics import (
     categories,
     coverage,
     deliveries,
+    filing_risks,
     forecast,
     network,
     payments,
@@ -172,3 +173,26 @@ def segment_entities(spark: SparkSession, data_path: str) -> DataFrame:
 def learn_suspicious_payments(spark: SparkSession, data_path: str) -> DataFrame:
     """Every payment, ranked within its company by how much it deserves an auditor's attention."""
     return suspicion.learn_suspicious_payments(open_tables(spark, data_path).ledger())
+
+
+def check_identifiers(spark: SparkSession, data_path: str) -> DataFrame:
+    """Tax ids and account numbers with a wrong shape or check digit, to mend before filing."""
+    tables = open_tables(spark, data_path)
+    return filing_risks.check_identifiers(tables["entities"], tables["accounts"])
+
+
+def foreign_currency_lines(spark: SparkSession, data_path: str) -> DataFrame:
+    """The foreign amounts in each requested filing, which it would pass off as home currency."""
+    tables = open_tables(spark, data_path)
+    targets = requested_filings(tables["report_requests"], tables["entities"])
+    return filing_risks.foreign_currency_lines(targets, tables)
+
+
+def split_payments(spark: SparkSession, data_path: str) -> DataFrame:
+    """Payments that seem to have been cut up to stay under an approval limit."""
+    return payments.split_payments(open_tables(spark, data_path).ledger())
+
+
+def first_digit_test(spark: SparkSession, data_path: str) -> DataFrame:
+    """How natural each company's amounts look by their first digits, to spot invented ones."""
+    return payments.first_digit_test(open_tables(spark, data_path).ledger())

@@ -12,6 +12,8 @@ from tallyhouse.functions.amounts import HOME_CURRENCY
 from tallyhouse.operators.ledger import with_statements
 from tallyhouse.scratch import materialize_counting
 
+_FEATURES = ["log_lines", "log_amount", "credit_share", "foreign_share"]
+
 
 def entity_features(lines: DataFrame, statements: DataFrame) -> DataFrame:
     """Per entity with lines: their number and mean size as logarithms, and two shares of them."""
@@ -38,12 +40,14 @@ def segment_entities(
     lines: DataFrame, statements: DataFrame, segments: int = 5, seed: int = 1
 ) -> DataFrame:
     """`entity_features` with each entity's `segment`, found by k-means on the scaled features."""
-    features, entity_count = materialize_counting(entity_features(lines, statements))
-    if entity_count < 2:
+    varying = sum((F.min(name) < F.max(name)).cast("int") for name in _FEATURES)
+    features, varying_count = materialize_counting(entity_features(lines, statements), varying)
+    # Spark's k-means fails unless it is given two different points.
+    if not varying_count:
         return features.withColumn("segment", F.lit(0))
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=features.columns[1:], outputCol="raw"),
+            VectorAssembler(inputCols=_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="scaled", withMean=True),
             KMeans(k=segments, seed=seed, featuresCol="scaled", predictionCol="segment"),
         ]

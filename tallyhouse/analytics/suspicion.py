@@ -59,9 +59,7 @@ def learn_suspicious_payments(ledger: DataFrame) -> DataFrame:
         *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()),
     )
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
-    reasons = [
-        F.struct(part.alias("part"), F.lit(reason).alias("reason")) for reason, part in parts.items()
-    ]
+    reasons = [F.struct(parts[name].alias("part"), F.lit(name).alias("reason")) for name in parts]
     scored = explained.select(
         "line_id",
         "entity_id",
@@ -70,7 +68,7 @@ def learn_suspicious_payments(ledger: DataFrame) -> DataFrame:
         F.greatest(*reasons)["reason"].alias("main_reason"),
     )
     highest_first = [-F.col("score"), "line_id"]
-    return number_rows(materialize(scored), "entity_rank", ["entity_id"], highest_first).drop("slice")
+    return number_rows(materialize(scored), "entity_rank", ["entity_id"], highest_first)
 
 
 def _habit_counts(payments: DataFrame, habit: list[str]) -> DataFrame:
@@ -100,7 +98,8 @@ def _amount_surprise() -> Column:
     others_sum = (F.col("payee_sum") - size).cast("double")
     others_squares = (F.col("payee_squares") - size * size).cast("double")
     payee_mean = F.try_divide(others_sum, others)
-    entity_mean = F.try_divide((F.col("entity_sum") - size).cast("double"), F.col("entity_count") - 1)
+    entity_sum = (F.col("entity_sum") - size).cast("double")
+    entity_mean = F.try_divide(entity_sum, F.col("entity_count") - 1)
     scatter = F.greatest(others_squares - others_sum * payee_mean, F.lit(0.0))
     freedom = F.greatest(others - 1, F.lit(0)) + _PRIOR_PAYMENTS
     # The fewer other payments there are, the less certain their mean is.

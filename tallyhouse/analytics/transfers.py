@@ -52,8 +52,10 @@ def match_intercompany_transfers(ledger: DataFrame, max_lag_days: int = 3) -> Da
 
 def _transfers(ledger: DataFrame) -> DataFrame:
     """Another entity sends from an account exactly when its least or greatest user is another."""
-    users = ledger.groupBy(F.col("sender_code").alias("receiver_code")).agg(
-        F.min("entity_id").alias("least_user"), F.max("entity_id").alias("greatest_user")
+    users = (
+        ledger.select(F.col("sender_code").alias("receiver_code"), "entity_id")
+        .groupBy("receiver_code")
+        .agg(F.min("entity_id").alias("least_user"), F.max("entity_id").alias("greatest_user"))
     )
     return (
         join_summary(debits_of(ledger), users, "receiver_code")
@@ -73,11 +75,11 @@ def _credits_per_entity(ledger: DataFrame, transfers: DataFrame) -> DataFrame:
             "credit_date": F.col("operation_date"),
         }
     )
-    return (
-        join_summary(credits, transfers.select(*route).distinct(), route, "left_semi")
-        .groupBy(*_BOOKING, "entity_id")
-        .agg(F.count("*").alias("credits"), F.min("line_id").alias("line_id"))
-        .select(*_BOOKING, "credits", F.struct("line_id", "entity_id").alias("first"))
+    counted = credits.groupBy(*_BOOKING, "entity_id").agg(
+        F.count("*").alias("credits"), F.min("line_id").alias("line_id")
+    )
+    return join_summary(counted, transfers.select(*route).distinct(), route, "left_semi").select(
+        *_BOOKING, "credits", F.struct("line_id", "entity_id").alias("first")
     )
 
 

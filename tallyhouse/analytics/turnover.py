@@ -55,7 +55,7 @@ def top_clients(
         .agg(F.sum("line_count").alias("line_count"), total("paid").alias("paid"))
     )
     paid = materialize(paid)
-    # With this filter Spark ranks before the shuffle too, so each task sends `limit` rows an entity.
+    # With this filter Spark also ranks before the shuffle: a task sends `limit` rows an entity.
     by_amount = Window.partitionBy("entity_id").orderBy(F.desc("paid"), "tax_id")
     top = paid.withColumn("client_rank", F.row_number().over(by_amount)).where(
         F.col("client_rank") <= limit

@@ -22,3 +22,11 @@ def ready_made_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """One line for each query: its name and what it is for."""
+    return "\n".join(
+        f"{name}: {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in ready_made_queries().items()
+    )

@@ -10,13 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import ready_made_queries
+from tallyhouse.catalog import describe_queries, ready_made_queries
 from tallyhouse.filings.figures import Scope
 from tallyhouse.filings.schema_check import validate_filings
 from tallyhouse.operators.error_log import read_log
 from tallyhouse.operators.requests import STATEMENT_REPORT
 from tallyhouse.plans import filing, importing, posting, reporting, setup
 from tallyhouse.session import build_session
+from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import Warehouse, open_tables
 from tallyhouse.streaming.inbox_watch import watch_inbox
 from tallyhouse.streaming.live_table import catch_up
@@ -26,7 +28,8 @@ SOME_REJECTED = 3
 
 _PATHS = {
     "warehouse": "the warehouse folder",
-    "tables": "a warehouse, or a folder with a <table>.parquet for each table",
+    "export": "a folder with a <table>.parquet for each table",
+    "tables": "a warehouse or an export",
     "inbox": "the folder into which batches are delivered",
     "output": "the folder for filings and reports",
 }
@@ -35,6 +38,9 @@ _PATHS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job, print or save its result, and return the exit code."""
     args = _parser().parse_args(argv)
+    if args.job is None:
+        print(describe_queries())
+        return 0
     result = args.job(spark or build_session(), args)
     if result is None:
         return 0
@@ -55,6 +61,11 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     setup.copy_tables(spark, open_tables(spark, args.tables), args.warehouse, args.with_staging)
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Unpack the waiting uploads of a `batches` table into an inbox."""
+    Inbox(spark, args.inbox).deliver(TableFolder(spark, args.export)["batches"].where("NOT staged"))
+
+
 def _load_headers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage and check the inbox's header files."""
     return importing.load_headers(spark, args.inbox, args.warehouse)
@@ -87,13 +98,13 @@ def _errors(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _file(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a period's filings, for all entities or for the given ones."""
-    warehouse, now = Warehouse(spark, args.warehouse), datetime.now()
-    chosen = [(entity,) for entity in args.entity]
-    entities = spark.createDataFrame(chosen, "entity_id string") if chosen else warehouse["entities"]
+    """Write a period's filings that are due, for all entities or for the given ones."""
+    entities = Warehouse(spark, args.warehouse)["entities"]
+    if args.entity:
+        entities = spark.createDataFrame([(entity,) for entity in args.entity], "entity_id string")
     months = entities.withColumn("period", F.lit(args.period))
-    files = filing.file_months(spark, args.warehouse, months, now, args.output, args.scope)
-    return filing.record_as_filed(warehouse, files, now)
+    job = filing.file_months if args.draft else filing.file_on_record
+    return job(spark, args.warehouse, months, datetime.now(), args.output, args.scope)
 
 
 def _month_end(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -143,6 +154,7 @@ def _parser() -> ArgumentParser:
     command("set-up", _set_up, "tables", "warehouse")
     copy = command("copy", _copy, "tables", "warehouse")
     copy.add_argument("--with-staging", action="store_true", help="copy the staged batches too")
+    command("deliver", _deliver, "export", "inbox")
     command("load-headers", _load_headers, "inbox", "warehouse", rejected=has_fault)
     command("import", _import, "inbox", "warehouse", rejected=has_fault)
     command("post", _post, "warehouse", rejected=has_fault)
@@ -154,6 +166,7 @@ def _parser() -> ArgumentParser:
     file = command("file", _file, "warehouse", "output")
     file.add_argument("period", help="the month, as yyyyMM")
     file.add_argument("entity", nargs="*")
+    file.add_argument("--draft", action="store_true", help="write all of them, and record nothing")
     month_end = command("month-end", _month_end, "inbox", "warehouse", "output")
     correct = command("correct", _correct, "warehouse", "output")
     command("validate", _validate, "output", rejected="NOT is_valid")
@@ -168,4 +181,5 @@ def _parser() -> ArgumentParser:
         options.add_argument("--scope", type=Scope, default=Scope.CUMULATIVE, help=scopes)
     query = command("query", _query, "tables")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(job=None)
     return parser

@@ -46,8 +46,10 @@ def filing_figures(targets: DataFrame, tables: Tables, scope: Scope) -> Figures:
         return _monthly_figures(targets, tables)
     sums = cumulative_sums(targets, tables.month_totals())
     totals = materialize(sums.withColumn("account_no", overall_account(tables)))
-    balances = totals.join(tables["balances"], "entity_id")
-    return Figures(totals, balances.withColumn("closing", balance_after("opening", "all_period_total")))
+    balances = totals.join(tables["balances"], "entity_id").withColumn(
+        "closing", balance_after("opening", "all_period_total")
+    )
+    return Figures(totals, balances)
 
 
 def cumulative_sums(targets: DataFrame, months: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def xml_account_balances(spark: SparkSession, data_path: str) -> DataFrame:
 def xml_lines(spark: SparkSession, data_path: str) -> DataFrame:
     """The element of every line that a filing would list, and its place there."""
     return sections.xml_lines(open_tables(spark, data_path)).select(
-        "line_id", *MONTH_KEY, "line_position", "amount_text", F.col("line_xml").alias("xml")
+        "line_id", *MONTH_KEY, "line_position", "amount_text", "xml"
     )
 
 

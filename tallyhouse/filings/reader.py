@@ -130,5 +130,5 @@ def _parse(xml: Column, leaves: Mapping[str, str]) -> Column:
 
 def _stated(tag: str, leaves: Mapping[str, str], name: str, as_type: str = "string") -> Column:
     """The greatest value of one leaf over a piece's sections with this tag."""
-    values = F.transform(sections_of_piece(tag), lambda xml: _parse(xml, leaves)[name].cast(as_type))
-    return F.array_max(values)
+    sections = sections_of_piece(tag)
+    return F.array_max(F.transform(sections, lambda xml: _parse(xml, leaves)[name].cast(as_type)))

@@ -22,8 +22,8 @@ from tallyhouse.sources.tables import Tables
 
 def xml_header(targets: DataFrame, entities: DataFrame, created_at: datetime) -> DataFrame:
     """Add the month's bounds, the entity's columns and the heading as `heading_xml`."""
-    is_correction = F.col("correction_no") > 0
-    purpose = F.when(is_correction, layout.PURPOSE_CORRECTION).otherwise(layout.PURPOSE_FIRST_FILING)
+    is_first = F.col("correction_no") == 0
+    purpose = F.when(is_first, layout.PURPOSE_FIRST_FILING).otherwise(layout.PURPOSE_CORRECTION)
     heading = element(
         layout.HEADING,
         fixed_leaf("tns:KodFormularza", layout.FORM_CODE, layout.FORM_ATTRIBUTES),
@@ -96,9 +96,9 @@ def shown_lines(tables: Tables, filing_key: Sequence[str] = MONTH_KEY) -> DataFr
 
 
 def with_line_xml(lines: DataFrame, row_label: str) -> DataFrame:
-    """Add `amount_text` and the element `line_xml`. The column `row_label` is its row number."""
+    """Add `amount_text` and the line's element as `xml`, numbered by the column `row_label`."""
     values = {"row_label": F.col(row_label), "amount_text": format_amount("amount")}
-    return lines.withColumns(values).withColumn("line_xml", record(layout.LINE, layout.LINE_LEAVES))
+    return lines.withColumns(values).withColumn("xml", record(layout.LINE, layout.LINE_LEAVES))
 
 
 def xml_lines(tables: Tables) -> DataFrame:

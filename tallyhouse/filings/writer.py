@@ -12,7 +12,7 @@ from tallyhouse.filings import layout, sections
 from tallyhouse.filings.figures import Scope, control_count, filing_figures
 from tallyhouse.filings.layout import FILING_KEY
 from tallyhouse.functions.xml import end_tag, start_tag
-from tallyhouse.operators.skew import ROWS_PER_SLICE, number_rows, slice_groups
+from tallyhouse.operators.skew import ROWS_PER_SLICE, number_rows, slice_number
 from tallyhouse.operators.views import FILING_ORDER
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.scratch import materialize
@@ -24,7 +24,6 @@ from tallyhouse.sources.tables import Tables
 FRAGMENT_ORDER = ["section_no", *FILING_ORDER]
 
 _OPENING, _BALANCES, _LINES, _CLOSING = range(4)
-_FIRST_PART, _LAST_PART = 0, 2**31 - 1
 
 
 def assemble_filings(
@@ -32,13 +31,13 @@ def assemble_filings(
     tables: Tables,
     created_at: datetime,
     scope: Scope,
-    lines_per_task: int = ROWS_PER_SLICE,
+    lines_per_part: int = ROWS_PER_SLICE,
 ) -> tuple[DataFrame, DataFrame]:
     """Build one document per target, even for a month without lines.
 
     `targets` are distinct months of known entities, optionally with a `correction_no`. Returns a
-    row per filing, and the `xml` fragments that make up the documents in `FRAGMENT_ORDER`. Those of
-    a filing with more than `lines_per_task` lines say which `part` of it they belong to.
+    row per filing, and the `xml` fragments that make up the documents in `FRAGMENT_ORDER`. The
+    fragments of a large filing say which `part` of it they belong to.
     """
     spark = targets.sparkSession
     targets = materialize(sections.with_correction_no(targets).select(*FILING_KEY))
@@ -47,32 +46,20 @@ def assemble_filings(
         partial(sections.shown_lines, tables.of_months(targets), FILING_KEY),
         partial(filing_figures, targets, tables, scope),
     )
-    filings, elements = concurrently(
+    lines = lines.withColumn("section_no", F.lit(_LINES))
+    filings, part = concurrently(
         spark,
         partial(materialize, control_count(figures.totals, lines)),
-        partial(_line_elements, lines, scope, lines_per_task),
+        partial(slice_number, lines, MONTH_KEY, FRAGMENT_ORDER, lines_per_part),
     )
 
-    headed = sections.xml_entity(sections.xml_header(filings, tables["entities"], created_at))
-    opening = F.concat_ws(
-        "\n",
-        F.lit(layout.DECLARATION),
-        F.lit(start_tag(layout.ROOT, layout.ROOT_ATTRIBUTES)),
-        "heading_xml",
-        "entity_xml",
-        sections.account_xml(),
-    )
-    balances = figures.balances.join(filings.select(*MONTH_KEY, "row_count"), MONTH_KEY)
-    closing = F.concat_ws("\n", sections.control_xml(), F.lit(end_tag(layout.ROOT)))
-    is_large = F.col("row_count") > lines_per_task
-    first_part, last_part = F.when(is_large, _FIRST_PART), F.when(is_large, _LAST_PART)
-    frames = (
-        _fragments(headed, _OPENING, first_part, opening)
-        .union(_fragments(balances, _BALANCES, first_part, sections.balance_xml()))
-        .union(_fragments(filings, _CLOSING, last_part, closing))
-    )
-    bodies = _fragments(elements, _LINES, F.col("slice"), F.col("line_xml"), *FILING_ORDER)
-    return filings, bodies.unionByName(frames, allowMissingColumns=True)
+    row_label = "statement_no"
+    if scope is Scope.MONTHLY:
+        row_label = "line_position"
+        lines = number_rows(lines, row_label, MONTH_KEY, FILING_ORDER, slices=part)
+    elements = sections.with_line_xml(lines, row_label).select(*FILING_KEY, *FRAGMENT_ORDER, "xml")
+    others = _other_sections(filings, figures.balances, tables["entities"], created_at)
+    return filings, elements.unionByName(others, allowMissingColumns=True).withColumn("part", part)
 
 
 def write_filings(
@@ -81,13 +68,13 @@ def write_filings(
     created_at: datetime,
     folder: str,
     scope: Scope = Scope.CUMULATIVE,
-    lines_per_task: int = ROWS_PER_SLICE,
+    lines_per_part: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Write each target's file below `folder`, replacing an earlier one.
 
     Returns a row per file: its month, `correction_no`, `row_count` and `file_path`.
     """
-    filings, fragments = assemble_filings(targets, tables, created_at, scope, lines_per_task)
+    filings, fragments = assemble_filings(targets, tables, created_at, scope, lines_per_part)
     named = fragments.select(
         layout.file_name().alias("name"), "part", *FRAGMENT_ORDER, F.col("xml").alias("text")
     )
@@ -98,15 +85,19 @@ def write_filings(
     return filings.select(*FILING_KEY, "row_count", file_path.alias("file_path"))
 
 
-def _line_elements(lines: DataFrame, scope: Scope, lines_per_task: int) -> DataFrame:
-    """Only the monthly scope numbers its lines, which takes a shuffle of its own."""
-    if scope is Scope.MONTHLY:
-        numbered = number_rows(lines, "line_position", MONTH_KEY, FILING_ORDER, lines_per_task)
-        return sections.with_line_xml(numbered, "line_position")
-    sliced = slice_groups(lines, MONTH_KEY, FILING_ORDER, lines_per_task)
-    return sections.with_line_xml(sliced, "statement_no")
-
-
-def _fragments(rows: DataFrame, section_no: int, part: Column, xml: Column, *keep: str) -> DataFrame:
-    values = {"section_no": F.lit(section_no), "part": part, "xml": xml}
-    return rows.withColumns(values).select(*FILING_KEY, *values, *keep)
+def _other_sections(
+    filings: DataFrame, balances: DataFrame, entities: DataFrame, created_at: datetime
+) -> DataFrame:
+    """All that stands before and after a filing's lines."""
+
+    def fragments(rows: DataFrame, section_no: int, *pieces: Column | str) -> DataFrame:
+        xml = F.concat_ws("\n", *pieces)
+        return rows.select(*FILING_KEY, F.lit(section_no).alias("section_no"), xml.alias("xml"))
+
+    headed = sections.xml_entity(sections.xml_header(filings, entities, created_at))
+    prologue = F.lit(f"{layout.DECLARATION}\n{start_tag(layout.ROOT, layout.ROOT_ATTRIBUTES)}")
+    return (
+        fragments(headed, _OPENING, prologue, "heading_xml", "entity_xml", sections.account_xml())
+        .union(fragments(balances, _BALANCES, sections.balance_xml()))
+        .union(fragments(filings, _CLOSING, sections.control_xml(), F.lit(end_tag(layout.ROOT))))
+    )

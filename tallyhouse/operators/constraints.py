@@ -40,15 +40,20 @@ def check_constraints(tables: Tables, table: Table) -> DataFrame:
     findings = [_bad_values(rows, table)]
     if table.key:
         findings.append(_repeated_keys(rows, list(table.key)))
-    findings += [_orphans(rows, field, tables[field.parent]) for field in table.fields if field.parent]
+    references = [field for field in table.fields if field.parent]
+    findings += [_orphans(rows, field, tables[field.parent]) for field in references]
     return reduce(DataFrame.unionByName, findings).select(
         F.lit(table.name).alias("table_name"), "row_key", "finding.*"
     )
 
 
 def _bad_values(rows: DataFrame, table: Table) -> DataFrame:
-    rules = [(f"{f.name} IS NULL", f.name, "null") for f in table.fields if not f.nullable]
-    rules += [(f"length({f.name}) > {f.width}", f.name, "too_wide") for f in table.fields if f.width]
+    rules = []
+    for field in table.fields:
+        if not field.nullable:
+            rules.append((f"{field.name} IS NULL", field.name, "null"))
+        if field.width:
+            rules.append((f"length({field.name}) > {field.width}", field.name, "too_wide"))
     findings = [F.when(F.expr(broken), _finding(name, problem)) for broken, name, problem in rules]
     return (
         rows.where(" OR ".join(broken for broken, _, _ in rules))

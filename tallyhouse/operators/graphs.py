@@ -12,7 +12,7 @@ from itertools import count, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import assign_keys, join_summary
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.scratch import materialize, materialize_counting
 
 
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every `node` reachable from `origins`, its fewest `hops`, and the least node it comes `via`."""
+    """Every `node` that `origins` reach, its fewest `hops`, and the least node it comes `via`."""
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
     reached = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
     for hops in count(1):
@@ -50,7 +50,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
             .join(reached, "node", "left_anti")
         )
-        reached, added = materialize_counting(reached.unionByName(found), F.count_if(F.col("hops") == hops))
+        is_new = F.col("hops") == hops
+        reached, added = materialize_counting(reached.unionByName(found), F.count_if(is_new))
         if not added:
             break
     return reached
@@ -59,14 +60,15 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Every `node` on a cycle through other nodes, with a number that names its `component`.
 
-    Nodes are ranked in an arbitrary but repeatable order, and each learns the lowest rank upstream
-    and downstream of it. Where the two are the same, that node's component has been found. The
-    nodes of any other component agree on both, so edges between nodes that do not are dropped, and
-    the search goes on in all the remaining pieces at once.
+    Nodes are ranked in an order that has nothing to do with the edges, and each learns the lowest
+    rank upstream and downstream of it. Where the two are the same, that node's component has been
+    found. The nodes of any other component agree on both, so edges between nodes that do not are
+    dropped, and the search goes on in all the remaining pieces at once.
     """
     edges = materialize(_without_loose_ends(edges.where(F.col("source") != F.col("target"))))
     nodes = edges.select(F.col("source").alias("node")).distinct()
-    ranks = materialize(assign_keys(nodes, "rank", 0, [F.xxhash64("node"), "node"]))
+    shuffled = nodes.sortWithinPartitions(F.xxhash64("node"))
+    ranks = materialize(shuffled.withColumn("rank", F.monotonically_increasing_id()))
     for end in ("source", "target"):
         edges = edges.join(ranks, edges[end] == ranks["node"]).withColumn(end, F.col("rank"))
         edges = edges.select("source", "target")
@@ -145,7 +147,7 @@ def _lowest_on_both_sides(edges: DataFrame) -> DataFrame:
             .groupBy("forward", "rank")
             .agg(F.min("lowest").alias("lowest"), F.min("known").alias("known"))
         )
-        labels, changed = materialize_counting(updated, F.count_if(F.col("lowest") < F.col("known")))
+        labels, changed = materialize_counting(updated, F.expr("count_if(lowest < known)"))
         if not changed:
             break
     return materialize(

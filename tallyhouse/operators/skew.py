@@ -1,4 +1,10 @@
-"""Joins, numbering and running totals that hold up when one key has a large share of all rows."""
+"""Joins, numbering and running totals that hold up when one key has a large share of all rows.
+
+Adaptive execution splits a join's hot key by itself, but only if the join has shuffles of its own
+and the next step does not lean on them. So lines are added up before a join rather than after it,
+and an aggregate is joined back with `join_summary`. A window is never split, so one over lines
+goes through `running_total` or `number_rows`.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.scratch import materialize, materialize_counting
+from tallyhouse.scratch import materialize
 
-# A group with more rows than this is cut into slices of about this size.
-ROWS_PER_SLICE = 100_000
-# Keys are sampled more densely than they are used as cuts, which evens out the slices.
-_SAMPLES_PER_CUT = 16
-# The sample is sorted in one task, so it stays at about this size however many rows there are.
-_MAX_SAMPLES = 1_000_000
+ROWS_PER_SLICE = 25_000
+# Rows are sampled more densely than they are used as cuts, which evens out the slices.
+_SAMPLES_PER_CUT = 32
+# Slices grow beyond their usual size rather than there being more cuts than this.
+_MAX_CUTS = 50_000
 
 
 def join_summary(
@@ -29,39 +34,35 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def slice_groups(
+def slice_number(
     rows: DataFrame,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
     rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Add `slice`, which cuts each group of more than `rows_per_slice` rows into ranges.
-
-    The number never falls along a large group's order, and is null in all other groups. The cuts
-    come from a sample, which decides how even the slices are and nothing else.
+) -> Column:
+    """An expression that cuts the large groups of `rows` into ranges of about `rows_per_slice`.
 
-    `rows` are read several times, so give a stored or materialized table. `within` holds no
-    nulls, and `order_by` is ascending and tells the rows of a group apart.
+    Its value never falls along a large group's order, and is null in groups that need no cut. The
+    cuts come from a sample, which decides how even the slices are and nothing else. `order_by` is
+    ascending and must tell the rows of a group apart.
     """
-    within = list(within)
-    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
-    large, crowd = materialize_counting(sizes.where(F.col("_size") > rows_per_slice), F.sum("_size"))
-    if not crowd:
-        return rows.withColumn("slice", F.lit(None).cast("int"))
-
-    key = F.struct(*within, *order_by)
-    share = min(1.0, _SAMPLES_PER_CUT / rows_per_slice, _MAX_SAMPLES / crowd)
-    sample = rows.sample(share, seed=0).join(large, within, "left_semi")
-    in_order = F.sort_array(F.collect_list(key))
-    cuts, cut_count = materialize_counting(
-        sample.agg(F.filter(in_order, _is_cut).alias("cuts")), F.max(F.size("cuts"))
-    )
-    cut_number = _count_up_to(key, cuts.scalar(), cut_count)
-    return (
-        rows.join(large, within, "left")
-        .withColumn("slice", F.when(F.isnotnull("_size"), cut_number))
-        .select(*rows.columns, "slice")
+    key = F.struct(F.struct(*within).alias("group"), F.struct(*order_by).alias("place"))
+    slice_size = max(rows_per_slice, rows.count() // _MAX_CUTS)
+    samples_per_cut = min(_SAMPLES_PER_CUT, slice_size)
+    cuts = (
+        rows.sample(samples_per_cut / slice_size, seed=0)
+        .select(key.alias("key"))
+        .withColumn("number", F.row_number().over(Window.partitionBy("key.group").orderBy("key")))
+        .where(F.col("number") % samples_per_cut == 0)
+        .limit(2 * _MAX_CUTS)
+        .agg(F.sort_array(F.collect_list("key")).alias("cuts"))
     )
+    as_json, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
+    if not count:
+        return F.lit(None).cast("int")
+    # The cuts become a constant of the plan, since a joined array would be copied for every row.
+    constant = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
+    return F.transform(F.array(key), lambda own_key: _find_slice(own_key, constant, count))[0]
 
 
 def running_total(
@@ -70,19 +71,23 @@ def running_total(
     value: ColumnOrName,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
-    rows_per_slice: int = ROWS_PER_SLICE,
+    slices: Column | None = None,
 ) -> DataFrame:
-    """Add `name`, the sum of `value` up to and including each row of its group, and `slice`.
+    """Add `name`: the sum of `value` up to and including each row of its group.
 
-    A plain window would sort a whole group in one task. Here each slice of a large group is summed
-    on its own and starts from the total of the slices before it. See `slice_groups` for the input.
+    A plain window would sort a whole group in one task. Here each of a large group's `slices`, by
+    default those of `slice_number`, is summed on its own and starts from the total of those before.
+
+    `rows` are read several times, so give a stored or materialized table. Neither `value` nor the
+    columns `within` may be null.
     """
-    sliced, slice_key = slice_groups(rows, within, order_by, rows_per_slice), [*within, "slice"]
+    slices = slice_number(rows, within, order_by) if slices is None else slices
+    sliced, slice_key = rows.withColumn("_slice", slices), [*within, "_slice"]
     earlier_slices = (
-        Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        sliced.where(F.isnotnull("slice"))
+        sliced.where(F.isnotnull("_slice"))
         .groupBy(*slice_key)
         .agg(F.sum(value).alias("_subtotal"))
         .select(*slice_key, F.sum("_subtotal").over(earlier_slices).alias("_carried"))
@@ -92,10 +97,11 @@ def running_total(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # `carried` has at most two rows for each cut, and the cuts are limited in number.
     return (
         sliced.withColumn(name, F.sum(value).over(in_slice))
-        .join(carried, slice_key, "left")
-        .select(*sliced.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
+        .join(F.broadcast(carried), slice_key, "left")
+        .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
     )
 
 
@@ -104,10 +110,10 @@ def number_rows(
     name: str,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
-    rows_per_slice: int = ROWS_PER_SLICE,
+    slices: Column | None = None,
 ) -> DataFrame:
-    """`running_total` of the number of rows: each row's place in its group, from 1."""
-    return running_total(rows, name, F.lit(1), within, order_by, rows_per_slice)
+    """Add `name`: each row's place in its group, from 1. See `running_total` for the input."""
+    return running_total(rows, name, F.lit(1), within, order_by, slices)
 
 
 def assign_keys(
@@ -121,18 +127,17 @@ def assign_keys(
         .repartitionByRange(*order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
+        .withColumn("_range", F.spark_partition_id())
     )
     # These ids count up without gaps inside a range, and are fixed once they are written.
-    ranged = materialize(
-        ordered.withColumns({name: F.monotonically_increasing_id(), "_range": F.spark_partition_id()})
-    )
+    ranged = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     rows_so_far = F.sum("_size").over(Window.orderBy("_range"))
     shifts = (
         ranged.groupBy("_range")
         .agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
         .select("_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    # `shifts` has one row per shuffle partition, however many rows there are.
+    # `shifts` has one row for each shuffle partition, however many rows there are.
     return (
         ranged.join(F.broadcast(shifts), "_range")
         .withColumn(name, F.col(name) + F.col("_shift") + after)
@@ -140,16 +145,15 @@ def assign_keys(
     )
 
 
-def _is_cut(key: Column, place: Column) -> Column:
-    return place % _SAMPLES_PER_CUT == 0
-
-
-def _count_up_to(value: Column, sorted_values: Column, length: int) -> Column:
-    """How many of the sorted values are not above `value`, found by halving."""
-    steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
+def _find_slice(key: Column, cuts: Column, count: int) -> Column:
+    """The number of cuts up to `key`, found by halving, if a cut beside it is of its own group."""
 
     def advance(found: Column, step: Column) -> Column:
-        is_reached = F.get(sorted_values, found + step - 1) <= value
-        return F.when(is_reached, found + step).otherwise(found)
+        return F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found)
+
+    def if_group_is_cut(found: Column) -> Column:
+        before, after = (F.get(cuts, place)["group"] for place in (found - 1, found))
+        return F.when((before == key["group"]) | (after == key["group"]), found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance, if_group_is_cut)

@@ -49,9 +49,9 @@ def overall_account(tables: Tables) -> Column:
 def month_accounts(tables: Tables) -> DataFrame:
     """Per month with a known sender: `account_no`, the greatest sending account on its lines."""
     codes = tables["posted_lines"].select("statement_id", "sender_code").distinct()
-    per_month = with_statements(codes, tables["posted_statements"]).select(*MONTH_KEY, "sender_code")
+    used = with_statements(codes, tables["posted_statements"]).select(*MONTH_KEY, "sender_code")
     return (
-        _with_sender_number(per_month.distinct(), tables)
+        _with_sender_number(used.distinct(), tables)
         .groupBy(*MONTH_KEY)
         .agg(F.max("account_no").alias("account_no"))
     )

@@ -25,6 +25,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Tables
 
 _NO_HEADERS_DETAIL = "0 rows in raw_headers"
+_FROM_PARSED_VALUES = ("unreadable_dates", "unreadable_amounts", "debits", "credits")
 
 
 class Fault(IntEnum):
@@ -63,15 +64,15 @@ class Judgement:
     """The outcome of the gate.
 
     `verdicts` has a row for each batch: who sent it and when, its first `fault` (null if it is
-    sound), and what it holds as `statement_count`, `line_count`, `dropped_lines`, `debits` and
-    `credits`. A sound batch also has its folded month and the dictionary's `entity_spelling`.
+    sound), its `statement_count`, `line_count` and `dropped_lines` and, if all checks were run, its
+    `debits` and `credits`. A sound batch also has its folded month and its `entity_spelling`.
     """
 
     verdicts: DataFrame
     evidence: DataFrame
 
     def offenders(self) -> DataFrame:
-        """`batch_id`, `fault` and `detail` of each offender against a rejected batch's first fault."""
+        """`batch_id`, `fault` and `detail` of each offender against its batch's first fault."""
         rejected = self.verdicts.where(F.isnotnull("fault")).select("batch_id", "fault")
         detail = (
             F.when(_is_fault(Fault.SEVERAL_ENTITIES, Fault.UNKNOWN_ENTITY), F.col("entity_id"))
@@ -98,14 +99,14 @@ def validate_batches(
     staging: Staging, dictionaries: Tables, last_fault: Fault = Fault.UNSTORABLE_VALUE
 ) -> Judgement:
     """Judge every batch by the checks up to `last_fault`. One batch never affects another."""
-    evidence = materialize(_evidence(staging, dictionaries))
+    evidence = materialize(_evidence(staging, dictionaries, last_fault))
     return Judgement(_verdicts(staging.batches, evidence, dictionaries, last_fault), evidence)
 
 
 def staged_verdicts(tables: Tables) -> DataFrame:
     """`Judgement.verdicts` on all staged batches, for reports that need no offenders."""
-    staging = Staging.of(tables)
-    return _verdicts(staging.batches, _evidence(staging, tables), tables, Fault.UNSTORABLE_VALUE)
+    staging, last_fault = Staging.of(tables), max(Fault)
+    return _verdicts(staging.batches, _evidence(staging, tables, last_fault), tables, last_fault)
 
 
 def winning_batches(verdicts: DataFrame) -> DataFrame:
@@ -125,19 +126,23 @@ def with_status(verdicts: DataFrame, winners: DataFrame, winner_status: str) ->
     return verdicts.join(flags, "batch_id", "left").withColumn("status", status).drop("wins")
 
 
-def _evidence(staging: Staging, dictionaries: Tables) -> DataFrame:
+def _evidence(staging: Staging, dictionaries: Tables, last_fault: Fault) -> DataFrame:
     """A row that breaks a rule by itself has that `own_fault`, and its `detail` for the log."""
-    found = [
-        _statements(staging.headers, staging.lines),
-        _unknown_codes(staging.lines, dictionaries["accounts"]),
-        _clients_without_address(staging.headers, dictionaries["addresses"]),
-    ]
+    profiles = statement_profiles(staging.headers, staging.lines)
+    if last_fault < Fault.UNSTORABLE_VALUE:
+        # With these columns unused, no amount or date is read or parsed.
+        profiles = profiles.withColumns(dict.fromkeys(_FROM_PARSED_VALUES, F.lit(0)))
+    found = [_statements(profiles)]
+    if last_fault >= Fault.UNKNOWN_SENDER:
+        found.append(_unknown_codes(staging.lines, dictionaries["accounts"]))
+    if last_fault >= Fault.UNSTORABLE_VALUE:
+        found.append(_clients_without_address(staging.headers, dictionaries["addresses"]))
     if staging.rejects is not None:
         found.append(_unreadable_records(staging.rejects))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
 
-def _statements(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def _statements(profiles: DataFrame) -> DataFrame:
     """Lines without a header are never stored, so they are counted as dropped and nothing else."""
     has_header = F.col("header_count") > 0
     is_repeated = F.col("header_count") > 1
@@ -156,7 +161,7 @@ def _statements(headers: DataFrame, lines: DataFrame) -> DataFrame:
         fault == Fault.UNSTORABLE_VALUE.value, unreadable
     )
     stored = [*MONTH_KEY, "line_count", "debits", "credits"]
-    return statement_profiles(headers, lines).select(
+    return profiles.select(
         "batch_id",
         "header_count",
         *(F.when(has_header, F.col(name)).alias(name) for name in stored),

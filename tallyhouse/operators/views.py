@@ -38,25 +38,24 @@ _HEADER_CONSTANTS = {
     "corr_no": "",
     "corr_period": "",
 }
-_LOT_SIZE = 16
+_LOT_SIZE = 32
 
 
 def header_view(tables: Tables) -> DataFrame:
     """Statement, client, company and sending account, once for each line, in filing order.
 
-    A statement's lines from one account all give the same row. So they are counted, joined and
-    sorted as one, in lots that a task can take, and repeated only at the end.
+    A statement's lines from one account all give the same row. So lots of them are counted, joined
+    and sorted as one row, and repeated only at the end. Small lots keep the sorted ranges even.
     """
     lots = (
         tables["posted_lines"]
-        .groupBy("statement_id", "sender_code")
-        .agg(F.explode(F.sequence(F.count("*"), F.lit(1), F.lit(-_LOT_SIZE))).alias("remaining"))
-        .withColumn("copies", F.least("remaining", F.lit(_LOT_SIZE)).cast("int"))
+        .groupBy("statement_id", "sender_code", F.expr(f"line_id div {_LOT_SIZE}").alias("lot"))
+        .agg(F.count("*").cast("int").alias("copies"))
     )
     constants = [F.lit(value).alias(name) for name, value in _HEADER_CONSTANTS.items()]
     return (
         _headers(lots, tables)
-        .orderBy("src", "period", "bank_no", "remaining")
+        .orderBy("src", "period", "bank_no", "lot")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
         .select(*_HEADER_COLUMNS, *constants)
     )

@@ -1,4 +1,9 @@
-"""Filing: write the XML of chosen months, of a month-end import, or of corrected months."""
+"""Filing: write the XML of chosen months, of a month-end import, or of corrected months.
+
+`file_months` only writes documents. The other jobs also record in the warehouse which batch each
+document was made from. That is how a reload of a filed month comes to be filed as a numbered
+correction, and why the document that was sent before is never overwritten with other lines.
+"""
 
 from __future__ import annotations
 
@@ -25,23 +30,48 @@ def file_months(
 ) -> DataFrame:
     """Write the filing of each (`entity_id`, `period`) in `months`. Returns a row per file.
 
-    Unknown entities and periods that are not calendar months get none. The tables are only read,
-    so `warehouse_path` may also be a folder of exported tables.
+    Unknown entities and periods that are not calendar months get none. A rerun replaces the files.
+    The tables are only read, so `warehouse_path` may also be a folder of exported tables.
     """
     tables = open_tables(spark, warehouse_path)
     targets = requested_filings(months, tables["entities"])
     return write_filings(targets, tables, created_at, output_path, scope)
 
 
-def record_as_filed(warehouse: Warehouse, files: DataFrame, created_at: datetime) -> DataFrame:
-    """Note which batch each of `files` was made from, so that a later reload can be corrected.
+def file_on_record(
+    spark: SparkSession,
+    warehouse_path: str,
+    months: DataFrame,
+    created_at: datetime,
+    output_path: str,
+    scope: Scope = Scope.CUMULATIVE,
+) -> DataFrame:
+    """File those of `months` that are due, and record it. Returns a row per new file.
 
-    Call it before the next load. Returns `files` with that `batch_id`.
+    A month that was never filed gets its first filing, and one that has been reloaded since it was
+    last filed gets its next correction. So a second run writes nothing.
     """
+    warehouse = Warehouse(spark, warehouse_path)
     sources = warehouse.month_totals().select(*MONTH_KEY, "batch_id")
+    last_filed = (
+        warehouse["filed_months"]
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.max("correction_no").alias("last_no"),
+            F.max_by("batch_id", "correction_no").alias("filed_batch_id"),
+        )
+    )
+    due = (
+        requested_filings(months, warehouse["entities"])
+        .join(sources, MONTH_KEY, "left")
+        .join(last_filed, MONTH_KEY, "left")
+        .where(F.isnull("last_no") | ~F.equal_null("batch_id", "filed_batch_id"))
+        .withColumn("correction_no", F.zeroifnull(F.col("last_no") + 1))
+    )
+    files = write_filings(due, warehouse, created_at, output_path, scope)
     filed = files.join(sources, MONTH_KEY, "left")
     moment = F.lit(created_at.isoformat()).cast("timestamp_ntz")
-    warehouse.append_once("filed_months", filed.withColumn("created_at", moment))
+    warehouse.append("filed_months", filed.withColumn("created_at", moment))
     return filed
 
 
@@ -53,10 +83,9 @@ def run_month_end(
     created_at: datetime,
     scope: Scope = Scope.CUMULATIVE,
 ) -> DataFrame:
-    """Import the inbox, then file every month that it loaded. Returns a row per file."""
+    """Import the inbox, then file every month that it loaded. Returns a row per new file."""
     loaded = import_inbox(spark, inbox_path, warehouse_path).where(F.col("status") == "loaded")
-    files = file_months(spark, warehouse_path, loaded, created_at, output_path, scope)
-    return record_as_filed(Warehouse(spark, warehouse_path), files, created_at)
+    return file_on_record(spark, warehouse_path, loaded, created_at, output_path, scope)
 
 
 def file_corrections(
@@ -66,21 +95,6 @@ def file_corrections(
     output_path: str,
     scope: Scope = Scope.CUMULATIVE,
 ) -> DataFrame:
-    """Write the next numbered correction of each filed month that has been reloaded since.
-
-    Earlier files stay as they are. Returns a row per new file; a second run returns none.
-    """
-    warehouse = Warehouse(spark, warehouse_path)
-    last_filed = (
-        warehouse["filed_months"]
-        .groupBy(*MONTH_KEY)
-        .agg(
-            (F.max("correction_no") + 1).alias("correction_no"),
-            F.max_by("batch_id", "correction_no").alias("filed_batch_id"),
-        )
-    )
-    stale = last_filed.join(warehouse.month_totals(), MONTH_KEY).where(
-        ~F.col("batch_id").eqNullSafe(F.col("filed_batch_id"))
-    )
-    files = write_filings(stale, warehouse, created_at, output_path, scope)
-    return record_as_filed(warehouse, files, created_at)
+    """Write the next numbered correction of each filed month that has been reloaded since."""
+    filed = Warehouse(spark, warehouse_path)["filed_months"]
+    return file_on_record(spark, warehouse_path, filed, created_at, output_path, scope)

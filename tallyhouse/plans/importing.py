@@ -46,15 +46,15 @@ def stage_batches(
         .fillna(True, "is_readable")
         .withColumn("file_kind", F.explode(F.lit([kind.name for kind in kinds])))
     )
-    rows = {
-        kind.table.name: join_summary(good_rows(conformed, kind), unreadable, "batch_id", "left_anti")
-        for kind, conformed in records.items()
-    }
     earlier = warehouse.in_force("staged_files").join(files, ["batch_id", "file_kind"], "left_semi")
+    staged = {"staged_files": files, "replaced_files": as_replaced(earlier)}
+    for kind in kinds:
+        rows = good_rows(records[kind], kind)
+        staged[kind.table.name] = join_summary(rows, unreadable, "batch_id", "left_anti")
     concurrently(
         warehouse.spark,
         partial(warehouse.append_once, "quarantine", rejects),
-        partial(warehouse.write, load, staged_files=files, replaced_files=as_replaced(earlier), **rows),
+        partial(warehouse.write, load, **staged),
     )
     warehouse.finish(load)
     headers, lines = (warehouse.written_by(load, kind.table.name) for kind in BOTH_FILES)

@@ -112,7 +112,8 @@ class Posting:
         warehouse.append("client_register", new_clients)
 
     def _numbered_headers(self, pending: DataFrame, load: Load) -> DataFrame:
-        headers = self.staging.headers.join(pending.select("batch_id", "entity_spelling"), "batch_id")
+        batches = pending.select("batch_id", "entity_spelling")
+        headers = self.staging.headers.join(batches, "batch_id")
         order = [fold("period"), "entity_spelling", "statement_no"]
         return assign_keys(headers, "statement_id", load.last_statement_id, order)
 
@@ -122,9 +123,9 @@ class Posting:
         return materialize(codes.where(F.col("spelling") != F.col("code")))
 
     def _write_statements(self, headers: DataFrame, load: Load) -> None:
-        spelled = headers.withColumn("number_spelling", F.col("statement_no"))
+        spelled = headers.withColumn("spelled_no", F.col("statement_no"))
         built = statements.build_statements(spelled, self.warehouse["client_register"])
-        as_stored = {"entity_id": F.col("entity_spelling"), "statement_no": F.col("number_spelling")}
+        as_stored = {"entity_id": F.col("entity_spelling"), "statement_no": F.col("spelled_no")}
         self.warehouse.write(load, posted_statements=built.withColumns(as_stored))
 
     def _write_lines(self, headers: DataFrame, odd_codes: DataFrame, load: Load) -> None:

@@ -129,13 +129,10 @@ def files_to_filings(spark: SparkSession, data_path: str) -> DataFrame:
 def generate_correction_filings(spark: SparkSession, data_path: str) -> DataFrame:
     """File the requested months, post the staged batches, and correct the months they reloaded."""
     tables, output = TableFolder(spark, data_path), new_folder(spark, "filings")
-    warehouse = setup.scratch_copy(spark, tables, with_staging=True)
-    first = filing.file_months(
-        spark, warehouse.path, tables["report_requests"], CREATED_AT, f"{output}/first"
-    )
-    filing.record_as_filed(warehouse, first, CREATED_AT)
-    posting.post_staged(spark, warehouse.path)
-    files = filing.file_corrections(spark, warehouse.path, CREATED_AT, f"{output}/corrections")
+    path = setup.scratch_copy(spark, tables, with_staging=True).path
+    filing.file_on_record(spark, path, tables["report_requests"], CREATED_AT, f"{output}/first")
+    posting.post_staged(spark, path)
+    files = filing.file_corrections(spark, path, CREATED_AT, f"{output}/corrections")
     return _as_written(spark, files, f"{output}/corrections")
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.filings.figures import Scope
 from tallyhouse.filings.writer import write_filings
 from tallyhouse.functions.dates import is_period
-from tallyhouse.functions.text import fold
+from tallyhouse.functions.text import fold, folded
+from tallyhouse.operators.dictionaries import spellings
 from tallyhouse.operators.requests import STATEMENT_REPORT, resolve_versions
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.operators.views import detail_view, header_view
@@ -102,10 +103,10 @@ def statement_report(requests: DataFrame, run: ReportRun) -> DataFrame:
         .when(F.col("entity_id").isNull(), "unknown_entity")
         .otherwise("done")
     )
-    entities = run.tables["entities"].select("entity_id", fold("entity_id").alias("entity_key"))
     judged = (
-        requests.select("request_id", "period", "output_kind", fold("entity_id").alias("entity_key"))
-        .join(entities, "entity_key", "left")
+        requests.select("request_id", "period", "output_kind", *folded("entity_id"))
+        .join(spellings(run.tables["entities"], "entity_id"), "entity_id", "left")
+        .withColumn("entity_id", F.col("spelling"))
         .withColumn("status", status)
     )
     result_kind = F.when(kind.isin("HEADERS", "DETAILS"), F.lower(kind)).otherwise("xml")

@@ -15,9 +15,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
-
-_DICTIONARIES = ("entities", "accounts", "addresses", "report_versions", "client_register")
-_RECORDS = ("report_requests", "quarantine", "error_events", "error_details", "filed_months")
+from tallyhouse.sources.warehouse_tables import PLAIN_TABLES
 
 
 def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse:
@@ -42,7 +40,9 @@ def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse
         partial(warehouse.write, load, balances=balances),
         *(partial(warehouse.append, name, rows) for name, rows in additions.items()),
     )
-    warehouse.finish(replace(load, balances_written_by=load.load_id, staging_emptied_by=load.load_id))
+    warehouse.finish(
+        replace(load, balances_written_by=load.load_id, staging_emptied_by=load.load_id)
+    )
     return warehouse
 
 
@@ -69,7 +69,7 @@ def copy_tables(
     if with_staging:
         loaded |= {kind.table.name: source[kind.table.name] for kind in BOTH_FILES}
         loaded["staged_files"] = _staged_files(source["batches"])
-    plain_tables = _DICTIONARIES + (_RECORDS if isinstance(source, Warehouse) else ())
+    plain_tables = [table.name for table in PLAIN_TABLES if source.has_table(table.name)]
     _, last_ids, *_ = concurrently(
         spark,
         partial(warehouse.write, load, **loaded),
@@ -97,11 +97,6 @@ def _staged_files(batches: DataFrame) -> DataFrame:
 def _last_ids(source: Tables) -> dict[str, int]:
     """Dangling ids count too, or a new statement could adopt lines that never were its own."""
     ids = ("client_id", "statement_id", "line_id")
-    return (
-        source["posted_statements"]
-        .select("client_id", "statement_id")
-        .unionByName(source["posted_lines"].select("statement_id", "line_id"), allowMissingColumns=True)
-        .agg(*(F.greatest(F.max(name), F.lit(0)).alias(f"last_{name}") for name in ids))
-        .first()
-        .asDict()
-    )
+    used = source["posted_statements"].unionByName(source["posted_lines"], allowMissingColumns=True)
+    greatest = (F.greatest(F.max(name), F.lit(0)).alias(f"last_{name}") for name in ids)
+    return used.agg(*greatest).first().asDict()

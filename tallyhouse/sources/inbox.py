@@ -92,10 +92,9 @@ class Inbox:
         """Rows for the quarantine: the bad records that `read` found, and the missing files."""
         # Spark's scans skip empty files, so only the file system can tell empty from absent.
         expected = _expected_files(deliveries, list(records))
-        missing = expected.mapInArrow(
-            partial(task_files.keep_missing, self._files), expected.schema
-        ).selectExpr(
-            "batch_id", "file_kind", "0L AS record_no", "0L AS byte_count", "'missing_file' AS reason"
+        absent = expected.mapInArrow(partial(task_files.keep_missing, self._files), expected.schema)
+        missing = absent.drop("name").withColumns(
+            {"record_no": F.lit(0), "byte_count": F.lit(0), "reason": F.lit("missing_file")}
         )
         bad = reduce(DataFrame.unionByName, map(bad_records, records.values()))
         return bad.unionByName(missing, allowMissingColumns=True)
@@ -127,12 +126,12 @@ def _noted_batches(notes: DataFrame) -> DataFrame:
     note_name = F.col("_metadata.file_name")
     noted_at = F.col("_metadata.file_modification_time")
     no_id = F.raise_error(F.concat(F.lit("A batch has no batch_id in the note "), note_name))
-    received_at = F.coalesce(*(t.try_cast("timestamp_ntz") for t in (F.col("received_at"), noted_at)))
+    stated_time = F.col("received_at").try_cast("timestamp_ntz")
     return notes.select(
         F.coalesce("batch_id", no_id).alias("batch_id"),
         F.substring_index(note_name, ".", 1).alias("drop"),
         noted_at.alias("noted_at"),
-        received_at.alias("received_at"),
+        F.coalesce(stated_time, noted_at.cast("timestamp_ntz")).alias("received_at"),
         F.coalesce("user_name", F.lit("")).alias("user_name"),
         "host_name",
     )

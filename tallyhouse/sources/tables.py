@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import ledger
 from tallyhouse.schemas import MONTH_KEY, TABLES, Table
+from tallyhouse.sources import paths
 
 
 class Tables(ABC):
@@ -18,6 +19,10 @@ class Tables(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """The table's current rows."""
 
+    @abstractmethod
+    def has_table(self, name: str) -> bool:
+        """Whether there is such a table."""
+
     def ledger(self) -> DataFrame:
         """The posted lines that have a statement, with its `entity_id` and `period`."""
         months = self["posted_statements"].select("statement_id", *MONTH_KEY)
@@ -51,6 +56,9 @@ class Frames(Tables):
             return self._frames[name]
         return self._fallback[name]
 
+    def has_table(self, name: str) -> bool:
+        return name in self._frames or bool(self._fallback and self._fallback.has_table(name))
+
 
 class TableFolder(Tables):
     """A read-only export: a folder with a `<table>.parquet` file or dataset for each table."""
@@ -62,6 +70,9 @@ class TableFolder(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name].ddl).parquet(f"{self.path}/{name}.parquet")
 
+    def has_table(self, name: str) -> bool:
+        return name in TABLES and paths.exists(self.spark, f"{self.path}/{name}.parquet")
+
     def stream(self, name: str, bytes_per_trigger: int = 256 << 30) -> DataFrame:
         """The table as a stream of its files, those that are added later included."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)

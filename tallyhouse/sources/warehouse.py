@@ -24,7 +24,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources import paths
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import TableFolder, Tables, conform, empty_table
-from tallyhouse.sources.warehouse_tables import LAYOUT, MONTH_FOLDER, Load
+from tallyhouse.sources.warehouse_tables import MONTH_FOLDER, PARTITIONS, STORED, Load
 
 _REPLACED_BY_MONTH = ("posted_statements", "posted_lines", "posted_months")
 _FILE_KIND_OF_TABLE = {kind.table.name: kind.name for kind in BOTH_FILES}
@@ -68,8 +68,9 @@ class Warehouse(Tables):
         """As for any tables, but only those periods' folders are read."""
         # At most one value for each month of the calendar.
         wanted = [row[0] for row in months.select(_month_folder()).distinct().collect()]
+        is_wanted = F.col("month").isin(wanted)
         pruned = {
-            name: self.in_force(name).where(F.col("month").isin(wanted)).select(_public_columns(name))
+            name: self.in_force(name).where(is_wanted).select(*_public_columns(name))
             for name in ("posted_statements", "posted_lines")
         }
         return self.replacing(**pruned).of_months(months)
@@ -91,7 +92,7 @@ class Warehouse(Tables):
     def history(self, name: str) -> DataFrame:
         """All that finished loads have written to a table, rows that were replaced included."""
         rows = self._read(name)
-        if not LAYOUT[name][1]:
+        if name not in PARTITIONS:
             return rows
         return rows.where(f"load_id IN ({', '.join(str(load.load_id) for load in self._loads)})")
 
@@ -103,23 +104,23 @@ class Warehouse(Tables):
 
     def create_tables(self) -> None:
         """Create the tables that are missing, each as an empty file with its declared schema."""
-        missing = [name for name in LAYOUT if not self.has_table(name)]
+        missing = [name for name in STORED if not self.has_table(name)]
         concurrently(self.spark, *(partial(self.create_table, name) for name in missing))
 
     def create_table(self, name: str, rows: DataFrame | None = None) -> None:
         """Create a table, empty or with its first rows. Fails if the table exists."""
-        table, partitions = LAYOUT[name]
+        table, partitions = STORED[name], PARTITIONS.get(name, ())
         folder = "/".join([self.path, name, *(f"{field.name}=0" for field in partitions)])
         first_rows = empty_table(self.spark, table) if rows is None else conform(rows, table)
         first_rows.write.parquet(folder)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that does not belong to loads, such as a dictionary or the log."""
-        conform(rows, LAYOUT[name][0]).write.mode("append").parquet(f"{self.path}/{name}")
+        conform(rows, STORED[name]).write.mode("append").parquet(f"{self.path}/{name}")
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """`append` the rows whose key the table lacks, so that a repeated run adds nothing."""
-        self.append(name, rows.join(self._read(name), list(LAYOUT[name][0].key), "left_anti"))
+        self.append(name, rows.join(self._read(name), list(STORED[name].key), "left_anti"))
 
     @property
     def last_load(self) -> Load:
@@ -144,7 +145,7 @@ class Warehouse(Tables):
     def written_by(self, load: Load, name: str) -> DataFrame:
         """What one load wrote to a table, whether or not it has finished."""
         rows = self._read(name).where(F.col("load_id") == load.load_id)
-        return rows.select(*LAYOUT[name][0].columns)
+        return rows.select(*STORED[name].columns)
 
     @cached_property
     def _loads(self) -> list[Load]:
@@ -154,17 +155,15 @@ class Warehouse(Tables):
         return [Load(), *(Load(*row) for row in self._read("loads").collect())]
 
     def _read(self, name: str) -> DataFrame:
-        table, partitions = LAYOUT[name]
-        stored = table.plus(*partitions)
+        stored = STORED[name].plus(*PARTITIONS.get(name, ()))
         if not self.has_table(name):
             return empty_table(self.spark, stored)
         return self.spark.read.schema(stored.ddl).parquet(f"{self.path}/{name}")
 
     def _write_table(self, load: Load, name: str, rows: DataFrame) -> None:
-        table, partitions = LAYOUT[name]
-        rows = conform(rows, table)
+        rows = conform(rows, STORED[name])
         writer = rows.write
-        if MONTH_FOLDER in partitions:
+        if MONTH_FOLDER in PARTITIONS[name]:
             by_month = rows.withColumn("month", _month_folder())
             # Files that are sorted by entity let a single filing skip most of its month.
             writer = by_month.sortWithinPartitions("month", "entity_id").write.partitionBy("month")
@@ -200,4 +199,4 @@ def _month_folder() -> Column:
 
 
 def _public_columns(name: str) -> list[str]:
-    return POSTED_LINES.columns if name == "posted_lines" else LAYOUT[name][0].columns
+    return POSTED_LINES.columns if name == "posted_lines" else STORED[name].columns

@@ -105,30 +105,34 @@ FILED_MONTHS = Table(
     key=("entity_id", "period", "correction_no"),
 )
 
-# Each stored table by name, with its partition columns.
-LAYOUT: dict[str, tuple[Table, tuple[Field, ...]]] = {
-    table.name: (table, tuple(partitions))
-    for table, *partitions in (
-        (schemas.ENTITIES,),
-        (schemas.ACCOUNTS,),
-        (schemas.ADDRESSES,),
-        (schemas.REPORT_VERSIONS,),
-        (schemas.REPORT_REQUESTS,),
-        (schemas.CLIENT_REGISTER,),
-        (QUARANTINE,),
-        (ERROR_EVENTS,),
-        (ERROR_DETAILS,),
-        (FILED_MONTHS,),
-        (LOADS,),
-        (schemas.RAW_HEADERS, LOAD_FOLDER),
-        (schemas.RAW_LINES, LOAD_FOLDER),
-        (STAGED_FILES, LOAD_FOLDER),
-        (REPLACED_FILES, LOAD_FOLDER),
-        (BALANCES, LOAD_FOLDER),
-        (POSTED_MONTHS, LOAD_FOLDER),
-        (REPLACED_MONTHS, LOAD_FOLDER),
-        (schemas.POSTED_STATEMENTS.plus(_BATCH_ID), LOAD_FOLDER, MONTH_FOLDER),
-        # Lines repeat their statement's month, so the ledger can be read without a join.
-        (schemas.POSTED_LINES.plus(*_MONTH), LOAD_FOLDER, MONTH_FOLDER),
-    )
+# Tables whose rows are seen as soon as they are added, because no other table changes with them.
+PLAIN_TABLES = (
+    schemas.ENTITIES,
+    schemas.ACCOUNTS,
+    schemas.ADDRESSES,
+    schemas.REPORT_VERSIONS,
+    schemas.REPORT_REQUESTS,
+    schemas.CLIENT_REGISTER,
+    QUARANTINE,
+    ERROR_EVENTS,
+    ERROR_DETAILS,
+    FILED_MONTHS,
+)
+_BY_LOAD = (
+    schemas.RAW_HEADERS,
+    schemas.RAW_LINES,
+    STAGED_FILES,
+    REPLACED_FILES,
+    BALANCES,
+    POSTED_MONTHS,
+    REPLACED_MONTHS,
+)
+# Lines repeat their statement's month, so the ledger can be read without a join.
+_BY_LOAD_AND_MONTH = (schemas.POSTED_STATEMENTS.plus(_BATCH_ID), schemas.POSTED_LINES.plus(*_MONTH))
+
+STORED = {table.name: table for table in (*PLAIN_TABLES, LOADS, *_BY_LOAD, *_BY_LOAD_AND_MONTH)}
+# The partition columns of the tables that belong to loads.
+PARTITIONS = {
+    **{table.name: (LOAD_FOLDER,) for table in _BY_LOAD},
+    **{table.name: (LOAD_FOLDER, MONTH_FOLDER) for table in _BY_LOAD_AND_MONTH},
 }

@@ -57,7 +57,8 @@ def stream_weekly_turnover(
     spark: SparkSession, data_path: str, state_path: str | None = None
 ) -> DataFrame:
     """Each own account's weekly debits and credits, kept current however late lines are booked."""
-    job = partial(summaries.keep_weekly_turnover, TableFolder(spark, data_path).stream("posted_lines"))
+    lines = TableFolder(spark, data_path).stream("posted_lines")
+    job = partial(summaries.keep_weekly_turnover, lines)
     return _caught_up(spark, job, summaries.WEEKLY_TURNOVER, state_path)
 
 
@@ -75,7 +76,8 @@ def stream_report_requests(
     spark: SparkSession, data_path: str, state_path: str | None = None
 ) -> DataFrame:
     """The bursts of requests for each filing, so that a report is run once for each burst."""
-    job = partial(bursts.keep_request_bursts, TableFolder(spark, data_path).stream("report_requests"))
+    requests = TableFolder(spark, data_path).stream("report_requests")
+    job = partial(bursts.keep_request_bursts, requests)
     return _caught_up(spark, job, bursts.REQUEST_BURSTS, state_path)
 
 

@@ -20,11 +20,12 @@ ODD_PERIODS = ["", "2024-3", "202313", "175212", "2023 ", "2023a"]
 DESCRIPTIONS = ["goods", "", "  ", " a & b <c> ]]> ", "one\rtwo\nthree", "Żółć €", "0012", "null"]
 STORED_DESCRIPTIONS = [
     *DESCRIPTIONS,
-    "bell\x07 nul\x00 ￿ \U0001f4b6 \x85",
+    "bell\x07 nul\x00 \uffff \U0001f4b6 \x85",
     "</tns:WyciagWiersz>\r\n<tns:Salda>",
     "\t\\n" + "long: " * 700,
 ]
-AMOUNTS = ["10", "-2,675", "1 234,56", "1,234.56", "1.234,5", "+.5", "7.", "0", "-0.00005", "1.23455"]
+AMOUNTS = ["10", "-2,675", "1 234,56", "1,234.56", "1.234,5", "+.5", "7.", "0"]
+AMOUNTS += ["-0.00005", "1.23455"]
 BAD_AMOUNTS = ["", "1e3", "1,234,567", "--1", ".", "10\n", "1000000000000000", "1\xa0000"]
 STORED_AMOUNTS = ["10", "10", "10", "-10", "0", "2.675", "-0.004", "50000", "-120000.5", "2500"]
 DATES = ["04.03.2024", "20240229", "2024-03-4", "4/3/2024 ", "1.1.1753", "31.12.9999", "2024.12/31"]

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.plans.setup import set_up
 from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.job_site import Site
+from tests.support import DICTIONARIES, tables_of, upload, write_folder
+
+# The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +26,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             # A zone with daylight saving shows up any timestamp that is shifted on its way.
             "spark.sql.session.timeZone": "Europe/Warsaw",
             "spark.ui.showConsoleProgress": "false",
@@ -49,3 +54,20 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def first_import(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Site:
+    site = Site(spark, tmp_path_factory.mktemp("site"))
+    set_up(spark, site.warehouse_path, tables_of(spark, **DICTIONARIES))
+    site.deliver(upload(10, [100, -30]), upload(11, [7], period="202402"))
+    assert site.run_import() == {10: "loaded", 11: "loaded"}
+    return site
+
+
+@pytest.fixture
+def site(spark: SparkSession, first_import: Site, tmp_path: Path) -> Site:
+    """An empty inbox, and a warehouse with E1's March from batch 10 and February from batch 11."""
+    site = Site(spark, tmp_path)
+    shutil.copytree(first_import.warehouse_path, site.warehouse_path)
+    return site

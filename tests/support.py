@@ -8,14 +8,16 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from xml.etree import ElementTree
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.filings.layout import NAMESPACES
 from tallyhouse.schemas import MONEY, TABLES
-from tallyhouse.sources.statement_files import CODE_PAGE, FileKind
+from tallyhouse.sources.statement_files import CODE_PAGE, HEADER_FILE, LINE_FILE, FileKind
 from tallyhouse.sources.tables import Frames
 
 _ARROW_TYPES = {
@@ -92,7 +94,24 @@ DEFAULTS = {
         "currency": "PLN",
         "operation_date": date(2024, 3, 4),
     },
-    "report_requests": {"requested_at": datetime(2024, 6, 1), "entity_id": "E1", "period": "202403"},
+    "report_requests": {
+        "requested_at": datetime(2024, 6, 1),
+        "entity_id": "E1",
+        "period": "202403",
+    },
+}
+
+# Dictionaries against which a batch of default rows is sound.
+DICTIONARIES = {
+    "entities": [{}, {"entity_id": "e2", "tax_id": "0000000002"}],
+    "accounts": [
+        {"code": "OWN"},
+        {"code": "FAR", "account_no": "2" * 26},
+        {"code": "own2 ", "account_no": "9" * 26},
+    ],
+    "addresses": [{}],
+    "balances": [{"opening": 1000}, {"entity_id": "e2", "opening": 50}],
+    "report_versions": [{"report_type": "BANK", "from_period": "202301", "handler_name": "v3"}],
 }
 
 Rows = Iterable[Mapping[str, object]]
@@ -144,12 +163,31 @@ def file_bytes(kind: FileKind, rows: Rows) -> bytes:
     return "".join("\t".join(record) + "\r\n" for record in [names, *records]).encode(CODE_PAGE)
 
 
+def upload(batch_id: int, amounts: Iterable[object] = (10,), **key: str) -> dict[str, object]:
+    """A waiting `batches` row: one statement with these amounts, by default for E1's March."""
+    lines = [{**key, "line_no": str(n), "amount": str(amount)} for n, amount in enumerate(amounts)]
+    return {
+        "batch_id": batch_id,
+        "staged": False,
+        "header_file": file_bytes(HEADER_FILE, [key]),
+        "line_file": file_bytes(LINE_FILE, lines),
+    }
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as tuples in ascending order, nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def tree(xml: str | bytes) -> tuple:
+    """A document or section as nested (tag, children or text), read by an independent parser."""
+    if isinstance(xml, str):
+        declared = " ".join(f'xmlns:{prefix}="{uri}"' for prefix, uri in NAMESPACES.items())
+        return _branch(ElementTree.fromstring(f"<section {declared}>{xml}</section>")[0])
+    return _branch(ElementTree.fromstring(xml))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each exported table."""
     connection = duckdb.connect()
@@ -191,5 +229,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _branch(element: ElementTree.Element) -> tuple:
+    tag = element.tag
+    for prefix, uri in NAMESPACES.items():
+        tag = tag.replace(f"{{{uri}}}", f"{prefix}:")
+    return tag, [_branch(child) for child in element] or element.text or ""
+
+
 def _comparable(row: Iterable[object]) -> tuple:
     return tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)

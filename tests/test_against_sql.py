@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse import crosscheck
@@ -9,21 +11,36 @@ from tallyhouse.catalog import ready_made_queries
 from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
-WITH_SQL = [
-    name for name, query in QUERIES.items() if crosscheck.has_expected_sql(crosscheck.sql_name(query))
-]
+STATEMENTS = {name: crosscheck.sql_name(query) for name, query in QUERIES.items()}
+WITH_SQL = [name for name in QUERIES if crosscheck.has_expected_sql(STATEMENTS[name])]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time, since one alone leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        sql = crosscheck.expected_sql(STATEMENTS[name])
+        whole = crosscheck.states_all_columns(STATEMENTS[name])
+        assert_matches_sql(QUERIES[name](spark, folder), sql, folder, whole)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "generated", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder, statement = request.getfixturevalue(tables), crosscheck.sql_name(QUERIES[name])
-    assert_matches_sql(
-        QUERIES[name](spark, folder),
-        crosscheck.expected_sql(statement),
-        folder,
-        whole=crosscheck.states_all_columns(statement),
-    )
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
