@@ -33,8 +33,9 @@ def reload_differences(tables: Tables) -> DataFrame:
         join_summary(stored_statements, winners, MONTH_KEY).select("statement_id", *STATEMENT_KEY)
     )
     reloading = replaced.select("batch_id").distinct()
-    headers = join_summary(tables["raw_headers"], reloading, "batch_id", "left_semi")
-    new = statements.type_lines(statements.matching_lines(tables["raw_lines"], headers))
+    keys = join_summary(statements.statement_keys(tables["raw_headers"]), reloading, "batch_id")
+    staged = statements.with_folded_key(tables["raw_lines"]).join(keys, STATEMENT_KEY, "left_semi")
+    new = statements.type_lines(staged)
     stored = with_statements(tables["posted_lines"], replaced)
     line = ["batch_id", *MONTH_KEY, *folded(*_COMPARED_FOLDED), *_COMPARED_EXACTLY]
     return (

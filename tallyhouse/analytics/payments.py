@@ -24,13 +24,14 @@ def duplicate_payments(ledger: DataFrame) -> DataFrame:
     """Debits that repeat an earlier one of their entity in payee, amount, date and description."""
     payment = [*_PAYEE, "amount", "operation_date", "description"]
     debits = debits_of(ledger)
-    repeated = (
+    # Written out, the repeats have a known size. When they are few, lines are shuffled only once.
+    repeated = materialize(
         debits.groupBy(*payment)
         .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("copy_count"))
         .where(F.col("copy_count") > 1)
     )
     return (
-        join_summary(debits, repeated, payment)
+        debits.join(repeated, payment)
         .where(F.col("line_id") > F.col("first_line_id"))
         .select("line_id", "first_line_id", "entity_id", "amount", "copy_count")
     )
@@ -120,19 +121,19 @@ def unusual_amounts(ledger: DataFrame, factor: int = 10, min_group: int = 8) ->
     amounts = materialize(debits.groupBy(*_PAYEE, F.col("amount").alias("median_amount")).count())
     counted = running_total(amounts, "up_to", "count", _PAYEE, ["median_amount"])
     groups = (
-        counted.groupBy(*_PAYEE)
+        amounts.groupBy(*_PAYEE)
         .agg(F.sum("count").alias("group_size"), F.max("median_amount").alias("greatest"))
         .where(F.col("group_size") >= min_group)
     )
     middle = F.expr("(group_size + 1) div 2")
     threshold = F.col("median_amount") * factor
-    medians = (
+    medians = materialize(
         join_summary(counted, groups, _PAYEE)
         .where((F.col("up_to") - F.col("count") < middle) & (middle <= F.col("up_to")))
         .where(F.col("greatest") > threshold)
     )
     return (
-        join_summary(debits, medians, _PAYEE)
+        debits.join(medians, _PAYEE)
         .where(F.col("amount") > threshold)
         .select("line_id", *_PAYEE, "amount", "median_amount", "group_size")
     )

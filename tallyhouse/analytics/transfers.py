@@ -51,15 +51,17 @@ def match_intercompany_transfers(ledger: DataFrame, max_lag_days: int = 3) -> Da
 
 
 def _transfers(ledger: DataFrame) -> DataFrame:
-    """Another entity sends from an account exactly when its least or greatest user is another."""
-    users = (
+    """The debits to an account from which some other entity sends."""
+    users = materialize(
         ledger.select(F.col("sender_code").alias("receiver_code"), "entity_id")
+        .distinct()
         .groupBy("receiver_code")
-        .agg(F.min("entity_id").alias("least_user"), F.max("entity_id").alias("greatest_user"))
+        .agg(F.count("*").alias("user_count"), F.min("entity_id").alias("a_user"))
     )
     return (
-        join_summary(debits_of(ledger), users, "receiver_code")
-        .where("least_user != entity_id OR greatest_user != entity_id")
+        debits_of(ledger)
+        .join(users, "receiver_code")
+        .where("user_count > 1 OR a_user != entity_id")
         .select("line_id", "entity_id", "operation_date", *_BOOKING[:-1])
     )
 

@@ -12,7 +12,7 @@ from tallyhouse.filings import layout, sections
 from tallyhouse.filings.figures import Scope, control_count, filing_figures
 from tallyhouse.filings.layout import FILING_KEY
 from tallyhouse.functions.xml import end_tag, start_tag
-from tallyhouse.operators.skew import ROWS_PER_SLICE, number_rows, slice_number
+from tallyhouse.operators.skew import ROWS_PER_SLICE, Slicer, number_rows
 from tallyhouse.operators.views import FILING_ORDER
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.scratch import materialize
@@ -47,19 +47,20 @@ def assemble_filings(
         partial(filing_figures, targets, tables, scope),
     )
     lines = lines.withColumn("section_no", F.lit(_LINES))
-    filings, part = concurrently(
+    filings, slicer = concurrently(
         spark,
         partial(materialize, control_count(figures.totals, lines)),
-        partial(slice_number, lines, MONTH_KEY, FRAGMENT_ORDER, lines_per_part),
+        partial(Slicer, lines, MONTH_KEY, FRAGMENT_ORDER, lines_per_part),
     )
 
     row_label = "statement_no"
     if scope is Scope.MONTHLY:
         row_label = "line_position"
-        lines = number_rows(lines, row_label, MONTH_KEY, FILING_ORDER, slices=part)
+        lines = number_rows(lines, row_label, MONTH_KEY, FILING_ORDER, slicer)
     elements = sections.with_line_xml(lines, row_label).select(*FILING_KEY, *FRAGMENT_ORDER, "xml")
     others = _other_sections(filings, figures.balances, tables["entities"], created_at)
-    return filings, elements.unionByName(others, allowMissingColumns=True).withColumn("part", part)
+    fragments = elements.unionByName(others, allowMissingColumns=True)
+    return filings, slicer.add_slice(fragments, "part")
 
 
 def write_filings(

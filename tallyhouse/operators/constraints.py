@@ -40,8 +40,8 @@ def check_constraints(tables: Tables, table: Table) -> DataFrame:
     findings = [_bad_values(rows, table)]
     if table.key:
         findings.append(_repeated_keys(rows, list(table.key)))
-    references = [field for field in table.fields if field.parent]
-    findings += [_orphans(rows, field, tables[field.parent]) for field in references]
+    with_parent = [field for field in table.fields if field.parent]
+    findings += [_orphans(rows, field, tables[field.parent]) for field in with_parent]
     return reduce(DataFrame.unionByName, findings).select(
         F.lit(table.name).alias("table_name"), "row_key", "finding.*"
     )

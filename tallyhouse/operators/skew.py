@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, computed_once
 from tallyhouse.scratch import materialize
 
 ROWS_PER_SLICE = 25_000
@@ -34,35 +35,52 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def slice_number(
-    rows: DataFrame,
-    within: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> Column:
-    """An expression that cuts the large groups of `rows` into ranges of about `rows_per_slice`.
+class Slicer:
+    """Cuts the large groups of a table into ranges of their order, which tasks can share.
 
-    Its value never falls along a large group's order, and is null in groups that need no cut. The
-    cuts come from a sample, which decides how even the slices are and nothing else. `order_by` is
-    ascending and must tell the rows of a group apart.
+    The cuts come from a sample, which decides how even the slices are and nothing else. `order_by`
+    is ascending and must tell the rows of a group apart.
     """
-    key = F.struct(F.struct(*within).alias("group"), F.struct(*order_by).alias("place"))
-    slice_size = max(rows_per_slice, rows.count() // _MAX_CUTS)
-    samples_per_cut = min(_SAMPLES_PER_CUT, slice_size)
-    cuts = (
-        rows.sample(samples_per_cut / slice_size, seed=0)
-        .select(key.alias("key"))
-        .withColumn("number", F.row_number().over(Window.partitionBy("key.group").orderBy("key")))
-        .where(F.col("number") % samples_per_cut == 0)
-        .limit(2 * _MAX_CUTS)
-        .agg(F.sort_array(F.collect_list("key")).alias("cuts"))
-    )
-    as_json, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    if not count:
-        return F.lit(None).cast("int")
-    # The cuts become a constant of the plan, since a joined array would be copied for every row.
-    constant = F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
-    return F.transform(F.array(key), lambda own_key: _find_slice(own_key, constant, count))[0]
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        within: Sequence[str],
+        order_by: Sequence[ColumnOrName],
+        rows_per_slice: int = ROWS_PER_SLICE,
+    ) -> None:
+        self._key = F.struct(*within, *order_by)
+        self._group_hash = f"xxhash64({', '.join(within)})"
+        slice_size = max(rows_per_slice, rows.count() // _MAX_CUTS)
+        samples_per_cut = min(_SAMPLES_PER_CUT, slice_size)
+        sample = rows.sample(samples_per_cut / slice_size, seed=0).withColumn("_key", self._key)
+        self._key_type = sample.schema["_key"].dataType
+        in_group = Window.partitionBy(*within).orderBy("_key")
+        self._cuts = (
+            sample.withColumn("_place", F.row_number().over(in_group))
+            .where(F.col("_place") % samples_per_cut == 0)
+            .orderBy("_key")
+            .select(F.to_json("_key").alias("key"), F.expr(self._group_hash).alias("group_hash"))
+            .take(2 * _MAX_CUTS)
+        )
+
+    def add_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add `name`, which never falls along a large group's order and is null in other groups.
+
+        It counts the cuts up to a row by binary search. Each step is a projection of its own over
+        the cuts that it can meet, which keeps the search in generated code and needs no join.
+        """
+        if not self._cuts:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        large_groups = ", ".join(map(str, sorted({cut.group_hash for cut in self._cuts})))
+        start = F.when(F.expr(f"{self._group_hash} IN ({large_groups})"), 0)
+        rows = rows.withColumns({"_key": self._key, name: start})
+        for step in (1 << bit for bit in reversed(range(len(self._cuts).bit_length()))):
+            keys = ",".join(cut.key for cut in self._cuts[step - 1 :: 2 * step])
+            middle = F.get(F.from_json(F.lit(f"[{keys}]"), ArrayType(self._key_type)), name)
+            is_past = F.when(middle <= F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + is_past)
+        return rows.withColumn(name, computed_once(F.col(name))).drop("_key")
 
 
 def running_total(
@@ -71,18 +89,18 @@ def running_total(
     value: ColumnOrName,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
-    slices: Column | None = None,
+    slicer: Slicer | None = None,
 ) -> DataFrame:
     """Add `name`: the sum of `value` up to and including each row of its group.
 
-    A plain window would sort a whole group in one task. Here each of a large group's `slices`, by
-    default those of `slice_number`, is summed on its own and starts from the total of those before.
+    A plain window would sort a whole group in one task. Here each slice of a large group is summed
+    on its own and starts from the total of the slices before it.
 
     `rows` are read several times, so give a stored or materialized table. Neither `value` nor the
     columns `within` may be null.
     """
-    slices = slice_number(rows, within, order_by) if slices is None else slices
-    sliced, slice_key = rows.withColumn("_slice", slices), [*within, "_slice"]
+    sliced = (slicer or Slicer(rows, within, order_by)).add_slice(rows, "_slice")
+    slice_key = [*within, "_slice"]
     earlier_slices = (
         Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -110,10 +128,10 @@ def number_rows(
     name: str,
     within: Sequence[str],
     order_by: Sequence[ColumnOrName],
-    slices: Column | None = None,
+    slicer: Slicer | None = None,
 ) -> DataFrame:
     """Add `name`: each row's place in its group, from 1. See `running_total` for the input."""
-    return running_total(rows, name, F.lit(1), within, order_by, slices)
+    return running_total(rows, name, F.lit(1), within, order_by, slicer)
 
 
 def assign_keys(
@@ -143,17 +161,3 @@ def assign_keys(
         .withColumn(name, F.col(name) + F.col("_shift") + after)
         .drop("_range", "_shift")
     )
-
-
-def _find_slice(key: Column, cuts: Column, count: int) -> Column:
-    """The number of cuts up to `key`, found by halving, if a cut beside it is of its own group."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found)
-
-    def if_group_is_cut(found: Column) -> Column:
-        before, after = (F.get(cuts, place)["group"] for place in (found - 1, found))
-        return F.when((before == key["group"]) | (after == key["group"]), found)
-
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_group_is_cut)

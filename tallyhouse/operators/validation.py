@@ -44,6 +44,14 @@ class Fault(IntEnum):
     UNSTORABLE_VALUE = 10
 
 
+_OFFENDING_COLUMNS = {
+    Fault.SEVERAL_ENTITIES: "entity_id",
+    Fault.SEVERAL_PERIODS: "period",
+    Fault.UNKNOWN_ENTITY: "entity_id",
+    Fault.OPEN_PERIOD: "period",
+}
+
+
 @dataclass(frozen=True)
 class Staging:
     """Batches to be judged, with their staged rows and any quarantined records of their files."""
@@ -73,17 +81,20 @@ class Judgement:
 
     def offenders(self) -> DataFrame:
         """`batch_id`, `fault` and `detail` of each offender against its batch's first fault."""
-        rejected = self.verdicts.where(F.isnotnull("fault")).select("batch_id", "fault")
-        detail = (
-            F.when(_is_fault(Fault.SEVERAL_ENTITIES, Fault.UNKNOWN_ENTITY), F.col("entity_id"))
-            .when(_is_fault(Fault.SEVERAL_PERIODS, Fault.OPEN_PERIOD), F.col("period"))
-            .when(F.col("fault") == F.col("own_fault"), F.col("detail"))
-        )
-        listed = self.evidence.join(rejected, "batch_id").select(
-            "batch_id", "fault", detail.alias("detail")
+        # A batch's entities and periods are the offenders if it turns out to fail on them.
+        suspects = [F.struct(F.col("own_fault").alias("fault"), "detail")] + [
+            F.struct(F.lit(fault.value).alias("fault"), F.col(name).alias("detail"))
+            for fault, name in _OFFENDING_COLUMNS.items()
+        ]
+        rejected = self.verdicts.select("batch_id", "fault")
+        empty = rejected.where(F.col("fault") == Fault.NO_HEADERS.value)
+        return (
+            self.evidence.select("batch_id", F.inline(F.array(*suspects)))
+            .dropna()
+            .distinct()
+            .join(rejected, ["batch_id", "fault"], "left_semi")
+            .union(empty.withColumn("detail", F.lit(_NO_HEADERS_DETAIL)))
         )
-        empty = rejected.where(_is_fault(Fault.NO_HEADERS))
-        return listed.dropna().distinct().union(empty.select("*", F.lit(_NO_HEADERS_DETAIL)))
 
     def summary(self) -> DataFrame:
         """Per batch: whether it `passed`, and otherwise its first fault and how many offend."""
@@ -233,9 +244,5 @@ def _first_fault(conditions: dict[Fault, Column]) -> Column:
     return F.coalesce(*(F.when(holds, fault.value) for fault, holds in conditions.items()))
 
 
-def _is_fault(*faults: Fault) -> Column:
-    return F.col("fault").isin([fault.value for fault in faults])
-
-
 def _findings(offenders: DataFrame, fault: Column, detail: Column) -> DataFrame:
     return offenders.select("batch_id", fault.alias("own_fault"), detail.alias("detail"))

@@ -51,24 +51,22 @@ class Posting:
         error_log.log_errors(self.warehouse, self.judgement)
 
     def store(self, winners: DataFrame) -> None:
-        """Register the new clients, then replace the months of `winners` in a single load."""
+        """Register the new clients, then replace months and balances in a single load."""
         warehouse, load = self.warehouse, self.warehouse.begin()
         pending = winners.where(~F.col("is_stored"))
-        headers, (statement_count, line_count), odd_codes, _ = concurrently(
+        sizes = (F.zeroifnull(F.sum(name)) for name in ("statement_count", "line_count"))
+        (statement_count, line_count), headers, odd_codes, _ = concurrently(
             warehouse.spark,
+            pending.agg(*sizes).first,
             partial(self._numbered_headers, pending, load),
-            pending.agg(F.sum("statement_count"), F.sum("line_count")).first,
             self._codes_not_spelled_folded,
             self._add_clients,
         )
-        if not statement_count:
-            return
-        concurrently(
-            warehouse.spark,
-            partial(self._write_lines, headers, odd_codes, load),
-            partial(self._write_statements, headers, load),
-            partial(self._write_totals, pending, load),
-        )
+        writes = [partial(self._write_totals, pending, load)]
+        if statement_count:
+            writes.append(partial(self._write_statements, headers, load))
+            writes.append(partial(self._write_lines, headers, odd_codes, load))
+        concurrently(warehouse.spark, *writes)
         warehouse.finish(
             replace(
                 load,

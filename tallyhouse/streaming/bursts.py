@@ -52,6 +52,9 @@ def keep_request_bursts(
     slot = F.window("requested_at", f"{gap // timedelta(microseconds=1)} microseconds")
     per_slot = (
         requests.where(F.isnotnull("entity_id"))
+        # In two steps, so that a mass of copies of one request never meets in a single task.
+        .withColumn("read_by", F.spark_partition_id())
+        .dropDuplicates(["request_id", "read_by"])
         .dropDuplicates(["request_id"])
         .groupBy(*folded("entity_id"), "period", slot)
         .agg(

@@ -103,7 +103,7 @@ def _stored(random: Random) -> dict[str, list[dict]]:
             "client_id": random.randrange(1, 24),
             "entity_id": random.choice([*ENTITIES[:-1], "E1", "E1", "E1", "e1", "GONE"]),
             "period": random.choice(PERIODS * 5 + ODD_PERIODS),
-            "statement_no": random.choice(["10", "2", "s1", "S1 ", "Ż", "", "\U0001f4b6", "Ａ"]),
+            "statement_no": random.choice(["10", "2", "w1", "W1 ", "Ż", "", "\U0001f4b6", "Ａ"]),
             "date_from": (start := day()),
             "date_to": start + timedelta(random.randrange(-3, 15)),
         }
@@ -169,7 +169,7 @@ def _batch(random: Random, fault: str | None) -> tuple[list[dict], list[dict]]:
             "counterparty_tax_id": random.choice(TAX_IDS),
         }
 
-    numbers = random.sample(["1", "01", "10", "s1", "ż", ""], random.randrange(1, 4))
+    numbers = random.sample(["1", "01", "10", "w1", "ż", ""], random.randrange(1, 4))
     headers = [header(number) for number in numbers]
     lines = [line(number) for number in numbers for _ in range(random.randrange(1, 5))]
     stray = {"amount": random.choice(BAD_AMOUNTS + AMOUNTS), "operation_date": "never"}

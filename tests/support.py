@@ -37,7 +37,7 @@ DEFAULTS = {
         "batch_id": 1,
         "entity_id": "E1",
         "period": "202403",
-        "statement_no": "S1",
+        "statement_no": "W1",
         "date_from": "01.03.2024",
         "date_to": "31.03.2024",
         "issued_on": "02.04.2024",
@@ -49,7 +49,7 @@ DEFAULTS = {
         "line_no": "1",
         "entity_id": "E1",
         "period": "202403",
-        "statement_no": "S1",
+        "statement_no": "W1",
         "operation_date": "04.03.2024",
         "currency": "PLN",
         "amount": "10",
@@ -80,7 +80,7 @@ DEFAULTS = {
         "client_id": 1,
         "entity_id": "E1",
         "period": "202403",
-        "statement_no": "S1",
+        "statement_no": "W1",
         "date_from": date(2024, 3, 1),
         "date_to": date(2024, 3, 31),
         "issued_on": date(2024, 4, 2),

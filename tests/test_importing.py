@@ -29,8 +29,8 @@ def test_an_import_stores_typed_rows_a_client_and_balances(site):
     assert site.contents("client_register", "posted_statements", "posted_months") == {
         "client_register": [(1, "Client", "Town,ul.Road", "PL111")],
         "posted_statements": [
-            (1, 1, "E1", "202402", "S1", *march, 11),
-            (2, 1, "E1", "202403", "S1", *march, 10),
+            (1, 1, "E1", "202402", "W1", *march, 11),
+            (2, 1, "E1", "202403", "W1", *march, 10),
         ],
         "posted_months": [("E1", "202402", 11, 1, 1, 7, 0), ("E1", "202403", 10, 1, 2, 100, 30)],
     }
@@ -72,7 +72,7 @@ def test_the_last_sound_batch_replaces_its_month_and_a_rerun_changes_nothing(sit
 
 
 def test_stored_rows_take_the_dictionaries_spelling_and_the_files_order(site):
-    key = {"entity_id": "E2 ", "statement_no": "s9"}
+    key = {"entity_id": "E2 ", "statement_no": "w9"}
     lines = [
         {**key, "line_no": number, "description": number, "sender_code": "Own2"}
         for number in ("10", "", "9")
@@ -84,9 +84,9 @@ def test_stored_rows_take_the_dictionaries_spelling_and_the_files_order(site):
     stored = ledger.with_statements(warehouse["posted_lines"], warehouse["posted_statements"])
     shown = ("line_id", "description", "entity_id", "statement_no", "sender_code")
     assert rows_of(stored.where("batch_id = 20"), *shown) == [
-        (4, "9", "e2", "s9", "own2 "),
-        (5, "10", "e2", "s9", "own2 "),
-        (6, "", "e2", "s9", "own2 "),
+        (4, "9", "e2", "w9", "own2 "),
+        (5, "10", "e2", "w9", "own2 "),
+        (6, "", "e2", "w9", "own2 "),
     ]
 
 
@@ -124,11 +124,11 @@ def test_a_blocked_batch_is_posted_once_its_account_is_added(site):
 
 
 def test_the_header_load_replaces_only_its_own_batches_headers(site):
-    site.deliver(upload(10, statement_no="S7"), {**upload(12), "header_file": b"names\r\nshort"})
+    site.deliver(upload(10, statement_no="W7"), {**upload(12), "header_file": b"names\r\nshort"})
     verdicts = load_headers(site.spark, site.inbox_path, site.warehouse_path)
     assert rows_of(verdicts) == [(10, None, 1, "E1", "202403"), (12, 0, 0, None, None)]
     warehouse = site.warehouse
-    assert rows_of(warehouse["raw_headers"], "batch_id", "statement_no") == [(10, "S7"), (11, "S1")]
+    assert rows_of(warehouse["raw_headers"], "batch_id", "statement_no") == [(10, "W7"), (11, "W1")]
     assert rows_of(warehouse["raw_lines"], "batch_id") == [(10,), (10,), (11,)]
     assert rows_of(warehouse["quarantine"], "batch_id", "content") == [(12, b"short")]
     assert rows_of(warehouse["error_details"], "detail") == [

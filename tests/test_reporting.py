@@ -54,7 +54,7 @@ def test_each_request_gets_its_own_outcome_and_result(site):
         ("vat", "queued", None, None),
     ]
     headers, details, document = (row.result_path for row in outcomes[:3])
-    assert rows_of(spark.read.parquet(headers), "period", "bank_no") == [("202403", "S1")] * 2
+    assert rows_of(spark.read.parquet(headers), "period", "bank_no") == [("202403", "W1")] * 2
     assert rows_of(spark.read.parquet(details), "period", "value") == [("202402", "7.00")]
     assert tree(Path(document).read_bytes())[0] == "tns:JPK"
 

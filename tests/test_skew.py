@@ -41,8 +41,8 @@ def rows(spark, records):
 @pytest.mark.parametrize("rows_per_slice", [1, 70, 100_000])
 def test_running_total_equals_adding_up_in_order(rows, records, rows_per_slice):
     order = ["label", "day", -F.col("score"), "value", "id"]
-    slices = skew.slice_number(rows, ["team"], order, rows_per_slice)
-    result = skew.running_total(rows, "so_far", "value", ["team"], order, slices)
+    slicer = skew.Slicer(rows, ["team"], order, rows_per_slice)
+    result = skew.running_total(rows, "so_far", "value", ["team"], order, slicer)
 
     totals, expected = defaultdict(Decimal), {}
     in_order = sorted(records, key=lambda r: (r[2] is not None, r[2], r[3], -r[4], r[5], r[0]))
@@ -53,7 +53,7 @@ def test_running_total_equals_adding_up_in_order(rows, records, rows_per_slice):
 
 
 def test_only_large_groups_are_cut_and_evenly(rows):
-    sliced = rows.withColumn("slice", skew.slice_number(rows, ["team"], ["id"], 100))
+    sliced = skew.Slicer(rows, ["team"], ["id"], 100).add_slice(rows, "slice")
     sizes = sliced.groupBy("team", "slice").count().collect()
     assert max(size["count"] for size in sizes) < 200
     assert {size.team for size in sizes if size.slice is not None} == {"hot", "warm", ""}
@@ -61,9 +61,9 @@ def test_only_large_groups_are_cut_and_evenly(rows):
 
 def test_slices_grow_when_there_would_be_too_many(rows, monkeypatch):
     monkeypatch.setattr(skew, "_MAX_CUTS", 5)
-    slices = skew.slice_number(rows, ["team"], ["id"], rows_per_slice=1)
-    numbered = skew.number_rows(rows, "place", ["team"], ["id"], slices).where("team = 'hot'")
-    assert 1 < rows.select(slices).distinct().count() <= 12
+    slicer = skew.Slicer(rows, ["team"], ["id"], rows_per_slice=1)
+    numbered = skew.number_rows(rows, "place", ["team"], ["id"], slicer).where("team = 'hot'")
+    assert 1 < slicer.add_slice(rows, "slice").select("slice").distinct().count() <= 12
     assert [place for _, place in rows_of(numbered, "id", "place")] == [
         *range(1, numbered.count() + 1)
     ]

@@ -12,13 +12,13 @@ from tallyhouse.operators.validation import Fault, Staging, validate_batches
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import DICTIONARIES, rows_of, tables_of
 
-S1 = "Podm:E1 / NUM:S1 / MIES:202403"
-SECOND = {"statement_no": "S2"}
+LABEL = "Podm:E1 / NUM:W1 / MIES:202403"
+SECOND = {"statement_no": "W2"}
 
 # Each case is a batch: its headers, its lines, its first fault and the details for the log.
 CASES = {
     "sound": ([{}], [{}], None, []),
-    "other spelling": ([{"entity_id": "e1 "}], [{"statement_no": "s1 "}], None, []),
+    "other spelling": ([{"entity_id": "e1 "}], [{"statement_no": "w1 "}], None, []),
     "stray unreadable line": ([{}], [{}, {**SECOND, "amount": "?", "period": "x"}], None, []),
     "date outside the range": ([{}], [{"operation_date": "1.1.2020"}], None, []),
     "no rows": ([], [], Fault.NO_HEADERS, ["0 rows in raw_headers"]),
@@ -27,8 +27,8 @@ CASES = {
     "two periods": ([{}, {"period": ""}], [{}], Fault.SEVERAL_PERIODS, ["", "202403"]),
     "unknown entity": ([{"entity_id": "zz"}], [{}], Fault.UNKNOWN_ENTITY, ["ZZ"]),
     "open period": ([{"period": "202405"}] * 2, [], Fault.OPEN_PERIOD, ["202405"]),
-    "repeated number": ([{}, {}, SECOND], [], Fault.REPEATED_NUMBER, [f"{S1}  / Ile razy:2"]),
-    "header without lines": ([{}, SECOND], [SECOND], Fault.HEADER_WITHOUT_LINES, [S1]),
+    "repeated number": ([{}, {}, SECOND], [], Fault.REPEATED_NUMBER, [f"{LABEL}  / Ile razy:2"]),
+    "header without lines": ([{}, SECOND], [SECOND], Fault.HEADER_WITHOUT_LINES, [LABEL]),
     "both codes": ([{}], [{"sender_code": "a", "receiver_code": "b"}], Fault.UNKNOWN_SENDER, ["A"]),
     "stray code": ([{}], [{}, {**SECOND, "receiver_code": ""}], Fault.UNKNOWN_RECEIVER, [""]),
     "no address": ([{"tax_id": "x"}], [{}], Fault.UNSTORABLE_VALUE, ["no address for X"]),
@@ -36,7 +36,7 @@ CASES = {
         [{"issued_on": ""}],
         [{"amount": "1e3"}, {"operation_date": "soon"}],
         Fault.UNSTORABLE_VALUE,
-        [f"{S1} / unreadable dates:2 amounts:1"],
+        [f"{LABEL} / unreadable dates:2 amounts:1"],
     ),
 }
 BATCH_IDS = {name: number for number, name in enumerate(CASES)}
