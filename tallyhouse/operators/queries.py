@@ -185,7 +185,7 @@ def add_new_clients(spark: SparkSession, data_path: str) -> DataFrame:
     tables = open_tables(spark, data_path)
     stored = tables["client_register"]
     copy = Warehouse(spark, new_folder(spark, "register"))
-    copy.create_table("client_register", stored)
+    copy.append("client_register", stored)
     new_clients = clients.add_new_clients(tables["raw_headers"], tables["addresses"], stored)
     copy.append("client_register", new_clients)
     added = copy["client_register"].join(stored, "client_id", "left_anti")

@@ -160,7 +160,7 @@ def _inbox_and_bare_warehouse(
     """The waiting batches, and a warehouse that knows only the entities."""
     tables = TableFolder(spark, data_path)
     warehouse = Warehouse.new(spark, new_folder(spark, "warehouse"))
-    warehouse.create_table("entities", tables["entities"])
+    warehouse.append("entities", tables["entities"])
     warehouse.finish(warehouse.begin())
     return scratch_inbox(tables["batches"], kinds), warehouse
 

@@ -74,7 +74,7 @@ def copy_tables(
         spark,
         partial(warehouse.write, load, **loaded),
         partial(_last_ids, source),
-        *(partial(warehouse.create_table, name, source[name]) for name in plain_tables),
+        *(partial(warehouse.append, name, source[name]) for name in plain_tables),
     )
     warehouse.finish(replace(load, balances_written_by=load.load_id, **last_ids))
     return warehouse

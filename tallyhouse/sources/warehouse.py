@@ -12,6 +12,7 @@ There is one writer at a time. Readers may run at any time.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import cached_property, partial
 
@@ -24,10 +25,16 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources import paths
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import TableFolder, Tables, conform, empty_table
-from tallyhouse.sources.warehouse_tables import MONTH_FOLDER, PARTITIONS, STORED, Load
+from tallyhouse.sources.warehouse_tables import LOAD_FOLDER, MONTH_FOLDER, PARTITIONS, STORED, Load
 
-_REPLACED_BY_MONTH = ("posted_statements", "posted_lines", "posted_months")
 _FILE_KIND_OF_TABLE = {kind.table.name: kind.name for kind in BOTH_FILES}
+_STAGING_TABLES = ("staged_files", *_FILE_KIND_OF_TABLE)
+_POSTED_TABLES = ("posted_statements", "posted_lines", "posted_months")
+_ALL_FOLDERS = ("",)
+
+
+class ConcurrentLoadError(RuntimeError):
+    """Another job finished a load first, so this one's ids and balances are out of date."""
 
 
 class Warehouse(Tables):
@@ -47,9 +54,21 @@ class Warehouse(Tables):
         warehouse = cls(spark, path)
         if warehouse.exists():
             raise FileExistsError(f"There is a warehouse at {path} already")
-        warehouse._loads = [Load()]
+        warehouse._loads = []
         return warehouse
 
+    def exists(self) -> bool:
+        return self.has_table("loads")
+
+    def has_table(self, name: str) -> bool:
+        return paths.exists(self.spark, f"{self.path}/{name}")
+
+    @property
+    def last_load(self) -> Load:
+        return max(self._loads, default=Load())
+
+    # Reading
+
     def __getitem__(self, name: str) -> DataFrame:
         if name == "batches":
             return self._batches()
@@ -65,66 +84,69 @@ class Warehouse(Tables):
         return self["posted_months"]
 
     def of_months(self, months: DataFrame) -> Tables:
-        """As for any tables, but only those periods' folders are read."""
-        # At most one value for each month of the calendar.
-        wanted = [row[0] for row in months.select(_month_folder()).distinct().collect()]
-        is_wanted = F.col("month").isin(wanted)
-        pruned = {
-            name: self.in_force(name).where(is_wanted).select(*_public_columns(name))
+        """As for any tables, but only the folders that hold those months are listed and read."""
+        stored = self.in_force("posted_months").join(months, MONTH_KEY, "left_semi")
+        folder = F.format_string("load_id=%d/month=%d", "load_id", _month_folder())
+        # One name for each load and period, however many entities and lines they have.
+        folders = [row[0] for row in stored.select(folder).distinct().collect()]
+        narrowed = {
+            name: self.in_force(name, folders).select(*_public_columns(name))
             for name in ("posted_statements", "posted_lines")
         }
-        return self.replacing(**pruned).of_months(months)
+        return self.replacing(**narrowed).of_months(months)
 
-    def in_force(self, name: str) -> DataFrame:
+    def in_force(self, name: str, folders: Sequence[str] = _ALL_FOLDERS) -> DataFrame:
         """A table's current rows, with its partition columns."""
-        rows = self.history(name)
-        if name in _REPLACED_BY_MONTH:
+        rows = self.history(name, folders)
+        if name in _FILE_KIND_OF_TABLE:
+            rows = rows.withColumn("file_kind", F.lit(_FILE_KIND_OF_TABLE[name]))
+        if name in _STAGING_TABLES:
+            staged = rows.where(F.col("load_id") >= self.last_load.staging_emptied_by)
+            return _without(staged, self.history("replaced_files"), ["batch_id", "file_kind"])
+        if name in _POSTED_TABLES:
             return _without(rows, self.history("replaced_months"), MONTH_KEY)
         if name == "balances":
             return rows.where(F.col("load_id") == self.last_load.balances_written_by)
-        if name in _FILE_KIND_OF_TABLE:
-            rows = rows.withColumn("file_kind", F.lit(_FILE_KIND_OF_TABLE[name]))
-        elif name != "staged_files":
-            return rows
-        staged = rows.where(F.col("load_id") >= self.last_load.staging_emptied_by)
-        return _without(staged, self.history("replaced_files"), ["batch_id", "file_kind"])
+        return rows
 
-    def history(self, name: str) -> DataFrame:
+    def history(self, name: str, folders: Sequence[str] = _ALL_FOLDERS) -> DataFrame:
         """All that finished loads have written to a table, rows that were replaced included."""
-        rows = self._read(name)
-        if name not in PARTITIONS:
+        rows = self._read(name, folders)
+        if LOAD_FOLDER not in PARTITIONS[name]:
             return rows
-        return rows.where(f"load_id IN ({', '.join(str(load.load_id) for load in self._loads)})")
+        finished = ", ".join(str(load.load_id) for load in (Load(), *self._loads))
+        return rows.where(f"load_id IN ({finished})")
 
-    def has_table(self, name: str) -> bool:
-        return paths.exists(self.spark, f"{self.path}/{name}")
+    def written_by(self, load: Load, name: str) -> DataFrame:
+        """What one load wrote to a table."""
+        return self._read(name, [f"load_id={load.load_id}"]).select(*STORED[name].columns)
 
-    def exists(self) -> bool:
-        return self.has_table("loads")
+    # Writing dictionaries and logs
 
     def create_tables(self) -> None:
         """Create the tables that are missing, each as an empty file with its declared schema."""
-        missing = [name for name in STORED if not self.has_table(name)]
-        concurrently(self.spark, *(partial(self.create_table, name) for name in missing))
 
-    def create_table(self, name: str, rows: DataFrame | None = None) -> None:
-        """Create a table, empty or with its first rows. Fails if the table exists."""
-        table, partitions = STORED[name], PARTITIONS.get(name, ())
-        folder = "/".join([self.path, name, *(f"{field.name}=0" for field in partitions)])
-        first_rows = empty_table(self.spark, table) if rows is None else conform(rows, table)
-        first_rows.write.parquet(folder)
+        def create(name: str) -> None:
+            folder = "/".join(f"{field.name}=0" for field in PARTITIONS[name])
+            empty_table(self.spark, STORED[name]).write.parquet(f"{self.path}/{name}/{folder}")
+
+        missing = [name for name in STORED if not self.has_table(name)]
+        concurrently(self.spark, *(partial(create, name) for name in missing))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that does not belong to loads, such as a dictionary or the log."""
-        conform(rows, STORED[name]).write.mode("append").parquet(f"{self.path}/{name}")
+        """Add rows to a table that does not belong to loads.
+
+        They get a folder of their own. In a shared one, Spark would commit them together with
+        whatever a killed job had left there.
+        """
+        folder = f"{self.path}/{name}/added_at={time.time_ns()}"
+        conform(rows, STORED[name]).write.parquet(folder)
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """`append` the rows whose key the table lacks, so that a repeated run adds nothing."""
-        self.append(name, rows.join(self._read(name), list(STORED[name].key), "left_anti"))
+        self.append(name, rows.join(self[name], list(STORED[name].key), "left_anti"))
 
-    @property
-    def last_load(self) -> Load:
-        return max(self._loads)
+    # Writing loads
 
     def begin(self) -> Load:
         """A load to come next. Its id is from the clock, so a failed attempt's is not reused."""
@@ -138,34 +160,33 @@ class Warehouse(Tables):
 
     def finish(self, load: Load) -> None:
         """Make everything that the load has written visible at once."""
+        if not self["loads"].where(F.col("load_id") > self.last_load.load_id).isEmpty():
+            raise ConcurrentLoadError(f"Another job has written to {self.path}; run this one again")
         values = [f"{value} AS {name}" for name, value in asdict(load).items()]
         self.append("loads", self.spark.range(1, numPartitions=1).selectExpr(*values))
         self._loads.append(load)
 
-    def written_by(self, load: Load, name: str) -> DataFrame:
-        """What one load wrote to a table, whether or not it has finished."""
-        rows = self._read(name).where(F.col("load_id") == load.load_id)
-        return rows.select(*STORED[name].columns)
-
     @cached_property
     def _loads(self) -> list[Load]:
         """One short row for each run of a job, whatever the amount of data."""
         if not self.exists():
             raise FileNotFoundError(f"There is no warehouse at {self.path}")
-        return [Load(), *(Load(*row) for row in self._read("loads").collect())]
+        return [Load(*row) for row in self["loads"].collect()]
 
-    def _read(self, name: str) -> DataFrame:
-        stored = STORED[name].plus(*PARTITIONS.get(name, ()))
-        if not self.has_table(name):
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        root, stored = f"{self.path}/{name}", STORED[name].plus(*PARTITIONS[name])
+        wanted = (f"{root}/{folder}" for folder in folders)
+        present = [path for path in wanted if paths.exists(self.spark, path)]
+        if not present:
             return empty_table(self.spark, stored)
-        return self.spark.read.schema(stored.ddl).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(stored.ddl).option("basePath", root).parquet(*present)
 
     def _write_table(self, load: Load, name: str, rows: DataFrame) -> None:
         rows = conform(rows, STORED[name])
         writer = rows.write
         if MONTH_FOLDER in PARTITIONS[name]:
             by_month = rows.withColumn("month", _month_folder())
-            # Files that are sorted by entity let a single filing skip most of its month.
+            # Files that are sorted by entity let a filter on one skip most of its month.
             writer = by_month.sortWithinPartitions("month", "entity_id").write.partitionBy("month")
         writer.parquet(f"{self.path}/{name}/load_id={load.load_id}")
 

@@ -13,6 +13,7 @@ _BATCH_ID = Field("batch_id", "bigint", nullable=True)
 _FILE = (_BATCH_ID, Field("file_kind"))
 _REPLACED_LOAD_ID = Field("replaced_load_id", "bigint")
 
+APPEND_FOLDER = Field("added_at", "bigint")
 LOAD_FOLDER = Field("load_id", "bigint")
 # The period as a folder name; 0 for rows whose period is missing or not a calendar month.
 MONTH_FOLDER = Field("month", "int")
@@ -131,8 +132,8 @@ _BY_LOAD = (
 _BY_LOAD_AND_MONTH = (schemas.POSTED_STATEMENTS.plus(_BATCH_ID), schemas.POSTED_LINES.plus(*_MONTH))
 
 STORED = {table.name: table for table in (*PLAIN_TABLES, LOADS, *_BY_LOAD, *_BY_LOAD_AND_MONTH)}
-# The partition columns of the tables that belong to loads.
 PARTITIONS = {
+    **{table.name: (APPEND_FOLDER,) for table in (*PLAIN_TABLES, LOADS)},
     **{table.name: (LOAD_FOLDER,) for table in _BY_LOAD},
     **{table.name: (LOAD_FOLDER, MONTH_FOLDER) for table in _BY_LOAD_AND_MONTH},
 }

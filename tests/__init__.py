@@ -1,0 +1,5 @@
+"""The tests. Failures inside the shared helpers show their values too."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

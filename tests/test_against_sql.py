@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse import crosscheck
 from tallyhouse.catalog import ready_made_queries
+from tallyhouse.plans.setup import scratch_copy
+from tallyhouse.sources.tables import TableFolder
 from tests.support import assert_matches_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: crosscheck.sql_name(query) for name, query in QUERIES.items()}
 WITH_SQL = [name for name in QUERIES if crosscheck.has_expected_sql(STATEMENTS[name])]
+# The other packages' queries read uploads or streams, which only an export has.
+FOR_WAREHOUSES = [
+    name for name in WITH_SQL if STATEMENTS[name].startswith(("operators", "filings", "analytics"))
+]
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, awkward):
+    return scratch_copy(spark, TableFolder(spark, awkward), with_staging=True).path
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, run a few at a time, since one alone leaves most cores idle."""
 
-    def compare(name: str, folder: str) -> None:
+    def compare(name: str, path: str, export: str) -> None:
         sql = crosscheck.expected_sql(STATEMENTS[name])
         whole = crosscheck.states_all_columns(STATEMENTS[name])
-        assert_matches_sql(QUERIES[name](spark, folder), sql, folder, whole)
+        assert_matches_sql(QUERIES[name](spark, path), sql, export, whole)
+
+    def start(name: str, tables: str) -> Future:
+        export = "awkward" if tables == "warehouse" else tables
+        return pool.submit(compare, name, *map(request.getfixturevalue, (tables, export)))
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -30,10 +45,7 @@ def comparisons(spark, request):
         if "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
-        for name, tables in selected
-    }
+    yield {case: start(*case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -43,6 +55,12 @@ def test_query_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["warehouse"])
+@pytest.mark.parametrize("name", FOR_WAREHOUSES)
+def test_query_gives_the_same_on_a_warehouse(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []

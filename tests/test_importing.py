@@ -12,7 +12,7 @@ from tallyhouse.plans.importing import load_headers
 from tallyhouse.plans.posting import post_staged
 from tallyhouse.plans.setup import copy_tables, set_up
 from tallyhouse.sources.statement_files import HEADER_FILE, LINE_FILE
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import ConcurrentLoadError, Warehouse
 from tests.support import DICTIONARIES, file_bytes, frame, rows_of, tables_of, upload
 
 FEBRUARY = ("E1", "202402", 7)
@@ -113,6 +113,27 @@ def test_a_failed_write_shows_nothing_and_a_rerun_completes_it(site, monkeypatch
     assert rows_of(site.warehouse["error_details"], "detail") == [("GONE",)]
 
 
+def test_what_a_killed_append_left_behind_is_never_committed(spark, tmp_path):
+    warehouse, account = Warehouse(spark, str(tmp_path)), frame(spark, "accounts", [{"code": "A"}])
+    warehouse.append("accounts", account.coalesce(1))
+    # Put the file back to where it lies between its task's commit and its job's.
+    (file,) = tmp_path.rglob("*.parquet")
+    uncommitted = file.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    file.rename(uncommitted / file.name)
+
+    warehouse.append_once("accounts", account)
+    assert rows_of(warehouse["accounts"], "code") == [("A",)]
+
+
+def test_a_load_that_was_overtaken_by_another_is_refused(site):
+    slow, fast = site.warehouse, site.warehouse
+    load = slow.begin()
+    fast.finish(fast.begin())
+    with pytest.raises(ConcurrentLoadError):
+        slow.finish(load)
+
+
 def test_a_blocked_batch_is_posted_once_its_account_is_added(site):
     line_file = file_bytes(LINE_FILE, [{"receiver_code": "NEW", "amount": "3"}])
     site.deliver({**upload(12), "line_file": line_file})

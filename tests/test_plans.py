@@ -56,10 +56,10 @@ def test_a_warehouse_answers_balances_without_reading_lines(spark, first_import)
     assert not [file for file in result.inputFiles() if "posted_lines" in file]
 
 
-def test_one_filing_reads_only_its_periods_folders(spark, first_import):
+def test_one_filing_lists_only_its_periods_folders(spark, first_import):
     march = frame(spark, "posted_statements", [{}]).select("entity_id", "period")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(detail_view(first_import.warehouse.of_months(march)))
-    scans = [line for line in plan.splitlines() if re.search("/posted_(lines|statements)", line)]
-    assert len(scans) == 2
-    assert all(re.search(r"PartitionFilters: [^]]*month#\d+ = 202403", scan) for scan in scans)
+    files = detail_view(first_import.warehouse.of_months(march)).inputFiles()
+    assert set(re.findall(r"(\w+)/load_id=\d+/month=(\d+)", " ".join(files))) == {
+        ("posted_statements", "202403"),
+        ("posted_lines", "202403"),
+    }
