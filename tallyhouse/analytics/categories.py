@@ -34,14 +34,14 @@ def categorize_lines(lines: DataFrame, train_before: date) -> DataFrame:
         .when(F.col("operation_date") < train_before, "train")
         .otherwise("test")
     )
-    evidence = lines.withColumns({"data_role": role, "tokens": _tokens()})
+    lines = lines.withColumn("data_role", role)
     training, training_count = materialize_counting(
-        evidence.where(F.col("data_role") == "train").select(
-            "booked_category", "tokens", "receiver_code"
+        lines.where(F.col("data_role") == "train").select(
+            "booked_category", "receiver_code", _tokens().alias("tokens")
         )
     )
     if not training_count:
-        return evidence.selectExpr(
+        return lines.selectExpr(
             "line_id",
             "data_role",
             "CAST(NULL AS string) AS predicted_category",
@@ -49,13 +49,8 @@ def categorize_lines(lines: DataFrame, train_before: date) -> DataFrame:
         )
 
     indexer, hasher, bayes = _text_model().fit(training).stages
-    history = (
-        indexer.transform(training)
-        .groupBy("receiver_code", F.col("label").cast("int").alias("label"))
-        .count()
-        .groupBy("receiver_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("history"))
-    )
+    history = _account_history(indexer.transform(training))
+    evidence = lines.drop("booked_category").join(history, "receiver_code", "left")
     log_shares = F.lit(bayes.pi.toArray().tolist())
 
     def with_history(probability: Column, label: Column) -> Column:
@@ -66,8 +61,7 @@ def categorize_lines(lines: DataFrame, train_before: date) -> DataFrame:
     category = F.element_at(F.lit(indexer.labels), F.array_position("scores", best).cast("int"))
     return (
         PipelineModel([hasher, bayes])
-        .transform(evidence.drop("booked_category"))
-        .join(materialize(history), "receiver_code", "left")
+        .transform(evidence.withColumn("tokens", _tokens()))
         .withColumn("scores", F.transform(vector_to_array(F.col("probability")), with_history))
         .select(
             "line_id",
@@ -78,6 +72,16 @@ def categorize_lines(lines: DataFrame, train_before: date) -> DataFrame:
     )
 
 
+def _account_history(labelled: DataFrame) -> DataFrame:
+    """Per receiving account, a map from each category's index to its number of labelled lines."""
+    return materialize(
+        labelled.groupBy("receiver_code", F.col("label").cast("int").alias("label"))
+        .count()
+        .groupBy("receiver_code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("history"))
+    )
+
+
 def _tokens() -> Column:
     """The distinct words of the description, the line's direction and its order of magnitude."""
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0)

@@ -69,7 +69,8 @@ def control_count(targets: DataFrame, listed_lines: DataFrame) -> DataFrame:
 
 
 def _monthly_figures(targets: DataFrame, tables: Tables) -> Figures:
-    rolled = roll_forward(tables["balances"], tables.month_totals(), also=targets)
+    months = tables.month_totals().unionByName(targets, allowMissingColumns=True)
+    rolled = roll_forward(tables["balances"], months)
     figures = materialize(
         targets.join(rolled, MONTH_KEY)
         .join(month_accounts(tables.of_months(targets)), MONTH_KEY, "left")

@@ -10,12 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.filings import figures, reader, schema_check, sections, writer
+from tallyhouse.filings import reader, schema_check, sections, writer
 from tallyhouse.filings.figures import Scope
 from tallyhouse.operators.balances import closing_balances
 from tallyhouse.operators.requests import requested_filings
 from tallyhouse.operators.totals import overall_account
-from tallyhouse.operators.views import listed_lines
 from tallyhouse.schemas import FILED_MONEY, MONTH_KEY
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.tables import Tables
@@ -57,9 +56,7 @@ def xml_lines(spark: SparkSession, data_path: str) -> DataFrame:
 def xml_control(spark: SparkSession, data_path: str) -> DataFrame:
     """The control section of each requested filing, in cumulative scope."""
     tables = open_tables(spark, data_path)
-    counted = figures.control_count(_targets(tables), listed_lines(tables))
-    totals = figures.cumulative_sums(counted, tables.month_totals())
-    return totals.drop("all_period_total").withColumn("xml", sections.control_xml())
+    return sections.xml_control(_targets(tables), tables)
 
 
 def assemble_filings(spark: SparkSession, data_path: str) -> DataFrame:

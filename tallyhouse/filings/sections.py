@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.filings import layout
+from tallyhouse.filings.figures import control_count, cumulative_sums
 from tallyhouse.functions.amounts import format_amount
 from tallyhouse.functions.text import bare_tax_id, report_text
 from tallyhouse.functions.xml import element, fixed_leaf, leaf, record
@@ -110,3 +111,10 @@ def xml_lines(tables: Tables) -> DataFrame:
 def control_xml() -> Column:
     """The control section, from `row_count`, `debit_total` and `credit_total`."""
     return record(layout.CONTROL, layout.CONTROL_LEAVES)
+
+
+def xml_control(targets: DataFrame, tables: Tables) -> DataFrame:
+    """Each target's three control values in cumulative scope, and their section as `xml`."""
+    counted = control_count(targets, listed_lines(tables.of_months(targets)))
+    totals = cumulative_sums(counted, tables.month_totals()).drop("all_period_total")
+    return totals.withColumn("xml", control_xml())

@@ -12,6 +12,7 @@ from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.schemas import MONEY, MONEY_TOTAL
 
 HOME_CURRENCY = "PLN"
+TURNOVER = ["line_count", "debits", "credits"]
 
 # A cast alone would also take exponents, other scripts' digits and surrounding control characters.
 _FOREIGN_TO_A_NUMBER = "[^0-9 +,.-]"

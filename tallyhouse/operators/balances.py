@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import balance_after, combined_turnover, net_amount, total
+from tallyhouse.functions.amounts import (
+    TURNOVER,
+    balance_after,
+    combined_turnover,
+    net_amount,
+    total,
+)
 from tallyhouse.functions.dates import is_period, month_number, month_period, period_start
 from tallyhouse.operators.ledger import entity_totals
 from tallyhouse.operators.skew import join_summary
@@ -27,14 +33,9 @@ def closing_balances(balances: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def roll_forward(balances: DataFrame, months: DataFrame, also: DataFrame) -> DataFrame:
-    """Turnover, `opening` and `closing` of the stored `months` and of the months in `also`."""
-    turnover = (
-        months.select(*MONTH_KEY, "line_count", "debits", "credits")
-        .unionByName(also.select(*MONTH_KEY), allowMissingColumns=True)
-        .groupBy(*MONTH_KEY)
-        .agg(*combined_turnover())
-    )
+def roll_forward(balances: DataFrame, months: DataFrame) -> DataFrame:
+    """The turnover, `opening` and `closing` of each month. A row without totals is empty."""
+    turnover = months.groupBy(*MONTH_KEY).agg(*combined_turnover())
     spent = F.sum(net_amount()).over(Window.partitionBy("entity_id").orderBy("period"))
     return turnover.join(opening_balances(balances), "entity_id", "left").select(
         *turnover.columns,
@@ -45,14 +46,18 @@ def roll_forward(balances: DataFrame, months: DataFrame, also: DataFrame) -> Dat
 
 def monthly_balances(balances: DataFrame, months: DataFrame) -> DataFrame:
     """Each entity's balances in every calendar month from its first line to its last."""
-    active = months.where(is_period("period") & (F.col("line_count") > 0))
-    month = month_number(period_start("period"))
+    next_active = F.lead("active").over(Window.partitionBy("entity_id").orderBy("active"))
+    is_active = F.col("month") == F.col("active")
+    turnover = [F.when(is_active, F.col(name)).alias(name) for name in TURNOVER]
+    # Each month with lines brings along the empty ones that follow it.
     calendar = (
-        active.groupBy("entity_id")
-        .agg(F.explode(F.sequence(F.min(month), F.max(month))).alias("month"))
-        .select("entity_id", month_period("month").alias("period"))
+        months.where(is_period("period") & (F.col("line_count") > 0))
+        .withColumn("active", month_number(period_start("period")))
+        .withColumn("until", F.coalesce(next_active - 1, "active"))
+        .withColumn("month", F.explode(F.sequence("active", "until")))
+        .select("entity_id", month_period("month").alias("period"), *turnover)
     )
-    return roll_forward(balances, active, also=calendar)
+    return roll_forward(balances, calendar)
 
 
 def daily_balances(balances: DataFrame, ledger: DataFrame) -> DataFrame:
