@@ -81,7 +81,7 @@ def write_filings(
     )
     # The text itself settles the order of an entity's several balance sections.
     write_documents(named, folder, [*FRAGMENT_ORDER, "text"])
-    location = paths.absolute(targets.sparkSession, folder)
+    location = paths.absolute(targets.sparkSession, folder).removeprefix("file:")
     file_path = F.concat(F.lit(f"{location}/"), layout.file_name())
     return filings.select(*FILING_KEY, "row_count", file_path.alias("file_path"))
 

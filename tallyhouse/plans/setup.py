@@ -74,7 +74,7 @@ def copy_tables(
         spark,
         partial(warehouse.write, load, **loaded),
         partial(_last_ids, source),
-        *(partial(warehouse.append, name, source[name]) for name in plain_tables),
+        *(partial(_copy_plain_table, source, warehouse, name) for name in plain_tables),
     )
     warehouse.finish(replace(load, balances_written_by=load.load_id, **last_ids))
     return warehouse
@@ -85,6 +85,12 @@ def scratch_copy(spark: SparkSession, source: Tables, with_staging: bool = False
     return copy_tables(spark, source, new_folder(spark, "warehouse"), with_staging)
 
 
+def _copy_plain_table(source: Tables, warehouse: Warehouse, name: str) -> None:
+    """An earlier attempt may have got as far as some of the rows."""
+    rows = source[name]
+    warehouse.append(name, rows.exceptAll(warehouse[name]) if warehouse.has_table(name) else rows)
+
+
 def _with_batch_id(rows: DataFrame) -> DataFrame:
     return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(None))
 

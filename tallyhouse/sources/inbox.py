@@ -3,7 +3,7 @@
     files/<drop>/<batch_id>.header.txt    a batch's statement headers
     files/<drop>/<batch_id>.line.txt      its statement lines
     ready/<drop>.json                     the delivery note, written last
-    archive/<drop>/                       files of loaded batches that were put aside
+    archive/                              files of loaded batches that were put aside, and a list
 
 A drop's name is made of letters, digits and hyphens. Its batches count as delivered once its note
 is there, so a half-copied file is never read. The note has one line of JSON for each batch, with
@@ -13,6 +13,7 @@ is taken. A batch that comes again in a later drop is read from that one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -42,6 +43,8 @@ class Inbox:
         self.path = paths.absolute(spark, path)
         self._files = f"{self.path}/files"
         self._notes = f"{self.path}/ready"
+        self._archived_files = f"{self.path}/archive/files"
+        self._archived_batches = f"{self.path}/archive/batches"
 
     def create_folders(self) -> None:
         for folder in (self._files, self._notes):
@@ -59,13 +62,24 @@ class Inbox:
         uploads = batches.select(note.alias("note"), F.array(*files).alias("files"))
         run_in_tasks(uploads, task_files.write_drops, self._files, self._notes)
 
-    def deliveries(self) -> DataFrame:
-        """One row per delivered batch: what its note says, and the `drop` that has its files."""
-        notes = self.spark.read.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST")
-        return latest_deliveries(_noted_batches(notes))
+    def deliveries(self, noted: DataFrame | None = None) -> DataFrame:
+        """One row per batch that is delivered and not archived: its latest note, and its `drop`.
+
+        Give a micro-batch of `delivery_stream` as `noted` to look at its notes only.
+        """
+        if noted is None:
+            noted = _noted_batches(self.spark.read.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST"))
+        note = F.struct("noted_at", "drop", "received_at", "user_name", "host_name")
+        latest = noted.groupBy("batch_id").agg(F.max(note).alias("note"))
+        delivered = latest.select("batch_id", "note.*").drop("noted_at")
+        if not paths.exists(self.spark, self._archived_batches):
+            return delivered
+        reader = self.spark.read.schema("batch_id bigint, drop string")
+        archived = reader.parquet(self._archived_batches, recursiveFileLookup=True)
+        return delivered.join(archived, archived.columns, "left_anti")
 
     def delivery_stream(self, drops_per_trigger: int) -> DataFrame:
-        """The lines of the notes as they arrive. Pass each micro-batch to `latest_deliveries`."""
+        """The lines of the notes as they arrive."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", drops_per_trigger)
         # A note that was copied in with an old file time must not be passed over.
         reader = reader.option("maxFileAge", "36500d")
@@ -102,10 +116,13 @@ class Inbox:
     def archive(self, deliveries: DataFrame) -> None:
         """Move the files of `deliveries` out of the way, to the archive. No file is ever deleted.
 
-        Their notes stay, because a stream that is restarted may have to read them again.
+        Their notes stay, because a stream that is restarted may have to read them again. The
+        batches are listed as archived last, so a move that was cut short is taken up again.
         """
         files = _expected_files(deliveries, BOTH_FILES).select("name")
-        run_in_tasks(files, task_files.move_files, self._files, f"{self.path}/archive")
+        run_in_tasks(files, task_files.move_files, self._files, self._archived_files)
+        listed = deliveries.select("batch_id", "drop")
+        listed.write.parquet(f"{self._archived_batches}/{uuid.uuid4().hex}")
 
 
 def scratch_inbox(batches: DataFrame, kinds: Sequence[FileKind] = BOTH_FILES) -> Inbox:
@@ -115,13 +132,6 @@ def scratch_inbox(batches: DataFrame, kinds: Sequence[FileKind] = BOTH_FILES) ->
     return inbox
 
 
-def latest_deliveries(noted: DataFrame) -> DataFrame:
-    """Each batch once, as its latest note describes it."""
-    latest = F.max(F.struct("noted_at", "drop", "received_at", "user_name", "host_name"))
-    described = noted.groupBy("batch_id").agg(latest.alias("latest"))
-    return described.select("batch_id", "latest.*").drop("noted_at")
-
-
 def _noted_batches(notes: DataFrame) -> DataFrame:
     note_name = F.col("_metadata.file_name")
     noted_at = F.col("_metadata.file_modification_time")

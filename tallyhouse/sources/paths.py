@@ -29,6 +29,5 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """`path` in a form that means the same in every task: a full URI, or a mounted path."""
-    qualified = filesystem(spark, path).makeQualified(hadoop_path(spark, path))
-    return qualified.toString().removeprefix("file:")
+    """`path` with its scheme and from the root, so that it means the same in every task."""
+    return filesystem(spark, path).makeQualified(hadoop_path(spark, path)).toString()

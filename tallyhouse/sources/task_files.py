@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,16 +29,21 @@ Batches = Iterable[pa.RecordBatch]
 # The part number of a document that is written in one piece.
 WHOLE = -1
 _BUFFER_BYTES = 1 << 20
+_ABSOLUTE_PATH = re.compile(r"(\w+):(?://([^/]*))?(/.*)")
+# Hadoop's names for the file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Folder:
     """Files below one folder, addressed by relative name."""
 
     def __init__(self, path: str) -> None:
-        if path.startswith("/"):
-            self._fs, self._root = fs.LocalFileSystem(), path
+        scheme, host, root = _ABSOLUTE_PATH.fullmatch(path).groups("")
+        if scheme == "file":
+            self._fs, self._root = fs.LocalFileSystem(), root
         else:
-            self._fs, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(root)}"
+            self._fs, self._root = fs.FileSystem.from_uri(uri)
         self._made: set[str] = set()
 
     def exists(self, name: str) -> bool:

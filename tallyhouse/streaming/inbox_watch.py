@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans.importing import import_deliveries
 from tallyhouse.scratch import materialize, temporary_steps
-from tallyhouse.sources.inbox import Inbox, latest_deliveries
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -34,8 +34,8 @@ def watch_inbox(
     @temporary_steps(spark)
     def import_arrivals(noted: DataFrame, epoch: int) -> None:
         warehouse = Warehouse(spark, warehouse_path)
-        arrived = materialize(latest_deliveries(noted), spark)
-        # A batch that is posted already may have been archived, and must not be read again.
+        arrived = materialize(inbox.deliveries(noted), spark)
+        # A batch that is posted already may be halfway to the archive, and is not read again.
         waiting = arrived.join(_posted_batches(warehouse), "batch_id", "left_anti")
         # At most `drops_per_trigger` names, which keep the rest of the inbox from being listed.
         drops = [row["drop"] for row in waiting.select("drop").distinct().collect()]

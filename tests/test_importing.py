@@ -193,8 +193,12 @@ def test_new_ids_step_over_those_that_stored_rows_only_point_to(spark, tmp_path)
     assert rows_of(warehouse.ledger(), "line_id") == [(7,)]
 
 
-def test_a_copy_holds_the_same_tables_in_one_load(site):
-    copy = copy_tables(site.spark, site.warehouse, str(site.folder / "copy"))
+def test_a_copy_holds_the_same_tables_in_one_load_even_at_the_second_attempt(site, monkeypatch):
+    path = f"file://{site.folder}/copy"
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "finish", lambda *_: None)
+        copy_tables(site.spark, site.warehouse, path)
+    copy = copy_tables(site.spark, site.warehouse, path)
     names = (*POSTED, "client_register", "accounts")
     assert {name: rows_of(copy[name]) for name in names} == site.contents(*names)
     assert copy["loads"].count() == 1

@@ -110,3 +110,4 @@ def test_the_inbox_watch_survives_a_crash_and_keeps_the_greatest_batch(site, mon
     assert site.closings() == {"E1": 988, "e2": 46}
     assert rows_of(site.warehouse["error_events"], "batch_id") == [(16,)]
     assert (batches_in("files"), batches_in("archive")) == ([13, 14, 16], [15])
+    assert site.run_import() == {13: "superseded", 14: "loaded", 16: "rejected"}

@@ -20,7 +20,7 @@ def visible(folder):
 
 @pytest.fixture
 def folders(tmp_path):
-    return str(tmp_path), str(tmp_path / "_drafts")
+    return f"file:{tmp_path}", f"file:{tmp_path}/_drafts"
 
 
 def test_a_task_that_dies_leaves_no_half_document(tmp_path, folders):
@@ -54,6 +54,6 @@ def test_moving_never_replaces_a_file(tmp_path):
         for name in names:
             (tmp_path / folder / name).write_text(folder)
     names = [pa.record_batch({"name": ["a", "b", "gone"]})]
-    list(task_files.move_files(str(tmp_path / "from"), (tmp_path / "to").as_uri(), names * 2))
+    list(task_files.move_files(f"file:{tmp_path}/from", f"file://{tmp_path}/to", names * 2))
     assert visible(tmp_path / "from") == {"b": b"from"}
     assert visible(tmp_path / "to") == {"a": b"from", "b": b"to"}
