@@ -26,59 +26,89 @@ from tallyhouse.sources.warehouse import open_tables
 
 
 def reload_differences(spark: SparkSession, data_path: str) -> DataFrame:
-    """The lines that staged corrections would add to or remove from stored months."""
+    """The lines that staged corrections would add to or remove from stored months.
+
+    A preview to approve before posting. A changed line shows as one that goes and one that comes.
+    """
     return deliveries.reload_differences(open_tables(spark, data_path))
 
 
 def filings_to_resubmit(spark: SparkSession, data_path: str) -> DataFrame:
-    """The requested filings that the staged batches would make stale."""
+    """The requested filings that the staged batches would make stale.
+
+    Either their own month would be reloaded, or an earlier one that moves their opening balance.
+    """
     tables = open_tables(spark, data_path)
     targets = requested_filings(tables["report_requests"], tables["entities"])
     return deliveries.filings_to_resubmit(targets, tables)
 
 
 def resent_batches(spark: SparkSession, data_path: str) -> DataFrame:
-    """Staged deliveries that only repeat an earlier one."""
+    """Staged deliveries that only repeat an earlier one.
+
+    Row order does not matter. Each comes with the first batch that had the same content.
+    """
     tables = open_tables(spark, data_path)
     return deliveries.resent_batches(tables["raw_headers"], tables["raw_lines"])
 
 
 def rejection_rates(spark: SparkSession, data_path: str) -> DataFrame:
-    """How often each sender's deliveries fail, month by month."""
+    """How often each sender's deliveries fail, month by month.
+
+    With the commonest fault, so that it is clear whom to help and with what.
+    """
     return deliveries.rejection_rates(open_tables(spark, data_path))
 
 
 def counterparty_mismatches(spark: SparkSession, data_path: str) -> DataFrame:
-    """Staged lines that a filing would report under the wrong client."""
+    """Staged lines that a filing would report under the wrong client.
+
+    A filing names the statement's client on every line, whatever counterparty the line gives.
+    """
     tables = open_tables(spark, data_path)
     return deliveries.counterparty_mismatches(tables["raw_lines"], tables["raw_headers"])
 
 
 def suggest_account_codes(spark: SparkSession, data_path: str) -> DataFrame:
-    """The account that each mistyped code on staged lines probably meant."""
+    """The account that each mistyped code on staged lines probably meant.
+
+    One unknown code blocks its whole batch. A `candidate_count` of 1 is a safe repair.
+    """
     tables = open_tables(spark, data_path)
     return typos.suggest_account_codes(tables["raw_lines"], tables["accounts"])
 
 
 def similar_client_names(spark: SparkSession, data_path: str) -> DataFrame:
-    """Client names that differ only by a typo."""
+    """Client names that differ only by a typo.
+
+    Every new spelling is registered as a new client, so these pairs are candidates for merging.
+    """
     return typos.similar_client_names(open_tables(spark, data_path)["client_register"])
 
 
 def missing_months(spark: SparkSession, data_path: str) -> DataFrame:
-    """Runs of months for which a company has no statements."""
+    """Runs of months for which a company has no statements.
+
+    A run that `is_ongoing` reaches the newest stored month: the company has stopped delivering.
+    """
     tables = open_tables(spark, data_path)
     return coverage.missing_months(tables["posted_statements"], tables["entities"])
 
 
 def statement_reconciliation(spark: SparkSession, data_path: str) -> DataFrame:
-    """Every stored statement's totals and irregularities."""
+    """Every stored statement's totals and irregularities.
+
+    It shows statements without lines, lines dated outside the range, and repeated numbers.
+    """
     tables = open_tables(spark, data_path)
     return coverage.statement_reconciliation(tables["posted_lines"], tables["posted_statements"])
 
 
 def statement_coverage_gaps(spark: SparkSession, data_path: str) -> DataFrame:
-    """Stretches of days that none of a company's statements cover."""
+    """Stretches of days that none of a company's statements cover.
+
+    A month can be stored and still lack a statement; payments on those days would be unreported.
+    """
     return coverage.statement_coverage_gaps(open_tables(spark, data_path)["posted_statements"])
 
 
@@ -89,7 +119,10 @@ def turnover_summary(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def top_clients(spark: SparkSession, data_path: str) -> DataFrame:
-    """The five clients that each company pays most."""
+    """The five clients that each company pays most.
+
+    With their share of its spending in the home currency, which shows whom it depends on.
+    """
     tables = open_tables(spark, data_path)
     return turnover.top_clients(
         tables["posted_lines"], tables["posted_statements"], tables["client_register"]
@@ -97,75 +130,118 @@ def top_clients(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def duplicate_payments(spark: SparkSession, data_path: str) -> DataFrame:
-    """Payments that seem to have been made more than once."""
+    """Payments that seem to have been made more than once.
+
+    Each repeat is listed with the first line of its kind, as money that may be claimed back.
+    """
     return payments.duplicate_payments(open_tables(spark, data_path).ledger())
 
 
 def recurring_payments(spark: SparkSession, data_path: str) -> DataFrame:
-    """Standing payments that ran for three months or more."""
+    """Standing payments that ran for three months or more.
+
+    Rents, leases and subscriptions: the same amount to the same account, month after month.
+    """
     return payments.recurring_payments(open_tables(spark, data_path).ledger())
 
 
 def unusual_amounts(spark: SparkSession, data_path: str) -> DataFrame:
-    """Payments of more than ten times what the company usually pays that account."""
+    """Payments of more than ten times what the company usually pays that account.
+
+    A misread decimal comma looks like this. An account needs eight payments to have a usual one.
+    """
     return payments.unusual_amounts(open_tables(spark, data_path).ledger())
 
 
 def audit_sample(spark: SparkSession, data_path: str) -> DataFrame:
-    """A repeatable sample of each company's lines, weighted by their amounts."""
+    """A repeatable sample of each company's lines, weighted by their amounts.
+
+    Auditors vouch these lines by hand. Every line of 100,000 or more is among them.
+    """
     return payments.audit_sample(open_tables(spark, data_path).ledger())
 
 
 def match_intercompany_transfers(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each payment to another reporting company, with its credit on the other side."""
+    """Each payment to another reporting company, with its credit on the other side.
+
+    A `mirror_count` of 0 marks money that left one company and arrived in no other's statements.
+    """
     return transfers.match_intercompany_transfers(open_tables(spark, data_path).ledger())
 
 
 def group_client_identities(spark: SparkSession, data_path: str) -> DataFrame:
-    """One identity for all the client records of a firm."""
+    """One identity for all the client records of a firm.
+
+    Renames, takeovers and tax id prefixes split a firm into records that share a name or an id.
+    """
     return network.group_client_identities(open_tables(spark, data_path)["client_register"])
 
 
 def trace_payment_hops(spark: SparkSession, data_path: str) -> DataFrame:
-    """The accounts that payments from the busiest account reach."""
+    """The accounts that payments from the busiest account reach.
+
+    Following `via_code` back from any of them gives a shortest trail for an investigation.
+    """
     return network.trace_payment_hops(open_tables(spark, data_path)["posted_lines"])
 
 
 def circular_payment_groups(spark: SparkSession, data_path: str) -> DataFrame:
-    """Groups of accounts that pay each other in a circle."""
+    """Groups of accounts that pay each other in a circle.
+
+    Money that can return to where it came from may be inflating turnover.
+    """
     return network.circular_payment_groups(open_tables(spark, data_path)["posted_lines"])
 
 
 def approx_distinct_receivers(spark: SparkSession, data_path: str) -> DataFrame:
-    """About how many accounts are dealt with, per company, per month and overall."""
+    """About how many accounts are dealt with, per company, per month and overall.
+
+    Distinct counts cannot be added up, but sketches can, so one pass gives all three levels.
+    """
     return sketches.approx_distinct_receivers(open_tables(spark, data_path).ledger())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_path: str) -> DataFrame:
-    """Typical and large payment sizes per month and currency."""
+    """Typical and large payment sizes per month and currency.
+
+    The median and the 90th and 99th percentile, from which audit thresholds are set.
+    """
     return sketches.approx_amount_quantiles(open_tables(spark, data_path).ledger())
 
 
 def approx_frequent_receivers(spark: SparkSession, data_path: str) -> DataFrame:
-    """The accounts that appear on the largest share of all lines."""
+    """The accounts that appear on the largest share of all lines.
+
+    Those on at least one line in 500, found without counting every account.
+    """
     return sketches.approx_frequent_receivers(open_tables(spark, data_path)["posted_lines"])
 
 
 def categorize_lines(
     spark: SparkSession, data_path: str, train_before: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """A proposed bookkeeping category for every line."""
+    """A proposed bookkeeping category for every line.
+
+    Bookkeepers label only some lines. Labels from `train_before` on are kept back as a check.
+    """
     return categories.categorize_lines(open_tables(spark, data_path)["posted_lines"], train_before)
 
 
 def forecast_monthly_debits(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each company's spending in the newest month, beside a forecast of it."""
+    """Each company's spending in the newest month, beside a forecast of it.
+
+    A wide gap suggests that the month's filing is incomplete or inflated.
+    """
     tables = open_tables(spark, data_path)
     return forecast.forecast_monthly_debits(tables["posted_lines"], tables["posted_statements"])
 
 
 def segment_entities(spark: SparkSession, data_path: str) -> DataFrame:
-    """Companies sorted into five peer groups."""
+    """Companies sorted into five peer groups.
+
+    By number and size of lines and their shares of credits and foreign currency, so that auditors
+    compare like with like.
+    """
     tables = open_tables(spark, data_path)
     return segments.segment_entities(tables["posted_lines"], tables["posted_statements"])
 

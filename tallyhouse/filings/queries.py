@@ -25,7 +25,10 @@ CREATED_AT = datetime.fromisoformat("2024-10-01T06:00:00.125")
 
 
 def xml_header(spark: SparkSession, data_path: str, created_at: datetime = CREATED_AT) -> DataFrame:
-    """The heading of each requested filing."""
+    """The heading of each requested filing.
+
+    The form's constants, the creation time, the month's bounds and the entity's tax office.
+    """
     tables = open_tables(spark, data_path)
     return sections.xml_header(_targets(tables), tables["entities"], created_at).select(
         *MONTH_KEY, "date_from", "date_to", "office_code", F.col("heading_xml").alias("xml")
@@ -67,7 +70,10 @@ def assemble_filings(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def generate_filings(spark: SparkSession, data_path: str) -> DataFrame:
-    """Write the requested filings in cumulative scope, and report what the files state."""
+    """Write the requested filings in cumulative scope, and report what the files state.
+
+    One row per file. Its values are read from the file, so they show what would really be sent.
+    """
     folder = _write_requested(spark, data_path, Scope.CUMULATIVE)
     return reader.summarize_filings(spark, folder).select(
         *MONTH_KEY,
@@ -82,7 +88,10 @@ def generate_filings(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def generate_monthly_filings(spark: SparkSession, data_path: str) -> DataFrame:
-    """Write the requested filings in monthly scope, and report what the files state."""
+    """Write the requested filings in monthly scope, and report what the files state.
+
+    Account, balances and totals are those of the filing's own entity and month.
+    """
     folder = _write_requested(spark, data_path, Scope.MONTHLY)
     return reader.summarize_filings(spark, folder).select(
         *MONTH_KEY,
@@ -97,13 +106,19 @@ def generate_monthly_filings(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def read_back_filings(spark: SparkSession, data_path: str) -> DataFrame:
-    """Write the requested filings and read every line back from the files."""
+    """Write the requested filings and read every line back from the files.
+
+    Compared with `detail_view`, the result proves that what is filed equals what is stored.
+    """
     folder = _write_requested(spark, data_path, Scope.CUMULATIVE)
     return reader.read_filed_lines(spark, folder).drop("correction_no")
 
 
 def validate_filing_schema(spark: SparkSession, data_path: str) -> DataFrame:
-    """Write the requested filings and validate each file against the bundled XML schema."""
+    """Write the requested filings and validate each file against the bundled XML schema.
+
+    One row per file, saying which sections are at fault, so that it can be mended before sending.
+    """
     folder = _write_requested(spark, data_path, Scope.CUMULATIVE)
     return schema_check.validate_filings(spark, folder).drop("correction_no")
 

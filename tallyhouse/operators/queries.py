@@ -38,14 +38,21 @@ _TAX_ID_COLUMNS = {
 
 
 def normalize_amounts(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each staged amount as delivered and as a number, and whether it is unreadable."""
+    """Each staged amount as delivered and as a number, and whether it is unreadable.
+
+    Senders write amounts in their own locales. A value that cannot be read stops nothing here, so
+    this shows all that a load would refuse.
+    """
     lines = open_tables(spark, data_path)["raw_lines"]
     texts = lines.select("batch_id", "line_no", F.col("amount").alias("amount_text"), "amount")
     return normalize.normalize_amounts(texts, ["amount"]).withColumn("rejected", F.isnull("amount"))
 
 
 def normalize_dates(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each staged date field as delivered and as a date, and whether it is unreadable."""
+    """Each staged date field as delivered and as a date, and whether it is unreadable.
+
+    One row for each of a header's three dates and for each line's operation date.
+    """
     tables = open_tables(spark, data_path)
     fields = {"raw_headers": statements.HEADER_DATES, "raw_lines": ["operation_date"]}
     texts = reduce(
@@ -60,7 +67,10 @@ def normalize_dates(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def normalize_tax_ids(spark: SparkSession, data_path: str) -> DataFrame:
-    """Every spelling of a tax id in each table, how often it is used, and its bare form."""
+    """Every spelling of a tax id in each table, how often it is used, and its bare form.
+
+    A firm appears with and without its country prefix; this maps both to what a filing prints.
+    """
     tables = open_tables(spark, data_path)
     used = reduce(
         DataFrame.unionByName,
@@ -116,12 +126,19 @@ def add_entity_address(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def validate_batches(spark: SparkSession, data_path: str) -> DataFrame:
-    """The first of the nine ordered checks that each staged batch fails, if any."""
+    """The first of the nine ordered checks that each staged batch fails, if any.
+
+    One row per batch, with the number of offenders against that check. Whether dates and amounts
+    can be read is left to `check_load_constraints`.
+    """
     return _nine_checks(open_tables(spark, data_path)).summary()
 
 
 def log_batch_errors(spark: SparkSession, data_path: str) -> DataFrame:
-    """Log the staged batches that fail one of the nine checks, and read the log back."""
+    """Log the staged batches that fail one of the nine checks, and read the log back.
+
+    One row per offender, with its event: the fault, and who sent the batch and when.
+    """
     log = Warehouse(spark, new_folder(spark, "log"))
     error_log.log_errors(log, _nine_checks(open_tables(spark, data_path)))
     return error_log.read_log(log)
@@ -134,7 +151,10 @@ def check_not_empty(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def check_single_entity_and_period(spark: SparkSession, data_path: str) -> DataFrame:
-    """The entities and the periods of batches that mix several."""
+    """The entities and the periods of batches that mix several.
+
+    A load replaces one company's month, so it cannot take such a batch.
+    """
     return checks.check_single_entity_and_period(open_tables(spark, data_path)["raw_headers"])
 
 
@@ -145,13 +165,19 @@ def check_known_entity(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def check_closed_period(spark: SparkSession, data_path: str) -> DataFrame:
-    """Months that were delivered before they had ended."""
+    """Months that were delivered before they had ended.
+
+    Their statements cannot be complete yet. Periods are compared as text.
+    """
     staging = Staging.of(open_tables(spark, data_path))
     return checks.check_closed_period(staging.headers, staging.batches)
 
 
 def check_unique_numbers(spark: SparkSession, data_path: str) -> DataFrame:
-    """Statements whose number is repeated within their batch."""
+    """Statements whose number is repeated within their batch.
+
+    Lines name their statement by its number, so theirs would belong to several.
+    """
     return checks.check_unique_numbers(open_tables(spark, data_path)["raw_headers"])
 
 
@@ -168,7 +194,11 @@ def check_account_codes(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def check_load_constraints(spark: SparkSession, data_path: str) -> DataFrame:
-    """Staged values that could not be stored."""
+    """Staged values that could not be stored.
+
+    Unreadable dates and amounts, and tax ids without an address, each as it was written and with
+    the number of rows that hold it.
+    """
     tables = open_tables(spark, data_path)
     return checks.check_load_constraints(
         tables["raw_headers"], tables["raw_lines"], tables["addresses"]
@@ -176,7 +206,10 @@ def check_load_constraints(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def audit_warehouse_constraints(spark: SparkSession, data_path: str) -> DataFrame:
-    """Stored values that break a null, width, key or parent rule."""
+    """Stored values that break a null, width, key or parent rule.
+
+    Parquet enforces none of them, and a line with a missing parent silently drops out of filings.
+    """
     return constraints.audit_tables(open_tables(spark, data_path))
 
 
@@ -193,20 +226,30 @@ def add_new_clients(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def resolve_clients(spark: SparkSession, data_path: str) -> DataFrame:
-    """The registered client of each staged header."""
+    """The registered client of each staged header.
+
+    A `match_count` of 0 marks a new client, and one above 1 a client that is registered twice.
+    """
     tables = open_tables(spark, data_path)
     headers = tables["raw_headers"].select("batch_id", "statement_no", "client_name", "tax_id")
     return clients.resolve_clients(headers, tables["client_register"])
 
 
 def assign_statement_ids(spark: SparkSession, data_path: str) -> DataFrame:
-    """The id that each staged statement would get."""
+    """The id that each staged statement would get.
+
+    Ids go on from the stored ones without gaps, in the order of batch, entity, period and number.
+    """
     tables = open_tables(spark, data_path)
     return statements.assign_statement_ids(tables["raw_headers"], tables["posted_statements"])
 
 
 def build_statements(spark: SparkSession, data_path: str) -> DataFrame:
-    """Staged headers as typed statements."""
+    """Staged headers as typed statements.
+
+    Every header is kept. One with an unreadable date or an unregistered client is not
+    `is_complete`.
+    """
     tables = open_tables(spark, data_path)
     return statements.build_statements(tables["raw_headers"], tables["client_register"])
 
@@ -226,14 +269,20 @@ def dropped_lines(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def closing_balances(spark: SparkSession, data_path: str) -> DataFrame:
-    """Write the balances table with every closing balance recomputed, and return it."""
+    """Write the balances table with every closing balance recomputed, and return it.
+
+    A closing balance is the opening one less all the entity's stored lines, of every period.
+    """
     tables = open_tables(spark, data_path)
     updated = balances.closing_balances(tables["balances"], tables.month_totals())
     return write_table(updated, new_folder(spark, "balances"))
 
 
 def monthly_balances(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each entity's balance rolled forward month by month."""
+    """Each entity's balance rolled forward month by month.
+
+    Months without lines are included, so each opening balance is the closing one before it.
+    """
     tables = open_tables(spark, data_path)
     return balances.monthly_balances(tables["balances"], tables.month_totals())
 
@@ -245,19 +294,29 @@ def daily_balances(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def reporting_accounts(spark: SparkSession, data_path: str) -> DataFrame:
-    """The account number that each requested filing shows, and whether it is the entity's."""
+    """The account number that each requested filing shows, and whether it is the entity's.
+
+    In cumulative scope every filing shows the same account. This tells whom that would misreport,
+    and which account the monthly scope shows instead.
+    """
     tables = open_tables(spark, data_path)
     targets = requests.requested_filings(tables["report_requests"], tables["entities"])
     return totals.reporting_accounts(targets, tables)
 
 
 def control_totals(spark: SparkSession, data_path: str) -> DataFrame:
-    """Control counts and sums of every stored month."""
+    """Control counts and sums of every stored month.
+
+    A `control_count` below `line_count` means that the filing would leave lines out.
+    """
     return totals.control_totals(open_tables(spark, data_path))
 
 
 def header_view(spark: SparkSession, data_path: str) -> DataFrame:
-    """The header report of every stored filing."""
+    """The header report of every stored filing.
+
+    A statement with its client, company and sending account, repeated for each of its lines.
+    """
     return views.header_view(open_tables(spark, data_path))
 
 
@@ -267,12 +326,18 @@ def header_view_distinct(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def detail_view(spark: SparkSession, data_path: str) -> DataFrame:
-    """The detail report of every stored filing."""
+    """The detail report of every stored filing.
+
+    The lines that the XML lists, as a table and in the same order.
+    """
     return views.detail_view(open_tables(spark, data_path))
 
 
 def resolve_versions(spark: SparkSession, data_path: str) -> DataFrame:
-    """The report version that answers each request; a request without one is `rejected`."""
+    """The report version that answers each request; a request without one is `rejected`.
+
+    Forms change over time, and a month is reported on the form that was in force for it.
+    """
     tables = open_tables(spark, data_path)
     return requests.resolve_versions(tables["report_requests"], tables["report_versions"]).select(
         "request_id",

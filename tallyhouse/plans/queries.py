@@ -50,7 +50,10 @@ _POSTED_TOTALS = {
 
 
 def set_up_warehouse(spark: SparkSession, data_path: str) -> DataFrame:
-    """Set a warehouse up twice, and count each table's rows after either run."""
+    """Set a warehouse up twice, and count each table's rows after either run.
+
+    Equal counts show that the set-up can be part of every deployment.
+    """
     path, seeds = new_folder(spark, "warehouse"), TableFolder(spark, data_path)
 
     def counts_after_set_up(name: str) -> DataFrame:
@@ -73,19 +76,28 @@ def stage_batch(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def load_header_files(spark: SparkSession, data_path: str) -> DataFrame:
-    """Stage and check the waiting header files, and give each batch's verdict."""
+    """Stage and check the waiting header files, and give each batch's verdict.
+
+    It needs no line file, so senders learn of faults 0 to 6 before the full import.
+    """
     inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path, [HEADER_FILE])
     return importing.load_headers(spark, inbox.path, warehouse.path)
 
 
 def import_batches(spark: SparkSession, data_path: str) -> DataFrame:
-    """Import the waiting batches, and give each one's status."""
+    """Import the waiting batches, and give each one's status.
+
+    The whole load: decode, stage, check, log, add clients, replace months and update balances.
+    """
     inbox, warehouse = _inbox_and_warehouse(spark, data_path)
     return importing.import_inbox(spark, inbox.path, warehouse.path)
 
 
 def post_staged_batches(spark: SparkSession, data_path: str) -> DataFrame:
-    """Post the staged batches, and return the whole ledger afterwards."""
+    """Post the staged batches, and return the whole ledger afterwards.
+
+    `batch_id` is null on the lines of months that no batch has replaced.
+    """
     warehouse = setup.scratch_copy(spark, TableFolder(spark, data_path), with_staging=True)
     posting.post_staged(spark, warehouse.path)
     posted = Warehouse(spark, warehouse.path)
@@ -137,7 +149,10 @@ def generate_correction_filings(spark: SparkSession, data_path: str) -> DataFram
 
 
 def run_report_requests(spark: SparkSession, data_path: str) -> DataFrame:
-    """Answer every recorded request, and give each one's outcome."""
+    """Answer every recorded request, and give each one's outcome.
+
+    The version in force decides what is made. A request that cannot be met stops no other.
+    """
     tables = TableFolder(spark, data_path)
     run = reporting.ReportRun(tables, new_folder(spark, "reports"), CREATED_AT)
     return reporting.dispatch_reports(tables["report_requests"], run).select(

@@ -50,6 +50,8 @@ class Table:
         return Table(self.name, self.fields + fields, self.key)
 
 
+# One row per delivery; a greater id is a later one. A batch that is `staged` has its records in
+# the two raw tables, and one that is waiting has them only in its files.
 BATCHES = Table(
     "batches",
     (
@@ -64,6 +66,7 @@ BATCHES = Table(
     key=("batch_id",),
 )
 
+# Staged header records, each a statement for one client, as text and in the file's column order.
 RAW_HEADERS = Table(
     "raw_headers",
     (
@@ -82,6 +85,7 @@ RAW_HEADERS = Table(
     ),
 )
 
+# Staged line records, likewise.
 RAW_LINES = Table(
     "raw_lines",
     (
@@ -101,6 +105,7 @@ RAW_LINES = Table(
     ),
 )
 
+# The reporting companies, with the code of their tax office.
 ENTITIES = Table(
     "entities",
     (
@@ -132,12 +137,14 @@ ENTITY_DEFAULTS = {
     "city": "Warszawa",
 }
 
+# The bank account number behind each short code that lines use.
 ACCOUNTS = Table(
     "accounts",
     (Field("code", width=10), Field("account_no", width=26)),
     key=("code",),
 )
 
+# An entity's balance before its first stored line and after its last.
 BALANCES = Table(
     "balances",
     (
@@ -148,12 +155,14 @@ BALANCES = Table(
     key=("entity_id",),
 )
 
+# Where clients are. A client cannot be registered without an address.
 ADDRESSES = Table(
     "addresses",
     (Field("tax_id", width=20), Field("city", width=30), Field("street", width=30)),
     key=("tax_id",),
 )
 
+# Every name and tax id that a statement has been for, with the address at that time.
 CLIENT_REGISTER = Table(
     "client_register",
     (
@@ -165,6 +174,7 @@ CLIENT_REGISTER = Table(
     key=("client_id",),
 )
 
+# From which period on each version of a report applies, and the handler that makes it.
 REPORT_VERSIONS = Table(
     "report_versions",
     (
@@ -175,6 +185,7 @@ REPORT_VERSIONS = Table(
     key=("report_type", "from_period"),
 )
 
+# Stored statements. Both ends of the date range belong to it.
 POSTED_STATEMENTS = Table(
     "posted_statements",
     (
@@ -190,6 +201,8 @@ POSTED_STATEMENTS = Table(
     key=("statement_id",),
 )
 
+# Stored lines, with ids in load order. The sender is the entity's own account, whichever way the
+# money went.
 POSTED_LINES = Table(
     "posted_lines",
     (
@@ -206,6 +219,7 @@ POSTED_LINES = Table(
     key=("line_id",),
 )
 
+# Calls for a report. One may be recorded several times, always with the same values.
 REPORT_REQUESTS = Table(
     "report_requests",
     (

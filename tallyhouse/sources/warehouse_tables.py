@@ -36,6 +36,7 @@ class Load:
 
 LOADS = Table("loads", tuple(Field(field.name, "bigint") for field in fields(Load)))
 
+# The totals of each month that a load stored, and its batch; null for months that were copied in.
 POSTED_MONTHS = Table(
     "posted_months",
     (
@@ -55,6 +56,7 @@ BALANCES = Table(
     "balances", (*schemas.BALANCES.fields[:2], Field("closing", MONEY_TOTAL, nullable=True))
 )
 
+# The files that a load staged. None of a batch's `is_readable` if one has a bad record.
 STAGED_FILES = Table(
     "staged_files",
     (*_FILE, Field("is_readable", "boolean"), Field("received_at", "timestamp_ntz"), *_SENDER),
@@ -62,6 +64,7 @@ STAGED_FILES = Table(
 
 REPLACED_FILES = Table("replaced_files", (*_FILE, _REPLACED_LOAD_ID))
 
+# Records that could not be staged, with their bytes. A missing file is its record 0.
 QUARANTINE = Table(
     "quarantine",
     (
@@ -94,6 +97,7 @@ ERROR_DETAILS = Table(
     key=("event_id", "detail"),
 )
 
+# The filings on record, each with the batch that its month came from at the time.
 FILED_MONTHS = Table(
     "filed_months",
     (

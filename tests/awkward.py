@@ -52,6 +52,29 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {**_dictionaries(random), **_stored(random), **_deliveries(random), **_requests(random)}
 
 
+def crowded_tables(rows: int = 80_000) -> dict[str, list[dict]]:
+    """The awkward tables, with one statement, staged batch and file too large to be kept whole."""
+    tables = awkward_tables()
+    tables["posted_statements"].append({"statement_id": 100})
+    tables["posted_lines"] += [
+        {"line_id": 10_000 + n, "statement_id": 100, "amount": n / 100 if n % 999 else n}
+        for n in range(rows)
+    ]
+    tables["report_requests"].append({"request_id": 1000})
+    # Half of these lines are copies of one.
+    lines = [{"line_no": str(n % 2 * n), "amount": f"{n % 2 * n},5"} for n in range(rows)]
+    tables["raw_headers"].append({"batch_id": 1000})
+    tables["raw_lines"] += [{**line, "batch_id": 1000} for line in lines]
+    header_file, line_file = file_bytes(HEADER_FILE, [{}]), file_bytes(LINE_FILE, lines)
+    waiting = {"staged": False, "header_file": header_file}
+    tables["batches"] += [
+        {"batch_id": 1000},
+        {"batch_id": 1001, **waiting, "line_file": line_file},
+        {"batch_id": 1002, **waiting, "line_file": line_file + b"cut sh"},
+    ]
+    return tables
+
+
 def _respelled(random: Random, text: str, width: int) -> str:
     return random.choice([text, text.lower(), text.upper(), text.rstrip(), text + " "])[:width]
 

@@ -10,7 +10,8 @@ from tallyhouse import crosscheck
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.plans.setup import scratch_copy
 from tallyhouse.sources.tables import TableFolder
-from tests.support import assert_matches_sql
+from tests.awkward import crowded_tables
+from tests.support import assert_matches_sql, write_folder
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: crosscheck.sql_name(query) for name, query in QUERIES.items()}
@@ -19,6 +20,24 @@ WITH_SQL = [name for name in QUERIES if crosscheck.has_expected_sql(STATEMENTS[n
 FOR_WAREHOUSES = [
     name for name in WITH_SQL if STATEMENTS[name].startswith(("operators", "filings", "analytics"))
 ]
+# These take another path once a group or a file is large.
+CUTTING_UP = [
+    "audit_sample",
+    "build_lines",
+    "generate_monthly_filings",
+    "header_view",
+    "post_staged_batches",
+    "quarantine_file_records",
+    "read_back_filings",
+    "read_line_files",
+    "unusual_amounts",
+    "xml_lines",
+]
+
+
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("crowded"), crowded_tables())
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +80,12 @@ def test_query_gives_the_same_on_a_warehouse(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["crowded"])
+@pytest.mark.parametrize("name", CUTTING_UP)
+def test_query_is_exact_when_one_key_has_most_rows(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(WITH_SQL)))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []
