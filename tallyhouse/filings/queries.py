@@ -15,6 +15,7 @@ from tallyhouse.filings.figures import Scope
 from tallyhouse.operators.balances import closing_balances
 from tallyhouse.operators.requests import requested_filings
 from tallyhouse.operators.totals import overall_account
+from tallyhouse.plans.filing import file_months
 from tallyhouse.schemas import FILED_MONEY, MONTH_KEY
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.tables import Tables
@@ -128,6 +129,7 @@ def _targets(tables: Tables) -> DataFrame:
 
 
 def _write_requested(spark: SparkSession, data_path: str, scope: Scope) -> str:
-    tables, folder = open_tables(spark, data_path), new_folder(spark, "filings")
-    writer.write_filings(_targets(tables), tables, CREATED_AT, folder, scope)
+    requests = open_tables(spark, data_path)["report_requests"]
+    folder = new_folder(spark, "filings")
+    file_months(spark, data_path, requests, CREATED_AT, folder, scope)
     return folder

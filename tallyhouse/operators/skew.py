@@ -8,6 +8,7 @@ goes through `running_total` or `number_rows`.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -149,15 +150,12 @@ def assign_keys(
     )
     # These ids count up without gaps inside a range, and are fixed once they are written.
     ranged = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-    rows_so_far = F.sum("_size").over(Window.orderBy("_range"))
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
-        .select("_range", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    # `shifts` has one row for each shuffle partition, however many rows there are.
-    return (
-        ranged.join(F.broadcast(shifts), "_range")
-        .withColumn(name, F.col(name) + F.col("_shift") + after)
-        .drop("_range", "_shift")
-    )
+    # One row for each shuffle partition, however many rows there are.
+    ranges = ranged.groupBy("_range").agg(F.count("*"), F.max(name)).collect()
+    shifts, rows_so_far = {}, 0
+    for number, size, last_id in sorted(ranges):
+        rows_so_far += size
+        shifts[number] = rows_so_far - last_id
+    by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), "_range")
+    return ranged.withColumn(name, F.col(name) + shift + after).drop("_range")

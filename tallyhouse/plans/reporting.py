@@ -79,12 +79,13 @@ def run_report(
     report_type: str = STATEMENT_REPORT,
     output_kind: str = "xml",
     scope: Scope = Scope.CUMULATIVE,
+    handlers: Mapping[str, Handler] | None = None,
 ) -> DataFrame:
-    """Answer a single request, made now."""
+    """`dispatch_reports` for a single request, made now."""
     now = datetime.now()
     request = [(1, now, report_type, entity_id, period, output_kind)]
     run = ReportRun(open_tables(spark, warehouse_path), output_path, now, scope)
-    return dispatch_reports(spark.createDataFrame(request, REPORT_REQUESTS.ddl), run)
+    return dispatch_reports(spark.createDataFrame(request, REPORT_REQUESTS.ddl), run, handlers)
 
 
 def echo_period(requests: DataFrame, run: ReportRun) -> DataFrame:

@@ -7,6 +7,7 @@ one runs to the end of the record.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ CODE_PAGE = "windows-1250"
 # The bytes to which the code page gives no character.
 _UNDEFINED_BYTES = ("81", "83", "88", "90", "98")
 _CONTROL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
+# Spark knows the code page only with this setting, which it reads when an expression is built.
+_JVM_CHARSETS = "spark.sql.legacy.javaCharsets"
+_changing_charsets = Lock()
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,6 @@ def conform_text(records: DataFrame, kind: FileKind) -> DataFrame:
     A bad record gets the first `reason` that applies and keeps its bytes. For `too_wide`,
     `column_name` is the first column that overflows.
     """
-    # Spark decodes only a few character sets unless it may use those of the JVM.
-    records.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
-    has_bad_byte = " OR ".join(f"contains(content, X'{byte}')" for byte in _UNDEFINED_BYTES)
     reason = (
         F.when(F.isnull("text"), "bad_byte")
         .when(F.col("text").rlike(_CONTROL_CHARACTER), "control_character")
@@ -55,7 +56,7 @@ def conform_text(records: DataFrame, kind: FileKind) -> DataFrame:
         .when(F.isnotnull("column_name"), "too_wide")
     )
     return (
-        records.withColumn("text", F.when(~F.expr(has_bad_byte), F.decode("content", CODE_PAGE)))
+        _with_text(records)
         .withColumn("fields", computed_once(F.split("text", "\t", len(kind.fields))))
         .withColumn("column_name", _first_too_wide(kind))
         .withColumn("reason", reason)
@@ -89,6 +90,19 @@ def bad_records(conformed: DataFrame) -> DataFrame:
     )
 
 
+def _with_text(records: DataFrame) -> DataFrame:
+    """Add the decoded `text`, which is null if the record has an undefined byte."""
+    has_bad_byte = F.expr(" OR ".join(f"contains(content, X'{byte}')" for byte in _UNDEFINED_BYTES))
+    conf = records.sparkSession.conf
+    with _changing_charsets:
+        before = conf.get(_JVM_CHARSETS)
+        conf.set(_JVM_CHARSETS, "true")
+        try:
+            return records.withColumn("text", F.when(~has_bad_byte, F.decode("content", CODE_PAGE)))
+        finally:
+            conf.set(_JVM_CHARSETS, before)
+
+
 def _first_too_wide(kind: FileKind) -> Column:
     cases = " ".join(
         f"WHEN length(get(fields, {place})) > {field.width} THEN '{field.name}'"

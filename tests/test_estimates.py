@@ -160,6 +160,15 @@ def test_planted_payments_lead_the_ranking_for_the_right_reason(spark):
     assert rows_of(top, "line_id", "main_reason") == list(enumerate(planted, 1))
 
 
+def test_misread_decimal_commas_rank_high_among_generated_payments(spark, generated):
+    is_misread = F.col("line_id") % 211 == 0
+    amount = F.when(is_misread, F.col("amount") * 100).otherwise(F.col("amount"))
+    ledger = TableFolder(spark, generated).ledger().withColumn("amount", amount)
+    ranked = learn_suspicious_payments(ledger).withColumn("is_misread", is_misread).toPandas()
+    from_the_top = ranked.entity_rank / ranked.groupby("entity_id").entity_rank.transform("max")
+    assert (from_the_top[ranked.is_misread] <= 0.1).mean() > 0.8
+
+
 def test_every_debit_gets_a_finite_score_and_a_rank(spark, awkward):
     ledger = ledger_of(awkward)
     ranked = queries.learn_suspicious_payments(spark, awkward).toPandas()

@@ -56,6 +56,7 @@ def test_every_character_of_the_code_page_comes_back(spark, inbox):
     inbox.deliver(frame(spark, "batches", [{**upload(1), "line_file": line_file}]))
     lines = good_rows(inbox.read(inbox.deliveries(), LINE_FILE), LINE_FILE)
     assert rows_of(lines, "description") == sorted((text,) for text in texts)
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
 def test_bad_records_keep_their_bytes_and_first_reason(tmp_path, inbox):
