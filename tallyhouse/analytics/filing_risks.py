@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import HOME_CURRENCY, turnover
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.text import bare_tax_id, fold
 from tallyhouse.operators.views import listed_lines
 from tallyhouse.schemas import MONTH_KEY
@@ -26,7 +27,7 @@ def check_identifiers(entities: DataFrame, accounts: DataFrame) -> DataFrame:
     tax_ids = entities.select(
         F.lit("entities").alias("table_name"),
         F.col("entity_id").alias("row_key"),
-        bare_tax_id("tax_id").alias("identifier"),
+        computed_once(bare_tax_id("tax_id")).alias("identifier"),
     )
     numbers = accounts.select(F.lit("accounts"), "code", F.col("account_no").alias("identifier"))
     return (
@@ -54,7 +55,8 @@ def _problem(digits: int, adds_up: Column) -> Column:
 
 
 def _tax_id_adds_up() -> Column:
-    *digits, check_digit = (F.substring("identifier", i, 1).try_cast("int") for i in range(1, 11))
+    characters = (F.substring("identifier", place, 1) for place in range(1, 11))
+    *digits, check_digit = (F.ascii(character) - ord("0") for character in characters)
     weighted = sum(weight * digit for weight, digit in zip(_TAX_ID_WEIGHTS, digits, strict=True))
     return weighted % 11 == check_digit
 

@@ -106,8 +106,8 @@ def first_digit_test(ledger: DataFrame) -> DataFrame:
     return counts.select(
         "entity_id",
         "line_count",
-        (sum(map(F.abs, gaps.values())) / len(gaps)).alias("mean_deviation"),
-        (squares * F.col("line_count")).alias("chi_square"),
+        F.round(sum(map(F.abs, gaps.values())) / len(gaps), 6).alias("mean_deviation"),
+        F.round(squares * F.col("line_count"), 2).alias("chi_square"),
         F.greatest(*by_gap)["digit"].alias("most_excess_digit"),
     )
 

@@ -10,8 +10,8 @@ gaps AS (
           FROM digits GROUP BY entity_id)
     LEFT JOIN digits USING (entity_id, digit)
 )
-SELECT entity_id, line_count, avg(abs(gap)) AS mean_deviation,
-       sum(line_count * gap * gap / log10(1 + 1 / digit)) AS chi_square,
+SELECT entity_id, line_count, round(avg(abs(gap)), 6) AS mean_deviation,
+       round(sum(line_count * gap * gap / log10(1 + 1 / digit)), 2) AS chi_square,
        arg_max(digit, gap) AS most_excess_digit
 FROM gaps
 GROUP BY entity_id, line_count

@@ -96,16 +96,21 @@ def shown_lines(tables: Tables, filing_key: Sequence[str] = MONTH_KEY) -> DataFr
     return materialize(listed_lines(tables).select(*filing_key, *FILING_ORDER, *shown))
 
 
-def with_line_xml(lines: DataFrame, row_label: str) -> DataFrame:
-    """Add `amount_text` and the line's element as `xml`, numbered by the column `row_label`."""
-    values = {"row_label": F.col(row_label), "amount_text": format_amount("amount")}
-    return lines.withColumns(values).withColumn("xml", record(layout.LINE, layout.LINE_LEAVES))
+def with_line_texts(lines: DataFrame, row_label: str) -> DataFrame:
+    """Add what `line_xml` needs: `amount_text`, and the given column as `row_label`."""
+    texts = {"row_label": F.col(row_label).cast("string"), "amount_text": format_amount("amount")}
+    return lines.withColumns(texts)
+
+
+def line_xml() -> Column:
+    """A line's element."""
+    return record(layout.LINE, layout.LINE_LEAVES)
 
 
 def xml_lines(tables: Tables) -> DataFrame:
-    """Every listed line's element in cumulative scope, and its `line_position` in its filing."""
+    """Every listed line's `xml` in cumulative scope, and its `line_position` in its filing."""
     numbered = number_rows(shown_lines(tables), "line_position", MONTH_KEY, FILING_ORDER)
-    return with_line_xml(numbered, "statement_no")
+    return with_line_texts(numbered, "statement_no").withColumn("xml", line_xml())
 
 
 def control_xml() -> Column:

@@ -36,8 +36,8 @@ def assemble_filings(
     """Build one document per target, even for a month without lines.
 
     `targets` are distinct months of known entities, optionally with a `correction_no`. Returns a
-    row per filing, and the `xml` fragments that make up the documents in `FRAGMENT_ORDER`. The
-    fragments of a large filing say which `part` of it they belong to.
+    row per filing, and the fragments whose `fragment_xml` makes up the documents when it is put in
+    `FRAGMENT_ORDER`. The fragments of a large filing say which `part` of it they belong to.
     """
     spark = targets.sparkSession
     targets = materialize(sections.with_correction_no(targets).select(*FILING_KEY))
@@ -57,10 +57,14 @@ def assemble_filings(
     if scope is Scope.MONTHLY:
         row_label = "line_position"
         lines = number_rows(lines, row_label, MONTH_KEY, FILING_ORDER, slicer)
-    elements = sections.with_line_xml(lines, row_label).select(*FILING_KEY, *FRAGMENT_ORDER, "xml")
+    lines = sections.with_line_texts(lines, row_label)
     others = _other_sections(filings, figures.balances, tables["entities"], created_at)
-    fragments = elements.unionByName(others, allowMissingColumns=True)
-    return filings, slicer.add_slice(fragments, "part")
+    return filings, slicer.add_slice(lines.unionByName(others, allowMissingColumns=True), "part")
+
+
+def fragment_xml() -> Column:
+    """The text of a row that `assemble_filings` gives."""
+    return F.coalesce("section_xml", sections.line_xml())
 
 
 def write_filings(
@@ -76,11 +80,9 @@ def write_filings(
     Returns a row per file: its month, `correction_no`, `row_count` and `file_path`.
     """
     filings, fragments = assemble_filings(targets, tables, created_at, scope, lines_per_part)
-    named = fragments.select(
-        layout.file_name().alias("name"), "part", *FRAGMENT_ORDER, F.col("xml").alias("text")
-    )
+    named = fragments.withColumn("name", layout.file_name())
     # The text itself settles the order of an entity's several balance sections.
-    write_documents(named, folder, [*FRAGMENT_ORDER, "text"])
+    write_documents(named, folder, [*FRAGMENT_ORDER, "section_xml"], fragment_xml())
     location = paths.absolute(targets.sparkSession, folder).removeprefix("file:")
     file_path = F.concat(F.lit(f"{location}/"), layout.file_name())
     return filings.select(*FILING_KEY, "row_count", file_path.alias("file_path"))
@@ -92,8 +94,8 @@ def _other_sections(
     """All that stands before and after a filing's lines."""
 
     def fragments(rows: DataFrame, section_no: int, *pieces: Column | str) -> DataFrame:
-        xml = F.concat_ws("\n", *pieces)
-        return rows.select(*FILING_KEY, F.lit(section_no).alias("section_no"), xml.alias("xml"))
+        xml = F.concat_ws("\n", *pieces).alias("section_xml")
+        return rows.select(*FILING_KEY, F.lit(section_no).alias("section_no"), xml)
 
     headed = sections.xml_entity(sections.xml_header(filings, entities, created_at))
     prologue = F.lit(f"{layout.DECLARATION}\n{start_tag(layout.ROOT, layout.ROOT_ATTRIBUTES)}")

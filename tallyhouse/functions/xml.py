@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that XML 1.0 cannot hold at all.
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_FORBIDDEN = [chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r"]
 # Line breaks are escaped because a parser would otherwise normalise them.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
 _NEEDS_CARE = r"[\x00-\x1F&<>\x{FFFE}\x{FFFF}]"
@@ -18,7 +18,8 @@ _NEEDS_CARE = r"[\x00-\x1F&<>\x{FFFE}\x{FFFF}]"
 def escape(name: str) -> Column:
     """The named column as text that parses back to itself. Forbidden characters become `?`."""
     text = f"CAST({name} AS string)"
-    escaped = f"regexp_replace({text}, r'{_FORBIDDEN}', '?')"
+    forbidden = "".join(_FORBIDDEN).encode().hex()
+    escaped = f"translate({text}, string(X'{forbidden}'), repeat('?', {len(_FORBIDDEN)}))"
     for character, entity in _ESCAPES.items():
         escaped = f"replace({escaped}, chr({ord(character)}), '{entity}')"
     return F.expr(f"if({text} RLIKE r'{_NEEDS_CARE}', {escaped}, {text})")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.scratch import materialize, materialize_counting
 
+# So many frontiers are merged into one table, which keeps the plans of a deep search short.
+_FRONTIERS_PER_TABLE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` that is linked to a greater one, its `component`: the greatest it reaches.
@@ -41,19 +44,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every `node` that `origins` reach, its fewest `hops`, and the least node it comes `via`."""
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
-    reached = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
+    frontier = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")))
+    reached = frontier
     for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).select(F.col("node").alias("source"))
-        found = (
-            edges.join(frontier, "source", "left_semi")
+        # The frontier is a table of its own, so the edges are not shuffled while it is small.
+        frontier, size = materialize_counting(
+            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"))
             .join(reached, "node", "left_anti")
         )
-        is_new = F.col("hops") == hops
-        reached, added = materialize_counting(reached.unionByName(found), F.count_if(is_new))
-        if not added:
+        if not size:
             break
+        reached = reached.unionByName(frontier)
+        if hops % _FRONTIERS_PER_TABLE == 0:
+            reached = materialize(reached.hint("rebalance"))
     return reached
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize_counting, temporary_folder
@@ -13,10 +13,13 @@ from tallyhouse.session import run_in_tasks
 from tallyhouse.sources import paths, task_files
 
 
-def write_documents(fragments: DataFrame, folder: str, order_by: Sequence[str]) -> None:
+def write_documents(
+    fragments: DataFrame, folder: str, order_by: Sequence[str], text: Column
+) -> None:
     """Write each fragment's `text` as a UTF-8 line of the file `folder/name`, in the given order.
 
-    A file of the same name is replaced in one step, and other files in the folder stay.
+    `text` is computed last, so only the values that it is made of are shuffled and sorted. A file
+    of the same name is replaced in one step, and other files in the folder stay.
 
     `part` is null throughout a document that one task can write. In a larger one it is a number
     from 0 that never falls along the order. The parts are sorted and encoded in parallel, and only
@@ -28,7 +31,7 @@ def write_documents(fragments: DataFrame, folder: str, order_by: Sequence[str])
         fragments.fillna(task_files.WHOLE, "part")
         .repartition("name", "part")
         .sortWithinPartitions("name", "part", *order_by)
-        .select("name", "part", F.concat("text", F.lit("\n")).cast("binary").alias("content"))
+        .select("name", "part", F.concat(text, F.lit("\n")).cast("binary").alias("content"))
     )
     with temporary_folder(spark, folder) as drafts:
         write_parts = partial(task_files.write_parts, folder, drafts)
