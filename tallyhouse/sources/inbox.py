@@ -5,9 +5,10 @@
     ready/<drop>.json                     the delivery note, written last
     archive/                              files of loaded batches that were put aside, and a list
 
-A drop's name is made of letters, digits and hyphens. Its batches count as delivered once its note
-is there, so a half-copied file is never read. The note has one line of JSON for each batch, with
-`batch_id`, `received_at`, `user_name` and `host_name`; without `received_at`, the time of the note
+A drop's name starts with a letter or digit, and may also have dots and hyphens. Its batches count
+as delivered once its note is there, so a half-copied file is never read; the note itself is best
+written under another ending and then renamed. It has one line of JSON for each batch, with
+`batch_id`, `received_at`, `user_name` and `host_name`. Without `received_at`, the time of the note
 is taken. A batch that comes again in a later drop is read from that one.
 """
 
@@ -33,6 +34,8 @@ from tallyhouse.sources.statement_files import (
 from tallyhouse.sources.text_files import read_records
 
 _NOTE_SCHEMA = "batch_id bigint, received_at string, user_name string, host_name string"
+# A note that cannot be read stops the import, or its batches would be lost without a trace.
+_NOTE_OPTIONS = {"pathGlobFilter": "*.json", "mode": "FAILFAST"}
 
 
 class Inbox:
@@ -68,7 +71,7 @@ class Inbox:
         Give a micro-batch of `delivery_stream` as `noted` to look at its notes only.
         """
         if noted is None:
-            noted = _noted_batches(self.spark.read.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST"))
+            noted = _noted_batches(self.spark.read.json(self._notes, _NOTE_SCHEMA, **_NOTE_OPTIONS))
         note = F.struct("noted_at", "drop", "received_at", "user_name", "host_name")
         latest = noted.groupBy("batch_id").agg(F.max(note).alias("note"))
         delivered = latest.select("batch_id", "note.*").drop("noted_at")
@@ -83,7 +86,7 @@ class Inbox:
         reader = self.spark.readStream.option("maxFilesPerTrigger", drops_per_trigger)
         # A note that was copied in with an old file time must not be passed over.
         reader = reader.option("maxFileAge", "36500d")
-        return _noted_batches(reader.json(self._notes, _NOTE_SCHEMA, mode="FAILFAST"))
+        return _noted_batches(reader.json(self._notes, _NOTE_SCHEMA, **_NOTE_OPTIONS))
 
     def read(
         self, deliveries: DataFrame, kind: FileKind, drops: Sequence[str] | None = None
@@ -139,7 +142,7 @@ def _noted_batches(notes: DataFrame) -> DataFrame:
     stated_time = F.col("received_at").try_cast("timestamp_ntz")
     return notes.select(
         F.coalesce("batch_id", no_id).alias("batch_id"),
-        F.substring_index(note_name, ".", 1).alias("drop"),
+        F.regexp_replace(note_name, r"\.json\z", "").alias("drop"),
         noted_at.alias("noted_at"),
         F.coalesce(stated_time, noted_at.cast("timestamp_ntz")).alias("received_at"),
         F.coalesce("user_name", F.lit("")).alias("user_name"),

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Looked up by its full name, which takes one call to the JVM and not one for each package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def filesystem(spark: SparkSession, path: str) -> JavaObject:

@@ -81,10 +81,11 @@ def test_bad_records_keep_their_bytes_and_first_reason(tmp_path, inbox):
 
 
 def test_a_batch_is_read_once_from_its_latest_complete_drop(tmp_path, inbox):
-    for name, notes in {"z": [{"batch_id": 1}], "a": [{"batch_id": 1}] * 2, "open": None}.items():
+    (tmp_path / "ready" / "open.json.partial").write_text('{"batch_')
+    for name, notes in {"z": [{"batch_id": 1}], "a.1": [{"batch_id": 1}] * 2, "open": None}.items():
         drop(tmp_path, name, {"1.line.txt": file_bytes(LINE_FILE, [{"description": name}])}, notes)
     os.utime(tmp_path / "ready" / "z.json", (1000, 1000))
-    assert rows_of(inbox.read(inbox.deliveries(), LINE_FILE), "description") == [("a",)]
+    assert rows_of(inbox.read(inbox.deliveries(), LINE_FILE), "description") == [("a.1",)]
 
 
 def test_a_note_keeps_its_local_time_exactly(spark, inbox):

@@ -71,7 +71,11 @@ def test_slices_grow_when_there_would_be_too_many(rows, monkeypatch):
 
 def test_a_hot_group_is_numbered_by_several_tasks_without_being_asked(spark):
     rows = materialize(spark.range(150_000).withColumn("team", F.lit("hot")))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, as_if_large):
         numbered = skew.number_rows(rows, "place", ["team"], ["id"])
         per_task = numbered.groupBy(F.spark_partition_id().alias("task")).agg(
             F.count("*").alias("rows"), F.bool_and(F.col("place") == F.col("id") + 1).alias("right")
