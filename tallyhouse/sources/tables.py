@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import ledger
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.schemas import MONTH_KEY, TABLES, Table
 from tallyhouse.sources import paths
 
@@ -37,7 +38,8 @@ class Tables(ABC):
 
         Any further columns of `months` are added to those statements.
         """
-        return self.replacing(posted_statements=self["posted_statements"].join(months, MONTH_KEY))
+        statements = join_summary(self["posted_statements"], months, MONTH_KEY)
+        return self.replacing(posted_statements=statements)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped. Nothing is written."""
