@@ -71,7 +71,8 @@ def keep_request_bursts(
         touched = slots.read().join(slots.changed_in(epoch), MONTH_KEY, "left_semi")
         bursts.update(_join_slots(touched, gap), epoch)
 
-    return slots.fed_by(per_slot, f"{checkpoint_path}/progress").foreachBatch(update)
+    writer = per_slot.writeStream.outputMode("update").foreachBatch(update)
+    return writer.option("checkpointLocation", f"{checkpoint_path}/progress")
 
 
 def _join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:

@@ -34,7 +34,8 @@ class LiveTable:
     def update(self, rows: DataFrame, epoch: int) -> None:
         """Let `rows` take the place of all earlier rows with their keys."""
         changes = conform(rows, self.table)
-        if epoch == 0 or epoch % self.epochs_per_folder:
+        starts_next_folder = epoch > 0 and epoch % self.epochs_per_folder == 0
+        if not starts_next_folder:
             self._append(changes, epoch)
             return
         with temporary_steps(self.spark):
