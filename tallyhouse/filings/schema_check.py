@@ -6,6 +6,7 @@ sections are validated on an outline: the document with all lines but the first
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyhouse.filings import layout
 from tallyhouse.filings.reader import line_of_piece, plain_path, scan_pieces, sections_of_piece
 from tallyhouse.functions.xml import start_tag
-from tallyhouse.scratch import runs_locally
+from tallyhouse.scratch import new_folder
+from tallyhouse.sources import paths
 
 # The schema first, and then the files that it imports.
 BUNDLED_SCHEMA = tuple(
@@ -85,12 +87,21 @@ def validate_filings(
 
 
 def _distribute(spark: SparkSession, schema_files: Sequence[str]) -> str:
-    """The path under which tasks find the schema with its imports beside it."""
-    if runs_locally(spark):
-        return schema_files[0]
+    """The path under which tasks find the schema with its imports beside it.
+
+    The validator reads imports only as local files. So unless the shared folder is a mounted one,
+    the files are sent to each executor's working directory.
+    """
+    folder = paths.absolute(spark, new_folder(spark, "schema"))
+    name = Path(schema_files[0]).name
+    if not folder.startswith("file:"):
+        for file in schema_files:
+            spark.sparkContext.addFile(file)
+        return name
+    paths.make_folder(spark, folder)
     for file in schema_files:
-        spark.sparkContext.addFile(file)
-    return Path(schema_files[0]).name
+        shutil.copy(file, folder.removeprefix("file:"))
+    return f"{folder}/{name}"
 
 
 def _standalone(section: Column) -> Column:

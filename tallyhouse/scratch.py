@@ -20,18 +20,13 @@ from tallyhouse.sources import paths
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not runs_locally(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

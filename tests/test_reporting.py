@@ -93,6 +93,22 @@ def test_a_month_from_the_command_line(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(saved), "period", "closing") == [("202403", 960)]
 
 
+def test_a_month_end_and_its_upkeep_from_the_command_line(site, capsys):
+    def run(*arguments):
+        assert cli.main(arguments, site.spark) == 0
+        return capsys.readouterr().out
+
+    inbox, warehouse, output = site.inbox_path, site.warehouse_path, site.output_path
+    compacted = str(site.folder / "compacted")
+    site.deliver(upload(12))
+    assert "202403" in run("load-headers", inbox, warehouse)
+    assert "202403_E1.xml" in run("month-end", inbox, warehouse, output)
+    run("copy", warehouse, compacted, "--with-staging")
+    assert "superseded" in run("post", compacted)
+    assert ".xml" not in run("correct", compacted, output)
+    assert "202403_e2.xml" in run("file", compacted, f"{output}-drafts", "202403", "--draft")
+
+
 def test_every_query_is_listed_and_explained(capsys):
     assert cli.main(["queries"]) == 0
     listed = [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()]
