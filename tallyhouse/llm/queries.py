@@ -13,9 +13,25 @@ from tallyhouse.llm import stages
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.credentials import STRONG_PARTS, find_secrets
 from tallyhouse.llm.exact_dedup import find_exact_copies
+from tallyhouse.llm.license_texts import CORE_PHRASES
+from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.neighbours import build_index
+from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import find_near_copies
 
 
+def repeated_text(spark: SparkSession, data_path: str) -> DataFrame:
+    """How much of each document repeats 100 bytes from earlier, and a digest of what is left."""
+    none = F.lit(0).cast("bigint")
+    return remove_repeats(read_table(spark, data_path, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", none, lambda n, it: n + it.end - it.start).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_path: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
     docs = read_table(spark, data_path, "documents")
@@ -38,6 +54,26 @@ def source_mix(spark: SparkSession, data_path: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def license_labels(spark: SparkSession, data_path: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the core phrases stand."""
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{spans}.label")), ",")
+
+    core = F.filter("licenses", lambda it: it.template.isin(*CORE_PHRASES))
+    scanned = scan_licenses(read_table(spark, data_path, "documents")).withColumn("core", core)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("core").cast("bigint").alias("n_base"),
+        F.array_min("core.start").alias("first_word"),
+        F.array_max("core.start").alias("last_word"),
+        labels("core").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
 def near_copies(spark: SparkSession, data_path: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
     groups = find_near_copies(read_table(spark, data_path, "documents"))
@@ -45,6 +81,12 @@ def near_copies(spark: SparkSession, data_path: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def nearest_neighbours(spark: SparkSession, data_path: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each whose id is a multiple of 100."""
+    vectors = read_table(spark, data_path, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def exact_copies(spark: SparkSession, data_path: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return find_exact_copies(read_table(spark, data_path, "documents")).drop("text_hash")
