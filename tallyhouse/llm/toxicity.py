@@ -103,7 +103,7 @@ def train_toxicity(
         return ToxicityModel(sizes, features, ratios, np.zeros(0), prior)
     # Standardizing the features would undo their scale.
     fitted = LogisticRegression(
-        regParam=penalty / (n_toxic + n_clean), standardization=False, maxIter=30, tol=1e-4
+        regParam=penalty / (n_toxic + n_clean), standardization=False, weightCol="count", maxIter=40
     ).fit(_scaled_vectors(examples, sizes, features, ratios))
     return ToxicityModel(sizes, features, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
@@ -180,17 +180,25 @@ def _telling_features(
 def _scaled_vectors(
     examples: DataFrame, sizes: Sequence[int], features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
-    def vectorize(batches: Batches) -> Batches:
-        for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.slice(first, 1024)
-                values = np.zeros((len(part), len(features)), np.float32)
-                for rows, columns in _find_features(part["text"], sizes, features):
-                    values[rows, columns] = ratios[columns]
-                vectors = list_array(values.ravel(), np.arange(len(part) + 1) * len(features))
-                yield pa.record_batch({"toxic": part["toxic"], "values": vectors})
-
-    return examples.mapInArrow(vectorize, "toxic boolean, values array<float>").select(
-        F.col("toxic").cast("double").alias("label"),
-        array_to_vector(F.col("values")).alias("features"),
-    )
+    """Each distinct `label` and vector of `features` in the sample, with its `count`.
+
+    Most clean texts have the same few features, so these are far fewer than the examples. In one
+    sorted partition, the fit adds them up in the same order every time and gives the same model.
+    """
+
+    def as_bits(texts: pa.Array) -> pa.Array:
+        has = np.zeros((len(texts), len(features)), bool)
+        for rows, columns in _find_features(texts, sizes, features):
+            has[rows, columns] = True
+        return pa.array(map(bytes, np.packbits(has, axis=1)), pa.binary())
+
+    def scaled(bits: pa.Array) -> pa.Array:
+        has = np.unpackbits(flat_bytes(bits)[0].reshape(len(bits), -1), 1, len(features))
+        values = has * ratios.astype(np.float32)
+        return list_array(values.ravel(), np.arange(len(bits) + 1) * len(features))
+
+    label = F.col("toxic").cast("double").alias("label")
+    patterns = examples.select(label, F.arrow_udf(as_bits, "binary")("text").alias("bits"))
+    counted = patterns.groupBy("label", "bits").count().repartition(1)
+    vectors = array_to_vector(F.arrow_udf(scaled, "array<float>")("bits"))
+    return counted.sortWithinPartitions("label", "bits").withColumn("features", vectors)
