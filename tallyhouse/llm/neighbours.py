@@ -24,6 +24,7 @@ from tallyhouse.llm.arrays import list_array, offsets_of, ranges
 from tallyhouse.llm.corpus import bounded_sample
 from tallyhouse.scratch import materialize
 
+_VECTORS_PER_STEP = 256
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -78,7 +79,7 @@ class PermutationIndex:
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 1024, prefix_length: int = 128, seed: int = 0
+    vectors: DataFrame, n_pivots: int = 4096, prefix_length: int = 128, seed: int = 0
 ) -> PermutationIndex:
     """Index every (`vec_id`, `embedding`) by its `prefix_length` nearest of `n_pivots` pivots.
 
@@ -101,7 +102,7 @@ class InvertedFiles:
 
     def __init__(self, permutations: np.ndarray, n_pivots: int) -> None:
         self._n_rows, self._length = permutations.shape
-        by_pivot = np.argsort(permutations.ravel(), kind="stable").astype(np.int32)
+        by_pivot = np.argsort(permutations.ravel()).astype(np.int32)
         self._rows, self._places = np.divmod(by_pivot, self._length)
         self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
         self._starts = offsets_of(self._sizes)
@@ -136,10 +137,14 @@ def _with_permutation(rows: DataFrame, pivots: np.ndarray, length: int) -> DataF
 
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
         nearest = np.empty((len(vectors), length), np.int32)
-        for first in range(0, len(vectors), 1024):
-            points = _matrix(vectors[first : first + 1024], pivots.shape[1])[:, : pivots.shape[1]]
-            remoteness = (centred**2).sum(axis=1) - 2 * (points - origin) @ centred.T
-            nearest[first : first + 1024] = np.argsort(remoteness, axis=1)[:, :length]
+        squares = (centred**2).sum(axis=1)
+        for first in range(0, len(vectors), _VECTORS_PER_STEP):
+            step = slice(first, first + _VECTORS_PER_STEP)
+            points = _matrix(vectors[step], centred.shape[1])[:, : centred.shape[1]]
+            remoteness = squares - 2 * (points - origin) @ centred.T
+            near = np.argpartition(remoteness, length - 1)[:, :length]
+            in_order = np.argsort(np.take_along_axis(remoteness, near, 1))
+            nearest[step] = np.take_along_axis(near, in_order, 1)
         return list_array(nearest.ravel(), np.arange(len(vectors) + 1) * length)
 
     return rows.withColumn("permutation", F.arrow_udf(nearest_pivots, "array<int>")("vector"))
