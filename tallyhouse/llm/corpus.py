@@ -63,7 +63,7 @@ def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> Dat
     keyed = docs.select(
         F.struct(document_id(), *names[1:], text_hash()).alias("key"), F.struct("*").alias("row")
     )
-    twins = Window.partitionBy("key").orderBy("row")
+    twins = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     place = F.row_number().over(twins)
     everyone = twins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.floor((F.col("copies") - place) / F.count("*").over(everyone)) + 1
