@@ -1,12 +1,18 @@
-"""From raw documents to a packing plan: filter, deduplicate, mix and pack."""
+"""From raw documents to a packing plan: filter, deduplicate, mix and pack.
+
+    spark-submit corpus_pipeline.py tables/ plan/
+"""
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import stages
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.scratch import materialize
+from tallyhouse.session import build_session
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -27,3 +33,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("plan", help="the new folder for the packing plan")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.plan)
