@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.arrays import Batches, binary_array, offsets_of, owners, ranges, small_batches
 from tallyhouse.llm.corpus import document_id, whole_text
-from tallyhouse.llm.tokens import encode_by_word, encode_texts, load_tokenizer
+from tallyhouse.llm.tokens import Encoder
 
 CAPACITY = 4096
 _ID = np.dtype("<u4")
@@ -73,13 +73,15 @@ def cut_pieces(
     A null or empty text is one piece that holds only `end_id`. Rows with a null or repeated id are
     documents of their own, and even identical rows are dealt independently. No rows give no rows.
     """
-    encode = encode_by_word if drops_white_space else encode_texts
+    # A Python worker keeps a broadcast from one task to the next, and with it the words it knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def cut(batches: Batches) -> Batches:
-        tokenizer, seen = None, Counter()
+        worker, seen = per_worker.value, Counter()
         for batch in small_batches(batches, 8 << 20):
-            tokenizer = tokenizer or load_tokenizer(vocabulary)
-            ids, offsets = encode(tokenizer, batch["text"])
+            if "encoder" not in worker:
+                worker["encoder"] = Encoder(worker["vocabulary"], drops_white_space)
+            ids, offsets = worker["encoder"].encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID)
             doc_tokens = np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // capacity)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import list_array, offsets_of, split_words, text_slices
@@ -40,9 +41,32 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(ids), offsets_of(lengths)
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """`encode_texts` for a tokenizer that drops white space. Each distinct word is encoded once."""
-    words, word_offsets = split_words(texts)
-    words = words.dictionary_encode()
-    spelled = list_array(*encode_texts(tokenizer, words.dictionary)).take(words.indices)
-    return spelled.flatten().to_numpy(), offsets_of(spelled.value_lengths())[word_offsets]
+class Encoder:
+    """`encode_texts` for one batch of texts after another.
+
+    A tokenizer that `drops_white_space` reads every word on its own. Its ids are then remembered
+    for up to `max_words` words, the first that are met and so the frequent ones among them.
+    """
+
+    def __init__(self, vocabulary: str, drops_white_space: bool, max_words: int = 1 << 20) -> None:
+        self._tokenizer = load_tokenizer(vocabulary)
+        self._by_word, self._max_words = drops_white_space, max_words
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_word:
+            return encode_texts(self._tokenizer, texts)
+        words, word_offsets = split_words(texts)
+        words = words.dictionary_encode()
+        spelled = self._look_up(words.dictionary).take(words.indices)
+        return spelled.flatten().to_numpy(), offsets_of(spelled.value_lengths())[word_offsets]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, list_array(*encode_texts(self._tokenizer, new))])
+        self._words = pa.concat_arrays([self._words, new])[: self._max_words]
+        self._ids = ids[: self._max_words]
+        return ids.take(places)
