@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.text import folded
 from tallyhouse.schemas import MONTH_KEY, Field, Table
+from tallyhouse.scratch import materialize, temporary_steps
 from tallyhouse.streaming.live_table import LiveTable
 
 # All bursts of a filing are restated together, since a late request can join two of them.
@@ -50,29 +51,49 @@ def keep_request_bursts(
     bursts = LiveTable(spark, table_path, REQUEST_BURSTS)
     slots = LiveTable(spark, f"{checkpoint_path}/slots", _SLOTS)
     slot = F.window("requested_at", f"{gap // timedelta(microseconds=1)} microseconds")
-    per_slot = (
+
+    @temporary_steps(spark)
+    def update(arrived: DataFrame, epoch: int) -> None:
+        per_slot = arrived.where("is_new").groupBy(*MONTH_KEY, slot).agg(*_sums())
+        new = materialize(per_slot.withColumn("slot_start", F.col("window.start")), spark)
+        slots.update(slots.accumulated(new, _sums(), epoch), epoch)
+        bursts.update(_join_slots(slots.read(only=new.select(*MONTH_KEY)), gap), epoch)
+
+    writer = _first_sightings(requests).writeStream.outputMode("update").foreachBatch(update)
+    return writer.option("checkpointLocation", f"{checkpoint_path}/progress")
+
+
+def _first_sightings(requests: DataFrame) -> DataFrame:
+    """Each request of a micro-batch as a burst of its own, and whether it `is_new`.
+
+    This is the only state: one row for each request. It is an aggregate because that, unlike
+    `dropDuplicates`, merges a mass of copies before the shuffle. In a stream, the current time is
+    that of the micro-batch, and is the same when that is repeated.
+    """
+    return (
         requests.where(F.isnotnull("entity_id"))
-        # In two steps, so that a mass of copies of one request never meets in a single task.
-        .withColumn("read_by", F.spark_partition_id())
-        .dropDuplicates(["request_id", "read_by"])
-        .dropDuplicates(["request_id"])
-        .groupBy(*folded("entity_id"), "period", slot)
-        .agg(
-            F.min("requested_at").alias("first_requested_at"),
-            F.max("requested_at").alias("last_requested_at"),
-            F.count("*").alias("request_count"),
-            F.max("request_id").alias("last_request_id"),
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("request_id", *folded("entity_id"), "period", "requested_at")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .selectExpr(
+            *MONTH_KEY,
+            "requested_at",
+            "requested_at AS first_requested_at",
+            "requested_at AS last_requested_at",
+            "1 AS request_count",
+            "request_id AS last_request_id",
+            "is_new",
         )
-        .withColumn("slot_start", F.col("window.start"))
     )
 
-    def update(changed_slots: DataFrame, epoch: int) -> None:
-        slots.update(changed_slots, epoch)
-        touched = slots.read().join(slots.changed_in(epoch), MONTH_KEY, "left_semi")
-        bursts.update(_join_slots(touched, gap), epoch)
 
-    writer = per_slot.writeStream.outputMode("update").foreachBatch(update)
-    return writer.option("checkpointLocation", f"{checkpoint_path}/progress")
+def _sums() -> list[Column]:
+    return [
+        F.min("first_requested_at").alias("first_requested_at"),
+        F.max("last_requested_at").alias("last_requested_at"),
+        F.sum("request_count").alias("request_count"),
+        F.max("last_request_id").alias("last_request_id"),
+    ]
 
 
 def _join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
@@ -82,10 +103,5 @@ def _join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
         slots.withColumn("follows_gap", F.col("first_requested_at") > previous_end + F.lit(gap))
         .withColumn("burst", F.count_if("follows_gap").over(in_time_order))
         .groupBy(*MONTH_KEY, "burst")
-        .agg(
-            F.min("first_requested_at").alias("first_requested_at"),
-            F.max("last_requested_at").alias("last_requested_at"),
-            F.sum("request_count").alias("request_count"),
-            F.max("last_request_id").alias("last_request_id"),
-        )
+        .agg(*_sums())
     )

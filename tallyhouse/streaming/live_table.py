@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,18 +45,29 @@ class LiveTable:
             unchanged = self.read(before=epoch).join(changes, list(self.table.key), "left_anti")
             self._append(changes.unionByName(unchanged), epoch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the micro-batch `before`."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before the micro-batch `before`.
+
+        `only` has some or all of the key columns. No other key's rows are shuffled or ranked.
+        """
         changes = self._changes()
         if before is not None:
             changes = changes.where(F.col("epoch") < before)
+        if only is not None:
+            key = [name for name in self.table.key if name in only.columns]
+            changes = changes.join(only, key, "left_semi")
         newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("epoch"))
         ranked = changes.withColumn("age", F.rank().over(newest_first))
         return ranked.where(F.col("age") == 1).select(*self.table.columns).distinct()
 
-    def changed_in(self, epoch: int) -> DataFrame:
-        """The rows that one micro-batch wrote."""
-        return self._changes().where(F.col("epoch") == epoch)
+    def accumulated(self, additions: DataFrame, sums: Sequence[Column], epoch: int) -> DataFrame:
+        """For each key of `additions`, the aggregates `sums` over them and its row before `epoch`.
+
+        The table so serves as its own state, and a repeated micro-batch comes to the same result.
+        """
+        earlier = self.read(before=epoch, only=additions)
+        both = earlier.unionByName(additions, allowMissingColumns=True)
+        return both.groupBy(*self.table.key).agg(*sums)
 
     def fed_by(self, aggregate: DataFrame, checkpoint_path: str) -> DataStreamWriter:
         """A writer that stores each change of a streaming aggregate that is grouped by the key."""

@@ -16,6 +16,7 @@ from tallyhouse.operators.balances import opening_balances
 from tallyhouse.operators.ledger import with_statements
 from tallyhouse.operators.statements import with_folded_key
 from tallyhouse.schemas import MONEY_TOTAL, STATEMENT_KEY, Field, Table
+from tallyhouse.scratch import materialize, temporary_steps
 from tallyhouse.streaming.live_table import LiveTable
 
 CLOSING_BALANCES = Table(
@@ -69,25 +70,25 @@ def keep_closing_balances(
 
     The table is its own state: each micro-batch adds to the rows that were current before it, so a
     repeated one comes to the same result. That makes the work a batch plan, which can add lines up
-    per statement before the join, as a streaming plan cannot.
+    per statement before the join, as a streaming plan cannot. Only the range of statements that
+    the new lines name is scanned, and only their entities' rows are looked up.
     """
-    table = LiveTable(lines.sparkSession, table_path, CLOSING_BALANCES)
+    spark = lines.sparkSession
+    table = LiveTable(spark, table_path, CLOSING_BALANCES)
     sums = [
         F.sum("line_count").alias("line_count"),
         total("total_amount").alias("total_amount"),
         F.max("last_operation_date").alias("last_operation_date"),
     ]
 
+    @temporary_steps(spark)
     def add_lines(arrived: DataFrame, epoch: int) -> None:
-        new = with_statements(arrived.groupBy("statement_id").agg(*sums), statements)
-        totals = (
-            table.read(before=epoch)
-            .unionByName(new, allowMissingColumns=True)
-            .groupBy("entity_id")
-            .agg(*sums, F.count("statement_id").alias("new_statements"))
-            .where(F.col("new_statements") > 0)
-            .join(opening_balances(balances), "entity_id", "left")
-        )
+        per_statement = materialize(arrived.groupBy("statement_id").agg(*sums), spark)
+        first, last = per_statement.agg(F.min("statement_id"), F.max("statement_id")).first()
+        named = statements.where(F.col("statement_id").between(F.lit(first), F.lit(last)))
+        new = materialize(with_statements(per_statement, named).groupBy("entity_id").agg(*sums))
+        openings = opening_balances(balances.join(new, "entity_id", "left_semi"))
+        totals = table.accumulated(new, sums, epoch).join(openings, "entity_id", "left")
         table.update(totals.withColumn("closing", balance_after("opening", "total_amount")), epoch)
 
     as_sums = lines.selectExpr(

@@ -87,6 +87,7 @@ def test_a_live_table_is_read_from_its_last_folders_only(spark, tmp_path):
         table.update(spark.createDataFrame(updates[epoch], layout.ddl), epoch)
     assert rows_of(table.read()) == [("a", 1), ("a", 2), ("b", 4), ("c", 3)]
     assert rows_of(table.read(before=4)) == [("a", 1), ("a", 2), ("b", 1), ("c", 3)]
+    assert rows_of(table.read(only=spark.sql("SELECT 'b' AS key"))) == [("b", 4)]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"1", "2"}
 
 
