@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import HOME_CURRENCY, turnover
+from tallyhouse.functions.amounts import HOME_CURRENCY, currency_code, turnover
 from tallyhouse.functions.columns import computed_once
-from tallyhouse.functions.text import bare_tax_id, fold
+from tallyhouse.functions.text import bare_tax_id
 from tallyhouse.operators.views import listed_lines
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.sources.tables import Tables
@@ -41,10 +41,10 @@ def foreign_currency_lines(targets: DataFrame, tables: Tables) -> DataFrame:
     """Per filing and currency: the listed lines that are not in the home currency.
 
     A filing names one currency and prints amounts unconverted, so these would be read as if they
-    were in the home currency.
+    were in the home currency. Lines that name none may be in any, and are shown as `unknown`.
     """
     filed = tables.of_months(targets)
-    lines = filed["posted_lines"].withColumn("currency", fold("currency"))
+    lines = filed["posted_lines"].withColumn("currency", currency_code("currency"))
     foreign = filed.replacing(posted_lines=lines.where(F.col("currency") != HOME_CURRENCY))
     return listed_lines(foreign).groupBy(*MONTH_KEY, "currency").agg(*turnover())
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import HOME_CURRENCY, total
+from tallyhouse.functions.amounts import HOME_CURRENCY, currency_code, total
 from tallyhouse.functions.dates import month_number, month_period
 from tallyhouse.operators.skew import join_summary, running_total
 from tallyhouse.schemas import MONEY_TOTAL
@@ -62,9 +62,9 @@ def split_payments(ledger: DataFrame, limit: int = 15_000) -> DataFrame:
     """Days on which an entity paid one account `limit` or more in debits that each stay below it.
 
     That is how a payment is taken past an approval or reporting limit. Only the home currency
-    counts, because the limit is stated in it.
+    counts, however it is spelled, because the limit is stated in it.
     """
-    is_below = (F.col("currency") == HOME_CURRENCY) & (F.col("amount") < limit)
+    is_below = (currency_code("currency") == HOME_CURRENCY) & (F.col("amount") < limit)
     return (
         debits_of(ledger)
         .where(is_below)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.payments import debits_of
+from tallyhouse.analytics.payments import debits_of, duplicate_payments
 from tallyhouse.operators.skew import join_summary, number_rows
 from tallyhouse.scratch import materialize
 
@@ -17,24 +18,30 @@ _HABITS = {"currency": "currency", "sender": "sender_code", "weekday": "is_weeke
 # A payee's amounts are first assumed to vary like this, with the weight of so many payments.
 _PRIOR_VARIANCE = 0.5
 _PRIOR_PAYMENTS = 4
+# How often a payment is meant to equal an earlier one in payee, amount, day and description.
+_INTENDED_REPEATS = 1e-4
 
 
 def learn_suspicious_payments(ledger: DataFrame) -> DataFrame:
     """Score every debit, give the `main_reason`, and rank it within its entity from the top.
 
     The score adds up how surprising, in nats, the payment's traits are given the entity's other
-    payments: a large `amount` for that payee, and a rare `receiver`, `currency`, `sender` or
-    `weekday` (weekends against working days). A payment is left out of its own profile, so an
-    outlier cannot make itself look normal. No labels are needed.
+    payments: a large `amount` for that payee, a rare `receiver`, `currency`, `sender` or `weekday`
+    (weekends against working days), and being a `repeat` as `duplicate_payments` finds them. A
+    payment is left out of its own profile, so an outlier cannot make itself look normal, and paying
+    twice never becomes a habit. No labels are needed.
     """
+    repeats = duplicate_payments(ledger).select("line_id", "first_line_id")
+    debits = debits_of(ledger).join(repeats, "line_id", "left")
     payments = materialize(
-        debits_of(ledger).select(
+        debits.select(
             "line_id",
             "entity_id",
             "amount",
             "receiver_code",
             "currency",
             "sender_code",
+            F.isnotnull("first_line_id").alias("is_repeat"),
             (F.weekday("operation_date") >= 5).alias("is_weekend"),
             # Decimals add up the same in any order, which keeps scores and ranks repeatable.
             F.log1p("amount").cast("decimal(9,6)").alias("size"),
@@ -50,6 +57,7 @@ def learn_suspicious_payments(ledger: DataFrame) -> DataFrame:
     surprises = {
         "amount": _amount_surprise(),
         "receiver": _rarity(F.col("payee_count")) / 2,
+        "repeat": F.when(F.col("is_repeat"), -math.log(_INTENDED_REPEATS)).otherwise(0.0),
         **{reason: _rarity(F.col(f"{reason}_count")) for reason in _HABITS},
     }
     explained = profiled.select(

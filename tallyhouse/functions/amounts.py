@@ -12,10 +12,20 @@ from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.schemas import MONEY, MONEY_TOTAL
 
 HOME_CURRENCY = "PLN"
+UNKNOWN_CURRENCY = "unknown"
 TURNOVER = ["line_count", "debits", "credits"]
 
 # A cast alone would also take exponents, other scripts' digits and surrounding control characters.
 _FOREIGN_TO_A_NUMBER = "[^0-9 +,.-]"
+# The home currency's sign, with and without its accent, in upper case.
+_HOME_SIGNS = ("ZŁ", "ZL")
+
+
+def currency_code(text: ColumnOrName) -> Column:
+    """The currency that a line means, whatever its case or sign. A blank one is unknown."""
+    code = F.upper(F.trim(text))
+    named = F.when(code.isin(*_HOME_SIGNS), HOME_CURRENCY).when(code == "", UNKNOWN_CURRENCY)
+    return named.otherwise(code)
 
 
 def parse_amount(text: ColumnOrName) -> Column:

@@ -141,9 +141,13 @@ def test_entities_that_are_all_alike_share_a_segment(spark, entity_count):
 def test_planted_payments_lead_the_ranking_for_the_right_reason(spark):
     random = Random(8)
     usual = [
-        {"receiver_code": f"R{size}", "amount": round(size * random.uniform(0.7, 1.4), 2)}
+        {
+            "receiver_code": f"R{size}",
+            "amount": round(size * random.uniform(0.7, 1.4), 2),
+            "description": f"invoice {number}",
+        }
         for size in (50, 400, 9000)
-        for _ in range(120)
+        for number in range(120)
     ]
     # Made-up irregularities. The first amount would be ordinary for another payee.
     planted = {
@@ -154,10 +158,10 @@ def test_planted_payments_lead_the_ranking_for_the_right_reason(spark):
         "weekday": {"operation_date": date(2024, 3, 10)},
     }
     lines = [{"receiver_code": "R50", "amount": 50, **change} for change in planted.values()]
-    lines = numbered("line_id", lines + usual)
+    lines = numbered("line_id", lines + usual + usual[:1])
     ledger = tables_of(spark, posted_statements=[{}], posted_lines=lines).ledger()
-    top = learn_suspicious_payments(ledger).where(F.col("entity_rank") <= len(planted))
-    assert rows_of(top, "line_id", "main_reason") == list(enumerate(planted, 1))
+    top = learn_suspicious_payments(ledger).where(F.col("entity_rank") <= len(planted) + 1)
+    assert rows_of(top, "line_id", "main_reason") == [*enumerate(planted, 1), (366, "repeat")]
 
 
 def test_misread_decimal_commas_rank_high_among_generated_payments(spark, generated):
@@ -169,6 +173,13 @@ def test_misread_decimal_commas_rank_high_among_generated_payments(spark, genera
     assert (from_the_top[ranked.is_misread] <= 0.1).mean() > 0.8
 
 
+def test_generated_double_payments_rank_in_their_entitys_top_tenth(spark, generated):
+    ranked = queries.learn_suspicious_payments(spark, generated).toPandas()
+    from_the_top = ranked.entity_rank / ranked.groupby("entity_id").entity_rank.transform("max")
+    repeats = queries.duplicate_payments(spark, generated).toPandas()
+    assert (from_the_top[ranked.line_id.isin(repeats.line_id)] <= 0.1).mean() > 0.95
+
+
 def test_every_debit_gets_a_finite_score_and_a_rank(spark, awkward):
     ledger = ledger_of(awkward)
     ranked = queries.learn_suspicious_payments(spark, awkward).toPandas()
