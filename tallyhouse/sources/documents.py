@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +21,33 @@ def write_documents(
     """Write each fragment's `text` as a UTF-8 line of the file `folder/name`, in the given order.
 
     `text` is computed last, so only the values that it is made of are shuffled and sorted. A file
-    of the same name is replaced in one step, and other files in the folder stay.
+    of the same name is replaced in one step, and other files in the folder stay. A null text adds
+    no line, which is how an empty file is asked for.
 
     `part` is null throughout a document that one task can write. In a larger one it is a number
-    from 0 that never falls along the order. The parts are sorted and encoded in parallel, and only
-    the final byte-for-byte copy into the single file is sequential.
+    from 0 that never falls along the order. The parts are sorted and encoded in parallel, and then
+    joined by the storage where it can: by HDFS, or by the kernel on a mount. Elsewhere one task
+    streams them into the single file.
     """
     spark = fragments.sparkSession
     folder = paths.absolute(spark, folder)
+    line = F.coalesce(F.concat(text, F.lit("\n")), F.lit(""))
     in_parts = (
         fragments.fillna(task_files.WHOLE, "part")
         .repartition("name", "part")
         .sortWithinPartitions("name", "part", *order_by)
-        .select("name", "part", F.concat(text, F.lit("\n")).cast("binary").alias("content"))
+        .select("name", "part", line.cast("binary").alias("content"))
     )
     with temporary_folder(spark, folder) as drafts:
         write_parts = partial(task_files.write_parts, folder, drafts)
         parts, part_count = materialize_counting(
             in_parts.mapInArrow(write_parts, "name string, part bigint, draft string")
         )
-        if part_count:
+        if part_count and paths.can_concat(spark, folder):
+            listed = parts.orderBy("name", "part").toLocalIterator()
+            for name, own in groupby(listed, itemgetter("name")):
+                paths.concat(spark, [f"{drafts}/{part.draft}" for part in own], f"{folder}/{name}")
+        elif part_count:
             # A fixed number of tasks, since the few bytes of a row say nothing about its work.
             by_document = parts.repartition(spark.sparkContext.defaultParallelism, "name")
             in_order = by_document.sortWithinPartitions("name", "part")

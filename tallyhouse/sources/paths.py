@@ -1,7 +1,12 @@
-"""Questions about paths, answered by the file systems that the Spark session is set up for."""
+"""Paths and small files, through the file systems that the Spark session is set up for."""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,3 +37,47 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that it means the same in every task."""
     return filesystem(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    with closing(filesystem(spark, path).open(hadoop_path(spark, path))) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file, which appears under its name only when it is complete."""
+    files, draft = filesystem(spark, path), _draft_beside(spark, path)
+    with closing(files.create(draft)) as stream:
+        stream.write(text.encode())
+    if not files.rename(draft, hadoop_path(spark, path)):
+        raise FileExistsError(f"Could not create {path}")
+
+
+def can_concat(spark: SparkSession, folder: str) -> bool:
+    """Whether the storage can join files without their bytes being read, as HDFS can."""
+    capability = "fs.capability.paths.concat"
+    return filesystem(spark, folder).hasPathCapability(hadoop_path(spark, folder), capability)
+
+
+def concat(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Have the storage join `parts`, files of one folder, and put the whole in place of `path`."""
+    files, joined = filesystem(spark, path), _draft_beside(spark, parts[0])
+    files.create(joined).close()
+    files.concat(joined, _java_array(spark, "Path", [hadoop_path(spark, part) for part in parts]))
+    make_folder(spark, posixpath.dirname(path))
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = _java_array(spark, "Options$Rename", [hadoop.Options.Rename.OVERWRITE])
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(joined, hadoop_path(spark, path), overwrite)
+
+
+def _draft_beside(spark: SparkSession, path: str) -> JavaObject:
+    return hadoop_path(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+
+
+def _java_array(spark: SparkSession, hadoop_class: str, items: Sequence[JavaObject]) -> JavaObject:
+    item_class = getattr(spark._jvm, f"org.apache.hadoop.fs.{hadoop_class}")
+    array = spark.sparkContext._gateway.new_array(item_class, len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array

@@ -6,12 +6,14 @@ retried or run twice at once. Paths come from `paths.absolute`.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import sys
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -65,9 +67,31 @@ class Folder:
         self.write(name, blocks)
         return name
 
+    def draft_joined(self, names: Sequence[str]) -> str:
+        """A `draft` that holds the named files end to end."""
+        if isinstance(self._fs, fs.LocalFileSystem):
+            # Not every system and mount can do this.
+            with suppress(AttributeError, OSError):
+                return self._joined_by_kernel(names)
+        return self.draft(block for name in names for block in self.read(name))
+
     def move(self, name: str, destination: Folder, new_name: str) -> None:
         self._fs.move(f"{self._root}/{name}", destination._prepared(new_name))
 
+    def _joined_by_kernel(self, names: Sequence[str]) -> str:
+        """No byte enters this process, and a file server or sharing file system need move none."""
+        joined = f".{uuid.uuid4().hex}"
+        with open(self._prepared(joined), "wb") as whole:
+            for name in names:
+                with open(f"{self._root}/{name}", "rb") as part:
+                    left = os.fstat(part.fileno()).st_size
+                    while left:
+                        copied = os.copy_file_range(part.fileno(), whole.fileno(), left)
+                        if not copied:
+                            raise OSError(f"The copy of {name} stopped short")
+                        left -= copied
+        return joined
+
     def _prepared(self, name: str) -> str:
         path = f"{self._root}/{name}"
         parent = posixpath.dirname(path)
@@ -127,8 +151,7 @@ def join_parts(path: str, drafts_path: str, batches: Batches) -> Batches:
     folder, drafts = Folder(path), Folder(drafts_path)
     rows = (row for batch in batches for row in batch.to_pylist())
     for name, parts in groupby(rows, itemgetter("name")):
-        blocks = (block for part in parts for block in drafts.read(part["draft"]))
-        drafts.move(drafts.draft(blocks), folder, name)
+        drafts.move(drafts.draft_joined([part["draft"] for part in parts]), folder, name)
         yield pa.record_batch({"name": [name]})
 
 

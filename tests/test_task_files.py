@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.sources import task_files
+from tallyhouse.sources import paths, task_files
+from tallyhouse.sources.documents import write_documents
 from tallyhouse.sources.task_files import WHOLE
 
 
@@ -48,6 +52,29 @@ def test_parts_that_were_written_twice_are_joined_once(tmp_path, folders):
         assert visible(tmp_path) == {"a": b"123"}
 
 
+@pytest.mark.parametrize("way", ["kernel", "stream"])
+def test_either_way_of_joining_gives_the_same_bytes(tmp_path, folders, monkeypatch, way):
+    if way == "stream":
+        monkeypatch.delattr(os, "copy_file_range", raising=False)
+    elif hasattr(os, "copy_file_range"):
+        monkeypatch.delattr(task_files.Folder, "read")
+    contents = [bytes([part]) * 1_500_000 for part in range(3)]
+    parts = fragments(*(("a", part, content) for part, content in enumerate(contents)))
+    list(task_files.join_parts(*folders, task_files.write_parts(*folders, [parts])))
+    assert visible(tmp_path) == {"a": b"".join(contents)}
+
+
+def test_storage_that_can_concatenate_joins_the_parts_itself(spark, tmp_path, monkeypatch):
+    # Without its checksum layer, Hadoop's local file system offers the call that HDFS does.
+    plain = paths.filesystem(spark, str(tmp_path)).getRawFileSystem()
+    monkeypatch.setattr(paths, "filesystem", lambda *_: plain)
+    monkeypatch.delattr(task_files, "join_parts")
+    (tmp_path / "a").write_text("earlier")
+    rows = spark.range(9).selectExpr("'a' AS name", "id", "int(id DIV 4) AS part")
+    write_documents(rows, str(tmp_path), ["id"], F.col("id").cast("string"))
+    assert visible(tmp_path) == {"a": b"0\n1\n2\n3\n4\n5\n6\n7\n8\n"}
+
+
 def test_moving_never_replaces_a_file(tmp_path):
     for folder, names in (("from", "ab"), ("to", "b")):
         (tmp_path / folder).mkdir()
