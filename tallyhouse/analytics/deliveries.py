@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import net_amount, or_zero, total
-from tallyhouse.functions.dates import period_of
+from tallyhouse.functions.dates import is_period, period_of
 from tallyhouse.functions.text import bare_tax_id, fold, folded
 from tallyhouse.operators import checks, statements, validation
-from tallyhouse.operators.dictionaries import insert_missing_keys
+from tallyhouse.operators.dictionaries import insert_missing_keys, spellings
 from tallyhouse.operators.ledger import with_statements
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.operators.validation import Fault
@@ -76,6 +76,46 @@ def filings_to_resubmit(targets: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def unfiled_months(filed: DataFrame, tables: Tables) -> DataFrame:
+    """The stored or staged months of known entities that are not among `filed`, and their `state`.
+
+    It is `to_post` if a sound staged batch names the month, else `to_file` if it is stored, and
+    else `blocked`. The batch shown is the last sound one or, failing that, the last of any.
+    """
+    entities = tables["entities"]
+    verdicts = validation.staged_verdicts(tables).select("batch_id", "fault")
+    named = (
+        tables["raw_headers"]
+        .select("batch_id", *folded(*MONTH_KEY))
+        .distinct()
+        .join(verdicts, "batch_id")
+        .join(spellings(entities, "entity_id"), "entity_id")
+        .select(
+            F.col("spelling").alias("entity_id"),
+            "period",
+            F.struct(F.isnull("fault").alias("is_sound"), "batch_id", "fault").alias("batch"),
+        )
+    )
+    stored = tables["posted_statements"].select(*MONTH_KEY)
+    months = (
+        named.unionByName(stored, allowMissingColumns=True)
+        .where(is_period("period"))
+        .groupBy(*MONTH_KEY)
+        .agg(F.max("batch").alias("best"), F.count_if(F.isnull("batch")).alias("stored_statements"))
+    )
+    state = (
+        F.when(F.col("best.is_sound"), "to_post")
+        .when(F.col("stored_statements") > 0, "to_file")
+        .otherwise("blocked")
+    )
+    return (
+        months.join(filed, MONTH_KEY, "left_anti")
+        .join(entities, "entity_id", "left_semi")
+        .withColumn("state", state)
+        .select(*MONTH_KEY, "state", "best.batch_id", "best.fault", "stored_statements")
+    )
+
+
 def resent_batches(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The batches with exactly the rows of an earlier one, in any order, and which one that is.
 

@@ -43,6 +43,18 @@ def filings_to_resubmit(spark: SparkSession, data_path: str) -> DataFrame:
     return deliveries.filings_to_resubmit(targets, tables)
 
 
+def unfiled_months(spark: SparkSession, data_path: str) -> DataFrame:
+    """Months that were stored or staged but never filed, and what each still waits for.
+
+    In a warehouse, the filings on its own record count as well as those in `sent_filings`.
+    """
+    tables = open_tables(spark, data_path)
+    filed = tables["sent_filings"]
+    if tables.has_table("filed_months"):
+        filed = filed.unionByName(tables["filed_months"], allowMissingColumns=True)
+    return deliveries.unfiled_months(filed, tables)
+
+
 def resent_batches(spark: SparkSession, data_path: str) -> DataFrame:
     """Staged deliveries that only repeat an earlier one.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import describe_queries, ready_made_queries
 from tallyhouse.filings.figures import Scope
+from tallyhouse.filings.layout import BUNDLED_SCHEMA
 from tallyhouse.filings.schema_check import validate_filings
 from tallyhouse.operators.error_log import read_log
 from tallyhouse.operators.requests import STATEMENT_REPORT
@@ -61,6 +62,11 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     setup.copy_tables(spark, open_tables(spark, args.tables), args.warehouse, args.with_staging)
 
 
+def _add_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Add the accounts whose codes a warehouse lacks, and leave its staging as it is."""
+    setup.add_accounts(spark, args.warehouse, open_tables(spark, args.tables)["accounts"])
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Unpack the waiting uploads of a `batches` table into an inbox."""
     Inbox(spark, args.inbox).deliver(TableFolder(spark, args.export)["batches"].where("NOT staged"))
@@ -72,7 +78,7 @@ def _load_headers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Stage, check and post the inbox's batches."""
+    """Stage, check and post the inbox's new batches."""
     return importing.import_inbox(spark, args.inbox, args.warehouse)
 
 
@@ -81,6 +87,11 @@ def _post(spark: SparkSession, args: Namespace) -> DataFrame:
     return posting.post_staged(spark, args.warehouse)
 
 
+def _batches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show where the rows of each judged batch are, newest first."""
+    return posting.batch_whereabouts(Warehouse(spark, args.warehouse)).orderBy(F.desc("batch_id"))
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Import the batches that have arrived since the last time."""
     writer = watch_inbox(
@@ -121,7 +132,7 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate a folder of filings against the XML schema."""
-    return validate_filings(spark, args.output)
+    return validate_filings(spark, args.output, args.schema)
 
 
 def _request(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,10 +165,12 @@ def _parser() -> ArgumentParser:
     command("set-up", _set_up, "tables", "warehouse")
     copy = command("copy", _copy, "tables", "warehouse")
     copy.add_argument("--with-staging", action="store_true", help="copy the staged batches too")
+    command("add-accounts", _add_accounts, "tables", "warehouse")
     command("deliver", _deliver, "export", "inbox")
     command("load-headers", _load_headers, "inbox", "warehouse", rejected=has_fault)
     command("import", _import, "inbox", "warehouse", rejected=has_fault)
     command("post", _post, "warehouse", rejected=has_fault)
+    command("batches", _batches, "warehouse")
     watch = command("watch", _watch, "inbox", "warehouse")
     watch.add_argument("checkpoint", help="the folder in which progress is kept")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
@@ -169,7 +182,14 @@ def _parser() -> ArgumentParser:
     file.add_argument("--draft", action="store_true", help="write all of them, and record nothing")
     month_end = command("month-end", _month_end, "inbox", "warehouse", "output")
     correct = command("correct", _correct, "warehouse", "output")
-    command("validate", _validate, "output", rejected="NOT is_valid")
+    validate = command("validate", _validate, "output", rejected="NOT is_valid")
+    validate.add_argument(
+        "--schema",
+        metavar="XSD",
+        nargs="+",
+        default=BUNDLED_SCHEMA,
+        help="another schema than the bundled one, and then the files that it imports",
+    )
     unanswered = "status NOT IN ('done', 'echoed')"
     request = command("request", _request, "tables", "output", rejected=unanswered)
     request.add_argument("period", help="the month, as yyyyMM")

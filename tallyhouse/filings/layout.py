@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from xml.etree import ElementTree
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.schemas import MONTH_KEY
 
 # The form's namespaces by prefix, and the schema that a filing says it follows.
@@ -26,10 +30,19 @@ BALANCES = "tns:Salda"
 LINE = "tns:WyciagWiersz"
 CONTROL = "tns:WyciagCtrl"
 
+# The XML schema of the layout, and then the file that it imports.
+BUNDLED_SCHEMA = tuple(
+    str(Path(__file__).parent / "xsd" / name) for name in ("filing.xsd", "common_types.xsd")
+)
+_FIXED_BY_SCHEMA = {
+    declaration.get("name"): declaration.get("fixed")
+    for declaration in ElementTree.parse(BUNDLED_SCHEMA[0]).iterfind(".//*[@fixed]")
+}
+
 # What the heading says about the form.
-FORM_CODE = "JPK_WB"
-FORM_ATTRIBUTES = {"wersjaSchemy": "1-0", "kodSystemowy": "JPK_WB (3)"}
-FORM_VARIANT = "3"
+FORM_CODE = _FIXED_BY_SCHEMA["KodFormularza"]
+FORM_ATTRIBUTES = {name: _FIXED_BY_SCHEMA[name] for name in ("wersjaSchemy", "kodSystemowy")}
+FORM_VARIANT = _FIXED_BY_SCHEMA["WariantFormularza"]
 PURPOSE_FIRST_FILING = "1"
 PURPOSE_CORRECTION = "2"
 DEFAULT_CURRENCY = "PLN"
@@ -71,15 +84,15 @@ FILE_PATTERN = "[0-9]" * 6 + "{,-[0-9]*}_*.xml"
 _FILE_NAME = r"^(\d{6})(?:-(\d+))?_(.*)\.xml\z"
 
 
-def file_name() -> Column:
+def file_name(correction_no: ColumnOrName = "correction_no", ending: str = ".xml") -> Column:
     """`<period>/<period>_<entity>.xml`, with `-<correction_no>` after the period of a correction.
 
     Characters of the entity that are unsafe in a path are written as `~` and their hex code.
     """
     encoded = F.replace(F.url_encode("entity_id"), F.lit("*"), F.lit("%2A"))
     entity = F.replace(encoded, F.lit("%"), F.lit("~"))
-    filing = F.concat_ws("-", "period", F.nullifzero("correction_no"))
-    return F.concat("period", F.lit("/"), filing, F.lit("_"), entity, F.lit(".xml"))
+    filing = F.concat_ws("-", "period", F.nullifzero(correction_no))
+    return F.concat("period", F.lit("/"), filing, F.lit("_"), entity, F.lit(ending))
 
 
 def filing_of_file(path: str) -> list[Column]:

@@ -118,7 +118,8 @@ def read_back_filings(spark: SparkSession, data_path: str) -> DataFrame:
 def validate_filing_schema(spark: SparkSession, data_path: str) -> DataFrame:
     """Write the requested filings and validate each file against the bundled XML schema.
 
-    One row per file, saying which sections are at fault, so that it can be mended before sending.
+    One row per file, saying which sections are at fault and what else deserves a look, so that it
+    can be mended before sending.
     """
     folder = _write_requested(spark, data_path, Scope.CUMULATIVE)
     return schema_check.validate_filings(spark, folder).drop("correction_no")

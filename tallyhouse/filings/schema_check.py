@@ -1,29 +1,28 @@
 """Validates written filings against an XML schema, without ever holding a whole document.
 
 Every section is validated on its own, which says where a filing is wrong. The order and number of
-sections are validated on an outline: the document with all lines but the first left out.
+sections are validated on an outline: the document with all lines but the first left out. A schema
+that declares only the whole document is applied to the outline with each line in turn.
 """
 
 from __future__ import annotations
 
 import shutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
+from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filings import layout
 from tallyhouse.filings.reader import line_of_piece, plain_path, scan_pieces, sections_of_piece
+from tallyhouse.functions.text import REPORT_TEXT_WIDTH
 from tallyhouse.functions.xml import start_tag
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources import paths
 
-# The schema first, and then the files that it imports.
-BUNDLED_SCHEMA = tuple(
-    str(Path(__file__).parent / "xsd" / name) for name in ("filing.xsd", "common_types.xsd")
-)
-
 _OTHER_SECTIONS = {
     "heading": layout.HEADING,
     "entity": layout.ENTITY,
@@ -31,61 +30,115 @@ _OTHER_SECTIONS = {
     "balances": layout.BALANCES,
     "control": layout.CONTROL,
 }
+# Elements that may be blank and are still valid, although a reader will expect them to be filled.
+_EXPECTED_IN_LINES = ("tns:NumerWiersza", "tns:NazwaPodmiotu", "tns:OpisOperacji")
+_EXPECTED_IN_ENTITY = ("etd:PelnaNazwa", "etd:NrDomu", "etd:Miejscowosc", "etd:KodPocztowy")
 
 
 def validate_filings(
-    spark: SparkSession, folder: str, schema_files: Sequence[str] = BUNDLED_SCHEMA
+    spark: SparkSession, folder: str, schema_files: Sequence[str] = layout.BUNDLED_SCHEMA
 ) -> DataFrame:
-    """Per file: `is_valid`, the `problems` found, and how many lines are invalid, and which first.
+    """Per file: `is_valid`, its `problems`, how many lines are invalid and which first, `warnings`.
+
+    `schema_files` are the schema and then the files that it imports. `problems` lists the invalid
+    kinds of section. It says `structure` when the sections are valid but the document is not, for
+    instance because one is missing, or when the schema cannot say which section is at fault.
 
-    `problems` lists the invalid kinds of section. It says `structure` when the sections are valid
-    but the document is not, for instance because one is missing or repeated. A schema other than
-    the bundled one must declare each section as a global element.
+    `warnings` names what the layout allows but deserves a look before sending: `blank_entity_text`,
+    `no_account`, `no_balance`, `several_balances`, `empty_balance`, `blank_line_text` and
+    `long_line_text`.
     """
-    schema = _distribute(spark, schema_files)
+    schema, by_section = _distribute(spark, schema_files), _declares_sections(schema_files[0])
+    pieces = scan_pieces(spark, folder).withColumn("is_first", F.col("record_no") == 0)
+    ends = [
+        F.max(F.when(F.col("is_first"), F.col("text"))).alias("head"),
+        F.max(F.when(~F.col("is_first") & ~F.col("has_line"), F.col("text"))).alias("tail"),
+    ]
     # Past the first piece, anything beside the line element is left in and makes it invalid.
     line = F.when(F.col("is_first"), line_of_piece()).otherwise(F.col("text"))
-    is_bad_line = F.when(F.col("has_line"), _is_invalid(_standalone(line), schema)).otherwise(False)
-    bad_sections = [
-        F.bool_or(
-            F.exists(sections_of_piece(tag), lambda xml: _is_invalid(_standalone(xml), schema))
-        ).alias(name)
-        for name, tag in _OTHER_SECTIONS.items()
-    ]
-    is_tail = ~F.col("is_first") & ~F.col("has_line")
+    if by_section:
+        sections, judged_line = _OTHER_SECTIONS, _standalone(line)
+    else:
+        pieces = join_summary(pieces, pieces.groupBy("file_path").agg(*ends), "file_path")
+        prologue = F.substring_index("head", f"<{layout.LINE}", 1)
+        sections, judged_line = {}, F.concat_ws("", prologue, line, "tail")
+
+    def has_invalid(tag: str) -> Column:
+        return F.exists(sections_of_piece(tag), lambda xml: _is_invalid(_standalone(xml), schema))
+
+    is_bad_line = F.when(F.col("has_line"), _is_invalid(judged_line, schema)).otherwise(False)
+    first_without_line = F.min(F.when(~F.col("has_line"), F.col("record_no")))
     files = (
-        scan_pieces(spark, folder)
-        .withColumn("is_first", F.col("record_no") == 0)
-        .withColumn("bad_line", F.when(is_bad_line, F.col("record_no") + 1))
+        pieces.withColumn("bad_line", F.when(is_bad_line, F.col("record_no") + 1))
         .groupBy("file_path")
         .agg(
-            *bad_sections,
+            *ends,
+            *(F.bool_or(has_invalid(tag)).alias(name) for name, tag in sections.items()),
+            *(F.bool_or(found).alias(name) for name, found in _line_warnings().items()),
+            F.count_if("has_line").alias("all_lines"),
             F.count("bad_line").alias("invalid_lines"),
             F.min("bad_line").alias("first_invalid_line"),
-            F.max(F.when(F.col("is_first"), F.col("text"))).alias("head"),
-            F.max(F.when(is_tail, F.col("text"))).alias("tail"),
-            (F.min(F.when(~F.col("has_line"), F.col("record_no"))) < F.max("record_no")).alias(
-                "has_stray_end_tag"
-            ),
+            (first_without_line < F.max("record_no")).alias("has_stray_end_tag"),
         )
     )
-    in_sections = F.concat_ws(
-        ",",
-        *(F.when(F.col(name), name) for name in _OTHER_SECTIONS),
-        F.when(F.col("invalid_lines") > 0, "lines"),
+    # Inside an invalid outline every line fails, which says nothing about the lines.
+    lines_are_judged = F.lit(by_section) | (F.col("invalid_lines") < F.col("all_lines"))
+    in_sections = _names_that_hold(
+        {name: F.col(name) for name in sections}
+        | {"lines": lines_are_judged & (F.col("invalid_lines") > 0)}
     )
     bad_outline = F.col("has_stray_end_tag") | _is_invalid(F.concat_ws("", "head", "tail"), schema)
-    problems = F.when(in_sections != "", in_sections).when(bad_outline, "structure")
+    problems = F.coalesce(in_sections, F.when(bad_outline, "structure"))
+    warnings = _head_warnings() | {name: F.col(name) for name in _line_warnings()}
     return files.withColumn("problems", problems).select(
         *layout.filing_of_file("file_path"),
         plain_path("file_path").alias("file_path"),
         F.col("problems").isNull().alias("is_valid"),
         "problems",
-        "invalid_lines",
-        "first_invalid_line",
+        F.when(lines_are_judged, F.col("invalid_lines")).otherwise(0).alias("invalid_lines"),
+        F.when(lines_are_judged, F.col("first_invalid_line")).alias("first_invalid_line"),
+        _names_that_hold(warnings).alias("warnings"),
     )
 
 
+def _head_warnings() -> dict[str, Column]:
+    def count(tag: str) -> Column:
+        return F.regexp_count("head", F.lit(rf"<{tag}[\s/>]"))
+
+    balances, opening_tag = count(layout.BALANCES), next(iter(layout.BALANCE_LEAVES))
+    return {
+        "blank_entity_text": _has_blank(F.col("head"), _EXPECTED_IN_ENTITY),
+        # The section and the number inside it have the same tag.
+        "no_account": count(layout.ACCOUNT) < 2,
+        "no_balance": balances == 0,
+        "several_balances": balances > 1,
+        "empty_balance": count(opening_tag) < balances,
+    }
+
+
+def _line_warnings() -> dict[str, Column]:
+    unescaped = F.regexp_replace(line_of_piece(), r"&#?\w+;", "?")
+    return {
+        "blank_line_text": _has_blank(line_of_piece(), _EXPECTED_IN_LINES),
+        "long_line_text": unescaped.rlike(f">[^<]{{{REPORT_TEXT_WIDTH + 1}}}"),
+    }
+
+
+def _has_blank(xml: Column, tags: Sequence[str]) -> Column:
+    return xml.rlike(rf"<(?:{'|'.join(tags)})(?:\s[^>]*?)?(?:/>|>\s*</)")
+
+
+def _names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """Joined by commas, or null if none does."""
+    names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+    return F.nullif(names, F.lit(""))
+
+
+def _declares_sections(schema_file: str) -> bool:
+    declared = {element.get("name") for element in ElementTree.parse(schema_file).getroot()}
+    return all(tag.split(":")[1] in declared for tag in (*_OTHER_SECTIONS.values(), layout.LINE))
+
+
 def _distribute(spark: SparkSession, schema_files: Sequence[str]) -> str:
     """The path under which tasks find the schema with its imports beside it.
 

@@ -42,8 +42,7 @@ def control_totals(tables: Tables) -> DataFrame:
 
 def overall_account(tables: Tables) -> Column:
     """The greatest sending account number on any stored line, as a scalar subquery."""
-    codes = tables["posted_lines"].select("sender_code").distinct()
-    return _with_sender_number(codes, tables).agg(F.max("account_no")).scalar()
+    return _with_sender_number(tables.sender_codes(), tables).agg(F.max("account_no")).scalar()
 
 
 def month_accounts(tables: Tables) -> DataFrame:

@@ -25,6 +25,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.tables import Tables
 
 _NO_HEADERS_DETAIL = "0 rows in raw_headers"
+_DELIVERY = ("batch_id", "received_at", "user_name", "host_name", "drop", "noted_at")
 _FROM_PARSED_VALUES = ("unreadable_dates", "unreadable_amounts", "debits", "credits")
 
 
@@ -227,7 +228,7 @@ def _verdicts(
     )
     lowest = F.least("own_fault", fault_of_whole)
     entities = spellings(dictionaries["entities"], "entity_id").toDF("entity_id", "entity_spelling")
-    delivery = ["batch_id", "received_at", "user_name", "host_name"]
+    delivery = [name for name in _DELIVERY if name in batches.columns]
     month = [*MONTH_KEY, "entity_spelling"]
     month_if_sound = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in month]
     return materialize(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import format_amount
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import format_date
 from tallyhouse.functions.text import entity_address
 from tallyhouse.operators.ledger import with_statements
@@ -52,12 +53,11 @@ def header_view(tables: Tables) -> DataFrame:
         .groupBy("statement_id", "sender_code", F.expr(f"line_id div {_LOT_SIZE}").alias("lot"))
         .agg(F.count("*").cast("int").alias("copies"))
     )
-    constants = [F.lit(value).alias(name) for name, value in _HEADER_CONSTANTS.items()]
     return (
         _headers(lots, tables)
         .orderBy("src", "period", "bank_no", "lot")
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
-        .select(*_HEADER_COLUMNS, *constants)
+        .select(*_header_columns())
     )
 
 
@@ -76,24 +76,44 @@ def listed_lines(tables: Tables) -> DataFrame:
 
 def detail_view(tables: Tables) -> DataFrame:
     """The listed lines with dates and amounts as text, in filing order."""
-    return (
-        listed_lines(tables)
-        .orderBy(*MONTH_KEY, *FILING_ORDER)
-        .select(
-            "line_id",
-            *MONTH_KEY,
-            F.col("statement_id").alias("wb_id"),
-            F.col("statement_no").alias("wb_no"),
-            F.col("account_no").alias("klient_iban"),
-            F.col("description").alias("item_desc"),
-            "currency",
-            format_date("operation_date").alias("date_operation"),
-            format_amount("amount").alias("value"),
-            F.col("client_name").alias("kli_name"),
-        )
+    return listed_lines(tables).orderBy(*MONTH_KEY, *FILING_ORDER).select(*_detail_columns())
+
+
+def header_rows(tables: Tables) -> DataFrame:
+    """The rows of `header_view`, unsorted, each as a `report` beside its month and its place."""
+    return _headers(tables["posted_lines"], tables).select(
+        *(F.col("src").alias("entity_id"), "period"),
+        *(F.col("bank_no").alias("statement_no"), "line_id"),
+        F.struct(*_header_columns()).alias("report"),
     )
 
 
+def detail_rows(tables: Tables) -> DataFrame:
+    """The rows of `detail_view`, unsorted, each as a `report` beside its month and its place."""
+    report = F.struct(*_detail_columns()).alias("report")
+    return listed_lines(tables).select(*MONTH_KEY, *FILING_ORDER, report)
+
+
+def _header_columns() -> list[ColumnOrName]:
+    constants = (F.lit(value).alias(name) for name, value in _HEADER_CONSTANTS.items())
+    return [*_HEADER_COLUMNS, *constants]
+
+
+def _detail_columns() -> list[ColumnOrName]:
+    return [
+        "line_id",
+        *MONTH_KEY,
+        F.col("statement_id").alias("wb_id"),
+        F.col("statement_no").alias("wb_no"),
+        F.col("account_no").alias("klient_iban"),
+        F.col("description").alias("item_desc"),
+        "currency",
+        format_date("operation_date").alias("date_operation"),
+        format_amount("amount").alias("value"),
+        F.col("client_name").alias("kli_name"),
+    ]
+
+
 def _reportable_statements(tables: Tables) -> DataFrame:
     clients = tables["client_register"].select("client_id", "client_name", "address")
     entities = tables["entities"].select(

@@ -1,6 +1,6 @@
 """Filing: write the XML of chosen months, of a month-end import, or of corrected months.
 
-`file_months` only writes documents. The other jobs also record in the warehouse which batch each
+`file_months` only writes documents. The other jobs also record in the warehouse which delivery each
 document was made from. That is how a reload of a filed month comes to be filed as a numbered
 correction, and why the document that was sent before is never overwritten with other lines.
 """
@@ -52,20 +52,21 @@ def file_on_record(
     last filed gets its next correction. So a second run writes nothing.
     """
     warehouse = Warehouse(spark, warehouse_path)
-    sources = warehouse.month_totals().select(*MONTH_KEY, "batch_id")
+    sources = warehouse.month_totals().select(*MONTH_KEY, "batch_id", "drop")
+    delivery = F.struct("batch_id", "drop")
     last_filed = (
         warehouse["filed_months"]
         .groupBy(*MONTH_KEY)
         .agg(
             F.max("correction_no").alias("last_no"),
-            F.max_by("batch_id", "correction_no").alias("filed_batch_id"),
+            F.max_by(delivery, "correction_no").alias("filed_delivery"),
         )
     )
     due = (
         requested_filings(months, warehouse["entities"])
         .join(sources, MONTH_KEY, "left")
         .join(last_filed, MONTH_KEY, "left")
-        .where(F.isnull("last_no") | ~F.equal_null("batch_id", "filed_batch_id"))
+        .where(F.isnull("last_no") | (delivery != F.col("filed_delivery")))
         .withColumn("correction_no", F.zeroifnull(F.col("last_no") + 1))
     )
     files = write_filings(due, warehouse, created_at, output_path, scope)

@@ -1,9 +1,13 @@
-"""Importing: from the files in an inbox to staging, and on into the stored tables."""
+"""Importing: from the files in an inbox to staging, and on into the stored tables.
+
+A delivery is a batch in one drop. Once a posting has judged it, its files are never listed or
+opened again, so an import costs what is new and not what the inbox has gathered.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +15,27 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.error_log import log_errors
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.operators.validation import Fault, Staging, validate_batches
-from tallyhouse.plans.posting import Posting
-from tallyhouse.schemas import MONTH_KEY
+from tallyhouse.plans.posting import Posting, batch_statuses
+from tallyhouse.schemas import MONTH_KEY, Field, Table
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, FileKind, good_rows
+from tallyhouse.sources.tables import conform, empty_table
 from tallyhouse.sources.warehouse import Warehouse, as_replaced
 
+DROPS_PER_LOAD = 10_000
+
+_HEADER_VERDICTS = Table(
+    "header_verdicts",
+    (
+        Field("batch_id", "bigint"),
+        Field("fault", "int"),
+        Field("staged_rows", "bigint"),
+        *map(Field, MONTH_KEY),
+    ),
+)
+
 
 def stage_batches(
     warehouse: Warehouse,
@@ -30,10 +47,10 @@ def stage_batches(
     """Replace the staged rows of `deliveries` with what their files hold; other batches stay.
 
     Every file is opened and decoded once. Bad records go to the quarantine, and a batch that has
-    any stages nothing. Returns what was staged.
+    any stages nothing. `deliveries` is read several times, so give a materialized table. Returns
+    what was staged.
     """
     load = warehouse.begin()
-    deliveries = materialize(deliveries)
 
     def read_once(kind: FileKind) -> tuple[FileKind, DataFrame]:
         return kind, materialize(inbox.read(deliveries, kind, drops).hint("rebalance"))
@@ -62,30 +79,57 @@ def stage_batches(
 
 
 def load_headers(spark: SparkSession, inbox_path: str, warehouse_path: str) -> DataFrame:
-    """Stage and check the header files alone, to tell senders early what is wrong with them.
+    """Stage and check the new header files alone, to tell senders early what is wrong with them.
 
     Returns each batch's `fault`, its `staged_rows` and, if it has no fault, its month.
     """
     warehouse, inbox = Warehouse(spark, warehouse_path), Inbox(spark, inbox_path)
-    staging = stage_batches(warehouse, inbox, inbox.deliveries(), [HEADER_FILE])
-    judgement = validate_batches(staging, warehouse, last_fault=Fault.REPEATED_NUMBER)
-    log_errors(warehouse, judgement)
-    staged = warehouse["raw_headers"].groupBy("batch_id").agg(F.count("*").alias("staged_rows"))
-    return (
-        judgement.verdicts.join(staged, "batch_id", "left")
-        .fillna(0, "staged_rows")
-        .select("batch_id", "fault", "staged_rows", *MONTH_KEY)
-    )
+    results = [empty_table(spark, _HEADER_VERDICTS)]
+    for deliveries, drops in _new_deliveries(warehouse, inbox.deliveries()):
+        staging = stage_batches(warehouse, inbox, deliveries, [HEADER_FILE], drops)
+        judgement = validate_batches(staging, warehouse, last_fault=Fault.REPEATED_NUMBER)
+        log_errors(warehouse, judgement)
+        warehouse.merge_small_loads()
+        staged = staging.headers.groupBy("batch_id").agg(F.count("*").alias("staged_rows"))
+        counted = judgement.verdicts.join(staged, "batch_id", "left").fillna(0, "staged_rows")
+        results.append(conform(counted, _HEADER_VERDICTS))
+    return reduce(DataFrame.union, results)
 
 
-def import_deliveries(
-    warehouse: Warehouse, inbox: Inbox, deliveries: DataFrame, drops: Sequence[str] | None = None
-) -> DataFrame:
-    """Stage and post some deliveries. Returns `Posting.statuses`."""
-    return Posting(warehouse, stage_batches(warehouse, inbox, deliveries, drops=drops)).run()
+def import_deliveries(warehouse: Warehouse, inbox: Inbox, deliveries: DataFrame) -> None:
+    """Stage and post those of `deliveries` that no posting has judged yet."""
+    for new, drops in _new_deliveries(warehouse, deliveries):
+        Posting(warehouse, stage_batches(warehouse, inbox, new, drops=drops)).run()
 
 
 def import_inbox(spark: SparkSession, inbox_path: str, warehouse_path: str) -> DataFrame:
-    """Import every complete delivery in the inbox. Importing twice equals importing once."""
-    inbox = Inbox(spark, inbox_path)
-    return import_deliveries(Warehouse(spark, warehouse_path), inbox, inbox.deliveries())
+    """Import what is new in the inbox, and return the `batch_statuses` of all that it holds.
+
+    Importing twice equals importing once, and the second run writes nothing.
+    """
+    warehouse, inbox = Warehouse(spark, warehouse_path), Inbox(spark, inbox_path)
+    deliveries = inbox.deliveries()
+    import_deliveries(warehouse, inbox, deliveries)
+    verdicts = warehouse["verdicts"].join(deliveries, "batch_id", "left_semi")
+    return batch_statuses(verdicts, warehouse)
+
+
+def _new_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The deliveries still to be judged, with the names of their drops, a load's worth at a time.
+
+    One is also done with if its batch has been judged from a later drop.
+    """
+    judged = warehouse["verdicts"].select("batch_id", F.struct("drop", "noted_at").alias("judged"))
+    is_done = F.expr("judged.drop = drop OR judged.noted_at > noted_at").eqNullSafe(True)
+    new = materialize(deliveries.join(judged, "batch_id", "left").where(~is_done).drop("judged"))
+    while drops := [row[0] for row in _first_drops(new).collect()]:
+        yield new.where(F.col("drop") <= drops[-1]), drops
+        if len(drops) < DROPS_PER_LOAD:
+            break
+        new = new.where(F.col("drop") > drops[-1])
+
+
+def _first_drops(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select("drop").distinct().orderBy("drop").limit(DROPS_PER_LOAD)

@@ -1,7 +1,8 @@
 """Posting: judge staged batches, then move the sound ones into the stored tables.
 
-Nothing is stored before every check has run. The steps that follow each skip what is done
-already, so the cure for a run that stopped anywhere is to run it again.
+Nothing is stored before every check has run. A sound batch leaves staging in the same load that
+stores its month and records its verdict, and a rejected one stays for another try. The other steps
+skip what is done already, so the cure for a run that stopped anywhere is to run it again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import net_amount
 from tallyhouse.functions.text import fold, folded
-from tallyhouse.operators import error_log, statements, validation
+from tallyhouse.operators import error_log, ledger, statements, validation
 from tallyhouse.operators.balances import closing_balances
 from tallyhouse.operators.clients import add_new_clients
 from tallyhouse.operators.dictionaries import spellings
@@ -23,14 +24,52 @@ from tallyhouse.operators.validation import Staging
 from tallyhouse.schemas import MONTH_KEY, STATEMENT_KEY
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
+from tallyhouse.sources.loads import Load
 from tallyhouse.sources.warehouse import Warehouse, as_replaced
-from tallyhouse.sources.warehouse_tables import Load
 
 
 def post_staged(spark: SparkSession, warehouse_path: str) -> DataFrame:
-    """Post everything that is staged in the warehouse. Returns `Posting.statuses`."""
+    """Post everything that is staged in the warehouse. Returns those batches' `batch_statuses`."""
     warehouse = Warehouse(spark, warehouse_path)
-    return Posting(warehouse, Staging.of(warehouse)).run()
+    posting = Posting(warehouse, Staging.of(warehouse))
+    posting.run()
+    return batch_statuses(posting.judgement.verdicts, warehouse)
+
+
+def batch_statuses(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per batch: `rejected` with its fault, or else `loaded` or `superseded` with what it holds.
+
+    A batch is `loaded` only if the warehouse has its month from this very delivery.
+    """
+    delivery = F.struct("batch_id", "drop").alias("delivery")
+    stored = warehouse.month_totals().where(F.isnotnull("batch_id"))
+    is_sound = F.isnull("fault")
+    status = F.when(is_sound, F.coalesce("status", F.lit("superseded"))).otherwise("rejected")
+    contents = ["statement_count", "line_count", "dropped_lines", "total_amount"]
+    if_sound = [F.when(is_sound, F.col(name)).alias(name) for name in contents]
+    return (
+        verdicts.select("*", delivery, net_amount().alias("total_amount"))
+        .join(stored.select(delivery, F.lit("loaded").alias("status")), "delivery", "left")
+        .select("batch_id", status.alias("status"), "fault", *MONTH_KEY, *if_sound)
+    )
+
+
+def batch_whereabouts(warehouse: Warehouse) -> DataFrame:
+    """Per batch that was ever judged: its last `fault`, that load, and where its rows are now.
+
+    `staged_headers` and `staged_lines` still wait, and `stored_lines` are in the ledger.
+    """
+    per_statement = warehouse["posted_lines"].groupBy("statement_id").count()
+    stored = ledger.with_statements(per_statement, warehouse["posted_statements"])
+    counts = {
+        "staged_headers": warehouse["raw_headers"].groupBy("batch_id").count(),
+        "staged_lines": warehouse["raw_lines"].groupBy("batch_id").count(),
+        "stored_lines": stored.groupBy("batch_id").sum("count"),
+    }
+    batches = warehouse["verdicts"].select("batch_id", "fault", "judged_by")
+    for name, counted in counts.items():
+        batches = batches.join(counted.toDF("batch_id", name), "batch_id", "left")
+    return batches.fillna(0, list(counts))
 
 
 class Posting:
@@ -40,20 +79,20 @@ class Posting:
         self.warehouse = warehouse
         self.staging = staging
         self.judgement = validation.validate_batches(staging, warehouse)
-        self.winners = materialize(self._winners())
 
-    def run(self) -> DataFrame:
+    def run(self) -> None:
         """All the steps. The log is written whether or not the others succeed."""
-        concurrently(self.warehouse.spark, self.log_errors, partial(self.store, self.winners))
-        return self.statuses()
+        store = partial(self.store, self.judgement.verdicts)
+        concurrently(self.warehouse.spark, self.log_errors, store)
+        self.warehouse.merge_small_loads()
 
     def log_errors(self) -> None:
         error_log.log_errors(self.warehouse, self.judgement)
 
-    def store(self, winners: DataFrame) -> None:
-        """Register the new clients, then replace months and balances in a single load."""
+    def store(self, verdicts: DataFrame) -> None:
+        """Register the new clients, then settle the batches of `verdicts` in a single load."""
         warehouse, load = self.warehouse, self.warehouse.begin()
-        pending = winners.where(~F.col("is_stored"))
+        pending = materialize(self._winners(verdicts))
         sizes = (F.zeroifnull(F.sum(name)) for name in ("statement_count", "line_count"))
         (statement_count, line_count), headers, odd_codes, _ = concurrently(
             warehouse.spark,
@@ -62,7 +101,7 @@ class Posting:
             self._codes_not_spelled_folded,
             self._add_clients,
         )
-        writes = [partial(self._write_totals, pending, load)]
+        writes = [partial(self._write_totals, pending, load), partial(self._settle, verdicts, load)]
         if statement_count:
             writes.append(partial(self._write_statements, headers, load))
             writes.append(partial(self._write_lines, headers, odd_codes, load))
@@ -76,25 +115,27 @@ class Posting:
             )
         )
 
-    def statuses(self) -> DataFrame:
-        """Per batch: `loaded`, `superseded` or `rejected`, with its fault or with what it holds."""
-        contents = ["statement_count", "line_count", "dropped_lines", "total_amount"]
-        if_sound = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in contents]
-        return (
-            validation.with_status(self.judgement.verdicts, self.winners, "loaded")
-            .withColumn("total_amount", net_amount())
-            .select("batch_id", "status", "fault", *MONTH_KEY, *if_sound)
-        )
+    def _winners(self, verdicts: DataFrame) -> DataFrame:
+        """Each month's last sound batch, unless it or a later one has been posted before.
 
-    def _winners(self) -> DataFrame:
-        """Each month's last sound batch, unless a later delivery has been posted before."""
+        A batch that comes again in another drop has not been posted, whatever its id.
+        """
         posted = self.warehouse.month_totals().where(F.isnotnull("batch_id"))
-        posted = posted.select(*folded(*MONTH_KEY), F.col("batch_id").alias("posted_id"))
-        return (
-            validation.winning_batches(self.judgement.verdicts)
-            .join(posted, MONTH_KEY, "left")
-            .where(F.isnull("posted_id") | (F.col("posted_id") <= F.col("batch_id")))
-            .withColumn("is_stored", F.col("posted_id").eqNullSafe(F.col("batch_id")))
+        posted = posted.select(*folded(*MONTH_KEY), F.struct("batch_id", "drop").alias("posted"))
+        is_news = (F.col("posted.batch_id") <= F.col("batch_id")) & (
+            F.col("posted") != F.struct("batch_id", "drop")
+        )
+        winners = validation.winning_batches(verdicts).join(posted, MONTH_KEY, "left")
+        return winners.where(F.isnull("posted") | is_news)
+
+    def _settle(self, verdicts: DataFrame, load: Load) -> None:
+        """Record the verdicts, and take the sound batches out of staging."""
+        sound = verdicts.where(F.isnull("fault"))
+        cleared = self.warehouse.in_force("staged_files").join(sound, "batch_id", "left_semi")
+        self.warehouse.write(
+            load,
+            verdicts=verdicts.withColumn("judged_by", F.lit(load.load_id)),
+            replaced_files=as_replaced(cleared),
         )
 
     def _add_clients(self) -> None:
@@ -137,7 +178,11 @@ class Posting:
         lines = lines.select("statement_id", *MONTH_KEY, "line_no", *statements.LINE_VALUES)
         order = ["statement_id", *statements.file_order()]
         numbered = assign_keys(lines, "line_id", load.last_line_id, order)
-        self.warehouse.write(load, posted_lines=numbered.withColumn("booked_category", F.lit(None)))
+        self.warehouse.write(
+            load,
+            posted_lines=numbered.withColumn("booked_category", F.lit(None)),
+            month_senders=numbered.select(*MONTH_KEY, "sender_code").distinct(),
+        )
 
     def _write_totals(self, pending: DataFrame, load: Load) -> None:
         """Balances are added up from the months' totals, so no stored line is read again."""

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filings.queries import CREATED_AT
 from tallyhouse.filings.reader import summarize_filings
+from tallyhouse.filings.tabular import summarize_reports
 from tallyhouse.operators.ledger import with_statements
+from tallyhouse.operators.skew import join_summary
 from tallyhouse.operators.validation import Staging
 from tallyhouse.plans import filing, importing, posting, reporting, setup
-from tallyhouse.schemas import MONEY_TOTAL, MONTH_KEY
+from tallyhouse.schemas import FILED_MONEY, MONEY_TOTAL, MONTH_KEY
 from tallyhouse.scratch import materialize, new_folder
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inbox import Inbox, scratch_inbox
@@ -66,7 +68,7 @@ def set_up_warehouse(spark: SparkSession, data_path: str) -> DataFrame:
 def stage_batch(spark: SparkSession, data_path: str) -> DataFrame:
     """Stage both files of each waiting batch, and count what staging and quarantine then hold."""
     inbox, warehouse = _inbox_and_bare_warehouse(spark, data_path, BOTH_FILES)
-    importing.stage_batches(warehouse, inbox, inbox.deliveries())
+    importing.stage_batches(warehouse, inbox, materialize(inbox.deliveries()))
     batches = warehouse["batches"].select("batch_id", "staged")
     held = {"raw_headers": "header_rows", "raw_lines": "line_rows", "quarantine": "bad_records"}
     for table, name in held.items():
@@ -122,8 +124,9 @@ def resume_stopped_import(spark: SparkSession, data_path: str) -> DataFrame:
     """
     warehouse = setup.scratch_copy(spark, TableFolder(spark, data_path), with_staging=True)
     attempt = posting.Posting(warehouse, Staging.of(warehouse))
-    middle = attempt.winners.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    earlier = attempt.winners.where(F.col("batch_id") <= F.lit(middle))
+    verdicts = attempt.judgement.verdicts
+    middle = verdicts.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    earlier = verdicts.where(F.col("batch_id") <= F.lit(middle))
     concurrently(spark, attempt.log_errors, partial(attempt.store, earlier))
 
     posting.post_staged(spark, warehouse.path)
@@ -160,6 +163,26 @@ def run_report_requests(spark: SparkSession, data_path: str) -> DataFrame:
     )
 
 
+def export_filing_reports(spark: SparkSession, data_path: str) -> DataFrame:
+    """Write the header or detail report of every request for one, and say what its file holds.
+
+    The counts are read from the whole file, so a `filing_count` above 1 would show a leak of
+    another company's rows.
+    """
+    requests = TableFolder(spark, data_path)["report_requests"]
+    output = new_folder(spark, "reports")
+    done = reporting.export_reports(spark, data_path, requests, output).where("status = 'done'")
+    held = summarize_reports(spark, output).withColumnRenamed("file_path", "result_path")
+    counts = ["row_count", "filing_count", "number_count", "account_count"]
+    value_total = F.when(F.col("result_kind") == "details", F.zeroifnull("value_total"))
+    request = ["request_id", "result_kind", *MONTH_KEY, "result_path"]
+    return (
+        join_summary(done.select(*request), held, "result_path", "left")
+        .fillna(0, counts)
+        .select(*request, *counts, value_total.cast(FILED_MONEY).alias("value_total"))
+    )
+
+
 def _inbox_and_warehouse(spark: SparkSession, data_path: str) -> tuple[Inbox, Warehouse]:
     """The waiting batches, and a copy of the stored tables."""
     tables = TableFolder(spark, data_path)

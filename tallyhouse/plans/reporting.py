@@ -11,23 +11,27 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filings.figures import Scope
+from tallyhouse.filings.tabular import write_reports
 from tallyhouse.filings.writer import write_filings
 from tallyhouse.functions.dates import is_period
 from tallyhouse.functions.text import fold, folded
 from tallyhouse.operators.dictionaries import spellings
 from tallyhouse.operators.requests import STATEMENT_REPORT, resolve_versions
 from tallyhouse.operators.skew import join_summary
-from tallyhouse.operators.views import detail_view, header_view
+from tallyhouse.operators.views import detail_rows, header_rows
 from tallyhouse.schemas import MONTH_KEY, REPORT_REQUESTS
 from tallyhouse.scratch import materialize
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import Tables, write_table
+from tallyhouse.sources import paths
+from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import open_tables
 
+_TABULAR = {"headers": header_rows, "details": detail_rows}
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -88,6 +92,14 @@ def run_report(
     return dispatch_reports(spark.createDataFrame(request, REPORT_REQUESTS.ddl), run, handlers)
 
 
+def export_reports(
+    spark: SparkSession, warehouse_path: str, requests: DataFrame, output_path: str
+) -> DataFrame:
+    """`dispatch_reports` for those of `requests` that ask for headers or details."""
+    run = ReportRun(open_tables(spark, warehouse_path), output_path, datetime.now())
+    return dispatch_reports(requests.where(_result_kind() != "xml"), run)
+
+
 def echo_period(requests: DataFrame, run: ReportRun) -> DataFrame:
     """The handler of versions whose layout is not built: the outcome only repeats the period."""
     return requests.select("request_id", F.lit("echoed").alias("status"))
@@ -96,9 +108,9 @@ def echo_period(requests: DataFrame, run: ReportRun) -> DataFrame:
 def statement_report(requests: DataFrame, run: ReportRun) -> DataFrame:
     """The handler of the statement filing. Delivers `headers`, `details` or, by default, `xml`.
 
-    A result that several requests ask for is made once.
+    Each result is one file with one filing, so it can be handed over alone. It is made once however
+    many requests ask for it, and replaces that of an earlier run.
     """
-    kind = fold("output_kind")
     status = (
         F.when(~is_period("period"), "bad_period")
         .when(F.col("entity_id").isNull(), "unknown_entity")
@@ -110,47 +122,31 @@ def statement_report(requests: DataFrame, run: ReportRun) -> DataFrame:
         .withColumn("entity_id", F.col("spelling"))
         .withColumn("status", status)
     )
-    result_kind = F.when(kind.isin("HEADERS", "DETAILS"), F.lower(kind)).otherwise("xml")
     judged = materialize(
-        judged.withColumn("result_kind", F.when(F.col("status") == "done", result_kind))
+        judged.withColumn("result_kind", F.when(F.col("status") == "done", _result_kind()))
     )
 
-    def deliver(name: str, write: Callable[[DataFrame, ReportRun], DataFrame]) -> DataFrame:
-        targets = judged.where(F.col("result_kind") == name).select(*MONTH_KEY).distinct()
-        return write(targets, run).withColumn("result_kind", F.lit(name))
-
-    writers = {"headers": _write_headers, "details": _write_details, "xml": _write_xml}
-    results = concurrently(
-        requests.sparkSession, *(partial(deliver, name, write) for name, write in writers.items())
-    )
+    def deliver(kind: str) -> DataFrame:
+        targets = judged.where(F.col("result_kind") == kind).select(*MONTH_KEY).distinct()
+        folder = f"{run.output_path}/{kind}"
+        if targets.isEmpty():
+            files = targets.selectExpr("*", "0L AS row_count", "'' AS file_path")
+        elif kind in _TABULAR:
+            files = write_reports(targets, _TABULAR[kind](run.tables.of_months(targets)), folder)
+        else:
+            files = write_filings(targets, run.tables, run.created_at, folder, run.scope)
+        path = F.col("file_path").alias("result_path")
+        return files.select(*MONTH_KEY, F.lit(kind).alias("result_kind"), "row_count", path)
+
+    spark = requests.sparkSession
+    paths.make_folder(spark, run.output_path)
+    results = concurrently(spark, *(partial(deliver, kind) for kind in (*_TABULAR, "xml")))
     delivered = reduce(DataFrame.unionByName, results)
     return join_summary(judged, delivered, [*MONTH_KEY, "result_kind"], "left").select(
-        "request_id", "status", "result_kind", "row_count", "result_path"
+        "request_id", "status", "entity_id", "result_kind", "row_count", "result_path"
     )
 
 
-def _write_xml(targets: DataFrame, run: ReportRun) -> DataFrame:
-    files = write_filings(targets, run.tables, run.created_at, f"{run.output_path}/xml", run.scope)
-    return files.select(*MONTH_KEY, "row_count", F.col("file_path").alias("result_path"))
-
-
-def _write_headers(targets: DataFrame, run: ReportRun) -> DataFrame:
-    rows = header_view(run.tables.of_months(targets))
-    return _write_rows(targets, rows, "src", f"{run.output_path}/headers")
-
-
-def _write_details(targets: DataFrame, run: ReportRun) -> DataFrame:
-    rows = detail_view(run.tables.of_months(targets))
-    return _write_rows(targets, rows, "entity_id", f"{run.output_path}/details")
-
-
-def _write_rows(targets: DataFrame, rows: DataFrame, entity: str, folder: str) -> DataFrame:
-    """One new table, sorted by filing, holds the rows of all targets."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    counts = (
-        write_table(rows, path)
-        .groupBy(F.col(entity).alias("entity_id"), "period")
-        .agg(F.count("*").alias("row_count"))
-    )
-    counted = targets.join(counts, MONTH_KEY, "left").fillna(0, "row_count")
-    return counted.withColumn("result_path", F.lit(path))
+def _result_kind() -> Column:
+    asked = fold("output_kind")
+    return F.when(asked.isin(*map(str.upper, _TABULAR)), F.lower(asked)).otherwise("xml")

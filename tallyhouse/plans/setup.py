@@ -25,6 +25,8 @@ def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse
     balances gain the keys that they lack. No stored row changes, so this can be run at any time.
     """
     warehouse = Warehouse(spark, warehouse_path)
+    if not warehouse.exists():
+        warehouse = Warehouse.new(spark, warehouse_path)
     warehouse.create_tables()
     load = warehouse.begin()
     additions = {
@@ -43,32 +45,43 @@ def set_up(spark: SparkSession, warehouse_path: str, seeds: Tables) -> Warehouse
     warehouse.finish(
         replace(load, balances_written_by=load.load_id, staging_emptied_by=load.load_id)
     )
+    warehouse.merge_small_loads()
     return warehouse
 
 
+def add_accounts(spark: SparkSession, warehouse_path: str, accounts: DataFrame) -> None:
+    """Add the accounts whose codes are new. Staging stays, so blocked batches can be posted."""
+    warehouse = Warehouse(spark, warehouse_path)
+    warehouse.append("accounts", insert_missing_keys(warehouse["accounts"], accounts, "code"))
+
+
 def copy_tables(
     spark: SparkSession, source: Tables, warehouse_path: str, with_staging: bool = False
 ) -> Warehouse:
     """Start a new warehouse from existing dictionaries, balances, statements and lines.
 
     Rows are taken as they are, faults included. Copying a warehouse also compacts it: its log and
-    its record of filings come along, while replaced months and abandoned loads stay behind.
+    its records of verdicts and filings come along, while all that is no longer read stays behind.
     """
     warehouse = Warehouse.new(spark, warehouse_path)
     load = warehouse.begin()
-    statements = _with_batch_id(source["posted_statements"])
+    statements = _with_delivery(source["posted_statements"])
     month_of_statement = statements.select("statement_id", *MONTH_KEY)
     lines = source["posted_lines"].join(month_of_statement, "statement_id", "left")
     # Rebalancing gives few files of even size, and shares a large period among tasks.
     loaded = {
         "posted_lines": lines.hint("rebalance", "period"),
         "posted_statements": statements.hint("rebalance", "period"),
-        "posted_months": _with_batch_id(source.month_totals()),
+        "posted_months": _with_delivery(source.month_totals()),
+        "month_senders": lines.select(*MONTH_KEY, "sender_code").distinct(),
         "balances": source["balances"],
     }
+    if source.has_table("verdicts"):
+        # A rejected batch that does not come along has to be read from the inbox again.
+        loaded["verdicts"] = source["verdicts"].where(F.isnull("fault") | F.lit(with_staging))
     if with_staging:
         loaded |= {kind.table.name: source[kind.table.name] for kind in BOTH_FILES}
-        loaded["staged_files"] = _staged_files(source["batches"])
+        loaded["staged_files"] = _staged_files(_with_delivery(source["batches"]))
     plain_tables = [table.name for table in PLAIN_TABLES if source.has_table(table.name)]
     _, last_ids, *_ = concurrently(
         spark,
@@ -91,8 +104,10 @@ def _copy_plain_table(source: Tables, warehouse: Warehouse, name: str) -> None:
     warehouse.append(name, rows.exceptAll(warehouse[name]) if warehouse.has_table(name) else rows)
 
 
-def _with_batch_id(rows: DataFrame) -> DataFrame:
-    return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(None))
+def _with_delivery(rows: DataFrame) -> DataFrame:
+    """An export does not say which delivery its rows came from."""
+    unknown = [name for name in ("batch_id", "drop", "noted_at") if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(unknown, F.lit(None)))
 
 
 def _staged_files(batches: DataFrame) -> DataFrame:

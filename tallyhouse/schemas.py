@@ -232,6 +232,20 @@ REPORT_REQUESTS = Table(
     ),
 )
 
+# The filings that went to the tax office before or apart from this library.
+SENT_FILINGS = Table(
+    "sent_filings",
+    (
+        Field("filing_id", "bigint"),
+        Field("sent_at", "timestamp_ntz"),
+        Field("entity_id", width=4),
+        Field("period", width=6),
+        Field("correction_no", "int"),
+        Field("batch_id", "bigint", nullable=True),
+    ),
+    key=("filing_id",),
+)
+
 TABLES = {
     table.name: table
     for table in (
@@ -247,5 +261,6 @@ TABLES = {
         POSTED_STATEMENTS,
         POSTED_LINES,
         REPORT_REQUESTS,
+        SENT_FILINGS,
     )
 }

@@ -74,7 +74,7 @@ class Inbox:
             noted = _noted_batches(self.spark.read.json(self._notes, _NOTE_SCHEMA, **_NOTE_OPTIONS))
         note = F.struct("noted_at", "drop", "received_at", "user_name", "host_name")
         latest = noted.groupBy("batch_id").agg(F.max(note).alias("note"))
-        delivered = latest.select("batch_id", "note.*").drop("noted_at")
+        delivered = latest.select("batch_id", "note.*")
         if not paths.exists(self.spark, self._archived_batches):
             return delivered
         reader = self.spark.read.schema("batch_id bigint, drop string")
@@ -106,10 +106,16 @@ class Inbox:
         return conform_text(records, kind)
 
     def rejects(self, deliveries: DataFrame, records: dict[FileKind, DataFrame]) -> DataFrame:
-        """Rows for the quarantine: the bad records that `read` found, and the missing files."""
-        # Spark's scans skip empty files, so only the file system can tell empty from absent.
+        """Rows for the quarantine: the bad records that `read` found, and the missing files.
+
+        Of the good `records`, only each file's first is looked at.
+        """
+        file = ["batch_id", "file_kind"]
+        firsts = (found.where(F.col("record_no") == 1).select(*file) for found in records.values())
         expected = _expected_files(deliveries, list(records))
-        absent = expected.mapInArrow(partial(task_files.keep_missing, self._files), expected.schema)
+        unseen = expected.join(reduce(DataFrame.union, firsts), file, "left_anti")
+        # Spark's scans skip empty files, so only the file system can tell empty from absent.
+        absent = unseen.mapInArrow(partial(task_files.keep_missing, self._files), unseen.schema)
         missing = absent.drop("name").withColumns(
             {"record_no": F.lit(0), "byte_count": F.lit(0), "reason": F.lit("missing_file")}
         )

@@ -5,9 +5,12 @@ The uploads in its `batches` table are unpacked into a scratch inbox and read fr
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.scratch import new_folder
+from tallyhouse.scratch import materialize, new_folder
+from tallyhouse.session import concurrently
 from tallyhouse.sources.inbox import scratch_inbox
 from tallyhouse.sources.statement_files import (
     BOTH_FILES,
@@ -33,7 +36,13 @@ def quarantine_file_records(spark: SparkSession, data_path: str) -> DataFrame:
     """Set aside each unreadable record with its bytes, and say where it is and what is wrong."""
     inbox = scratch_inbox(TableFolder(spark, data_path)["batches"])
     deliveries = inbox.deliveries()
-    rejects = inbox.rejects(deliveries, {kind: inbox.read(deliveries, kind) for kind in BOTH_FILES})
+
+    def bad_and_first(kind: FileKind) -> tuple[FileKind, DataFrame]:
+        records = inbox.read(deliveries, kind).where("reason IS NOT NULL OR record_no = 1")
+        return kind, materialize(records.hint("rebalance"))
+
+    records = concurrently(spark, *(partial(bad_and_first, kind) for kind in BOTH_FILES))
+    rejects = inbox.rejects(deliveries, dict(records))
     return write_table(rejects.hint("rebalance"), new_folder(spark, "quarantine")).drop("content")
 
 

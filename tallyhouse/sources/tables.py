@@ -33,6 +33,10 @@ class Tables(ABC):
         """Statement count, line count, debits and credits of every stored month."""
         return ledger.month_totals(self["posted_lines"], self["posted_statements"])
 
+    def sender_codes(self) -> DataFrame:
+        """Each `sender_code` that is on a stored line, with or without a statement."""
+        return self["posted_lines"].select("sender_code").distinct()
+
     def of_months(self, months: DataFrame) -> Tables:
         """The same tables with only the statements of some distinct (`entity_id`, `period`) pairs.
 

@@ -1,10 +1,10 @@
 """The warehouse: a folder of Parquet tables to which jobs only ever append.
 
-Parquet has no transactions, so changes are grouped into loads. A load tags the rows that it writes
-with its `load_id` and ends by adding one row to `loads`. Until then readers see none of it, and
-afterwards all of it: statements, lines, month totals and balances change together. A month is
-replaced by naming its earlier load in `replaced_months`, and a staged file likewise. So stored
-lines are never rewritten, however long the history, and what was once filed stays on record.
+Parquet has no transactions, so changes are grouped into loads. A load writes into folders of its
+own and ends by adding its record to `loads`. Until then readers see none of it, and afterwards all
+of it: statements, lines, month totals, balances and staging change together. A month is replaced by
+naming its earlier load in `replaced_months`, and a staged file likewise, so a correction costs only
+its own rows. Small loads are merged from time to time, which keeps every read to a few folders.
 
 There is one writer at a time. Readers may run at any time.
 """
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, replace
-from functools import cached_property, partial
+from dataclasses import replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,26 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import is_period
 from tallyhouse.schemas import MONTH_KEY, POSTED_LINES
 from tallyhouse.session import concurrently
-from tallyhouse.sources import paths
+from tallyhouse.sources import loads, paths
+from tallyhouse.sources.loads import LiveLoad, Load
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import TableFolder, Tables, conform, empty_table
-from tallyhouse.sources.warehouse_tables import LOAD_FOLDER, MONTH_FOLDER, PARTITIONS, STORED, Load
+from tallyhouse.sources.warehouse_tables import (
+    APPEND_FOLDER,
+    MONTH_FOLDER,
+    PARTITIONS,
+    PLAIN_TABLES,
+    STORED,
+)
+
+MAX_LIVE_LOADS = 12
 
 _FILE_KIND_OF_TABLE = {kind.table.name: kind.name for kind in BOTH_FILES}
 _STAGING_TABLES = ("staged_files", *_FILE_KIND_OF_TABLE)
-_POSTED_TABLES = ("posted_statements", "posted_lines", "posted_months")
-_ALL_FOLDERS = ("",)
+_POSTED_TABLES = ("posted_statements", "posted_lines", "posted_months", "month_senders")
+_REPLACEMENTS = {"replaced_months": MONTH_KEY, "replaced_files": ["batch_id", "file_kind"]}
+_MAX_REPLACED_TO_BROADCAST = 200_000
+_MAX_ENTITIES_IN_FILTER = 1_000
 
 
 class ConcurrentLoadError(RuntimeError):
@@ -54,18 +65,21 @@ class Warehouse(Tables):
         warehouse = cls(spark, path)
         if warehouse.exists():
             raise FileExistsError(f"There is a warehouse at {path} already")
-        warehouse._loads = []
+        warehouse.last_load = Load()
         return warehouse
 
     def exists(self) -> bool:
-        return self.has_table("loads")
+        return loads.is_recorded(self.spark, self.path, 1)
 
     def has_table(self, name: str) -> bool:
         return paths.exists(self.spark, f"{self.path}/{name}")
 
-    @property
+    @cached_property
     def last_load(self) -> Load:
-        return max(self._loads, default=Load())
+        newest = loads.read_newest(self.spark, self.path)
+        if newest is None:
+            raise FileNotFoundError(f"There is no warehouse at {self.path}")
+        return newest
 
     # Reading
 
@@ -80,46 +94,57 @@ class Warehouse(Tables):
         return lines.select(*POSTED_LINES.columns, *MONTH_KEY)
 
     def month_totals(self) -> DataFrame:
-        """The totals that loads have recorded, with each month's `batch_id`; no line is read."""
+        """The totals that loads have recorded, with each month's delivery; no line is read."""
         return self["posted_months"]
 
+    def sender_codes(self) -> DataFrame:
+        """The codes that loads have recorded; no line is read."""
+        return self["month_senders"].select("sender_code").distinct()
+
     def of_months(self, months: DataFrame) -> Tables:
-        """As for any tables, but only the folders that hold those months are listed and read."""
+        """As for any tables, but only the folders that hold those months are listed and read.
+
+        If they are of a few entities, the scans also skip the rows of all others.
+        """
         stored = self.in_force("posted_months").join(months, MONTH_KEY, "left_semi")
         folder = F.format_string("load_id=%d/month=%d", "load_id", _month_folder())
-        # One name for each load and period, however many entities and lines they have.
-        folders = [row[0] for row in stored.select(folder).distinct().collect()]
-        narrowed = {
-            name: self.in_force(name, folders).select(*_public_columns(name))
-            for name in ("posted_statements", "posted_lines")
-        }
+        # One name for each live load and period, however many entities and lines they have.
+        folders, entities = concurrently(
+            self.spark,
+            stored.select(folder).distinct().collect,
+            months.select("entity_id").distinct().limit(_MAX_ENTITIES_IN_FILTER + 1).collect,
+        )
+        narrowed = {}
+        for name in ("posted_statements", "posted_lines"):
+            rows = self.in_force(name, [row[0] for row in folders])
+            if len(entities) <= _MAX_ENTITIES_IN_FILTER:
+                rows = rows.where(F.col("entity_id").isin([row[0] for row in entities]))
+            narrowed[name] = rows.select(*_public_columns(name))
         return self.replacing(**narrowed).of_months(months)
 
-    def in_force(self, name: str, folders: Sequence[str] = _ALL_FOLDERS) -> DataFrame:
-        """A table's current rows, with its partition columns."""
-        rows = self.history(name, folders)
+    def in_force(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table's current rows, or those in some `folders`, with its partition columns."""
+        last = self.last_load
+        if name == "balances":
+            return self._read(name, _folders_of([last.balances_written_by]))
+        rows = self._read(name, folders)
         if name in _FILE_KIND_OF_TABLE:
             rows = rows.withColumn("file_kind", F.lit(_FILE_KIND_OF_TABLE[name]))
         if name in _STAGING_TABLES:
-            staged = rows.where(F.col("load_id") >= self.last_load.staging_emptied_by)
-            return _without(staged, self.history("replaced_files"), ["batch_id", "file_kind"])
+            staged = rows.where(F.col("load_id") >= last.staging_emptied_by)
+            touched = [load for load in last.live if load.touched_staging]
+            return self._without_replaced(staged, "replaced_files", touched)
         if name in _POSTED_TABLES:
-            return _without(rows, self.history("replaced_months"), MONTH_KEY)
-        if name == "balances":
-            return rows.where(F.col("load_id") == self.last_load.balances_written_by)
+            touched = [load for load in last.live if load.touched_months]
+            return self._without_replaced(rows, "replaced_months", touched)
+        if name == "verdicts":
+            latest = F.max_by(F.struct(*rows.columns), "judged_by").alias("latest")
+            return rows.groupBy("batch_id").agg(latest).select("latest.*")
         return rows
 
-    def history(self, name: str, folders: Sequence[str] = _ALL_FOLDERS) -> DataFrame:
-        """All that finished loads have written to a table, rows that were replaced included."""
-        rows = self._read(name, folders)
-        if LOAD_FOLDER not in PARTITIONS[name]:
-            return rows
-        finished = ", ".join(str(load.load_id) for load in (Load(), *self._loads))
-        return rows.where(f"load_id IN ({finished})")
-
     def written_by(self, load: Load, name: str) -> DataFrame:
         """What one load wrote to a table."""
-        return self._read(name, [f"load_id={load.load_id}"]).select(*STORED[name].columns)
+        return self._read(name, _folders_of([load.load_id])).select(*STORED[name].columns)
 
     # Writing dictionaries and logs
 
@@ -134,13 +159,14 @@ class Warehouse(Tables):
         concurrently(self.spark, *(partial(create, name) for name in missing))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that does not belong to loads.
+        """Add rows to one of the plain tables. They join the last load, so they are seen at once.
 
         They get a folder of their own. In a shared one, Spark would commit them together with
         whatever a killed job had left there.
         """
-        folder = f"{self.path}/{name}/added_at={time.time_ns()}"
-        conform(rows, STORED[name]).write.parquet(folder)
+        self._refuse_if_overtaken()
+        folder = f"load_id={self.last_load.load_id}/added_at={time.time_ns()}"
+        conform(rows, STORED[name]).write.parquet(f"{self.path}/{name}/{folder}")
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """`append` the rows whose key the table lacks, so that a repeated run adds nothing."""
@@ -151,7 +177,8 @@ class Warehouse(Tables):
     def begin(self) -> Load:
         """A load to come next. Its id is from the clock, so a failed attempt's is not reused."""
         last = self.last_load
-        return replace(last, load_id=max(last.load_id + 1, time.time_ns() // 1000))
+        load_id = max(last.load_id + 1, time.time_ns() // 1000)
+        return replace(last, number=last.number + 1, load_id=load_id)
 
     def write(self, load: Load, **tables: DataFrame) -> None:
         """Write a load's rows for some tables, side by side. Nobody sees them yet."""
@@ -160,43 +187,110 @@ class Warehouse(Tables):
 
     def finish(self, load: Load) -> None:
         """Make everything that the load has written visible at once."""
-        if not self["loads"].where(F.col("load_id") > self.last_load.load_id).isEmpty():
-            raise ConcurrentLoadError(f"Another job has written to {self.path}; run this one again")
-        values = [f"{value} AS {name}" for name, value in asdict(load).items()]
-        self.append("loads", self.spark.range(1, numPartitions=1).selectExpr(*values))
-        self._loads.append(load)
+        load = replace(load, live=(*self._after_replacements(load), LiveLoad(load.load_id)))
+        self._refuse_if_overtaken()
+        loads.record(self.spark, self.path, load)
+        self.last_load = load
 
-    @cached_property
-    def _loads(self) -> list[Load]:
-        """One short row for each run of a job, whatever the amount of data."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no warehouse at {self.path}")
-        return [Load(*row) for row in self["loads"].collect()]
+    def merge_small_loads(self) -> None:
+        """If too many loads are live, rewrite what is in force of the small ones as one load.
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        root, stored = f"{self.path}/{name}", STORED[name].plus(*PARTITIONS[name])
-        wanted = (f"{root}/{folder}" for folder in folders)
-        present = [path for path in wanted if paths.exists(self.spark, path)]
+        No table's content changes. The old folders stay for those who are still reading them. Call
+        this when the job writes nothing else.
+        """
+        if len(self.last_load.live) <= MAX_LIVE_LOADS:
+            return
+        merged, load = loads.worth_merging(self._load_sizes()), self.begin()
+        folders, survivors = _folders_of(sorted(merged)), {}
+        for name in STORED:
+            if name != "balances" and self._present(name, folders):
+                rows = self.in_force(name, folders)
+                if name in _REPLACEMENTS:
+                    still_live = [old.load_id for old in load.live if old.load_id not in merged]
+                    rows = rows.where(F.col("replaced_load_id").isin(still_live))
+                together = ["period"] if MONTH_FOLDER in PARTITIONS[name] else []
+                survivors[name] = rows.hint("rebalance", *together)
+        self.write(load, **survivors)
+        self.finish(replace(load, live=tuple(o for o in load.live if o.load_id not in merged)))
+
+    def _read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        if folders is None:
+            folders = _folders_of([load.load_id for load in self.last_load.live])
+        stored, present = STORED[name].plus(*PARTITIONS[name]), self._present(name, folders)
         if not present:
             return empty_table(self.spark, stored)
-        return self.spark.read.schema(stored.ddl).option("basePath", root).parquet(*present)
+        reader = self.spark.read.schema(stored.ddl).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*present)
+
+    def _present(self, name: str, folders: Sequence[str]) -> list[str]:
+        wanted = (f"{self.path}/{name}/{folder}" for folder in folders)
+        return [path for path in wanted if paths.exists(self.spark, path)]
+
+    def _without_replaced(
+        self, rows: DataFrame, replacements: str, touched: Sequence[LiveLoad]
+    ) -> DataFrame:
+        """Only the folders that hold replaced rows are joined. All others are just scanned."""
+        if not touched:
+            return rows
+
+        def folders_of(load: LiveLoad) -> str:
+            in_months = f" AND month IN ({', '.join(map(str, load.touched_months))})"
+            return f"load_id = {load.load_id}{in_months if 'month' in rows.columns else ''}"
+
+        is_touched, key = F.expr(" OR ".join(map(folders_of, touched))), _REPLACEMENTS[replacements]
+        gone = self._read(replacements).select(*key, F.col("replaced_load_id").alias("load_id"))
+        gone = gone.where(F.col("load_id").isin([load.load_id for load in touched]))
+        if sum(load.replaced for load in touched) <= _MAX_REPLACED_TO_BROADCAST:
+            gone = F.broadcast(gone)
+        survivors = rows.where(is_touched).join(gone, [*key, "load_id"], "left_anti")
+        return rows.where(~is_touched).unionByName(survivors)
+
+    def _after_replacements(self, load: Load) -> list[LiveLoad]:
+        """The load's live predecessors, each with what it has replaced of them."""
+        live = {old.load_id: old for old in load.live}
+        if any(self._present(name, _folders_of([load.load_id])) for name in _REPLACEMENTS):
+            months, files = (self.written_by(load, name) for name in _REPLACEMENTS)
+            replaced = months.withColumn("month", _month_folder()).unionByName(files, True)
+            counts = replaced.groupBy("replaced_load_id", "month").count()
+            for load_id, month, count in counts.collect():
+                old = live[load_id]
+                touched = tuple(sorted({*old.touched_months, month} - {None}))
+                in_staging = old.touched_staging or month is None
+                live[load_id] = LiveLoad(load_id, old.replaced + count, touched, in_staging)
+        return list(live.values())
+
+    def _load_sizes(self) -> dict[int, int]:
+        """Roughly the rows in force of each live load, found without reading a line."""
+        counted = ("staged_files", "verdicts", *(table.name for table in PLAIN_TABLES))
+        rows = [self.in_force(name).selectExpr("load_id", "1L AS size") for name in counted]
+        rows += [self.in_force("posted_months").selectExpr("load_id", "1 + line_count")]
+        sizes = dict(reduce(DataFrame.union, rows).groupBy("load_id").sum("size").collect())
+        return {load.load_id: sizes.get(load.load_id, 0) for load in self.last_load.live}
+
+    def _refuse_if_overtaken(self) -> None:
+        if loads.is_recorded(self.spark, self.path, self.last_load.number + 1):
+            raise ConcurrentLoadError(f"Another job has written to {self.path}; run this one again")
 
     def _write_table(self, load: Load, name: str, rows: DataFrame) -> None:
-        rows = conform(rows, STORED[name])
+        rows, folder = conform(rows, STORED[name]), f"{self.path}/{name}/load_id={load.load_id}"
         writer = rows.write
         if MONTH_FOLDER in PARTITIONS[name]:
             by_month = rows.withColumn("month", _month_folder())
             # Files that are sorted by entity let a filter on one skip most of its month.
             writer = by_month.sortWithinPartitions("month", "entity_id").write.partitionBy("month")
-        writer.parquet(f"{self.path}/{name}/load_id={load.load_id}")
+        writer.parquet(f"{folder}/added_at=0" if APPEND_FOLDER in PARTITIONS[name] else folder)
 
     def _batches(self) -> DataFrame:
-        """A batch is staged once both of its files are."""
-        facts = ("received_at", "user_name", "host_name")
-        delivery = [F.max_by(name, "load_id").alias(name) for name in facts]
-        is_staged = F.count_if("is_readable") == len(BOTH_FILES)
-        files = self.in_force("staged_files")
-        return files.groupBy("batch_id").agg(*delivery, is_staged.alias("staged"))
+        """A batch is staged once both of its files are, and from the same drop."""
+        delivery = F.struct("noted_at", "drop", "received_at", "user_name", "host_name")
+        is_whole = F.count_if("is_readable") == len(BOTH_FILES)
+        is_one_drop = F.min(F.struct("drop")) == F.max(F.struct("drop"))
+        return (
+            self.in_force("staged_files")
+            .groupBy("batch_id")
+            .agg(F.max(delivery).alias("delivery"), (is_whole & is_one_drop).alias("staged"))
+            .select("batch_id", "delivery.*", "staged")
+        )
 
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
@@ -210,9 +304,8 @@ def as_replaced(rows_in_force: DataFrame) -> DataFrame:
     return rows_in_force.withColumnRenamed("load_id", "replaced_load_id")
 
 
-def _without(rows: DataFrame, replaced: DataFrame, key: list[str]) -> DataFrame:
-    gone = replaced.select(*key, F.col("replaced_load_id").alias("load_id"))
-    return rows.join(gone, [*key, "load_id"], "left_anti")
+def _folders_of(load_ids: Sequence[int]) -> list[str]:
+    return [f"load_id={load_id}" for load_id in load_ids]
 
 
 def _month_folder() -> Column:

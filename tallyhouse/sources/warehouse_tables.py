@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from tallyhouse import schemas
 from tallyhouse.schemas import MONEY_TOTAL, Field, Table
 
 _MONTH = (Field("entity_id"), Field("period"))
 _SENDER = (Field("user_name"), Field("host_name", nullable=True))
 _BATCH_ID = Field("batch_id", "bigint", nullable=True)
+# The inbox drop that a batch came in, and when its note was written. Null if it was copied in.
+_DROP = Field("drop", nullable=True)
+_NOTED_AT = Field("noted_at", "timestamp", nullable=True)
 _FILE = (_BATCH_ID, Field("file_kind"))
 _REPLACED_LOAD_ID = Field("replaced_load_id", "bigint")
 
@@ -18,25 +19,7 @@ LOAD_FOLDER = Field("load_id", "bigint")
 # The period as a folder name; 0 for rows whose period is missing or not a calendar month.
 MONTH_FOLDER = Field("month", "int")
 
-
-@dataclass(frozen=True, order=True)
-class Load:
-    """A row of `loads`, which also carries forward what the next load has to know.
-
-    The `last_` ids are the greatest that any stored row has or points to.
-    """
-
-    load_id: int = 0
-    balances_written_by: int = 0
-    staging_emptied_by: int = 0
-    last_client_id: int = 0
-    last_statement_id: int = 0
-    last_line_id: int = 0
-
-
-LOADS = Table("loads", tuple(Field(field.name, "bigint") for field in fields(Load)))
-
-# The totals of each month that a load stored, and its batch; null for months that were copied in.
+# The totals of each month that a load stored, and its delivery, which copied months lack.
 POSTED_MONTHS = Table(
     "posted_months",
     (
@@ -46,6 +29,22 @@ POSTED_MONTHS = Table(
         Field("line_count", "bigint"),
         Field("debits", MONEY_TOTAL),
         Field("credits", MONEY_TOTAL),
+        _DROP,
+    ),
+)
+
+# The sending accounts on each month's lines. Those of lines without a statement have no month.
+MONTH_SENDERS = Table("month_senders", (*_MONTH, Field("sender_code")))
+
+# What each posting found a delivery to be, as in `Judgement.verdicts`, and that posting's load.
+VERDICTS = Table(
+    "verdicts",
+    (
+        *POSTED_MONTHS.fields,
+        _NOTED_AT,
+        Field("fault", "int", nullable=True),
+        Field("dropped_lines", "bigint"),
+        Field("judged_by", "bigint"),
     ),
 )
 
@@ -59,7 +58,14 @@ BALANCES = Table(
 # The files that a load staged. None of a batch's `is_readable` if one has a bad record.
 STAGED_FILES = Table(
     "staged_files",
-    (*_FILE, Field("is_readable", "boolean"), Field("received_at", "timestamp_ntz"), *_SENDER),
+    (
+        *_FILE,
+        Field("is_readable", "boolean"),
+        _DROP,
+        _NOTED_AT,
+        Field("received_at", "timestamp_ntz"),
+        *_SENDER,
+    ),
 )
 
 REPLACED_FILES = Table("replaced_files", (*_FILE, _REPLACED_LOAD_ID))
@@ -97,13 +103,14 @@ ERROR_DETAILS = Table(
     key=("event_id", "detail"),
 )
 
-# The filings on record, each with the batch that its month came from at the time.
+# The filings on record, each with the delivery that its month came from at the time.
 FILED_MONTHS = Table(
     "filed_months",
     (
         *_MONTH,
         Field("correction_no", "int"),
         _BATCH_ID,
+        _DROP,
         Field("created_at", "timestamp_ntz"),
         Field("file_path"),
     ),
@@ -117,6 +124,7 @@ PLAIN_TABLES = (
     schemas.ADDRESSES,
     schemas.REPORT_VERSIONS,
     schemas.REPORT_REQUESTS,
+    schemas.SENT_FILINGS,
     schemas.CLIENT_REGISTER,
     QUARANTINE,
     ERROR_EVENTS,
@@ -130,14 +138,16 @@ _BY_LOAD = (
     REPLACED_FILES,
     BALANCES,
     POSTED_MONTHS,
+    MONTH_SENDERS,
     REPLACED_MONTHS,
+    VERDICTS,
 )
 # Lines repeat their statement's month, so the ledger can be read without a join.
 _BY_LOAD_AND_MONTH = (schemas.POSTED_STATEMENTS.plus(_BATCH_ID), schemas.POSTED_LINES.plus(*_MONTH))
 
-STORED = {table.name: table for table in (*PLAIN_TABLES, LOADS, *_BY_LOAD, *_BY_LOAD_AND_MONTH)}
+STORED = {table.name: table for table in (*PLAIN_TABLES, *_BY_LOAD, *_BY_LOAD_AND_MONTH)}
 PARTITIONS = {
-    **{table.name: (APPEND_FOLDER,) for table in (*PLAIN_TABLES, LOADS)},
+    **{table.name: (LOAD_FOLDER, APPEND_FOLDER) for table in PLAIN_TABLES},
     **{table.name: (LOAD_FOLDER,) for table in _BY_LOAD},
     **{table.name: (LOAD_FOLDER, MONTH_FOLDER) for table in _BY_LOAD_AND_MONTH},
 }

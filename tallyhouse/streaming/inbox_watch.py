@@ -23,7 +23,8 @@ def watch_inbox(
 
     The checkpoint records which notes have been handled. A micro-batch that was cut short is run
     again, and an import skips what it has done before, so no batch is lost or logged twice. A month
-    ends up with its greatest sound batch, in whatever order the batches arrive.
+    ends up with its greatest sound batch, in whatever order the batches arrive, and a batch that
+    comes again replaces what its earlier drop stored.
 
     With `archive_loaded`, the files of loaded batches are taken out of their drops and moved to
     the inbox's archive.
@@ -35,19 +36,9 @@ def watch_inbox(
     def import_arrivals(noted: DataFrame, epoch: int) -> None:
         warehouse = Warehouse(spark, warehouse_path)
         arrived = materialize(inbox.deliveries(noted), spark)
-        # A batch that is posted already may be halfway to the archive, and is not read again.
-        waiting = arrived.join(_posted_batches(warehouse), "batch_id", "left_anti")
-        # At most `drops_per_trigger` names, which keep the rest of the inbox from being listed.
-        drops = [row["drop"] for row in waiting.select("drop").distinct().collect()]
-        if drops:
-            import_deliveries(warehouse, inbox, waiting, drops)
+        import_deliveries(warehouse, inbox, arrived)
         if archive_loaded:
-            inbox.archive(arrived.join(_posted_batches(warehouse), "batch_id", "left_semi"))
+            inbox.archive(arrived.join(warehouse.month_totals(), ["batch_id", "drop"], "left_semi"))
 
     writer = inbox.delivery_stream(drops_per_trigger).writeStream.foreachBatch(import_arrivals)
     return writer.option("checkpointLocation", checkpoint_path)
-
-
-def _posted_batches(warehouse: Warehouse) -> DataFrame:
-    """Every batch that has been posted, even if its month was replaced later."""
-    return warehouse.history("posted_months").select("batch_id").dropna()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.amounts import net_amount
+from tallyhouse.operators.ledger import month_totals
 from tallyhouse.plans.setup import scratch_copy
 from tallyhouse.schemas import MONTH_KEY, Table
 from tallyhouse.scratch import new_folder
@@ -29,7 +30,8 @@ def import_inbox_stream(spark: SparkSession, data_path: str) -> DataFrame:
     """Import the waiting batches as they arrive, and total every month that is stored afterwards.
 
     This is a trial on a copy of the tables. The watch stops once it has the earlier half of the
-    deliveries, the others land meanwhile, and it is started again from its checkpoint.
+    deliveries, the others land meanwhile, and it is started again from its checkpoint. The totals
+    are added up from the written lines.
     """
     tables, folder = TableFolder(spark, data_path), new_folder(spark, "watch")
     inbox, warehouse_path = Inbox(spark, f"{folder}/inbox"), scratch_copy(spark, tables).path
@@ -40,7 +42,11 @@ def import_inbox_stream(spark: SparkSession, data_path: str) -> DataFrame:
         inbox.deliver(arrivals)
         catch_up(watch_inbox(spark, inbox.path, warehouse_path, f"{folder}/checkpoint"))
     totals = ["statement_count", "line_count", net_amount().alias("total_amount")]
-    return Warehouse(spark, warehouse_path).month_totals().select(*MONTH_KEY, "batch_id", *totals)
+    warehouse = Warehouse(spark, warehouse_path)
+    statements = warehouse["posted_statements"]
+    suppliers = statements.groupBy(*MONTH_KEY).agg(F.max("batch_id").alias("batch_id"))
+    written = month_totals(warehouse["posted_lines"], statements)
+    return written.join(suppliers, MONTH_KEY).select(*MONTH_KEY, "batch_id", *totals)
 
 
 def stream_closing_balances(

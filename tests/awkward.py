@@ -60,7 +60,8 @@ def crowded_tables(rows: int = 80_000) -> dict[str, list[dict]]:
         {"line_id": 10_000 + n, "statement_id": 100, "amount": n / 100 if n % 999 else n}
         for n in range(rows)
     ]
-    tables["report_requests"].append({"request_id": 1000})
+    kinds = enumerate((None, "headers", "details"), 1000)
+    tables["report_requests"] += [{"request_id": n, "output_kind": kind} for n, kind in kinds]
     # Half of these lines are copies of one.
     lines = [{"line_no": str(n % 2 * n), "amount": f"{n % 2 * n},5"} for n in range(rows)]
     tables["raw_headers"].append({"batch_id": 1000})
@@ -272,4 +273,9 @@ def _requests(random: Random) -> dict[str, list[dict]]:
         for _ in range(220)
     ]
     requests = numbered("request_id", requests)
-    return {"report_requests": requests + requests[:25]}
+    sent = [
+        {"entity_id": random.choice([*ENTITIES, "e1", "GONE"]), "period": random.choice(PERIODS)}
+        for _ in range(12)
+    ]
+    sent = numbered("filing_id", sent)
+    return {"report_requests": requests + requests[:25], "sent_filings": sent}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from tallyhouse.sources.tables import Frames
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
@@ -30,6 +32,13 @@ _ARROW_TYPES = {
     MONEY: pa.decimal128(19, 4),
 }
 
+# DuckDB's names for Spark's types, where they differ. Integers are compared whatever their width.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "timestamp": "timestamp_ntz",
+    **dict.fromkeys(("int", "integer", "hugeint"), "bigint"),
+}
+
 # What a row holds in the columns that a test does not mention. All of it is made up.
 DEFAULTS = {
     "batches": {"received_at": datetime(2024, 5, 15, 9), "user_name": "clerk", "staged": True},
@@ -99,6 +108,12 @@ DEFAULTS = {
         "entity_id": "E1",
         "period": "202403",
     },
+    "sent_filings": {
+        "sent_at": datetime(2024, 6, 1),
+        "entity_id": "E1",
+        "period": "202403",
+        "correction_no": 0,
+    },
 }
 
 # Dictionaries against which a batch of default rows is sound.
@@ -197,14 +212,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str, whole: bool = True) -> None:
-    """The result has the statement's rows, in all of its columns unless `whole` is false."""
+    """The result has the statement's types and rows, in all of its columns unless not `whole`.
+
+    Two empty results prove nothing, so they pass only if the tables are empty too.
+    """
     cursor = duck(folder).execute(sql)
     columns = [description[0] for description in cursor.description]
     if whole:
         assert result.columns == columns
+    types = {name: _kind_of_type(kind) for name, kind in result.dtypes if name in columns}
+    assert types == {name: _kind_of_type(str(kind)) for name, kind, *_ in cursor.description}
     expected = Counter(map(_comparable, cursor.fetchall()))
     found = Counter(_comparable([row[name] for name in columns]) for row in result.collect())
     assert (list(expected - found)[:3], list(found - expected)[:3]) == ([], [])
+    assert found or not cursor.execute("FROM entities").fetchall()
 
 
 def final_plan(result: DataFrame) -> str:
@@ -236,5 +257,10 @@ def _branch(element: ElementTree.Element) -> tuple:
     return tag, [_branch(child) for child in element] or element.text or ""
 
 
+def _kind_of_type(name: str) -> str:
+    """Of a decimal, only the scale is compared."""
+    return re.sub(r"\d+,", "", _SPARK_TYPES.get(name.lower(), name.lower()))
+
+
 def _comparable(row: Iterable[object]) -> tuple:
     return tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)

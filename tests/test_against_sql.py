@@ -24,6 +24,7 @@ FOR_WAREHOUSES = [
 CUTTING_UP = [
     "audit_sample",
     "build_lines",
+    "export_filing_reports",
     "generate_monthly_filings",
     "header_view",
     "post_staged_batches",

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.filings import queries, reader
+from tallyhouse.filings import layout, queries, reader
 from tallyhouse.filings.figures import Scope
 from tallyhouse.filings.schema_check import validate_filings
 from tallyhouse.filings.writer import FRAGMENT_ORDER, write_filings
@@ -105,7 +105,7 @@ class ByHand:
         year, month = period[:4], period[4:]
         return section(
             "Naglowek",
-            KodFormularza="JPK_WB",
+            KodFormularza=layout.FORM_CODE,
             WariantFormularza=3,
             CelZlozenia=1,
             DataWytworzeniaJPK="2024-10-01T06:00:00.125",
@@ -198,7 +198,7 @@ def test_single_sections_are_those_of_the_documents(spark, awkward, by_hand):
 def test_a_document_names_its_encoding_schema_and_form(march):
     assert march.startswith('<?xml version="1.0" encoding="UTF-8"?>')
     assert 'xsi:schemaLocation="http://jpk.mf.gov.pl/wzor/2019/09/27/09271/ schema.xsd"' in march
-    assert '<tns:KodFormularza wersjaSchemy="1-0" kodSystemowy="JPK_WB (3)">' in march
+    assert f'<tns:KodFormularza wersjaSchemy="1-0" kodSystemowy="{layout.FORM_CODE} (3)">' in march
 
 
 def test_a_rerun_replaces_its_own_file_and_no_other(site, march):
@@ -267,7 +267,7 @@ def test_the_schema_check_says_where_a_filing_is_wrong(spark, march, tmp_path):
         "amount": march.replace(">-30.00<", ">-30,00<"),
         "between": march.replace("</tns:WyciagWiersz>", "</tns:WyciagWiersz><tns:Extra/>", 1),
         "identity": march.replace(">0000000001<", ">1<").replace(">0001<", "><"),
-        "unbalanced": re.sub("<tns:Salda>.*\n", "", march),
+        "uncontrolled": re.sub("<tns:WyciagCtrl>.*\n", "", march),
         "cut": march[:-8],
     }
     for name, text in files.items():
@@ -280,5 +280,42 @@ def test_the_schema_check_says_where_a_filing_is_wrong(spark, march, tmp_path):
         ("empty", True, None, None),
         ("identity", False, "heading,entity", None),
         ("intact", True, None, None),
-        ("unbalanced", False, "structure", None),
+        ("uncontrolled", False, "structure", None),
+    ]
+
+
+def test_what_the_layout_allows_is_valid_and_only_warned_of(spark, march, tmp_path):
+    balances = re.search("<tns:Salda>.*\n", march)[0]
+    # Each file is changed on purpose, and named for the warning that it should get.
+    files = {
+        "blank_entity_text": march.replace(">City<", "><"),
+        "blank_line_text": march.replace(">goods<", "> <", 1),
+        "empty_balance": march.replace(balances, "<tns:Salda></tns:Salda>"),
+        "long_line_text": march.replace(">goods<", f">{'&amp;' * 256}<", 1),
+        "no_account": re.sub(r"<tns:NumerRachunku>\d+</tns:NumerRachunku>", "", march),
+        "no_balance": march.replace(balances, ""),
+        "several_balances": march.replace(balances, balances * 2),
+    }
+    for name, text in {**files, "sound": march.replace("goods", "&amp;" * 255)}.items():
+        (tmp_path / f"202403_{name}.xml").write_text(text)
+    verdicts = rows_of(validate_filings(spark, str(tmp_path)), "entity_id", "is_valid", "warnings")
+    assert verdicts == [*((name, True, name) for name in files), ("sound", True, None)]
+
+
+def test_a_schema_that_declares_only_the_whole_document(spark, march, tmp_path):
+    main, imported = layout.BUNDLED_SCHEMA
+    bundled = Path(main).read_text(encoding="utf-8")
+    line = re.search(r'(?ms)^  <xs:element name="WyciagWiersz">.*?^  </xs:element>', bundled)[0]
+    inline = line.replace('"WyciagWiersz"', '"WyciagWiersz" maxOccurs="unbounded"')
+    nested = re.sub('<xs:element ref="tns:WyciagWiersz".*', inline, bundled.replace(line, ""))
+    (tmp_path / "nested.xsd").write_text(nested)
+    # The damage is made up for the test.
+    files = {"a": march, "b": march.replace("-30.00", "x"), "c": march.replace(">0001<", "><")}
+    for name, text in files.items():
+        (tmp_path / f"202403_{name}.xml").write_text(text)
+    verdicts = validate_filings(spark, str(tmp_path), [str(tmp_path / "nested.xsd"), imported])
+    assert rows_of(verdicts, "entity_id", "problems", "first_invalid_line") == [
+        ("a", None, None),
+        ("b", "lines", 2),
+        ("c", "structure", None),
     ]

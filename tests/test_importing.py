@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.filings.reader import read_filed_lines
 from tallyhouse.operators import ledger
 from tallyhouse.operators.constraints import audit_tables
-from tallyhouse.plans.importing import load_headers
-from tallyhouse.plans.posting import post_staged
-from tallyhouse.plans.setup import copy_tables, set_up
+from tallyhouse.plans import filing, importing
+from tallyhouse.plans.importing import import_inbox, load_headers
+from tallyhouse.plans.posting import batch_whereabouts, post_staged
+from tallyhouse.plans.setup import add_accounts, copy_tables, set_up
 from tallyhouse.sources.statement_files import HEADER_FILE, LINE_FILE
 from tallyhouse.sources.warehouse import ConcurrentLoadError, Warehouse
+from tallyhouse.streaming.inbox_watch import watch_inbox
+from tallyhouse.streaming.live_table import catch_up
 from tests.support import DICTIONARIES, file_bytes, frame, rows_of, tables_of, upload
 
 FEBRUARY = ("E1", "202402", 7)
@@ -26,14 +31,17 @@ def for_client(batch, name):
 
 def test_an_import_stores_typed_rows_a_client_and_balances(site):
     march = (date(2024, 3, 1), date(2024, 3, 31), date(2024, 4, 2))
-    assert site.contents("client_register", "posted_statements", "posted_months") == {
+    assert site.contents("client_register", "posted_statements") == {
         "client_register": [(1, "Client", "Town,ul.Road", "PL111")],
         "posted_statements": [
             (1, 1, "E1", "202402", "W1", *march, 11),
             (2, 1, "E1", "202403", "W1", *march, 10),
         ],
-        "posted_months": [("E1", "202402", 11, 1, 1, 7, 0), ("E1", "202403", 10, 1, 2, 100, 30)],
     }
+    assert rows_of(site.warehouse["posted_months"].drop("drop")) == [
+        ("E1", "202402", 11, 1, 1, 7, 0),
+        ("E1", "202403", 10, 1, 2, 100, 30),
+    ]
     assert rows_of(site.warehouse["posted_lines"], "line_id", "amount") == [
         (1, 7),
         (2, 100),
@@ -71,6 +79,39 @@ def test_the_last_sound_batch_replaces_its_month_and_a_rerun_changes_nothing(sit
     assert site.contents(*changed) == after_first_run
 
 
+@pytest.mark.parametrize("by_watch", [False, True])
+def test_a_batch_that_comes_again_replaces_its_month_and_is_corrected(site, by_watch):
+    spark, folders = site.spark, (site.inbox_path, site.warehouse_path)
+    march = frame(spark, "posted_statements", [{}])
+    filing.file_on_record(spark, site.warehouse_path, march, datetime.now(), site.output_path)
+    site.deliver(upload(10, [1, 2, 3]))
+    if by_watch:
+        catch_up(watch_inbox(spark, *folders, str(site.folder / "progress"), archive_loaded=True))
+        assert len(list(Path(site.inbox_path, "archive").rglob("10.*.txt"))) == 2
+    else:
+        statuses = import_inbox(spark, *folders)
+        assert rows_of(statuses, "status", "line_count", "total_amount") == [("loaded", 3, 6)]
+    assert site.amounts() == [FEBRUARY, *(("E1", "202403", amount) for amount in (1, 2, 3))]
+    assert site.closings()["E1"] == 987
+    filing.file_corrections(spark, site.warehouse_path, datetime.now(), site.output_path)
+    filed = rows_of(read_filed_lines(spark, site.output_path), "correction_no", "amount")
+    assert filed == [(0, -30), (0, 100), (1, 1), (1, 2), (1, 3)]
+
+
+def test_a_second_import_opens_no_file_and_writes_nothing(site, monkeypatch):
+    monkeypatch.setattr(importing, "DROPS_PER_LOAD", 1)
+    site.deliver(upload(13, [5]))
+    site.deliver(upload(11, ["unreadable"], period="202402"))
+    statuses = {11: "rejected", 13: "loaded"}
+    assert site.run_import() == statuses
+    assert site.amounts() == [FEBRUARY, ("E1", "202403", 5)]
+
+    written = set(Path(site.warehouse_path).rglob("*"))
+    monkeypatch.delattr(importing.Inbox, "read")
+    assert site.run_import() == statuses
+    assert set(Path(site.warehouse_path).rglob("*")) == written
+
+
 def test_stored_rows_take_the_dictionaries_spelling_and_the_files_order(site):
     key = {"entity_id": "E2 ", "statement_no": "w9"}
     lines = [
@@ -114,7 +155,8 @@ def test_a_failed_write_shows_nothing_and_a_rerun_completes_it(site, monkeypatch
 
 
 def test_what_a_killed_append_left_behind_is_never_committed(spark, tmp_path):
-    warehouse, account = Warehouse(spark, str(tmp_path)), frame(spark, "accounts", [{"code": "A"}])
+    warehouse = Warehouse.new(spark, str(tmp_path))
+    account = frame(spark, "accounts", [{"code": "A"}])
     warehouse.append("accounts", account.coalesce(1))
     # Put the file back to where it lies between its task's commit and its job's.
     (file,) = tmp_path.rglob("*.parquet")
@@ -135,25 +177,39 @@ def test_a_load_that_was_overtaken_by_another_is_refused(site):
 
 
 def test_a_blocked_batch_is_posted_once_its_account_is_added(site):
+    def whereabouts():
+        return rows_of(batch_whereabouts(site.warehouse).drop("judged_by"))
+
     line_file = file_bytes(LINE_FILE, [{"receiver_code": "NEW", "amount": "3"}])
     site.deliver({**upload(12), "line_file": line_file})
     assert site.run_import() == {12: "rejected"}
     assert site.amounts() == STORED_AMOUNTS
-    site.warehouse.append("accounts", frame(site.spark, "accounts", [{"code": "new"}]))
-    post_staged(site.spark, site.warehouse_path)
+    assert whereabouts() == [(10, None, 0, 0, 2), (11, None, 0, 0, 1), (12, 9, 1, 1, 0)]
+
+    add_accounts(site.spark, site.warehouse_path, frame(site.spark, "accounts", [{"code": "new"}]))
+    statuses = post_staged(site.spark, site.warehouse_path)
+    assert rows_of(statuses, "batch_id", "status") == [(12, "loaded")]
     assert site.amounts() == [FEBRUARY, ("E1", "202403", 3)]
+    assert whereabouts() == [(10, None, 0, 0, 0), (11, None, 0, 0, 1), (12, None, 0, 0, 1)]
+    assert site.run_import() == {12: "loaded"}
 
 
 def test_the_header_load_replaces_only_its_own_batches_headers(site):
-    site.deliver(upload(10, statement_no="W7"), {**upload(12), "header_file": b"names\r\nshort"})
+    site.deliver(upload(8, entity_id="gone"), upload(9, [1, 2], entity_id="gone"))
+    site.run_import()
+    site.deliver(upload(9, statement_no="W7"), {**upload(12), "header_file": b"names\r\nshort"})
     verdicts = load_headers(site.spark, site.inbox_path, site.warehouse_path)
-    assert rows_of(verdicts) == [(10, None, 1, "E1", "202403"), (12, 0, 0, None, None)]
+    assert rows_of(verdicts) == [(9, None, 1, "E1", "202403"), (12, 0, 0, None, None)]
     warehouse = site.warehouse
-    assert rows_of(warehouse["raw_headers"], "batch_id", "statement_no") == [(10, "W7"), (11, "W1")]
-    assert rows_of(warehouse["raw_lines"], "batch_id") == [(10,), (10,), (11,)]
+    assert rows_of(warehouse["raw_headers"], "batch_id", "statement_no") == [(8, "W1"), (9, "W7")]
+    assert rows_of(warehouse["raw_lines"], "batch_id") == [(8,), (9,), (9,)]
+    # New headers must not be posted with the lines of the drop before.
+    assert rows_of(warehouse["batches"].where("staged"), "batch_id") == [(8,)]
     assert rows_of(warehouse["quarantine"], "batch_id", "content") == [(12, b"short")]
     assert rows_of(warehouse["error_details"], "detail") == [
-        ("header file, record 1: too_few_fields",)
+        ("GONE",),
+        ("GONE",),
+        ("header file, record 1: too_few_fields",),
     ]
     assert site.amounts() == STORED_AMOUNTS
 
@@ -199,9 +255,9 @@ def test_a_copy_holds_the_same_tables_in_one_load_even_at_the_second_attempt(sit
         patch.setattr(Warehouse, "finish", lambda *_: None)
         copy_tables(site.spark, site.warehouse, path)
     copy = copy_tables(site.spark, site.warehouse, path)
-    names = (*POSTED, "client_register", "accounts")
+    names = (*POSTED, "client_register", "accounts", "verdicts", "month_senders")
     assert {name: rows_of(copy[name]) for name in names} == site.contents(*names)
-    assert copy["loads"].count() == 1
+    assert copy.last_load.number == 1
     with pytest.raises(FileExistsError):
         copy_tables(site.spark, copy, site.warehouse_path)
 

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tallyhouse.catalog import ready_made_queries
-from tallyhouse.operators.views import detail_view
+from tallyhouse.operators.totals import month_accounts, overall_account
+from tallyhouse.operators.views import detail_view, header_view
 from tests.support import final_plan, frame, settings
 
 QUERIES = ready_made_queries()
@@ -63,3 +64,20 @@ def test_one_filing_lists_only_its_periods_folders(spark, first_import):
         ("posted_statements", "202403"),
         ("posted_lines", "202403"),
     }
+
+
+@pytest.mark.parametrize("report", [header_view, detail_view, month_accounts])
+def test_one_filing_reads_only_its_entitys_lines(spark, first_import, report):
+    march = frame(spark, "posted_statements", [{}]).select("entity_id", "period")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(report(first_import.warehouse.of_months(march)))
+    scans = [line for line in plan.splitlines() if "/posted_lines/" in line]
+    assert scans and all(re.search(r"PushedFilters: .*EqualTo\(entity_id,E1\)", it) for it in scans)
+
+
+def test_the_overall_account_is_found_without_reading_lines(spark, first_import):
+    account = spark.range(1).select(overall_account(first_import.warehouse))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(account)
+    assert "month_senders" in plan and "posted_lines" not in plan
+    assert account.first()[0] == "1" * 26

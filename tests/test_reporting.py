@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.catalog import ready_made_queries
+from tallyhouse.filings.layout import BUNDLED_SCHEMA
 from tallyhouse.operators import queries
-from tallyhouse.plans.reporting import ReportRun, dispatch_reports
+from tallyhouse.plans.reporting import ReportRun, dispatch_reports, export_reports
+from tallyhouse.sources.tables import TableFolder
 from tests.support import DICTIONARIES, frame, numbered, rows_of, tree, upload, write_folder
 
 
@@ -53,9 +56,10 @@ def test_each_request_gets_its_own_outcome_and_result(site):
         ("v3", "unknown_entity", None, None),
         ("vat", "queued", None, None),
     ]
-    headers, details, document = (row.result_path for row in outcomes[:3])
-    assert rows_of(spark.read.parquet(headers), "period", "bank_no") == [("202403", "W1")] * 2
-    assert rows_of(spark.read.parquet(details), "period", "value") == [("202402", "7.00")]
+    headers, details, document, nothing = (row.result_path for row in outcomes[:4])
+    assert rows_of(spark.read.json(headers), "period", "bank_no") == [("202403", "W1")] * 2
+    assert rows_of(spark.read.json(details), "period", "value") == [("202402", "7.00")]
+    assert Path(nothing).read_text() == ""
     assert tree(Path(document).read_bytes())[0] == "tns:JPK"
 
 
@@ -71,6 +75,24 @@ def test_tabular_reports_come_in_filing_order(spark, awkward, view, order):
     assert keys == sorted(keys)
 
 
+def test_each_exported_report_is_its_filings_view_even_after_a_rerun(spark, awkward, tmp_path):
+    requests = TableFolder(spark, awkward)["report_requests"]
+    for _ in range(2):
+        outcomes = export_reports(spark, awkward, requests, str(tmp_path))
+    views = {
+        "headers": ("src", queries.header_view(spark, awkward).collect()),
+        "details": ("entity_id", queries.detail_view(spark, awkward).collect()),
+    }
+    for outcome in outcomes.where("status = 'done'").collect():
+        entity, view = views[outcome.result_kind]
+        month = (outcome.entity_id, outcome.period)
+        own = [row for row in view if (row[entity], row.period) == month]
+        written = [json.loads(line) for line in Path(outcome.result_path).read_bytes().splitlines()]
+        assert sorted(tuple(row.values()) for row in written) == sorted(own)
+        numbers = [row.get("bank_no", row.get("wb_no")) for row in written]
+        assert numbers == sorted(numbers)
+
+
 def test_a_month_from_the_command_line(spark, tmp_path, capsys):
     uploads = [upload(1, [40]), upload(2, period="202405")]
     export = write_folder(tmp_path / "export", {**DICTIONARIES, "batches": uploads})
@@ -85,7 +107,7 @@ def test_a_month_from_the_command_line(spark, tmp_path, capsys):
     assert "loaded" in run("import", inbox, warehouse, exit_code=cli.SOME_REJECTED)
     assert "The month had not ended" in run("errors", warehouse)
     assert "202403_E1.xml" in run("file", warehouse, output, "202403", "e1", "--scope", "monthly")
-    run("validate", output)
+    run("validate", output, "--schema", *BUNDLED_SCHEMA)
     assert "no_version" in run(
         "request", warehouse, output, "201901", "E1", exit_code=cli.SOME_REJECTED
     )
@@ -104,7 +126,9 @@ def test_a_month_end_and_its_upkeep_from_the_command_line(site, capsys):
     assert "202403" in run("load-headers", inbox, warehouse)
     assert "202403_E1.xml" in run("month-end", inbox, warehouse, output)
     run("copy", warehouse, compacted, "--with-staging")
-    assert "superseded" in run("post", compacted)
+    run("add-accounts", warehouse, compacted)
+    assert "E1" not in run("post", compacted)
+    assert "|12 " in run("batches", compacted)
     assert ".xml" not in run("correct", compacted, output)
     assert "202403_e2.xml" in run("file", compacted, f"{output}-drafts", "202403", "--draft")
 
