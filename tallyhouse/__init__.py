@@ -1,3 +1,3 @@
 """Bank-statement loading, checking and audit filing on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

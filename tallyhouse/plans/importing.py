@@ -1,6 +1,6 @@
 """Importing: from the files in an inbox to staging, and on into the stored tables.
 
-A delivery is a batch in one drop. Once a posting has judged it, its files are never listed or
+A delivery is a batch in one drop. Once a posting has judged it, its files are not listed or
 opened again, so an import costs what is new and not what the inbox has gathered.
 """
 
@@ -119,9 +119,12 @@ def _new_deliveries(
 ) -> Iterator[tuple[DataFrame, list[str]]]:
     """The deliveries still to be judged, with the names of their drops, a load's worth at a time.
 
-    One is also done with if its batch has been judged from a later drop.
+    One is also done with if its batch has been judged from a later drop. A rejected one is read
+    again if staging has been emptied since, for it could not be retried otherwise.
     """
-    judged = warehouse["verdicts"].select("batch_id", F.struct("drop", "noted_at").alias("judged"))
+    is_still_staged = F.col("judged_by") > warehouse.last_load.staging_emptied_by
+    judged = warehouse["verdicts"].where(F.isnull("fault") | is_still_staged)
+    judged = judged.select("batch_id", F.struct("drop", "noted_at").alias("judged"))
     is_done = F.expr("judged.drop = drop OR judged.noted_at > noted_at").eqNullSafe(True)
     new = materialize(deliveries.join(judged, "batch_id", "left").where(~is_done).drop("judged"))
     while drops := [row[0] for row in _first_drops(new).collect()]:

@@ -81,16 +81,24 @@ class Posting:
         self.judgement = validation.validate_batches(staging, warehouse)
 
     def run(self) -> None:
-        """All the steps. The log is written whether or not the others succeed."""
-        store = partial(self.store, self.judgement.verdicts)
-        concurrently(self.warehouse.spark, self.log_errors, store)
+        """All the steps. The log is written whether or not the others succeed.
+
+        The load waits for it, because a delivery whose verdict is recorded is not imported again.
+        """
+        write_load = partial(self._write_load, self.judgement.verdicts)
+        _, load = concurrently(self.warehouse.spark, self.log_errors, write_load)
+        self.warehouse.finish(load)
         self.warehouse.merge_small_loads()
 
     def log_errors(self) -> None:
         error_log.log_errors(self.warehouse, self.judgement)
 
     def store(self, verdicts: DataFrame) -> None:
-        """Register the new clients, then settle the batches of `verdicts` in a single load."""
+        """Settle only the batches of `verdicts`."""
+        self.warehouse.finish(self._write_load(verdicts))
+
+    def _write_load(self, verdicts: DataFrame) -> Load:
+        """Register the new clients, and write all else that the batches change as one load."""
         warehouse, load = self.warehouse, self.warehouse.begin()
         pending = materialize(self._winners(verdicts))
         sizes = (F.zeroifnull(F.sum(name)) for name in ("statement_count", "line_count"))
@@ -106,13 +114,11 @@ class Posting:
             writes.append(partial(self._write_statements, headers, load))
             writes.append(partial(self._write_lines, headers, odd_codes, load))
         concurrently(warehouse.spark, *writes)
-        warehouse.finish(
-            replace(
-                load,
-                balances_written_by=load.load_id,
-                last_statement_id=load.last_statement_id + statement_count,
-                last_line_id=load.last_line_id + line_count,
-            )
+        return replace(
+            load,
+            balances_written_by=load.load_id,
+            last_statement_id=load.last_statement_id + statement_count,
+            last_line_id=load.last_line_id + line_count,
         )
 
     def _winners(self, verdicts: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ A handler gets all of its requests as one DataFrame and answers them together.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime

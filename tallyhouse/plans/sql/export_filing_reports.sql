@@ -16,4 +16,4 @@ SELECT request_id, result_kind, entity_id, period, coalesce(row_count, 0) AS row
        if(result_kind = 'details', coalesce(total, 0), NULL)::DECIMAL(29, 2) AS value_total
 FROM ${plans.judged_requests}
 LEFT JOIN reports USING (result_kind, entity_id, period)
-WHERE status = 'done'
+WHERE result_kind IN ('headers', 'details')

@@ -158,9 +158,10 @@ def _stored(random: Random) -> dict[str, list[dict]]:
         for line in lines[:60] * 5
     ]
     outsized = [{"statement_id": 9, "amount": "999999999999999.9999", "currency": "XXL"}]
+    cut_up = [{"statement_id": 9, "amount": "7500", "currency": name} for name in ("pln", "zł")]
     return {
         "posted_statements": numbered("statement_id", statements),
-        "posted_lines": numbered("line_id", lines + lines[:30] * 2 + mirrors + outsized),
+        "posted_lines": numbered("line_id", lines + lines[:30] * 2 + mirrors + outsized + cut_up),
     }
 
 

@@ -213,7 +213,8 @@ def test_resent_batches(run, monkeypatch, hashes_collide):
 
 
 def test_rejection_rates(run):
-    tables = staged([{}, {}], [{}, {"receiver_code": "?"}, {"statement_no": "lost"}], [{}], [{}, {}])
+    blocked = [{}, {"receiver_code": "?"}, {"statement_no": "lost"}]
+    tables = staged([{}, {}], blocked, [{}], [{}, {}])
     tables["batches"][-1]["received_at"] = datetime(2024, 4, 30, 23, 59)
     assert run(queries.rejection_rates, **tables) == [
         ("clerk", "202404", 1, 0, 0, None, 0),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.filings.reader import read_filed_lines
-from tallyhouse.operators import ledger
+from tallyhouse.operators import error_log, ledger
 from tallyhouse.operators.constraints import audit_tables
 from tallyhouse.plans import filing, importing
 from tallyhouse.plans.importing import import_inbox, load_headers
@@ -154,6 +154,19 @@ def test_a_failed_write_shows_nothing_and_a_rerun_completes_it(site, monkeypatch
     assert rows_of(site.warehouse["error_details"], "detail") == [("GONE",)]
 
 
+def test_a_rejection_is_neither_left_unlogged_nor_lost_with_staging(site, monkeypatch):
+    line_file = file_bytes(LINE_FILE, [{"receiver_code": "NEW"}])
+    site.deliver({**upload(12), "line_file": line_file})
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(error_log, "log_errors")
+        site.run_import()
+    assert site.run_import() == {12: "rejected"}
+    assert rows_of(site.warehouse["error_details"], "detail") == [("NEW",)]
+
+    set_up(site.spark, site.warehouse_path, tables_of(site.spark, accounts=[{"code": "NEW"}]))
+    assert site.run_import() == {12: "loaded"}
+
+
 def test_what_a_killed_append_left_behind_is_never_committed(spark, tmp_path):
     warehouse = Warehouse.new(spark, str(tmp_path))
     account = frame(spark, "accounts", [{"code": "A"}])
