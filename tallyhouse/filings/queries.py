@@ -66,7 +66,9 @@ def xml_control(spark: SparkSession, data_path: str) -> DataFrame:
 def assemble_filings(spark: SparkSession, data_path: str) -> DataFrame:
     """The requested documents as ordered fragments, for a consumer that wants rows, not files."""
     tables = open_tables(spark, data_path)
-    _, fragments = writer.assemble_filings(_targets(tables), tables, CREATED_AT, Scope.CUMULATIVE)
+    _, fragments = writer.assemble_filings(
+        _targets(tables), tables, CREATED_AT, Scope.CUMULATIVE, in_parts=False
+    )
     return fragments.select(*MONTH_KEY, *writer.FRAGMENT_ORDER, writer.fragment_xml().alias("xml"))
 
 

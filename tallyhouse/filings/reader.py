@@ -25,15 +25,16 @@ class DamagedFilingError(ValueError):
     """A filing's control count is missing or differs from its number of line elements."""
 
 
-def scan_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def scan_pieces(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The filings below `folder` as pieces, each with one line element at most, at its end.
 
-    Gives `file_path`, `record_no`, the piece's `text`, whether it `has_line`, and whether it
-    `is_line` and nothing else, as all are but a file's first and last.
+    Gives `file_path`, `record_no` if `numbered`, the piece's `text`, whether it `has_line`, and
+    whether it `is_line` and nothing else, as all are but a file's first and last.
     """
-    records = read_records(spark, [folder], layout.FILE_PATTERN, end_tag(layout.LINE))
+    line_end = end_tag(layout.LINE)
+    records = read_records(spark, [folder], layout.FILE_PATTERN, line_end, numbered=numbered)
     text = F.col("content").cast("string")
-    restored = F.when(F.col("has_line"), F.concat(text, F.lit(end_tag(layout.LINE))))
+    restored = F.when(F.col("has_line"), F.concat(text, F.lit(line_end)))
     return (
         records.withColumn("is_line", text.rlike(rf"^\s*{_LINE_START}"))
         .withColumn("has_line", F.col("is_line") | text.contains(_LINE_START))
@@ -65,7 +66,7 @@ def summarize_filings(spark: SparkSession, folder: str) -> DataFrame:
 
     Of several balance sections, the greatest opening and closing are given.
     """
-    return _summarize(scan_pieces(spark, folder))
+    return _summarize(scan_pieces(spark, folder, numbered=False))
 
 
 def read_filed_lines(spark: SparkSession, folder: str) -> DataFrame:

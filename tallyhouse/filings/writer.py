@@ -32,12 +32,13 @@ def assemble_filings(
     created_at: datetime,
     scope: Scope,
     lines_per_part: int = ROWS_PER_SLICE,
+    in_parts: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Build one document per target, even for a month without lines.
 
     `targets` are distinct months of known entities, optionally with a `correction_no`. Returns a
     row per filing, and the fragments whose `fragment_xml` makes up the documents when it is put in
-    `FRAGMENT_ORDER`. The fragments of a large filing say which `part` of it they belong to.
+    `FRAGMENT_ORDER`. If `in_parts`, the fragments of a large filing say which `part` they are of.
     """
     spark = targets.sparkSession
     targets = materialize(sections.with_correction_no(targets).select(*FILING_KEY))
@@ -47,11 +48,13 @@ def assemble_filings(
         partial(filing_figures, targets, tables, scope),
     )
     lines = lines.withColumn("section_no", F.lit(_LINES))
-    filings, slicer = concurrently(
-        spark,
-        partial(materialize, control_count(figures.totals, lines)),
-        partial(Slicer, lines, MONTH_KEY, FRAGMENT_ORDER, lines_per_part),
-    )
+
+    def cut_if_needed() -> Slicer | None:
+        is_needed = in_parts or scope is Scope.MONTHLY
+        return Slicer(lines, MONTH_KEY, FRAGMENT_ORDER, lines_per_part) if is_needed else None
+
+    count_lines = partial(materialize, control_count(figures.totals, lines))
+    filings, slicer = concurrently(spark, count_lines, cut_if_needed)
 
     row_label = "statement_no"
     if scope is Scope.MONTHLY:
@@ -59,7 +62,8 @@ def assemble_filings(
         lines = number_rows(lines, row_label, MONTH_KEY, FILING_ORDER, slicer)
     lines = sections.with_line_texts(lines, row_label)
     others = _other_sections(filings, figures.balances, tables["entities"], created_at)
-    return filings, slicer.add_slice(lines.unionByName(others, allowMissingColumns=True), "part")
+    fragments = lines.unionByName(others, allowMissingColumns=True)
+    return filings, slicer.add_slice(fragments, "part") if in_parts else fragments
 
 
 def fragment_xml() -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName, computed_once
 from tallyhouse.scratch import materialize
@@ -23,6 +23,8 @@ ROWS_PER_SLICE = 25_000
 _SAMPLES_PER_CUT = 32
 # Slices grow beyond their usual size rather than there being more cuts than this.
 _MAX_CUTS = 50_000
+# A cut need not be a row's own key, so long texts are shortened before they enter the plan.
+_MAX_TEXT_IN_CUT = 100
 
 
 def join_summary(
@@ -56,6 +58,7 @@ class Slicer:
         samples_per_cut = min(_SAMPLES_PER_CUT, slice_size)
         sample = rows.sample(samples_per_cut / slice_size, seed=0).withColumn("_key", self._key)
         self._key_type = sample.schema["_key"].dataType
+        sample = sample.withColumn("_key", _shortened(F.col("_key"), self._key_type))
         in_group = Window.partitionBy(*within).orderBy("_key")
         self._cuts = (
             sample.withColumn("_place", F.row_number().over(in_group))
@@ -159,3 +162,11 @@ def assign_keys(
     by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
     shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), "_range")
     return ranged.withColumn(name, F.col(name) + shift + after).drop("_range")
+
+
+def _shortened(key: Column, key_type: StructType) -> Column:
+    def shorten(name: str) -> Column:
+        is_text = isinstance(key_type[name].dataType, StringType)
+        return (F.substring(key[name], 1, _MAX_TEXT_IN_CUT) if is_text else key[name]).alias(name)
+
+    return F.struct(*map(shorten, key_type.names))

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import materialize
+
 # Opening a file as splittable text costs several times as much as reading a small one whole.
 WHOLE_FILE_BYTES = 4 << 20
 # Gives each byte a character of its own, so bytes can be split as text and come back unchanged.
 _BYTES_AS_TEXT = "ISO-8859-1"
+_BLOCK = ["file_path", "file_block_start"]
 
 
 def read_records(
@@ -19,21 +22,26 @@ def read_records(
     name_pattern: str,
     separator: str,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    numbered: bool = True,
 ) -> DataFrame:
     """The records of the files below `folders` whose names match a glob pattern.
 
     Returns `file_path`, `record_no`, which counts from 0 in each file, and `content`: the record's
     bytes without the separator, which may be missing after the last one. A file of more than
-    `whole_file_bytes` is read in blocks by several tasks.
+    `whole_file_bytes` is read in blocks by several tasks. Numbering its records is the costly part,
+    so `record_no` is left out unless they are to be `numbered`.
     """
     options = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
     files = spark.read.load(list(folders), "binaryFile", **options)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     records = _split_whole_files(files.where(is_small), separator)
-    if files.where(~is_small).isEmpty():
-        return records
-    blocks = spark.read.text(list(folders), lineSep=separator, **options).where(~is_small)
-    return records.unionByName(_number_across_blocks(blocks))
+    if not files.where(~is_small).isEmpty():
+        scanned = spark.read.text(list(folders), lineSep=separator, **options).where(~is_small)
+        content = F.col("value").cast("binary").alias("content")
+        large = scanned.select(*(f"_metadata.{name}" for name in _BLOCK), content)
+        large = _number_across_blocks(large) if numbered else large
+        records = records.unionByName(large, allowMissingColumns=True).select(*records.columns)
+    return records if numbered else records.drop("record_no")
 
 
 def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
@@ -52,24 +60,18 @@ def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
     )
 
 
-def _number_across_blocks(scanned: DataFrame) -> DataFrame:
-    """Records are numbered within their block, and the sizes of the file's earlier blocks added."""
-    block = ["file_path", "file_block_start"]
-    records = scanned.select(*(f"_metadata.{name}" for name in block), "value")
+def _number_across_blocks(records: DataFrame) -> DataFrame:
+    """Ids count up without gaps within a block, so one offset for each block makes them numbers.
+
+    The files are scanned once, and their content is not sorted. Spark broadcasts the offsets unless
+    they are too many.
+    """
+    stored = materialize(records.withColumn("id", F.monotonically_increasing_id()))
     up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
-    starts = (
-        records.groupBy(*block)
-        .count()
-        .select(*block, (F.sum("count").over(up_to_block) - F.col("count")).alias("start"))
-    )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("scan_order"))
-    return (
-        records.withColumn("scan_order", F.monotonically_increasing_id())
-        .withColumn("place", place)
-        .join(starts, block, "left")
-        .select(
-            "file_path",
-            (F.col("start") + F.col("place") - 1).alias("record_no"),
-            F.col("value").cast("binary").alias("content"),
-        )
+    offset = F.sum("count").over(up_to_block) - 1 - F.col("last_id")
+    offsets = materialize(
+        stored.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("count"), F.max("id").alias("last_id"))
+        .select(*_BLOCK, offset.alias("offset"))
     )
+    return stored.join(offsets, _BLOCK).withColumn("record_no", F.col("id") + F.col("offset"))

@@ -59,6 +59,15 @@ def test_only_large_groups_are_cut_and_evenly(rows):
     assert {size.team for size in sizes if size.slice is not None} == {"hot", "warm", ""}
 
 
+def test_long_texts_are_numbered_exactly_but_stay_out_of_the_cuts(spark):
+    text = F.concat(F.lpad(F.col("id") % 20, 2, "0"), F.lit("x" * 5000), F.lpad("id", 3, "0"))
+    rows = materialize(spark.range(200).select(F.lit("hot").alias("team"), text.alias("text")))
+    slicer = skew.Slicer(rows, ["team"], ["text"], 10)
+    assert 0 < max(len(cut.key) for cut in slicer._cuts) < 200
+    numbered = skew.number_rows(rows, "place", ["team"], ["text"], slicer)
+    assert [place for _, place in rows_of(numbered, "text", "place")] == list(range(1, 201))
+
+
 def test_slices_grow_when_there_would_be_too_many(rows, monkeypatch):
     monkeypatch.setattr(skew, "_MAX_CUTS", 5)
     slicer = skew.Slicer(rows, ["team"], ["id"], rows_per_slice=1)
