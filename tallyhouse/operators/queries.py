@@ -139,7 +139,7 @@ def log_batch_errors(spark: SparkSession, data_path: str) -> DataFrame:
 
     One row per offender, with its event: the fault, and who sent the batch and when.
     """
-    log = Warehouse(spark, new_folder(spark, "log"))
+    log = Warehouse.new(spark, new_folder(spark, "log"))
     error_log.log_errors(log, _nine_checks(open_tables(spark, data_path)))
     return error_log.read_log(log)
 
@@ -217,7 +217,7 @@ def add_new_clients(spark: SparkSession, data_path: str) -> DataFrame:
     """Add the clients that staged headers introduce to a copy of the register, and return them."""
     tables = open_tables(spark, data_path)
     stored = tables["client_register"]
-    copy = Warehouse(spark, new_folder(spark, "register"))
+    copy = Warehouse.new(spark, new_folder(spark, "register"))
     copy.append("client_register", stored)
     new_clients = clients.add_new_clients(tables["raw_headers"], tables["addresses"], stored)
     copy.append("client_register", new_clients)
