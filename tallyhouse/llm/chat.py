@@ -18,26 +18,33 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, list_array, offsets_of, ranges
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.tokens import encode_texts, load_tokenizer
+from tallyhouse.llm.tokens import (
+    Encoder,
+    WordSplit,
+    encode_texts,
+    load_tokenizer,
+    split_before_spaces,
+)
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_KEY = ("conv_id", "stretch", "part")
 
 _KEY = ", ".join(f"{name} bigint" for name in PART_KEY)
-_FORMATTED = f"{_KEY}, input_ids array<int>, loss_mask array<boolean>"
+_FORMATTED = f"{_KEY}, is_whole boolean, input_ids array<int>, loss_mask array<boolean>"
 _DECODED = (
-    f"{_KEY}, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
+    f"{_KEY}, is_whole boolean, turns array<struct<role: string, text: string>>,"
+    " loss_text string, formatted string"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint"
 )
-_CHARS_PER_STEP = 1 << 19
+_CHARS_PER_STEP = 4 << 20
 
 _Part = tuple[tuple, list[dict]]
 
@@ -48,10 +55,12 @@ class ChatTemplate:
     A marker that the vocabulary lacks gets the next free id.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, split: WordSplit | None = None) -> None:
         self._tokenizer = load_tokenizer(vocabulary)
         self._tokenizer.add_special_tokens([TURN_START, TURN_END])
         self._tokenizer.encode_special_tokens = True
+        self._encoder = Encoder(self._tokenizer, split)
+        self._newline = self._encode(["\n"])[0]
         self.start_id, self.end_id = map(self._tokenizer.token_to_id, (TURN_START, TURN_END))
 
     def assemble(
@@ -60,13 +69,15 @@ class ChatTemplate:
         """The ids of all these turns end to end, their loss mask, and the offsets of the turns."""
         n_turns = len(roles)
         each = np.arange(n_turns + 1)
-        newline = self._encode(["\n"])[0]
+        headers = pa.array([f"{_escape_role(role)}\n" for role in roles]).dictionary_encode()
+        header_ids = list_array(*encode_texts(self._tokenizer, headers.dictionary))
+        header_ids = header_ids.take(headers.indices)
         segments = [
             (np.full(n_turns, self.start_id), each),
-            self._encode([f"{_escape_role(role)}\n" for role in roles]),
+            (header_ids.flatten().to_numpy(), offsets_of(header_ids.value_lengths())),
             self._encode([escape(text) for text in texts]),
             (np.full(n_turns, self.end_id), each),
-            (np.tile(newline, n_turns), each * len(newline)),
+            (np.tile(self._newline, n_turns), each * len(self._newline)),
         ]
         lengths = np.column_stack([np.diff(offsets) for _, offsets in segments])
         offsets = offsets_of(lengths.ravel())
@@ -91,7 +102,7 @@ class ChatTemplate:
         return "".join(unescape(self.decode(ids[start:end])) for start, end in edges.reshape(-1, 2))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return encode_texts(self._tokenizer, pa.array(texts, pa.string()))
+        return self._encoder.encode(pa.array(texts, pa.string()))
 
 
 def escape(text: str) -> str:
@@ -109,13 +120,15 @@ def format_chats(
     trained_role: str = "assistant",
     train_on_end: bool = False,
     turns_per_part: int = 1024,
+    split: WordSplit | None = split_before_spaces,
 ) -> DataFrame:
     """From rows of (`conv_id`, `turn`, `role`, `text`) to `input_ids` and `loss_mask`.
 
     The mask covers the texts of `trained_role`, and their end markers too if `train_on_end`. A
-    conversation is usually one row. So that none has to fit into a task, a longer one has a row for
-    each `stretch` of `turns_per_part` turn numbers, and more `part`s if repeated numbers overfill
-    that. Ordered by `PART_KEY` with nulls last, its rows join up to the whole conversation.
+    conversation is usually one row, which `is_whole`. So that none has to fit into a task, a longer
+    one has a row for each `stretch` of `turns_per_part` turn numbers, and more `part`s if repeated
+    numbers overfill that. Ordered by `PART_KEY` with nulls last, its rows join up to the whole
+    conversation. The default `split` suits byte-level BPE; give `None` for other tokenizers.
 
     A null role or text is empty, and no text is ever cut. Turns without a number come last, ties
     are in order of role and then text, and repeated rows are repeated turns. Rows without a
@@ -125,15 +138,16 @@ def format_chats(
     def assemble(batches: Batches) -> Batches:
         template = None
         for parts in _gather_parts(batches, turns_per_part):
-            template = template or ChatTemplate(vocabulary)
+            template = template or ChatTemplate(vocabulary, split)
             rows = [row for _, part in parts for row in part]
             roles, texts = [row["role"] for row in rows], [row["text"] for row in rows]
             ids, mask, turn_offsets = template.assemble(roles, texts, trained_role, train_on_end)
             offsets = turn_offsets[offsets_of([len(part) for _, part in parts])]
             keys = zip(*(key for key, _ in parts), strict=True)
             columns = [pa.array(values, pa.int64()) for values in keys]
+            columns.append(pa.array([len(part) == part[0]["all_turns"] for _, part in parts]))
             columns += [list_array(ids, offsets), list_array(mask, offsets)]
-            yield pa.record_batch(columns, names=[*PART_KEY, "input_ids", "loss_mask"])
+            yield pa.record_batch(columns, names=[*PART_KEY, "is_whole", "input_ids", "loss_mask"])
 
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -142,8 +156,12 @@ def format_chats(
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
     )
-    in_order = rows.repartition("conv_id", "stretch").sortWithinPartitions(*rows.columns)
-    return in_order.mapInArrow(assemble, _FORMATTED)
+    # As a struct, a key with nulls is equal to itself in the join.
+    key = F.struct("conv_id", "stretch").alias("key")
+    all_turns = F.sum("count").over(Window.partitionBy("conv_id")).alias("all_turns")
+    sizes = rows.groupBy("conv_id", "stretch").count().select(key, all_turns)
+    dealt = rows.select(key, "*").repartition("key").join(sizes, "key", "left").drop("key")
+    return dealt.sortWithinPartitions(*rows.columns).mapInArrow(assemble, _FORMATTED)
 
 
 def decode_chats(formatted: DataFrame, vocabulary: str) -> DataFrame:
@@ -160,21 +178,23 @@ def decode_chats(formatted: DataFrame, vocabulary: str) -> DataFrame:
             written = [template.decode(ids[row]) for row in rows]
             yield pa.record_batch(
                 {
-                    **{name: batch[name] for name in PART_KEY},
+                    **{name: batch[name] for name in (*PART_KEY, "is_whole")},
                     "turns": pa.array(map(_parse_turns, written), pa.list_(turn)),
                     "loss_text": [template.masked_text(ids[row], mask[row]) for row in rows],
                     "formatted": written,
                 }
             )
 
-    return formatted.select(*PART_KEY, "input_ids", "loss_mask").mapInArrow(decode, _DECODED)
+    parts = formatted.select(*PART_KEY, "is_whole", "input_ids", "loss_mask")
+    return parts.mapInArrow(decode, _DECODED)
 
 
 def digest_chats(decoded: DataFrame) -> DataFrame:
     r"""Counts and digests of each conversation of `decode_chats`, to hold against its source.
 
     `turns_sha256` covers `role\ntext\n` of every turn, and `loss_sha256` the text under the mask.
-    A digest is sequential, so a conversation's parts stream through one task in constant memory.
+    A whole conversation is digested where it is. A digest is sequential, so the parts of any other
+    stream through one task, in constant memory.
     """
 
     def digest(batches: Batches) -> Batches:
@@ -184,7 +204,17 @@ def digest_chats(decoded: DataFrame) -> DataFrame:
             batch = pa.RecordBatch.from_pylist(rows)
             yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
-    parts = decoded.select(*PART_KEY, "turns", "loss_text", F.length("formatted").alias("chars"))
+    written = F.transform("turns", lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
+    texts = {"transcript": F.array_join(written, ""), "loss": F.col("loss_text")}
+    own_digests = F.array(*(F.sha2(text, 256) for text in texts.values()))
+    parts = decoded.select(
+        *PART_KEY,
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        *(F.when(~F.col("is_whole"), text).alias(name) for name, text in texts.items()),
+        F.when(F.col("is_whole"), own_digests).alias("digests"),
+    )
     in_order = parts.repartition("conv_id").sortWithinPartitions(*map(F.asc_nulls_last, PART_KEY))
     return in_order.mapInArrow(digest, _DIGESTS)
 
@@ -222,20 +252,21 @@ def _gather_parts(batches: Batches, turns_per_part: int) -> Iterator[list[_Part]
 
 
 def _digest_conversation(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
+    transcript, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        for turn in part["turns"]:
-            turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
-        loss.update(part["loss_text"].encode())
-        n_turns += len(part["turns"])
-        loss_chars += len(part["loss_text"])
-        formatted_chars += part["chars"]
+        if not part["digests"]:
+            transcript.update(part["transcript"].encode())
+            loss.update(part["loss"].encode())
+        turns_sha256, loss_sha256 = part["digests"] or (transcript.hexdigest(), loss.hexdigest())
+        n_turns += part["n_turns"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
     return {
         "conv_id": conv_id,
         "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
+        "turns_sha256": turns_sha256,
         "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
+        "loss_sha256": loss_sha256,
         "formatted_chars": formatted_chars,
     }

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.arrays import Batches, binary_array, offsets_of, owners, ranges, small_batches
 from tallyhouse.llm.corpus import document_id, whole_text
-from tallyhouse.llm.tokens import Encoder
+from tallyhouse.llm.tokens import Encoder, WordSplit, load_tokenizer
 
 CAPACITY = 4096
 _ID = np.dtype("<u4")
@@ -62,13 +62,12 @@ def cut_pieces(
     capacity: int = CAPACITY,
     docs_per_group: int = 4096,
     seed: int = 0,
-    drops_white_space: bool = False,
+    split: WordSplit | None = None,
 ) -> DataFrame:
     """Tokenize every text, add `end_id`, and cut the ids into pieces of at most `capacity`.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens`, its `token_ids` as little-endian unsigned
-    32-bit integers, and its document's random `group`. Say `drops_white_space` of a tokenizer that
-    reads every word on its own; it then runs several times as fast, with the same ids.
+    32-bit integers, and its document's random `group`. See `Encoder` for `split`.
 
     A null or empty text is one piece that holds only `end_id`. Rows with a null or repeated id are
     documents of their own, and even identical rows are dealt independently. No rows give no rows.
@@ -80,7 +79,7 @@ def cut_pieces(
         worker, seen = per_worker.value, Counter()
         for batch in small_batches(batches, 8 << 20):
             if "encoder" not in worker:
-                worker["encoder"] = Encoder(worker["vocabulary"], drops_white_space)
+                worker["encoder"] = Encoder(load_tokenizer(worker["vocabulary"]), split)
             ids, offsets = worker["encoder"].encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID)
             doc_tokens = np.diff(offsets) + 1

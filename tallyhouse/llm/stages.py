@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import split_words
 from tallyhouse.llm.corpus import read_table, take_documents
 from tallyhouse.llm.exact_dedup import find_exact_copies
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
@@ -63,6 +64,6 @@ def mix(spark: SparkSession, docs: DataFrame, data_path: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, data_path: str) -> DataFrame:
     """Each piece's place in sequences of 4096 tokens, with a checksum of its token ids."""
     vocabulary = read_vocabulary(PACKING_VOCABULARY)
-    pieces = cut_pieces(docs, vocabulary, END_OF_DOCUMENT, drops_white_space=True)
+    pieces = cut_pieces(docs, vocabulary, END_OF_DOCUMENT, split=split_words)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "group"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -11,7 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import list_array, offsets_of, split_words, text_slices
+from tallyhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, text_slices
+
+# Cuts texts into words that a tokenizer reads each on its own, and says where each text's begin.
+# `arrays.split_words` suits a tokenizer that drops white space.
+WordSplit = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # The tokenizer needs a few hundred bytes for each byte that it is given at once.
 _BYTES_PER_CALL = 64 << 10
@@ -41,22 +46,34 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(ids), offsets_of(lengths)
 
 
+def split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The `WordSplit` for byte-level BPE, in which a space belongs to the word that follows it."""
+    data, offsets = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    # Beyond ASCII a character may be white space itself, so there is no cut before one.
+    is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] < 127)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts).cast(pa.string()), np.searchsorted(cuts, offsets)
+
+
 class Encoder:
     """`encode_texts` for one batch of texts after another.
 
-    A tokenizer that `drops_white_space` reads every word on its own. Its ids are then remembered
-    for up to `max_words` words, the first that are met and so the frequent ones among them.
+    Given a `split` that suits the tokenizer, it gives the same ids several times as fast. It then
+    remembers up to `max_words` words: the first that are met, and so all the frequent ones.
     """
 
-    def __init__(self, vocabulary: str, drops_white_space: bool, max_words: int = 1 << 20) -> None:
-        self._tokenizer = load_tokenizer(vocabulary)
-        self._by_word, self._max_words = drops_white_space, max_words
+    def __init__(
+        self, tokenizer: Tokenizer, split: WordSplit | None, max_words: int = 1 << 20
+    ) -> None:
+        self._tokenizer, self._split, self._max_words = tokenizer, split, max_words
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
+        if self._split is None:
             return encode_texts(self._tokenizer, texts)
-        words, word_offsets = split_words(texts)
+        words, word_offsets = self._split(texts)
         words = words.dictionary_encode()
         spelled = self._look_up(words.dictionary).take(words.indices)
         return spelled.flatten().to_numpy(), offsets_of(spelled.value_lengths())[word_offsets]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chat
-from tallyhouse.llm.tokens import read_vocabulary
+from tallyhouse.llm.tokens import read_vocabulary, split_before_spaces
 from tests.llm.support import prose, table
 
 # In the order that they are formatted in.
@@ -57,15 +57,16 @@ def test_escaping_hides_the_markers_and_is_undone_exactly(text):
 def test_ids_and_mask_of_a_short_exchange(vocabulary, train_on_end):
     template = chat.ChatTemplate(vocabulary)
     ids, mask, offsets = template.assemble(["user", "bot"], ["Hi", "Hello"], "bot", train_on_end)
-    assert ids.tolist() == [50257, 7220, 198, 17250, 50258, 198, 50257, 13645, 198, 15496, 50258, 198]
+    assert ids[:6].tolist() == [50257, 7220, 198, 17250, 50258, 198]
+    assert ids[6:].tolist() == [50257, 13645, 198, 15496, 50258, 198]
     assert mask.nonzero()[0].tolist() == ([9, 10] if train_on_end else [9])
     assert offsets.tolist() == [0, 6, 12]
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 4])
-def test_turns_and_trained_text_come_back_from_the_ids(spark, vocabulary, turns_per_part):
+@pytest.mark.parametrize(("turns_per_part", "split"), [(1024, None), (4, split_before_spaces)])
+def test_turns_and_trained_text_come_back_from_the_ids(spark, vocabulary, turns_per_part, split):
     turns = conversations(spark, TURNS[::-1])
-    formatted = chat.format_chats(turns, vocabulary, turns_per_part=turns_per_part)
+    formatted = chat.format_chats(turns, vocabulary, turns_per_part=turns_per_part, split=split)
     decoded = chat.decode_chats(formatted, vocabulary)
     parts = decoded.orderBy(*map(F.asc_nulls_last, chat.PART_KEY)).collect()
     plain = [(conv_id, role or "", text or "") for conv_id, _, role, text in TURNS]

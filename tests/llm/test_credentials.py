@@ -55,7 +55,7 @@ def test_weak_parts_need_a_partner_in_reach_and_in_scope(spark):
         f"{ACCESS}\n \n{KEY}": [("access", ACCESS)],
         "[a]\nuser=olga\n[b]\npwd=abc": [],
         "[a]\nuser=olga\npwd=abc": [("account", "olga"), ("pass", "abc")],
-        "pg://olga:h!nt@db.example.test:54/x": [("pass", "h!nt"), ("endpoint", "db.example.test:54")],
+        "pg://olga:h!nt@example.test:54/x": [("pass", "h!nt"), ("endpoint", "example.test:54")],
         "host: example.test token=madeup": [("endpoint", "example.test"), ("assign", "madeup")],
     }
     texts = list(cases)

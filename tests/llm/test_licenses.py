@@ -31,9 +31,9 @@ def test_matching_statistics_are_the_longest_known_runs(templates, text):
 
 
 def test_every_occurrence_of_a_phrase_is_found(spark):
-    bits = ("Under the", "MIT-License", "the", "CC_BY", "NC", "sa", "apache license,\nversion", "2.0")
+    bits = ("Under the", "MIT-License", "the", "CC_BY", "NC", "sa", "apache license,\nversion")
     chance = random.Random(0)
-    rows = [(n, " ".join(chance.choices([*bits, "ncé", "20"], k=80))) for n in range(200)]
+    rows = [(n, " ".join(chance.choices([*bits, "2.0", "ncé", "20"], k=80))) for n in range(200)]
     rows += [(300, "cc by"), (301, "nc"), (302, NOTICES["apache-2"]), *odd_documents()]
     found = Counter(
         (*row[:2], *((it.start, it.template) for it in row.licenses if it.template in PHRASES))
@@ -55,7 +55,7 @@ def test_every_occurrence_of_a_phrase_is_found(spark):
 def test_edited_notices_are_chained_and_fragments_are_not_enough(spark):
     mit = words_of(NOTICES["mit"])
     cases = [(text, [(label, 1.0)]) for label, text in NOTICES.items()] + [
-        (" ".join([*mit[:30], "Made Up Ltd", *mit[34:60], *mit[66:]]), [("mit", 1 - 10 / len(mit))]),
+        (" ".join([*mit[:30], "Made Up", *mit[34:60], *mit[66:]]), [("mit", 1 - 10 / len(mit))]),
         (NOTICES["bsd-3"].replace("the copyright holder", "Made Up Ltd"), [("bsd-3", 93 / 96)]),
         (f"{NOTICES['isc']} {prose(50, 1)} {NOTICES['isc']}", [("isc", 1.0), ("isc", 1.0)]),
         (" ".join([*mit[:45], prose(31, 1), *mit[45:]]), []),

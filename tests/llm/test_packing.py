@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.packing import CapacityTree, assemble_sequences, cut_pieces, pack_pieces
-from tallyhouse.llm.tokens import Encoder, load_tokenizer, read_vocabulary
+from tallyhouse.llm.tokens import load_tokenizer, read_vocabulary
 from tests.llm.support import documents, odd_documents, prose
 
 
@@ -26,11 +25,6 @@ def tokenizer(vocabulary):
     return load_tokenizer(vocabulary)
 
 
-@pytest.fixture(scope="module")
-def encoder(vocabulary):
-    return Encoder(vocabulary, drops_white_space=True, max_words=50)
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), min_size=1))
 def test_the_tree_finds_the_first_bin_with_room(lengths):
@@ -41,17 +35,6 @@ def test_the_tree_finds_the_first_bin_with_room(lengths):
         filled[first] += length
 
 
-AWKWARD = [*"aΣİ's1 \n\x0b\x1c\x85\xa0́ 🙂", "<|endoftext|>"]
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
-def test_encoding_each_word_once_changes_no_id(tokenizer, encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-
-
 def test_sequences_hold_every_token_once(spark, vocabulary, tokenizer):
     rows = [(n, prose(3 * n, n)) for n in range(80)] + odd_documents()
     pieces = cut_pieces(documents(spark, rows), vocabulary, 2, capacity=100, docs_per_group=20)

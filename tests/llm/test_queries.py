@@ -13,7 +13,8 @@ from tests.support import assert_matches_sql, final_plan
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_copies, queries.license_labels, queries.secret_spans, queries.source_mix]
+    "query",
+    [queries.exact_copies, queries.license_labels, queries.secret_spans, queries.source_mix],
 )
 def test_query_matches_its_statement(spark, generated, query):
     name = crosscheck.sql_name(query)

@@ -108,9 +108,10 @@ def test_no_rows_give_no_rows(spark):
 
 def test_query_on_the_generated_documents(spark, data_root):
     stored = pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"]) for row in stored]
     expected = Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force([(r["doc_id"], r["text"]) for r in stored], 100)
+        for doc_id, size, spans, kept in brute_force(rows, 100)
     )
     assert any(row[2] for row in expected)
     assert bag(queries.repeated_text(spark, str(data_root / "sf0.001"))) == expected

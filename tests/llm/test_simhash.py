@@ -52,7 +52,8 @@ def test_the_index_connects_what_all_pairs_connect(spark, distance, page_size):
     for _ in range(60):
         code = chance.getrandbits(64)
         for _ in range(10):
-            code ^= sum(1 << bit for bit in chance.sample(range(64), distance + chance.randrange(2)))
+            flipped = chance.sample(range(64), distance + chance.randrange(2))
+            code ^= sum(1 << bit for bit in flipped)
             codes.add(code)
     codes |= {0xABCDEF << 40 | chance.getrandbits(18) << 7 for _ in range(400)}
     codes = sorted(map(signed, codes))

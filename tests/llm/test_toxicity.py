@@ -30,7 +30,7 @@ def test_ngrams_are_of_characters_and_stay_within_their_text():
     texts = ["ŻÓŁĆ 🙂 żółć", "", "ab\nab", "x" * 600_000 + "yz"]
     rows = _ngrams(pa.array(texts), (2, 3)) >> 22
     spaced = [f" {' '.join(text.lower().splitlines())} " for text in texts]
-    grams = [{it[n : n + size] for size in (2, 3) for n in range(len(it) - size + 1)} for it in spaced]
+    grams = [{it[at : at + n] for n in (2, 3) for at in range(len(it) - n + 1)} for it in spaced]
     assert np.bincount(rows).tolist() == list(map(len, grams))
 
 
