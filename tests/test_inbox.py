@@ -92,7 +92,7 @@ def test_a_note_keeps_its_local_time_exactly(spark, inbox):
     skipped_by_daylight_saving = datetime(2024, 3, 31, 2, 30, 0, 1)
     sent = {**upload(-4), "received_at": skipped_by_daylight_saving, "user_name": 'ż "x"\n'}
     inbox.deliver(frame(spark, "batches", [sent]))
-    assert rows_of(inbox.deliveries().drop("drop")) == [
+    assert rows_of(inbox.deliveries().drop("drop", "noted_at")) == [
         (-4, skipped_by_daylight_saving, 'ż "x"\n', None)
     ]
 
