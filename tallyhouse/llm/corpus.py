@@ -55,14 +55,15 @@ def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> Dat
     by `source` too if it has one. Rows that agree in these share their copies evenly.
     """
     names = ["doc_id", "source"] if "source" in decisions.columns else ["doc_id"]
+    # With exactly the same type on both sides, the window can use the join's partitions.
+    key_type = decisions.select(*names, "text_hash").schema.simpleString()
     wanted = (
-        decisions.groupBy(F.struct(*names, "text_hash").alias("key"))
+        decisions.groupBy(F.struct(*names, "text_hash").cast(key_type).alias("key"))
         .agg(F.sum(copies.cast("int")).alias("copies"))
         .where(F.col("copies") > 0)
     )
-    keyed = docs.select(
-        F.struct(document_id(), *names[1:], text_hash()).alias("key"), F.struct("*").alias("row")
-    )
+    key = F.struct(*names, text_hash()).cast(key_type)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     twins = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     place = F.row_number().over(twins)
     everyone = twins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

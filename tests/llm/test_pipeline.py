@@ -12,6 +12,7 @@ import corpus_pipeline
 from tallyhouse.llm.corpus import take_documents, text_hash
 from tallyhouse.scratch import materialize
 from tests.llm.support import bag, odd_documents, prose, table, words_of
+from tests.support import final_plan, settings
 
 
 def write_labels(folder, toxic, clean):
@@ -53,6 +54,13 @@ def test_rows_that_no_decision_tells_apart_share_their_copies(spark):
     assert bag(taken, "note") == {("first",): 2, ("second",): 1, ("unnamed",): 1}
 
 
+def test_applying_decisions_shuffles_the_texts_once(spark):
+    docs = materialize(table(spark, [(1, "a"), (2, "b")], doc_id="int64", text="string"))
+    decisions = materialize(docs.select("doc_id", text_hash()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert final_plan(take_documents(docs, decisions, F.lit(1))).count("Exchange") == 2
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     write_labels(tmp_path, [], [])
     columns = pa.schema({"doc_id": "int64", "text": "string", "source": "string"})
