@@ -21,6 +21,8 @@ from tallyhouse.scratch import materialize, materialize_counting
 
 # The directory is broadcast, so it stops doubling at 2**20 slots. From there on buckets grow.
 MAX_DEPTH = 20
+# The witnesses of a text meet in one task, one from each page. Beyond this many, pages grow.
+MAX_PAGES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,22 @@ def find_exact_copies(
     """
     entries = build_index(docs, ignore_case, bucket_bytes, key_bits).entries
     same_text = Window.partitionBy("key", "witness")
+    precedence = same_text.orderBy(F.desc("doc_id"), "text_hash", "page")
     across_pages = entries.where(F.isnotnull("witness")).select(
         "key",
         "page",
         "link",
         F.max("keep_id").over(same_text).alias("keep_id"),
         F.sum("group_size").over(same_text).alias("group_size"),
+        (F.row_number().over(precedence) == 1).alias("page_wins"),
     )
     overflowed = entries.where("overflows").drop("keep_id", "group_size")
-    settled = entries.where(~F.col("overflows")).unionByName(
-        overflowed.join(across_pages, ["key", "page", "link"])
+    settled = (
+        entries.where(~F.col("overflows"))
+        .withColumn("page_wins", F.lit(True))
+        .unionByName(overflowed.join(across_pages, ["key", "page", "link"]))
     )
-    kept = F.col("leads_page") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    kept = F.col("leads_page") & F.col("page_wins")
     return settled.select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_hash"
     )
@@ -72,10 +78,12 @@ def build_index(docs: DataFrame, ignore_case: bool, bucket_bytes: int, key_bits:
     texts = docs.select(document_id(), text_hash(), text.cast("binary").alias("text"))
     texts = texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
     depth, directory = _grow_directory(texts, bucket_bytes, key_bits)
+    # The partition that a row came from parts even identical rows, and is the same on a retry.
+    draw = F.xxhash64("doc_id", F.spark_partition_id())
     owned = (
         texts.withColumn("slot", _slot(depth, key_bits))
         .join(F.broadcast(directory), "slot")
-        .withColumn("page", F.pmod(F.xxhash64("doc_id"), F.col("pages")))
+        .withColumn("page", F.pmod(draw, F.col("pages")))
         .repartition("bucket", "page")
     )
     return HashIndex(depth, directory, materialize(_chain(owned)))
@@ -108,7 +116,7 @@ def _grow_directory(texts: DataFrame, bucket_bytes: int, key_bits: int) -> tuple
         bucket = F.struct(
             (F.col("slot") + (1 << depth)).alias("bucket"),
             F.lit(depth).alias("local_depth"),
-            F.greatest(pages, F.lit(1)).alias("pages"),
+            F.least(F.greatest(pages, F.lit(1)), F.lit(MAX_PAGES)).alias("pages"),
         )
         home = F.coalesce("home", F.when(overfull, unsettled).otherwise(bucket))
         slots, to_split = materialize_counting(
@@ -129,7 +137,8 @@ def _chain(owned: DataFrame) -> DataFrame:
     linked = owned.withColumn("link", F.dense_rank().over(chain)).withColumns(
         {"text_sha256": F.sha2("text", 256), "text": F.when(overflows, F.col("text"))}
     )
-    equals = Window.partitionBy("key", "bucket", "page", "link").orderBy(F.desc("doc_id"))
+    equals = Window.partitionBy("key", "bucket", "page", "link")
+    equals = equals.orderBy(F.desc("doc_id"), "text_hash")
     all_equals = equals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return linked.withColumn("leads_page", F.row_number().over(equals) == 1).select(
         *("bucket", "page", "key", "link", "doc_id", "text_hash", "text_sha256", "leads_page"),

@@ -48,6 +48,16 @@ def test_the_directory_doubles_until_buckets_fit_and_spreads_copies(spark):
     assert max(bag(index.entries, "bucket", "page").values()) < 25
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_identical_rows_are_spread_over_pages_and_one_stays(spark, doc_id):
+    rows = [(doc_id, prose(20, 1))] * 120 + [(3, prose(20, 2))]
+    docs = documents(spark, rows).repartition(12)
+    index = build_index(docs, True, bucket_bytes=500, key_bits=62)
+    assert max(bag(index.entries, "bucket", "page").values()) <= 40
+    found = find_exact_copies(docs, bucket_bytes=500).drop("text_hash")
+    assert bag(found) == Counter(brute_force(rows))
+
+
 def test_case_can_be_made_to_count(spark):
     found = find_exact_copies(documents(spark, [(1, "a"), (2, "A"), (3, "a")]), ignore_case=False)
     assert bag(found, "doc_id", "keep_id") == Counter([(1, 3), (2, 2), (3, 3)])
