@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import assign_keys
+from tallyhouse.scratch import materialize, materialize_counting
+
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, toxic bigint",
@@ -48,25 +51,44 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
     return rows.where(plausible).orderBy(draw, *rows.columns).limit(size)
 
 
+def repeat_rows(rows: DataFrame, times: Column, run: int = 1 << 14) -> DataFrame:
+    """Undo a count of identical rows: each row `times` times, at least once, numbered in `copy`.
+
+    A large count is first dealt out in runs, so that no single task writes all of its rows.
+    """
+    runs = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times, F.lit(run))))
+    # A run is tiny until it is expanded, so adaptive execution must not merge these partitions.
+    runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    last = F.least(F.col("copy") + (run - 1), times)
+    return runs.withColumn("copy", F.explode(F.sequence("copy", last)))
+
+
 def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `copies` says: 0, 1 or more.
 
-    `decisions` is an operator's result for `docs`. It names rows by `doc_id` and `text_hash`, and
-    by `source` too if it has one. Rows that agree in these share their copies evenly.
+    `decisions` is an operator's result, with a row for each row of `docs`. It names rows by
+    `doc_id` and `text_hash`, and by `source` too if it has one. Rows that agree in these are
+    *twins* and share their copies evenly. However many they are, no task has to see them all.
     """
     names = ["doc_id", "source"] if "source" in decisions.columns else ["doc_id"]
-    # With exactly the same type on both sides, the window can use the join's partitions.
     key_type = decisions.select(*names, "text_hash").schema.simpleString()
-    wanted = (
-        decisions.groupBy(F.struct(*names, "text_hash").cast(key_type).alias("key"))
-        .agg(F.sum(copies.cast("int")).alias("copies"))
-        .where(F.col("copies") > 0)
+    is_uneven = F.col("copies") % F.col("twins") > 0
+    wanted, n_uneven = materialize_counting(
+        decisions.groupBy(F.struct(*names, "text_hash").alias("key"))
+        .agg(F.sum(copies.cast("int")).alias("copies"), F.count("*").alias("twins"))
+        .where(F.col("copies") > 0),
+        F.count_if(is_uneven),
     )
     key = F.struct(*names, text_hash()).cast(key_type)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    twins = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    place = F.row_number().over(twins)
-    everyone = twins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.floor((F.col("copies") - place) / F.count("*").over(everyone)) + 1
-    shares = keyed.join(wanted, "key").select("row", share.cast("int").alias("share"))
-    return shares.select(F.inline(F.array_repeat("row", F.col("share"))))
+    even = keyed.join(wanted.where(~is_uneven), "key")
+    shares = even.selectExpr("row", "copies DIV twins AS share")
+    if n_uneven:
+        uneven = keyed.join(materialize(wanted.where(is_uneven)), "key")
+        order = ["key", F.to_json(F.col("row").dropFields("text"))]
+        # Twins get consecutive places, so each remainder occurs once among them.
+        placed = assign_keys(uneven, "place", -1, order)
+        shares = shares.unionByName(
+            placed.selectExpr("row", "(copies + twins - 1 - place % twins) DIV twins AS share")
+        )
+    return shares.select(F.inline(F.array_repeat("row", F.col("share").cast("int"))))

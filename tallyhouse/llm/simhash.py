@@ -31,19 +31,19 @@ def find_near_copies(
     """For every row: `doc_id`, `text_hash`, `fingerprint`, `component_id` and `is_first`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
-    smallest `doc_id` that a row reaches over links, its own included. `is_first` marks the document
-    of each component that has this id; if several texts share the id, it marks one of them.
+    smallest `doc_id` that a row reaches over links, its own included. `is_first` marks the row of
+    each component that has this id; if several rows share the id, it marks exactly one of them.
 
     Texts without words, null ones too, have the fingerprint 0 and are linked like any other. Long
     texts count whole. A null id comes after all others, so it names only a component that has no
-    other. Repeated rows get the same answer. No rows give no rows.
+    other. Repeated rows are copies of each other. No rows give no rows.
     """
-    signed = materialize(
-        docs.select(document_id(), text_hash(), fingerprint(whole_text(), shingle_words))
-    )
-    seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
+    signed = docs.select(document_id(), text_hash(), fingerprint(whole_text(), shingle_words))
+    # Once they are written, the row numbers stay the same if a task has to be run again.
+    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()))
+    seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash", "row")
     # Copies share a fingerprint and near copies a component, so both are joined lane by lane.
-    signed = signed.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
+    signed = signed.withColumn("lane", F.pmod(F.xxhash64("row"), F.lit(lanes)))
     in_lanes = signed.groupBy("fingerprint", "lane").agg(F.min(seniority).alias("first"))
 
     links = spanning_links(signed.select("fingerprint").distinct(), max_distance, page_size)

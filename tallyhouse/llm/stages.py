@@ -52,8 +52,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_path: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_path: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id, once."""
     groups = find_near_copies(docs, shingle_words=3, max_distance=3)
-    firsts = groups.where("is_first").select("doc_id", "text_hash").distinct()
-    return take_documents(docs, firsts, F.lit(1))
+    return take_documents(docs, groups, F.col("is_first"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_path: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhouse.llm.corpus import take_documents, text_hash
+from tallyhouse.llm import stages
+from tallyhouse.llm.corpus import repeat_rows, take_documents, text_hash
 from tallyhouse.scratch import materialize
 from tests.llm.support import bag, odd_documents, prose, table, words_of
 from tests.support import final_plan, settings
@@ -54,6 +55,18 @@ def test_rows_that_no_decision_tells_apart_share_their_copies(spark):
     assert bag(taken, "note") == {("first",): 2, ("second",): 1, ("unnamed",): 1}
 
 
+def test_one_of_many_identical_rows_survives_the_search_for_near_copies(spark):
+    rows = [(None, prose(30, 1))] * 50 + [(4, prose(30, 2))] * 7 + [(5, prose(30, 3))]
+    docs = table(spark, rows, doc_id="int64", text="string")
+    assert bag(stages.drop_near_copies(spark, docs, ""), "doc_id", "text") == Counter(set(rows))
+
+
+def test_tasks_share_the_rows_of_a_large_count(spark):
+    rows = repeat_rows(spark.range(1, 1001, 999), F.col("id"), run=30)
+    assert bag(rows, "id", "copy") == Counter([(1, 1), *((1000, n) for n in range(1, 1001))])
+    assert max(bag(rows.select(F.spark_partition_id().alias("task"))).values()) < 200
+
+
 def test_applying_decisions_shuffles_the_texts_once(spark):
     docs = materialize(table(spark, [(1, "a"), (2, "b")], doc_id="int64", text="string"))
     decisions = materialize(docs.select("doc_id", text_hash()))

@@ -77,7 +77,7 @@ def test_copies_edits_and_odd_rows(spark):
     found = find_near_copies(documents(spark, rows))
     expected = Counter((doc_id, code, first_id.get(group_of[code])) for doc_id, code in ids)
     assert bag(found, "doc_id", "fingerprint", "component_id") == expected
-    assert found.where("is_first").distinct().count() == len(set(group_of.values()))
+    assert found.where("is_first").count() == len(set(group_of.values()))
 
 
 def test_no_rows_give_no_rows(spark):
