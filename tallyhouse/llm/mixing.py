@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_bytes, text_slices
-from tallyhouse.llm.corpus import LANES, document_id, text_hash, whole_text
+from tallyhouse.llm.corpus import LANES, document_id, repeat_rows, text_hash, whole_text
 from tallyhouse.operators.skew import assign_keys
 from tallyhouse.scratch import materialize, materialize_counting
 
@@ -72,14 +72,17 @@ def mix_sources(
     # As a struct, the null source is equal to itself in joins.
     stratum = F.struct("source").alias("stratum")
     size = F.arrow_udf(_count_words, "bigint")(whole_text()).alias("size")
-    sized = materialize(docs.select(document_id(), text_hash(), stratum, size))
+    sized = docs.select(document_id(), text_hash(), stratum, size)
+    # No draw can part identical rows, so they travel as one row and their number.
+    sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("twins")))
     # Lanes are ranges of the draw, so the lanes of a size are in the same order as its documents.
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 24)
     sized = sized.withColumns({"draw": draw, "lane": F.shiftright(draw * lanes, 40)})
 
     lane_key = ["stratum", "size", "lane"]
-    in_lanes = sized.groupBy(*lane_key).agg(F.count("*").alias("in_lane"))
-    histogram = materialize(sized.groupBy("stratum", "size").count().hint("rebalance"))
+    in_lanes = sized.groupBy(*lane_key).agg(F.sum("twins").alias("in_lane"))
+    histogram = sized.groupBy("stratum", "size").agg(F.sum("twins").alias("count"))
+    histogram = materialize(histogram.hint("rebalance"))
     sources = histogram.groupBy("stratum.source").agg(
         F.sum(F.col("size") * F.col("count")).alias("source_size")
     )
@@ -90,8 +93,10 @@ def mix_sources(
     ahead = F.sum("in_lane").over(along_lanes) - F.col("in_lane")
     by_lane = in_lanes.withColumn("ahead", ahead).join(quotas, ["stratum", "size"])
     by_draw = Window.partitionBy(*lane_key).orderBy("draw", "doc_id", "text_hash")
-    is_drawn = F.col("ahead") + F.row_number().over(by_draw) <= F.col("quota")
-    return sized.join(by_lane, lane_key).select(
+    ahead = F.col("ahead") + F.sum("twins").over(by_draw) - F.col("twins")
+    placed = sized.join(by_lane, lane_key).withColumn("ahead", ahead)
+    is_drawn = F.col("ahead") + F.col("copy") <= F.col("quota")
+    return repeat_rows(placed, F.col("twins")).select(
         *("doc_id", "text_hash", "stratum.source", "size", "source_size", "target"),
         (F.col("passes") + is_drawn.cast("int")).alias("copies"),
     )

@@ -17,6 +17,9 @@ A *crowded* trigger is not sent to one shard. Its contexts are first dealt by th
 which settles copies, and those that remain go to a second sort in strides of three windows, dealt
 by all the bytes that a stride's windows share. Only two bytes of a window are then left to vary, so
 no shard has to hold more than 3 * 256 ** 2 different windows of one key.
+
+Rows that agree in both id and text fall into the same block. Where they would overfill it, they are
+counted beforehand and only one takes part, since every window of the others is a repeat.
 """
 
 from __future__ import annotations
@@ -43,9 +46,10 @@ from tallyhouse.llm.arrays import (
     owners,
     ranges,
 )
-from tallyhouse.llm.corpus import document_id, whole_text
+from tallyhouse.llm.corpus import document_id, repeat_rows, whole_text
 from tallyhouse.llm.parcels import PARCELS, as_table, in_chunks, pack, unpack, unpack_all
 from tallyhouse.llm.prefix_free import Parsing, sort_suffixes, windows_of
+from tallyhouse.scratch import materialize
 
 _RESULT = (
     "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -73,11 +77,42 @@ def remove_repeats(
     identical rows is a repeat of the first. No rows give no rows.
     """
     texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    job = _Job(Parsing(min_bytes), math.ceil(total_bytes / block_bytes), crowd)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
+    texts = texts.withColumn("identity", F.xxhash64("doc_id", "text"))
+    size = F.octet_length("text").cast("bigint") + 16
+    loads = texts.groupBy("identity").agg(
+        F.sum(size).alias("bytes"), (F.sum(size) - F.max(size) > block_bytes).alias("overfills")
+    )
+    total_bytes, n_overfilling = loads.agg(F.sum("bytes"), F.count_if("overfills")).first()
+    job = _Job(Parsing(min_bytes), math.ceil((total_bytes or 1) / block_bytes), crowd)
+    if not n_overfilling:
+        return _cut_in_blocks(texts, job)
+
+    overfilling = materialize(loads.where("overfills").select("identity"))
+    twins = texts.join(overfilling, "identity", "left_semi")
+    twins = materialize(twins.groupBy(*texts.columns).count())
+    texts = texts.join(overfilling, "identity", "left_anti").unionByName(twins.drop("count"))
+    return _cut_in_blocks(texts, job).unionByName(_cut_later_twins(twins, min_bytes))
+
+
+def _cut_later_twins(twins: DataFrame, min_bytes: int) -> DataFrame:
+    """The result for all but one of `count` identical rows: they go whole if they have a window."""
+    n_bytes = F.octet_length("text").cast("bigint")
+    has_window = n_bytes >= min_bytes
+    whole = F.struct(F.lit(0).cast("bigint").alias("start"), n_bytes.alias("end"))
+    later = twins.where(F.col("count") > 1).select(
+        "doc_id",
+        "count",
+        n_bytes.alias("n_bytes"),
+        F.when(has_window, F.array(whole)).otherwise(F.array()).alias("removed"),
+        F.when(has_window, F.lit(b"")).otherwise(F.col("text")).alias("kept"),
+    )
+    return repeat_rows(later, F.col("count") - 1).drop("count", "copy")
+
+
+def _cut_in_blocks(texts: DataFrame, job: _Job) -> DataFrame:
+    draw = F.shiftrightunsigned("identity", 32)
     blocks = texts.withColumns({"draw": draw, "block": F.shiftright(draw * job.shards, 32)})
-    blocks = blocks.groupBy("block")
+    blocks = blocks.drop("identity").groupBy("block")
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return job.sort_shard(batches)

@@ -73,5 +73,11 @@ def test_odd_rows_and_a_crowded_size_give_the_same_mix_however_they_are_dealt(sp
     assert bag(mix_sources(sourced(spark, rows), weigh, seed=1)) != bag(mix)
 
 
+def test_a_quota_may_end_among_identical_rows(spark):
+    rows = [(None, "two words", "web")] * 100
+    mix = mix_sources(sourced(spark, rows), named_weights({"web": 1}), budget_share=1.3)
+    assert bag(mix, "copies") == {(2,): 30, (1,): 70}
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(sourced(spark, []), cyclic_weights((5, 2, 1))).collect() == []

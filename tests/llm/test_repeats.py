@@ -97,6 +97,13 @@ def test_texts_of_two_letters(spark, window, crowd):
     assert_exact(spark, rows, window, block_bytes=1000, crowd=crowd)
 
 
+def test_masses_of_identical_rows(spark):
+    echo = prose(40, 1) * 2
+    rows = [(5, echo)] * 60 + [(None, None)] * 300 + [(6, "y" * 99), (7, "z" * 100)] * 40
+    rows += [(1, echo[:120]), (9, f"{echo[50:200]} and more"), (8, "z" * 100)]
+    assert_exact(spark, rows, 100, block_bytes=2000)
+
+
 def test_a_shard_that_is_sorted_in_several_steps(spark):
     rows = [(n, prose(9000, n % 20)) for n in range(30)] + [(50, "x" * 300_000)]
     assert_exact(spark, rows, 16)
