@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby, islice, pairwise
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Batches, list_array, offsets_of, ranges
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.tokens import (
+    Decoder,
     Encoder,
     WordSplit,
     encode_texts,
     load_tokenizer,
+    once_per_worker,
     split_before_spaces,
 )
 
@@ -93,13 +95,9 @@ class ChatTemplate:
         steps[after_ends if train_on_end else end_marks] -= 1
         return ids, np.cumsum(steps, dtype=np.int8) > 0, offsets[:: len(segments)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
-    def masked_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
-        """The unescaped text under the mask. An end marker that is trained on is not text."""
-        edges = np.flatnonzero(np.diff(mask & (ids != self.end_id), prepend=False, append=False))
-        return "".join(unescape(self.decode(ids[start:end])) for start, end in edges.reshape(-1, 2))
+    def decoder(self) -> Decoder:
+        """A decoder that knows the ids of the two markers."""
+        return Decoder(self._tokenizer)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return self._encoder.encode(pa.array(texts, pa.string()))
@@ -134,11 +132,13 @@ def format_chats(
     are in order of role and then text, and repeated rows are repeated turns. Rows without a
     `conv_id` make one conversation. No rows give no rows.
     """
+    own_template = once_per_worker(
+        turns.sparkSession, vocabulary, lambda content: ChatTemplate(content, split)
+    )
 
     def assemble(batches: Batches) -> Batches:
-        template = None
         for parts in _gather_parts(batches, turns_per_part):
-            template = template or ChatTemplate(vocabulary, split)
+            template = own_template()
             rows = [row for _, part in parts for row in part]
             roles, texts = [row["role"] for row in rows], [row["text"] for row in rows]
             ids, mask, turn_offsets = template.assemble(roles, texts, trained_role, train_on_end)
@@ -167,20 +167,22 @@ def format_chats(
 def decode_chats(formatted: DataFrame, vocabulary: str) -> DataFrame:
     """Read each row of `format_chats` back from its ids: `turns`, `loss_text` and `formatted`."""
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
+    template = ChatTemplate(vocabulary)
+    decoder, end_id = template.decoder(), template.end_id
 
     def decode(batches: Batches) -> Batches:
-        template = None
         for batch in batches:
-            template = template or ChatTemplate(vocabulary)
             ids = batch["input_ids"].flatten().to_numpy()
             mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-            rows = [slice(*row) for row in pairwise(offsets_of(batch["input_ids"].value_lengths()))]
-            written = [template.decode(ids[row]) for row in rows]
+            offsets = offsets_of(batch["input_ids"].value_lengths())
+            written = decoder.decode(ids, offsets)
+            # An end marker that is trained on is not text.
+            trained = _masked_texts(decoder, ids, mask & (ids != end_id), offsets)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in (*PART_KEY, "is_whole")},
                     "turns": pa.array(map(_parse_turns, written), pa.list_(turn)),
-                    "loss_text": [template.masked_text(ids[row], mask[row]) for row in rows],
+                    "loss_text": trained,
                     "formatted": written,
                 }
             )
@@ -232,6 +234,15 @@ def _parse_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _masked_texts(
+    decoder: Decoder, ids: np.ndarray, mask: np.ndarray, offsets: np.ndarray
+) -> list[str]:
+    """Each row's text under the mask. Runs are unescaped one by one, as they were escaped."""
+    starts, ends = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).T
+    runs = map(unescape, decoder.decode(ids[mask], offsets_of(ends - starts)))
+    return ["".join(islice(runs, n_runs)) for n_runs in np.diff(np.searchsorted(starts, offsets))]
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

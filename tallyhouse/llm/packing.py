@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.arrays import Batches, binary_array, offsets_of, owners, ranges, small_batches
 from tallyhouse.llm.corpus import document_id, whole_text
-from tallyhouse.llm.tokens import Encoder, WordSplit, load_tokenizer
+from tallyhouse.llm.tokens import Encoder, WordSplit, load_tokenizer, once_per_worker
 
 CAPACITY = 4096
 _ID = np.dtype("<u4")
@@ -72,15 +72,14 @@ def cut_pieces(
     A null or empty text is one piece that holds only `end_id`. Rows with a null or repeated id are
     documents of their own, and even identical rows are dealt independently. No rows give no rows.
     """
-    # A Python worker keeps a broadcast from one task to the next, and with it the words it knows.
-    per_worker = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+    encoder = once_per_worker(
+        docs.sparkSession, vocabulary, lambda content: Encoder(load_tokenizer(content), split)
+    )
 
     def cut(batches: Batches) -> Batches:
-        worker, seen = per_worker.value, Counter()
+        seen = Counter()
         for batch in small_batches(batches, 8 << 20):
-            if "encoder" not in worker:
-                worker["encoder"] = Encoder(load_tokenizer(worker["vocabulary"]), split)
-            ids, offsets = worker["encoder"].encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID)
             doc_tokens = np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // capacity)

@@ -1,4 +1,4 @@
-"""Turns texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
+"""Turns texts into token ids and back inside tasks, with a vocabulary file of `tokenizers`."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import os
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, decoders
 
 from tallyhouse.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, text_slices
 
@@ -21,6 +23,8 @@ WordSplit = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 # The tokenizer needs a few hundred bytes for each byte that it is given at once.
 _BYTES_PER_CALL = 64 << 10
 
+_Built = TypeVar("_Built")
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in `folder`, or else in the one that `TOKENIZER_DIR` names.
@@ -36,6 +40,24 @@ def load_tokenizer(vocabulary: str) -> Tokenizer:
     return Tokenizer.from_str(vocabulary)
 
 
+def once_per_worker(
+    spark: SparkSession, vocabulary: str, build: Callable[[str], _Built]
+) -> Callable[[], _Built]:
+    """A function that gives tasks `build(vocabulary)`, without building it anew for each.
+
+    A Python worker keeps a broadcast from one task to the next, and with it what was put there.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def built() -> _Built:
+        worker = shared.value
+        if "built" not in worker:
+            worker["built"] = build(worker["vocabulary"])
+        return worker["built"]
+
+    return built
+
+
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, with none added, and the offsets of the texts in them."""
     ids, lengths = [np.zeros(0, np.int32)], []
@@ -87,3 +109,38 @@ class Encoder:
         self._words = pa.concat_arrays([self._words, new])[: self._max_words]
         self._ids = ids[: self._max_words]
         return ids.take(places)
+
+
+class Decoder:
+    """The inverse of `encode_texts`, special tokens included.
+
+    An id of byte-level BPE always stands for the same bytes, so a whole batch is one look-up in a
+    table. Any other tokenizer decodes text by text.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        is_byte_level = isinstance(tokenizer.decoder, decoders.ByteLevel)
+        self._tokenizer = None if is_byte_level else tokenizer
+        self._bytes = _token_bytes(tokenizer) if is_byte_level else None
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        if self._bytes is None:
+            texts = list_array(ids, offsets).to_pylist()
+            return self._tokenizer.decode_batch(texts, skip_special_tokens=False)
+        data, token_offsets = flat_bytes(self._bytes.take(ids))
+        texts = binary_array(data, token_offsets[offsets]).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """What each id of byte-level BPE stands for."""
+    # In tokens, a visible Latin-1 character is its own byte. The other bytes follow from U+0100.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    revealed = dict(enumerate(hidden, 0x100))
+    spellings = {
+        number: token.translate(revealed).encode("latin-1", errors="replace")
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+    }
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        spellings[number] = token.content.encode()
+    return pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])

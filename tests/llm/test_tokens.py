@@ -1,4 +1,4 @@
-"""Encoding word by word gives the ids that the tokenizer gives for the whole text."""
+"""Encoding word by word, and decoding by table, give what the tokenizer itself gives."""
 
 from __future__ import annotations
 
@@ -8,8 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.arrays import split_words
-from tallyhouse.llm.tokens import Encoder, load_tokenizer, read_vocabulary, split_before_spaces
+from tallyhouse.llm.arrays import offsets_of, split_words
+from tallyhouse.llm.tokens import (
+    Decoder,
+    Encoder,
+    load_tokenizer,
+    read_vocabulary,
+    split_before_spaces,
+)
 
 AWKWARD = [*"aΣİ's1.   \n\x0b\x1c\x85\xa0\u0301\u2003🙂", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join) | st.text()
@@ -31,3 +37,13 @@ def test_remembered_words_change_no_id(name, split):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     compare()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_id_is_decoded_as_by_the_tokenizer(name):
+    tokenizer = load_tokenizer(read_vocabulary(name))
+    texts = [[number] for number in range(tokenizer.get_vocab_size())]
+    texts += [[], tokenizer.encode("".join([*AWKWARD, *map(chr, range(0x800))])).ids]
+    ids = np.array([number for text in texts for number in text])
+    decoded = Decoder(tokenizer).decode(ids, offsets_of(list(map(len, texts))))
+    assert decoded == tokenizer.decode_batch(texts, skip_special_tokens=False)
