@@ -11,7 +11,6 @@ from tallyhouse.scratch import materialize, materialize_counting
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, toxic bigint",
-    "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 # A group that may hold much of a table is dealt over this many lanes, each a key of its own.

@@ -8,6 +8,7 @@ Similarity Search in Metric Spaces Using Inverted Files", 2008).
 
 The index is cut into shards by id and the queries into blocks, and a task searches one shard for
 one block. Ids are spread evenly however the vectors cluster, so a common vector crowds no task.
+Vectors are stored and shuffled in their own precision, and widened to double only inside a task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from tallyhouse.llm.arrays import list_array, offsets_of, ranges
 from tallyhouse.llm.corpus import bounded_sample
 from tallyhouse.scratch import materialize
 
+# A pivot's number is stored in two bytes.
+MAX_PIVOTS = 1 << 15
 _VECTORS_PER_STEP = 256
+_WIDENED = {"vector": pa.list_(pa.float64()), "permutation": pa.list_(pa.int32())}
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -88,9 +92,11 @@ def build_index(
     component. A vector that is shorter than another counts as padded with zeros. An index of no
     rows finds nothing.
     """
+    if not 1 <= n_pivots <= MAX_PIVOTS:
+        raise ValueError(f"n_pivots must be between 1 and {MAX_PIVOTS}")
     usable = _usable(vectors)
     sample = bounded_sample(usable, "vec_id", 2 * n_pivots, seed).toArrow()
-    candidates = _matrix(sample["vector"].combine_chunks())
+    candidates = _matrix(sample["vector"].combine_chunks()).astype(np.float64)
     pivots = candidates[np.sort(np.unique(candidates, axis=0, return_index=True)[1])[:n_pivots]]
     prefix_length = min(prefix_length, len(pivots))
     entries = materialize(_with_permutation(usable, pivots, prefix_length))
@@ -121,9 +127,9 @@ class InvertedFiles:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    is_single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
     # Spark takes NaN to be greater than infinity.
     low, high = F.array_min("vector"), F.array_max("vector")
     is_finite = (low > -math.inf) & (high < math.inf) & ~F.exists("vector", F.isnull)
@@ -136,7 +142,7 @@ def _with_permutation(rows: DataFrame, pivots: np.ndarray, length: int) -> DataF
     centred = pivots - origin
 
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        nearest = np.empty((len(vectors), length), np.int32)
+        nearest = np.empty((len(vectors), length), np.int16)
         squares = (centred**2).sum(axis=1)
         for first in range(0, len(vectors), _VECTORS_PER_STEP):
             step = slice(first, first + _VECTORS_PER_STEP)
@@ -147,7 +153,7 @@ def _with_permutation(rows: DataFrame, pivots: np.ndarray, length: int) -> DataF
             nearest[step] = np.take_along_axis(near, in_order, 1)
         return list_array(nearest.ravel(), np.arange(len(vectors) + 1) * length)
 
-    return rows.withColumn("permutation", F.arrow_udf(nearest_pivots, "array<int>")("vector"))
+    return rows.withColumn("permutation", F.arrow_udf(nearest_pivots, "array<smallint>")("vector"))
 
 
 def _matrix(lists: pa.Array, min_width: int = 1) -> np.ndarray:
@@ -162,8 +168,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, rerank_share: float)
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     vectors, permutations = (
-        _matrix(pa.chunked_array(shard[name].chunks + block[name].chunks).combine_chunks())
-        for name in ("vector", "permutation")
+        _matrix(pa.concat_arrays([it[name].combine_chunks().cast(kind) for it in (shard, block)]))
+        for name, kind in _WIDENED.items()
     )
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     files = InvertedFiles(permutations[: len(shard)], permutations.max() + 1)

@@ -83,7 +83,8 @@ def near_copies(spark: SparkSession, data_path: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, data_path: str) -> DataFrame:
     """The ten nearest of all embeddings, for each whose id is a multiple of 100."""
-    vectors = read_table(spark, data_path, "embeddings")
+    # Read as stored, since vectors of single precision make an index of half the size.
+    vectors = spark.read.parquet(f"{data_path}/embeddings.parquet")
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 

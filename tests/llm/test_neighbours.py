@@ -68,6 +68,14 @@ def test_odd_vectors_ties_and_repeated_ids(spark):
     assert len(found) == 12
 
 
+def test_single_precision_is_stored_as_such_and_measured_in_double(spark):
+    stored = table(spark, [(1, [0.1, 3e38])], vec_id="int64", embedding=pa.list_(pa.float32()))
+    index = build_index(stored)
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+    (found,) = index.search(embeddings(spark, [(2, [0.1, -3e38])])).collect()
+    assert found.score == pytest.approx(float(np.float32(3e38)) + 3e38, rel=1e-15)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_other_rows_nothing_is_found(spark, rows):
     index = build_index(embeddings(spark, rows))
