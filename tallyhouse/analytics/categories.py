@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.scratch import materialize, materialize_counting
 
 _HASHED_FEATURES = 1 << 16
@@ -49,8 +50,9 @@ def categorize_lines(lines: DataFrame, train_before: date) -> DataFrame:
         )
 
     indexer, hasher, bayes = _text_model().fit(training).stages
-    history = _account_history(indexer.transform(training))
-    evidence = lines.drop("booked_category").join(history, "receiver_code", "left")
+    history = materialize(_account_history(indexer.transform(training)))
+    unlabelled = lines.drop("booked_category")
+    evidence = join_lookup(unlabelled, history, "receiver_code", "line_id", "left")
     log_shares = F.lit(bayes.pi.toArray().tolist())
 
     def with_history(probability: Column, label: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import join_lookup, join_summary
 from tallyhouse.schemas import Field, Table
 from tallyhouse.sources.tables import Tables
 
@@ -70,7 +70,8 @@ def _repeated_keys(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def _orphans(rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
     parent_keys = parent.select(F.col(parent.columns[0]).alias(field.name))
-    offenders = rows.dropna(subset=field.name).join(parent_keys, field.name, "left_anti")
+    children = rows.dropna(subset=field.name)
+    offenders = join_lookup(children, parent_keys, field.name, "row_key", "left_anti")
     return offenders.select("row_key", _finding(field.name, "no_parent").alias("finding"))
 
 

@@ -2,8 +2,9 @@
 
 Adaptive execution splits a join's hot key by itself, but only if the join has shuffles of its own
 and the next step does not lean on them. So lines are added up before a join rather than after it,
-and an aggregate is joined back with `join_summary`. A window is never split, so one over lines
-goes through `running_total` or `number_rows`.
+and an aggregate is joined back with `join_summary`. Lines find their accounts with `join_lookup`,
+which needs no such help. A window is never split, so one over lines goes through `running_total`
+or `number_rows`.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallyhouse.functions.columns import ColumnOrName, computed_once
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_counting
 
 ROWS_PER_SLICE = 25_000
 # Rows are sampled more densely than they are used as cuts, which evens out the slices.
@@ -26,6 +27,11 @@ _MAX_CUTS = 50_000
 # A cut need not be a row's own key, so long texts are shortened before they enter the plan.
 _MAX_TEXT_IN_CUT = 100
 
+ROWS_PER_LANE = 1_000_000
+_SAMPLES_PER_LANE = 32
+# The hot keys are broadcast. Should there be more, the coolest are joined like ordinary keys.
+_MAX_HOT_KEYS = 10_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
@@ -38,6 +44,41 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    spread_by: str,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
+    """An inner or left join to a table with few rows for each key, that salts the hot keys.
+
+    A lookup within the session's broadcast threshold is simply broadcast. Otherwise the rows of a
+    hot key are dealt over lanes by the column `spread_by`, and its lookup rows are repeated in
+    each. A sample says which keys are hot, and so decides how even the tasks are and nothing else.
+    It is drawn from `rows`, or from `sampled` if that has their keys and is cheaper to read.
+    """
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, on, how)
+    samples_per_lane = min(_SAMPLES_PER_LANE, rows_per_lane)
+    keys = (rows if sampled is None else sampled).select(on).dropna()
+    counts = keys.sample(samples_per_lane / rows_per_lane, seed=0).groupBy(on).count()
+    hot = counts.select(on, F.expr(f"count DIV {samples_per_lane} AS _lanes")).where("_lanes > 1")
+    hot, n_hot = materialize_counting(hot.orderBy(F.desc("_lanes")).limit(_MAX_HOT_KEYS))
+    if not n_hot:
+        return rows.join(lookup, on, how)
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), on, "left").withColumn("_lane", lane).drop("_lanes")
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = in_lanes(rows, F.pmod(F.xxhash64(spread_by), lanes))
+    repeated = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [on, "_lane"], how).drop("_lane")
+
+
 class Slicer:
     """Cuts the large groups of a table into ranges of their order, which tasks can share.
 
@@ -164,6 +205,13 @@ def assign_keys(
     return ranged.withColumn(name, F.col(name) + shift + after).drop("_range")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the size is within the session's threshold."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def _shortened(key: Column, key_type: StructType) -> Column:
     def shorten(name: str) -> Column:
         is_text = isinstance(key_type[name].dataType, StringType)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import combined_turnover, net_amount, or_zero, turnover
 from tallyhouse.operators.ledger import with_statements
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.sources.tables import Tables
 
@@ -17,8 +18,9 @@ def control_totals(tables: Tables) -> DataFrame:
     `control_count` is the number of lines that the month's filing lists: those whose entity,
     client and receiving account are known. The sums cover all lines.
     """
+    receivers = _flags("receiver_code", tables["accounts"], "code")
     per_statement = (
-        _flag_known(tables["posted_lines"], "receiver_code", tables["accounts"], "code")
+        join_lookup(tables["posted_lines"], receivers, "receiver_code", "line_id", "left")
         .groupBy("statement_id")
         .agg(*turnover(), F.count("known_receiver_code").alias("listable"))
     )
@@ -82,5 +84,8 @@ def _with_sender_number(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def _flag_known(rows: DataFrame, name: str, dictionary: DataFrame, key: str) -> DataFrame:
     """Add `known_<name>`: true when the dictionary has the value, and otherwise null."""
-    flags = dictionary.select(F.col(key).alias(name), F.lit(True).alias(f"known_{name}"))
-    return rows.join(flags, name, "left")
+    return rows.join(_flags(name, dictionary, key), name, "left")
+
+
+def _flags(name: str, dictionary: DataFrame, key: str) -> DataFrame:
+    return dictionary.select(F.col(key).alias(name), F.lit(True).alias(f"known_{name}"))

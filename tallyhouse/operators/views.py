@@ -14,6 +14,7 @@ from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import format_date
 from tallyhouse.functions.text import entity_address
 from tallyhouse.operators.ledger import with_statements
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.schemas import MONTH_KEY
 from tallyhouse.sources.tables import Tables
 
@@ -71,7 +72,7 @@ def listed_lines(tables: Tables) -> DataFrame:
     """The lines that filings list, with their client's name and the receiving `account_no`."""
     receivers = tables["accounts"].withColumnRenamed("code", "receiver_code")
     lines = with_statements(tables["posted_lines"], _reportable_statements(tables))
-    return lines.join(receivers, "receiver_code")
+    return join_lookup(lines, receivers, "receiver_code", "line_id", sampled=tables["posted_lines"])
 
 
 def detail_view(tables: Tables) -> DataFrame:

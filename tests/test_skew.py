@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
@@ -113,3 +113,25 @@ def test_a_join_to_a_summary_splits_its_hot_key(spark):
     with settings(spark, small_cluster):
         joined = skew.join_summary(rows, rows.groupBy("key").count(), "key")
         assert "skew=true" in final_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_spreads_hot_keys_without_adaptive_execution(spark, how):
+    code = "CASE WHEN id < 2000 THEN 1 WHEN id < 4000 THEN -1 WHEN id > 4009 THEN id % 50 END"
+    lines = spark.range(4500).selectExpr("id", f"{code} AS code")
+    accounts = spark.range(45).selectExpr("id % 40 AS code", "id AS account")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        joined = skew.join_lookup(lines, accounts, "code", "id", how, rows_per_lane=50)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = lines.join(accounts, "code", how)
+    assert joined.columns == expected.columns
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, expected.collect()))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_a_small_lookup_is_broadcast_and_nothing_is_salted(spark):
+    lines = spark.range(1000).selectExpr("id", "id DIV 900 AS code")
+    joined = skew.join_lookup(lines, spark.range(3).toDF("code"), "code", "id", rows_per_lane=50)
+    plan = final_plan(joined)
+    assert "BroadcastHashJoin" in plan and "_lane" not in plan
