@@ -67,7 +67,7 @@ def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> Dat
 
     `decisions` is an operator's result, with a row for each row of `docs`. It names rows by
     `doc_id` and `text_hash`, and by `source` too if it has one. Rows that agree in these are
-    *twins* and share their copies evenly. However many they are, no task has to see them all.
+    *twins* and share their copies evenly. Adaptive execution splits the join on a mass of them.
     """
     names = ["doc_id", "source"] if "source" in decisions.columns else ["doc_id"]
     key_type = decisions.select(*names, "text_hash").schema.simpleString()
@@ -80,7 +80,8 @@ def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> Dat
     )
     key = F.struct(*names, text_hash()).cast(key_type)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    even = keyed.join(wanted.where(~is_uneven), "key")
+    # Decisions grow with the corpus, so they are not broadcast. A hash join spares sorting texts.
+    even = keyed.join(wanted.where(~is_uneven).hint("shuffle_hash"), "key")
     shares = even.selectExpr("row", "copies DIV twins AS share")
     if n_uneven:
         uneven = keyed.join(materialize(wanted.where(is_uneven)), "key")
