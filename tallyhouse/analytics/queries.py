@@ -178,7 +178,8 @@ def match_intercompany_transfers(spark: SparkSession, data_path: str) -> DataFra
 
     A `mirror_count` of 0 marks money that left one company and arrived in no other's statements.
     """
-    return transfers.match_intercompany_transfers(open_tables(spark, data_path).ledger())
+    tables = open_tables(spark, data_path)
+    return transfers.match_intercompany_transfers(tables.ledger(), lines=tables["posted_lines"])
 
 
 def group_client_identities(spark: SparkSession, data_path: str) -> DataFrame:

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.payments import debits_of
-from tallyhouse.operators.skew import join_summary
+from tallyhouse.operators.skew import join_lookup, join_summary
 from tallyhouse.scratch import materialize
 
 # A payment as the paying side records it, and the day on which the other side does.
 _BOOKING = ["sender_code", "receiver_code", "currency", "amount", "credit_date"]
 
 
-def match_intercompany_transfers(ledger: DataFrame, max_lag_days: int = 3) -> DataFrame:
+def match_intercompany_transfers(
+    ledger: DataFrame, max_lag_days: int = 3, lines: DataFrame | None = None
+) -> DataFrame:
     """For each debit to another entity's account: how many credits mirror it, and the nearest.
 
     Credits are summed up per day first, so a transfer meets one row for each day around it however
-    many credits look the same.
+    many credits look the same. Busy accounts are salted. They are found in a sample of the ledger,
+    or of the posted `lines` behind it if those are given, which spares a join.
     """
-    transfers = materialize(_transfers(ledger))
+    transfers = materialize(_transfers(ledger, ledger if lines is None else lines))
     credits = materialize(_credits_per_entity(ledger, transfers))
     own = credits.select(*_BOOKING, "first.entity_id", F.col("credits").alias("own_credits"))
     days = transfers.withColumn(
@@ -50,7 +53,7 @@ def match_intercompany_transfers(ledger: DataFrame, max_lag_days: int = 3) -> Da
     )
 
 
-def _transfers(ledger: DataFrame) -> DataFrame:
+def _transfers(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """The debits to an account from which some other entity sends."""
     users = materialize(
         ledger.select(F.col("sender_code").alias("receiver_code"), "entity_id")
@@ -59,8 +62,7 @@ def _transfers(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("user_count"), F.min("entity_id").alias("a_user"))
     )
     return (
-        debits_of(ledger)
-        .join(users, "receiver_code")
+        join_lookup(debits_of(ledger), users, "receiver_code", "line_id", sampled=debits_of(lines))
         .where("user_count > 1 OR a_user != entity_id")
         .select("line_id", "entity_id", "operation_date", *_BOOKING[:-1])
     )

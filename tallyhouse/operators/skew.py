@@ -28,6 +28,7 @@ _MAX_CUTS = 50_000
 _MAX_TEXT_IN_CUT = 100
 
 ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE_SETTING = "spark.tallyhouse.rowsPerLane"
 _SAMPLES_PER_LANE = 32
 # The hot keys are broadcast. Should there be more, the coolest are joined like ordinary keys.
 _MAX_HOT_KEYS = 10_000
@@ -51,7 +52,7 @@ def join_lookup(
     spread_by: str,
     how: str = "inner",
     sampled: DataFrame | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
+    rows_per_lane: int | None = None,
 ) -> DataFrame:
     """An inner or left join to a table with few rows for each key, that salts the hot keys.
 
@@ -59,9 +60,12 @@ def join_lookup(
     hot key are dealt over lanes by the column `spread_by`, and its lookup rows are repeated in
     each. A sample says which keys are hot, and so decides how even the tasks are and nothing else.
     It is drawn from `rows`, or from `sampled` if that has their keys and is cheaper to read.
+    Without `rows_per_lane`, the session's `ROWS_PER_LANE_SETTING` says how large a lane is.
     """
     if _fits_broadcast(lookup):
         return rows.join(lookup, on, how)
+    if rows_per_lane is None:
+        rows_per_lane = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(ROWS_PER_LANE)))
     samples_per_lane = min(_SAMPLES_PER_LANE, rows_per_lane)
     keys = (rows if sampled is None else sampled).select(on).dropna()
     counts = keys.sample(samples_per_lane / rows_per_lane, seed=0).groupBy(on).count()
