@@ -77,17 +77,19 @@ WEAK_PARTS = (
     ),
 )
 _SCOPE_BREAK = Part("break", r"(\n[\t\r ]*(?=[\n\[]))")
-_NO_HITS = "array<struct<part: int, advance: int, length: int>>"
+_NO_HITS = "array<struct<part: int, advance: int, matched: int, length: int>>"
 
 
 def find_secrets(
     docs: DataFrame, parts: Sequence[Part] = (*STRONG_PARTS, *WEAK_PARTS), reach: int = 256
 ) -> DataFrame:
-    """For every row: `doc_id` and `secrets`, a list of (`kind`, `start`, `end`, `is_linked`).
+    """For every row: `doc_id` and `secrets`, a list of spans.
 
-    A span covers a part's value, in code points from 0 with an exclusive end. Spans are in order of
-    their start and then of `parts`; those of different kinds may overlap. `is_linked` marks a weak
-    part, whose partner is at most `reach` code points away.
+    A span is (`kind`, `start`, `end`, `is_linked`, `match_start`). It covers a part's value, in
+    code points from 0 with an exclusive end; the whole match, with a name such as `token=`, begins
+    at `match_start`. Spans are in order of their start and then of `parts`; those of different
+    kinds may overlap. `is_linked` marks a weak part, whose partner is at most `reach` code points
+    away.
 
     Texts of any length are searched whole, and null or empty ones have no secrets. Rows with a
     null or repeated id are searched each on its own. No rows give no rows.
@@ -99,7 +101,7 @@ def find_secrets(
     reported = candidates.where(~is_weak).unionByName(
         _with_partner(candidates.where(is_weak), candidates, parts, reach)
     )
-    span = F.struct("kind", "start", "end", is_weak.alias("is_linked")).alias("span")
+    span = F.struct("kind", "start", "end", is_weak.alias("is_linked"), "match_start").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "part", span)))["span"]
     by_row = reported.groupBy("row").agg(in_order.alias("secrets"))
     return scanned.join(by_row, "row", "left").select(
@@ -112,7 +114,7 @@ def _of_part(values: list) -> Column:
 
 
 def _scan(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    """Each text's `hits`: the `length` of a value, and the `advance` from the match before it."""
+    """Each text's `hits`: the `advance` from the last match, and the size of match and value."""
 
     def values(part: Part, wanted: Column) -> Column:
         return F.when(wanted, F.regexp_extract_all("text", F.lit(part.pattern), 1))
@@ -120,10 +122,11 @@ def _scan(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     def hits(number: int, part: Part) -> Column:
         # No function returns the places of matches, but the stretches up to their ends add up.
         stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{part.pattern})"), 0)
-        found = F.zip_with(
-            stretches,
-            f"values_{number}",
-            lambda stretch, value: F.struct(F.lit(number), F.length(stretch), F.length(value)),
+        matches = F.regexp_extract_all("text", F.lit(part.pattern), 0)
+        pieces = {"stretch": stretches, "match": matches, "value": F.col(f"values_{number}")}
+        found = F.transform(
+            F.arrays_zip(*(piece.alias(name) for name, piece in pieces.items())),
+            lambda hit: F.struct(F.lit(number), *(F.length(hit[name]) for name in pieces)),
         )
         return F.when(has_values(number), found.cast(_NO_HITS)).otherwise(F.array().cast(_NO_HITS))
 
@@ -153,10 +156,11 @@ def _locate(scanned: DataFrame, parts: Sequence[Part]) -> DataFrame:
         hits.repartition("row")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("matched"))
         .withColumn("scope", F.count_if(is_break).over(Window.partitionBy("row").orderBy("start")))
         .where(~is_break & (F.col("length") >= _of_part([part.shortest for part in parts])))
         .withColumn("kind", _of_part([part.kind for part in parts]))
-        .select("row", "scope", "part", "kind", "start", "end")
+        .select("row", "scope", "part", "kind", "start", "end", "match_start")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import stages
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.credentials import STRONG_PARTS, find_secrets
+from tallyhouse.llm.credentials import STRONG_PARTS, WEAK_PARTS, find_secrets
 from tallyhouse.llm.exact_dedup import find_exact_copies
 from tallyhouse.llm.license_texts import CORE_PHRASES
 from tallyhouse.llm.licenses import scan_licenses
@@ -94,10 +94,20 @@ def exact_copies(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_path: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, and a list of all."""
+    """Each document's secrets: counts and a digest of the strong ones, and a list of all.
+
+    A strong secret is listed as its whole match, so an assignment starts at its name.
+    """
+    kinds = F.lit([part.kind for part in (*STRONG_PARTS, *WEAK_PARTS)])
+
+    def placed(span: Column) -> Column:
+        start = F.when(span.is_linked, span.start).otherwise(span.match_start).alias("start")
+        rank = F.array_position(kinds, span.kind).alias("rank")
+        return F.struct(start, rank, span.kind.alias("kind"), span.end.alias("end"))
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        in_order = F.sort_array(F.transform(spans, placed))
+        written = F.transform(in_order, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(written, ",")
 
     def counted(kind: str) -> Column:

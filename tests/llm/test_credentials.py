@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 from tallyhouse.llm.credentials import find_secrets
+from tallyhouse.llm.queries import secret_spans
 from tests.llm.support import documents, odd_documents
 
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -66,6 +68,20 @@ def test_weak_parts_need_a_partner_in_reach_and_in_scope(spark):
     assert found == cases
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    cases = {
+        "🙂 Token = 'madeup' secret=short": "assign:2:17",
+        f"api_key={ACCESS}": "assign:0:28,access:8:28",
+        f"{ACCESS}TOKEN={'0' * 24}": "access:0:25,assign:20:50,hex:26:50",
+        None: "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (spans, sha256(spans.encode()).hexdigest()) for spans in cases.values()
+    ]
+
+
 def test_rows_with_one_id_do_not_link(spark):
     found = find_secrets(documents(spark, [(1, ACCESS), (1, f" {KEY}")])).collect()
     assert sorted(len(row.secrets) for row in found) == [0, 1]
