@@ -15,7 +15,7 @@ from tallyhouse.filings import layout
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.xml import end_tag
 from tallyhouse.schemas import FILED_MONEY, MONEY_TOTAL
-from tallyhouse.sources.text_files import read_records
+from tallyhouse.sources.text_files import decoded_path, read_records
 
 _EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "mode": "FAILFAST"}
 _LINE_START = f"<{layout.LINE}"
@@ -57,8 +57,7 @@ def sections_of_piece(tag: str) -> Column:
 
 def plain_path(uri: str) -> Column:
     """The column of URIs that a scan reports, as the paths that the writer reports."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, "^file:/+", "/")
+    return F.regexp_replace(decoded_path(uri), "^file:/+", "/")
 
 
 def summarize_filings(spark: SparkSession, folder: str) -> DataFrame:

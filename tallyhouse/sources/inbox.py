@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tallyhouse.sources.statement_files import (
     bad_records,
     conform_text,
 )
-from tallyhouse.sources.text_files import read_records
+from tallyhouse.sources.text_files import read_named_records
 
 _NOTE_SCHEMA = "batch_id bigint, received_at string, user_name string, host_name string"
 # A note that cannot be read stops the import, or its batches would be lost without a trace.
@@ -93,17 +94,13 @@ class Inbox:
     ) -> DataFrame:
         """The records in one kind of file of `deliveries`, as `conform_text` returns them.
 
-        Given the `drops` that hold them, no other folder is listed or opened.
+        Files are opened by name, so no folder is listed. Give `drops` to read from those only.
         """
-        folders = [self._files] if drops is None else [f"{self._files}/{drop}" for drop in drops]
-        present = [folder for folder in folders if paths.exists(self.spark, folder)]
-        records = (
-            read_records(self.spark, present, f"*.{kind.name}.txt", RECORD_END)
-            .where(F.col("record_no") > 0)
-            .withColumn("name", F.substring_index("file_path", "/", -2))
-            .join(_expected_files(deliveries, [kind]), "name")
-        )
-        return conform_text(records, kind)
+        if drops is not None:
+            wanted = self.spark.createDataFrame(pa.table({"drop": pa.array(drops, pa.string())}))
+            deliveries = deliveries.join(wanted, "drop", "left_semi")
+        records = read_named_records(_expected_files(deliveries, [kind]), self._files, RECORD_END)
+        return conform_text(records.where(F.col("record_no") > 0), kind)
 
     def rejects(self, deliveries: DataFrame, records: dict[FileKind, DataFrame]) -> DataFrame:
         """Rows for the quarantine: the bad records that `read` found, and the missing files.

@@ -1,4 +1,4 @@
-"""File access inside tasks, for files whose names matter and that Spark's writers cannot name.
+"""File access inside tasks, for files that Spark's writers cannot name or that are very many.
 
 A file that others wait for appears under its name only when it is complete, so a task can be
 retried or run twice at once. Paths come from `paths.absolute`.
@@ -31,6 +31,8 @@ Batches = Iterable[pa.RecordBatch]
 # The part number of a document that is written in one piece.
 WHOLE = -1
 _BUFFER_BYTES = 1 << 20
+_CONTENT_BYTES_PER_BATCH = 4 << 20
+_ENTRIES = pa.schema({"name": pa.string(), "size": pa.int64()})
 _ABSOLUTE_PATH = re.compile(r"(\w+):(?://([^/]*))?(/.*)")
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -51,6 +53,21 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.get_file_info(f"{self._root}/{name}").is_file
 
+    def sizes(self, names: Sequence[str]) -> list[int | None]:
+        """Each file's size in bytes, or None if there is no such file."""
+        return [info.size for info in self._fs.get_file_info([f"{self._root}/{n}" for n in names])]
+
+    def entries(self, name: str, recursive: bool) -> pa.Table:
+        """The `name` and `size` of what is in a subfolder. A folder has no size."""
+        selector = fs.FileSelector(posixpath.join(self._root, name), recursive=recursive)
+        found = self._fs.get_file_info(selector)
+        names = [info.path.removeprefix(self._root).lstrip("/") for info in found]
+        return pa.table([names, [info.size for info in found]], schema=_ENTRIES)
+
+    def read_whole(self, name: str) -> bytes:
+        with self._fs.open_input_file(f"{self._root}/{name}") as file:
+            return file.read()
+
     def read(self, name: str) -> Iterator[bytes]:
         with self._fs.open_input_stream(f"{self._root}/{name}", compression=None) as stream:
             while block := stream.read(_BUFFER_BYTES):
@@ -101,6 +118,46 @@ class Folder:
         return path
 
 
+def is_reachable(path: str) -> bool:
+    """Whether Arrow knows the file system of `path`."""
+    with suppress(pa.ArrowException, OSError):
+        Folder(path)
+        return True
+    return False
+
+
+def open_folders(path: str, recursive: bool, batches: Batches) -> Batches:
+    """Of (name, size) rows, keep the files and replace each folder by its entries."""
+    folder = Folder(path)
+    for batch in batches:
+        is_file = batch["size"].is_valid()
+        yield batch.filter(is_file).cast(_ENTRIES)
+        for name in batch["name"].filter(pc.invert(is_file)).to_pylist():
+            yield from folder.entries(name, recursive).to_batches()
+
+
+def add_sizes(path: str, batches: Batches) -> Batches:
+    """Add the `size` of the file that each row names; null if it is missing."""
+    folder = Folder(path)
+    for batch in batches:
+        sizes = folder.sizes(batch["name"].to_pylist())
+        yield batch.append_column("size", pa.array(sizes, pa.int64()))
+
+
+def add_contents(path: str, batches: Batches) -> Batches:
+    """Add the `content` of the file that each row names, holding a few megabytes at a time."""
+    folder = Folder(path)
+    for batch in batches:
+        contents, held = [], 0
+        for end, name in enumerate(batch["name"].to_pylist(), 1):
+            contents.append(folder.read_whole(name))
+            held += len(contents[-1])
+            if held >= _CONTENT_BYTES_PER_BATCH or end == len(batch):
+                rows = batch[end - len(contents) : end]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
 def write_drops(files_path: str, notes_path: str, batches: Batches) -> Batches:
     """Make a drop of each batch of (note, files) rows: first its files, and then its note."""
     files, notes = Folder(files_path), Folder(notes_path)

@@ -1,19 +1,32 @@
-"""Reads folders of files as numbered records, whether the files are many and small or huge."""
+"""Reads folders of files as numbered records, whether the files are many and small or huge.
+
+Spark's file sources keep the list of all files in one process, and start a task for every few of
+them. Here the list is a table, and small files are shared among tasks by their bytes.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tallyhouse.scratch import materialize
+from tallyhouse.sources import paths, task_files
 
 # Opening a file as splittable text costs several times as much as reading a small one whole.
 WHOLE_FILE_BYTES = 4 << 20
+# Opening a small file counts as reading so many bytes.
+_OPENING_BYTES = 4 << 10
+_LEAST_TASK_BYTES = 1 << 20
+_MOST_TASK_BYTES = 64 << 20
 # Gives each byte a character of its own, so bytes can be split as text and come back unchanged.
 _BYTES_AS_TEXT = "ISO-8859-1"
 _BLOCK = ["file_path", "file_block_start"]
+_GLOB_AS_REGEX = str.maketrans({".": r"\.", "*": ".*", "?": ".", "{": "(?:", ",": "|", "}": ")"})
 
 
 def read_records(
@@ -31,35 +44,113 @@ def read_records(
     `whole_file_bytes` is read in blocks by several tasks. Numbering its records is the costly part,
     so `record_no` is left out unless they are to be `numbered`.
     """
-    options = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
-    files = spark.read.load(list(folders), "binaryFile", **options)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _split_whole_files(files.where(is_small), separator)
-    if not files.where(~is_small).isEmpty():
-        scanned = spark.read.text(list(folders), lineSep=separator, **options).where(~is_small)
-        content = F.col("value").cast("binary").alias("content")
-        large = scanned.select(*(f"_metadata.{name}" for name in _BLOCK), content)
-        large = _number_across_blocks(large) if numbered else large
-        records = records.unionByName(large, allowMissingColumns=True).select(*records.columns)
-    return records if numbered else records.drop("record_no")
+
+    def read(folder: str) -> DataFrame:
+        if not (paths.exists(spark, folder) and task_files.is_reachable(folder)):
+            options = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
+            return _from_blocks(spark.read.text(folder, lineSep=separator, **options), numbered)
+        uri = paths.hadoop_path(spark, folder).toUri().toString()
+        file_path = F.concat(F.lit(f"{uri}/"), F.replace("name", F.lit("%"), F.lit("%25")))
+        files = _list_files(spark, folder, name_pattern).withColumn("file_path", file_path)
+        return _read_files(files, folder, separator, whole_file_bytes, numbered)
+
+    return reduce(DataFrame.union, (read(paths.absolute(spark, folder)) for folder in folders))
+
+
+def read_named_records(
+    files: DataFrame, folder: str, separator: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """As `read_records`, for the distinct files whose `name` below `folder` is known.
+
+    Nothing is listed, and a missing file has no records. The other columns of `files` take the
+    place of `file_path`.
+    """
+    spark = files.sparkSession
+    folder = paths.absolute(spark, folder)
+    sized = files.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(
+        partial(task_files.add_sizes, folder),
+        StructType([*files.schema, StructField("size", LongType())]),
+    )
+    return _read_files(sized, folder, separator, whole_file_bytes, numbered=True)
+
+
+def decoded_path(uri: str) -> Column:
+    """The column of URIs that a scan reports, without their escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _list_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """The `name` and `size` of the matching files. Subfolders are listed side by side."""
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        task = partial(task_files.open_folders, folder, recursive)
+        is_hidden = F.col("name").rlike("(^|/)([.]|_[^/=]*(/|$))")
+        return entries.mapInArrow(task, "name string, size bigint").where(~is_hidden)
+
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS name", "bigint(NULL) AS size")
+    children = opened(root, False).repartition(spark.sparkContext.defaultParallelism, "name")
+    pattern = rf"(?s)^{name_pattern.translate(_GLOB_AS_REGEX)}\z"
+    return opened(children, True).where(F.substring_index("name", "/", -1).rlike(pattern))
+
+
+def _read_files(
+    files: DataFrame, folder: str, separator: str, whole_file_bytes: int, numbered: bool
+) -> DataFrame:
+    """The records of `files`, each with its file's columns other than `name` and `size`."""
+    spark, files = files.sparkSession, materialize(files.where(F.col("size") > 0))
+    is_small = F.col("size") <= whole_file_bytes
+    # Only the large files are collected, so at most one name for every `whole_file_bytes`.
+    work, large_names = files.agg(
+        F.zeroifnull(F.sum(F.when(is_small, F.col("size") + _OPENING_BYTES))),
+        F.collect_list(F.when(~is_small, F.col("name"))),
+    ).first()
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // _LEAST_TASK_BYTES)
+    small = files.where(is_small).repartition(max(busy_cores, work // _MOST_TASK_BYTES + 1), "name")
+    whole = small.mapInArrow(
+        partial(task_files.add_contents, folder),
+        StructType([*files.schema, StructField("content", BinaryType())]),
+    )
+    records = _split_whole_files(whole.drop("name", "size"), separator)
+    records = records if numbered else records.drop("record_no")
+    if not large_names:
+        return records
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}") for name in large_names]
+    large = _from_blocks(spark.read.text(literal, lineSep=separator), numbered)
+    large = large.withColumn("_path", _from_root(decoded_path("file_path"))).drop("file_path")
+    path = _from_root(F.concat(F.lit(f"{folder}/"), "name"))
+    owners = F.broadcast(files.where(~is_small).withColumn("_path", path))
+    return records.union(large.join(owners, "_path").select(*records.columns))
+
+
+def _from_root(path: Column) -> Column:
+    return F.regexp_replace(path, r"^\w+:(//[^/]*)?", "")
 
 
 def _split_whole_files(files: DataFrame, separator: str) -> DataFrame:
+    kept = files.drop("content").columns
     pieces = F.split(F.decode("content", _BYTES_AS_TEXT), rf"\Q{separator}\E")
     is_past_the_end = (F.col("record_no") == F.col("last_no")) & (F.col("piece") == "")
     return (
-        files.select("_metadata.file_path", pieces.alias("pieces"))
+        files.select(*kept, pieces.alias("pieces"))
         .select("*", (F.size("pieces") - 1).alias("last_no"))
-        .select("file_path", "last_no", F.posexplode_outer("pieces").alias("record_no", "piece"))
+        .select(*kept, "last_no", F.posexplode_outer("pieces").alias("record_no", "piece"))
         .where(~is_past_the_end)
         .select(
-            "file_path",
+            *kept,
             F.col("record_no").cast("bigint"),
             F.encode("piece", _BYTES_AS_TEXT).alias("content"),
         )
     )
 
 
+def _from_blocks(scanned: DataFrame, numbered: bool) -> DataFrame:
+    content = F.col("value").cast("binary").alias("content")
+    records = scanned.select(*(f"_metadata.{name}" for name in _BLOCK), content)
+    if numbered:
+        return _number_across_blocks(records).select("file_path", "record_no", "content")
+    return records.select("file_path", "content")
+
+
 def _number_across_blocks(records: DataFrame) -> DataFrame:
     """Ids count up without gaps within a block, so one offset for each block makes them numbers.
 

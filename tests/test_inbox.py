@@ -9,9 +9,10 @@ from random import Random
 
 import pytest
 
+from tallyhouse.sources import task_files
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.statement_files import BOTH_FILES, HEADER_FILE, LINE_FILE, good_rows
-from tallyhouse.sources.text_files import read_records
+from tallyhouse.sources.text_files import read_named_records, read_records
 from tests.support import file_bytes, frame, rows_of, settings, upload
 
 
@@ -49,6 +50,34 @@ def test_records_are_the_same_read_whole_or_in_blocks(spark, tmp_path, whole_fil
     )
 
 
+def test_many_small_files_share_a_task(spark, tmp_path):
+    names = [f"{n % 3}/deep/{n}.txt" for n in range(200)]
+    for name in (*names, "_drafts/a.txt", "0/.b.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    records = read_records(spark, [str(tmp_path)], "*.txt", "\r\n")
+    assert rows_of(records, "content") == sorted((name.encode(),) for name in names)
+    assert records.rdd.getNumPartitions() == 1
+    assert not [file for file in records.inputFiles() if file.endswith(".txt")]
+
+
+def test_storage_that_only_spark_can_open_is_read_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "is_reachable", lambda path: False)
+    (tmp_path / "a.txt").write_text("x;y")
+    records = read_records(spark, [str(tmp_path)], "*.txt", ";")
+    assert rows_of(records, "record_no", "content") == [(0, b"x"), (1, b"y")]
+
+
+def test_named_files_keep_their_columns_whatever_their_size(spark, tmp_path):
+    folder = tmp_path / "ż 100% [a+b]"
+    folder.mkdir()
+    for name, text in {"small": "a;b", "large": "cc;dd;", "empty": "", "unasked": "e"}.items():
+        (folder / name).write_text(text)
+    files = spark.createDataFrame(enumerate(["small", "large", "empty", "gone"]), ["id", "name"])
+    records = read_named_records(files, str(folder), ";", whole_file_bytes=3)
+    assert rows_of(records) == [(0, 0, b"a"), (0, 1, b"b"), (1, 0, b"cc"), (1, 1, b"dd")]
+
+
 def test_every_character_of_the_code_page_comes_back(spark, inbox):
     letters = bytes(range(32, 256)).decode("cp1250", "ignore")
     texts = [letters[:100], letters[100:200], letters[200:], ' "a"\r \n\\ ', ""]
