@@ -175,13 +175,14 @@ class Posting:
 
     def _write_lines(self, headers: DataFrame, odd_codes: DataFrame, load: Load) -> None:
         """Ids follow the files' order. Ranging by it also brings each month's lines together."""
-        owners = statements.with_folded_key(headers)
+        owners = statements.with_folded_key(headers.withColumn("spelled_no", F.col("statement_no")))
         lines = statements.with_folded_key(self.staging.lines).join(owners, STATEMENT_KEY)
         lines = statements.type_lines(lines).withColumn("entity_id", F.col("entity_spelling"))
         for side in ("sender_code", "receiver_code"):
             lines = lines.join(odd_codes.withColumnRenamed("code", side), side, "left")
             lines = lines.withColumn(side, F.coalesce("spelling", side)).drop("spelling")
-        lines = lines.select("statement_id", *MONTH_KEY, "line_no", *statements.LINE_VALUES)
+        labels = [*MONTH_KEY, F.col("spelled_no").alias("statement_no"), "batch_id"]
+        lines = lines.select("statement_id", *labels, "line_no", *statements.LINE_VALUES)
         order = ["statement_id", *statements.file_order()]
         numbered = assign_keys(lines, "line_id", load.last_line_id, order)
         self.warehouse.write(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyhouse.filings.queries import CREATED_AT
 from tallyhouse.filings.reader import summarize_filings
 from tallyhouse.filings.tabular import summarize_reports
-from tallyhouse.operators.ledger import with_statements
 from tallyhouse.operators.skew import join_summary
 from tallyhouse.operators.validation import Staging
 from tallyhouse.plans import filing, importing, posting, reporting, setup
@@ -103,7 +102,7 @@ def post_staged_batches(spark: SparkSession, data_path: str) -> DataFrame:
     warehouse = setup.scratch_copy(spark, TableFolder(spark, data_path), with_staging=True)
     posting.post_staged(spark, warehouse.path)
     posted = Warehouse(spark, warehouse.path)
-    return with_statements(posted["posted_lines"], posted["posted_statements"]).select(
+    return posted.labelled_ledger().select(
         *MONTH_KEY,
         "statement_no",
         "operation_date",

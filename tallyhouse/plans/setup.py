@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dictionaries import insert_missing_keys, seed_if_empty
+from tallyhouse.operators.skew import fits_broadcast, for_hash_join
 from tallyhouse.schemas import ENTITY_DEFAULTS, MONTH_KEY
 from tallyhouse.scratch import new_folder
 from tallyhouse.session import concurrently
+from tallyhouse.sources.loads import Load
 from tallyhouse.sources.statement_files import BOTH_FILES
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -66,14 +68,10 @@ def copy_tables(
     warehouse = Warehouse.new(spark, warehouse_path)
     load = warehouse.begin()
     statements = _with_delivery(source["posted_statements"])
-    month_of_statement = statements.select("statement_id", *MONTH_KEY)
-    lines = source["posted_lines"].join(month_of_statement, "statement_id", "left")
     # Rebalancing gives few files of even size, and shares a large period among tasks.
     loaded = {
-        "posted_lines": lines.hint("rebalance", "period"),
         "posted_statements": statements.hint("rebalance", "period"),
         "posted_months": _with_delivery(source.month_totals()),
-        "month_senders": lines.select(*MONTH_KEY, "sender_code").distinct(),
         "balances": source["balances"],
     }
     if source.has_table("verdicts"):
@@ -83,10 +81,11 @@ def copy_tables(
         loaded |= {kind.table.name: source[kind.table.name] for kind in BOTH_FILES}
         loaded["staged_files"] = _staged_files(_with_delivery(source["batches"]))
     plain_tables = [table.name for table in PLAIN_TABLES if source.has_table(table.name)]
-    _, last_ids, *_ = concurrently(
+    last_ids, *_ = concurrently(
         spark,
-        partial(warehouse.write, load, **loaded),
         partial(_last_ids, source),
+        partial(_copy_lines, source["posted_lines"], statements, warehouse, load),
+        partial(warehouse.write, load, **loaded),
         *(partial(_copy_plain_table, source, warehouse, name) for name in plain_tables),
     )
     warehouse.finish(replace(load, balances_written_by=load.load_id, **last_ids))
@@ -98,6 +97,17 @@ def scratch_copy(spark: SparkSession, source: Tables, with_staging: bool = False
     return copy_tables(spark, source, new_folder(spark, "warehouse"), with_staging)
 
 
+def _copy_lines(lines: DataFrame, statements: DataFrame, warehouse: Warehouse, load: Load) -> None:
+    """Lines are shuffled once: to meet their statements or, if those are broadcast, by period."""
+    labels = statements.select("statement_id", *MONTH_KEY, "statement_no", "batch_id")
+    labelled = lines.join(for_hash_join(labels), "statement_id", "left")
+    if fits_broadcast(labels):
+        labelled = labelled.hint("rebalance", "period")
+    warehouse.write(load, posted_lines=labelled)
+    senders = warehouse.written_by(load, "posted_lines").select(*MONTH_KEY, "sender_code")
+    warehouse.write(load, month_senders=senders.distinct())
+
+
 def _copy_plain_table(source: Tables, warehouse: Warehouse, name: str) -> None:
     """An earlier attempt may have got as far as some of the rows."""
     rows = source[name]

@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.setup import copy_tables
 from tallyhouse.sources import warehouse as warehouses
 from tallyhouse.sources.loads import worth_merging
+from tallyhouse.sources.tables import TableFolder
 from tallyhouse.sources.warehouse import MAX_LIVE_LOADS, ConcurrentLoadError, Warehouse
 from tallyhouse.sources.warehouse_tables import STORED
-from tests.support import final_plan, frame, rows_of, settings, upload
+from tests.support import final_plan, frame, rows_of, settings, upload, write_folder
 
 
 def test_only_folders_with_replaced_rows_are_joined(site):
@@ -67,3 +71,32 @@ def test_nothing_is_appended_to_a_load_that_may_have_been_merged(site):
     fast.finish(fast.begin())
     with pytest.raises(ConcurrentLoadError):
         slow.append("accounts", accounts)
+
+
+def test_a_copy_shuffles_lines_once_when_nothing_is_broadcast(spark, tmp_path, monkeypatch):
+    lines = [{"line_id": 1}, {"line_id": 2, "statement_id": 9, "sender_code": "LOST"}]
+    export = write_folder(tmp_path / "export", {"posted_statements": [{}], "posted_lines": lines})
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def note_shuffles_and_write(writer, path):
+        if "/posted_lines/" in path:
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            shuffles.extend(re.findall(r"Exchange \w+\((\w+)", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles_and_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        copy = copy_tables(spark, TableFolder(spark, export), str(tmp_path / "copy"))
+    assert shuffles == ["statement_id", "statement_id"]
+    assert rows_of(copy["month_senders"]) == [(None, None, "LOST"), ("E1", "202403", "OWN")]
+    assert rows_of(copy.labelled_ledger(), "line_id", "statement_no") == [(1, "W1")]
+
+
+def test_lines_stored_without_labels_get_them_from_their_statements(site):
+    warehouse, labels = site.warehouse, ["statement_no", "batch_id"]
+    lines, load = warehouse.in_force("posted_lines"), warehouse.begin()
+    expected = [("W1", 10), ("W1", 10), ("W1", 11)]
+    assert rows_of(lines, *labels) == expected
+    warehouse.write(load, posted_lines=lines.withColumns(dict.fromkeys(labels, F.lit(None))))
+    warehouse.finish(load)
+    assert rows_of(warehouse.labelled_ledger(), *labels) == sorted(expected * 2)
