@@ -135,3 +135,15 @@ def test_a_small_lookup_is_broadcast_and_nothing_is_salted(spark):
     joined = skew.join_lookup(lines, spark.range(3).toDF("code"), "code", "id", rows_per_lane=50)
     plan = final_plan(joined)
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
+
+
+@pytest.mark.parametrize(("words", "most_let_through"), [(1, 5000), (1 << 18, 510)])
+def test_a_sieve_loses_no_row_and_lets_every_match_through(
+    spark, monkeypatch, words, most_let_through
+):
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    keys = spark.range(0, 5000, 10)
+    passed, rest = map(rows_of, skew.sieve(spark.range(5000), keys.union(keys), ["id"]))
+    assert sorted(passed + rest) == [(number,) for number in range(5000)]
+    assert set(rows_of(keys)) <= set(passed)
+    assert len(passed) <= most_let_through

@@ -100,3 +100,15 @@ def test_lines_stored_without_labels_get_them_from_their_statements(site):
     warehouse.write(load, posted_lines=lines.withColumns(dict.fromkeys(labels, F.lit(None))))
     warehouse.finish(load)
     assert rows_of(warehouse.labelled_ledger(), *labels) == sorted(expected * 2)
+
+
+def test_other_months_are_left_out_when_there_are_too_many_to_name(site, monkeypatch):
+    site.deliver(upload(12, [5]), upload(13, [9], entity_id="E2"))
+    assert site.run_import() == {12: "loaded", 13: "loaded"}
+    before = site.amounts()
+    monkeypatch.setattr(warehouses, "_MAX_ENTITIES_IN_FILTER", 0)
+    monkeypatch.setattr(warehouses, "_MAX_REPLACED_TO_BROADCAST", 0)
+    march = frame(site.spark, "posted_statements", [{}]).select("entity_id", "period")
+    with settings(site.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert site.amounts() == before
+        assert rows_of(site.warehouse.of_months(march)["posted_lines"], "amount") == [(5,)]
