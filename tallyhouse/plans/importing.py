@@ -53,7 +53,7 @@ def stage_batches(
     load = warehouse.begin()
 
     def read_once(kind: FileKind) -> tuple[FileKind, DataFrame]:
-        return kind, materialize(inbox.read(deliveries, kind, drops).hint("rebalance"))
+        return kind, materialize(inbox.read(deliveries, kind, drops))
 
     records = dict(concurrently(warehouse.spark, *(partial(read_once, kind) for kind in kinds)))
     rejects = materialize(inbox.rejects(deliveries, records))

@@ -19,7 +19,7 @@ from tallyhouse.operators import error_log, ledger, statements, validation
 from tallyhouse.operators.balances import closing_balances
 from tallyhouse.operators.clients import add_new_clients
 from tallyhouse.operators.dictionaries import spellings
-from tallyhouse.operators.skew import assign_keys
+from tallyhouse.operators.skew import assign_keys, for_hash_join
 from tallyhouse.operators.validation import Staging
 from tallyhouse.schemas import MONTH_KEY, STATEMENT_KEY
 from tallyhouse.scratch import materialize
@@ -176,7 +176,9 @@ class Posting:
     def _write_lines(self, headers: DataFrame, odd_codes: DataFrame, load: Load) -> None:
         """Ids follow the files' order. Ranging by it also brings each month's lines together."""
         owners = statements.with_folded_key(headers.withColumn("spelled_no", F.col("statement_no")))
-        lines = statements.with_folded_key(self.staging.lines).join(owners, STATEMENT_KEY)
+        owners = owners.select(*STATEMENT_KEY, "statement_id", "entity_spelling", "spelled_no")
+        lines = statements.with_folded_key(self.staging.lines)
+        lines = lines.join(for_hash_join(owners), STATEMENT_KEY)
         lines = statements.type_lines(lines).withColumn("entity_id", F.col("entity_spelling"))
         for side in ("sender_code", "receiver_code"):
             lines = lines.join(odd_codes.withColumnRenamed("code", side), side, "left")

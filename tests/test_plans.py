@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import ready_made_queries
 from tallyhouse.operators.totals import month_accounts, overall_account
 from tallyhouse.operators.views import detail_view, header_view
-from tests.support import final_plan, frame, settings
+from tests.support import final_plan, frame, settings, upload
 
 QUERIES = ready_made_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -81,3 +82,20 @@ def test_the_overall_account_is_found_without_reading_lines(spark, first_import)
         plan = final_plan(account)
     assert "month_senders" in plan and "posted_lines" not in plan
     assert account.first()[0] == "1" * 26
+
+
+def test_an_import_shuffles_file_names_and_not_their_records(site, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        if {"record_no", "description"} <= set(writer._df.columns):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    site.deliver(upload(12, [5]))
+    with settings(site.spark, NO_BROADCASTS):
+        assert site.run_import() == {12: "loaded"}
+    assert site.amounts() == [("E1", "202402", 7), ("E1", "202403", 5)]
+    (plan,) = plans
+    assert "Exchange" not in plan.partition("MapInArrow")[0]
